@@ -1,0 +1,62 @@
+"""Playing a stored log back as a stream, one period of its arrival time after the other."""
+
+from collections.abc import Iterator
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.functions.times import period_number
+from clickloom.sources import files
+from clickloom.sources.tables import no_rows
+from clickloom.sources.workspace import work_folder
+
+
+def in_second_half(log: DataFrame, position: Column) -> Column:
+    """Whether a row lies beyond the midpoint of the range that an integer position has in a log."""
+    least, greatest = log.agg(F.min(position), F.max(position)).first()
+    return position > (0 if least is None else (least + greatest) // 2)
+
+
+class Replay:
+    """Delivers a log to a watched folder in numbered periods.
+
+    The files of a stored log say nothing about arrival order, so streaming them as they lie would
+    mix old and new rows. Here every period is written in parallel and appears all at once.
+    """
+
+    def __init__(self, log: DataFrame, period: Column) -> None:
+        self._spark = log.sparkSession
+        self._schema = log.schema
+        folder = work_folder(self._spark, "replay")
+        self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
+        log.withColumn("period", period).write.partitionBy("period").parquet(self._waiting)
+        files.make_folder(self._spark, self._delivered)
+
+    @classmethod
+    def in_halves(cls, log: DataFrame, position: Column) -> "Replay":
+        """First the rows up to the midpoint of an integer position's range, then the rest."""
+        return cls(log, in_second_half(log, position).cast("int"))
+
+    @classmethod
+    def by_clock(cls, log: DataFrame, time_column: str, period: timedelta) -> "Replay":
+        """One delivery for each period of the UTC clock that has rows."""
+        return cls(log, period_number(time_column, period))
+
+    def stream(self) -> DataFrame:
+        reader = self._spark.readStream.schema(self._schema)
+        return reader.parquet(self._delivered, recursiveFileLookup=True)
+
+    def deliveries(self) -> Iterator[int]:
+        """Deliver the waiting periods in order, pausing after each."""
+        for number in files.numbered_folders(self._spark, self._waiting, "period"):
+            self._deliver(f"period={number}")
+            yield number
+
+    def deliver_end(self) -> None:
+        """Deliver a file without rows, for one more trigger that applies the final watermark."""
+        no_rows(self._spark, self._schema).write.parquet(f"{self._waiting}/end")
+        self._deliver("end")
+
+    def _deliver(self, name: str) -> None:
+        files.rename(self._spark, f"{self._waiting}/{name}", f"{self._delivered}/{name}")
