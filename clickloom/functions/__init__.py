@@ -1 +1,8 @@
-"""Column expressions and the two small array routines that run inside tasks."""
+"""Column expressions, and the small array routines that run inside tasks."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The array routines travel with their tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

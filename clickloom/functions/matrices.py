@@ -1,18 +1,11 @@
-"""Dense arithmetic on one bounded block of vectors, for the tasks that Spark hands the blocks to."""
-
-import sys
-from collections.abc import Iterator
+"""Scoring one bounded block of users against one bounded block of items, inside a task."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# These functions travel with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Numbers in one working array: 8 MB.
-_WORKING_CELLS = 1 << 20
+# Numbers in one working array: 1 MB, which stays in the processor's cache.
+WORKING_CELLS = 1 << 17
 
 # Up to this list length, taking the maximum again and again is faster than sorting.
 _SHORT_LIST = 16
@@ -33,7 +26,7 @@ def best_items(
     """Each user's best items outside their ``known`` list. With ascending ids, lower ids win ties."""
     count = min(count, len(item_ids))
     parts = []
-    for part in users.to_batches(max(32, _WORKING_CELLS // len(item_ids))):
+    for part in users.to_batches(max(32, WORKING_CELLS // len(item_ids))):
         scores = as_matrix(part["features"], item_vectors.shape[1]) @ item_vectors.T
         known = np.asarray(pc.list_flatten(part["known"]))
         owners = np.asarray(pc.list_parent_indices(part["known"]))
@@ -64,35 +57,3 @@ def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     columns, best = np.nonzero(chosen)[1].reshape(-1, count), scores[chosen].reshape(-1, count)
     order = np.argsort(-best, axis=1, kind="stable")
     return columns[rows[:, None], order], best[rows[:, None], order]
-
-
-def equations_by_size(
-    counts: np.ndarray, vectors: np.ndarray, places: np.ndarray, ratings: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Stack the regressions of consecutive groups of ratings, equally large groups together.
-
-    Yields the groups' numbers and, for each group, one row per rating: its vector and its value.
-    """
-    starts, width = np.cumsum(counts) - counts, vectors.shape[1] + 1
-    for size in np.unique(counts):
-        groups = np.flatnonzero(counts == size)
-        step = max(1, _WORKING_CELLS // (size * width))
-        for first in range(0, len(groups), step):
-            some = groups[first : first + step]
-            rows = starts[some, None] + np.arange(size)
-            yield some, np.concatenate([vectors[places[rows]], ratings[rows, None]], axis=2)
-
-
-def ridge(equations: np.ndarray, ratings: int, reg_param: float) -> tuple[np.ndarray, ...]:
-    """Solve stacked regressions of so many ratings each: their vectors, squared errors and losses."""
-    penalty = reg_param * ratings
-    inputs, targets = equations[:, :, :-1], equations[:, :, -1:]
-    turned, (size, rank) = inputs.transpose(0, 2, 1), inputs.shape[1:]
-    if size < rank:
-        # With fewer ratings than factors, the same solution comes from a smaller system.
-        solved = turned @ np.linalg.solve(inputs @ turned + penalty * np.eye(size), targets)
-    else:
-        solved = np.linalg.solve(turned @ inputs + penalty * np.eye(rank), turned @ targets)
-    error = np.square(targets - inputs @ solved).sum(axis=(1, 2))
-    lengths = np.einsum("gij,gij->g", inputs, inputs) + ratings * np.square(solved).sum(axis=(1, 2))
-    return solved[:, :, 0], error, error + reg_param * lengths

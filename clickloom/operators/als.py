@@ -4,14 +4,16 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import stacked
-from clickloom.operators.least_squares import RatingsShape, Side, both_sides
+from clickloom.functions.regressions import Regressions
+from clickloom.operators.least_squares import RatingsShape, Side
 from clickloom.operators.model import FactorModel
-from clickloom.session import cached
+from clickloom.session import concurrently
 from clickloom.settings import AlsSettings
+from clickloom.sizing import BLOCK_RATINGS
 from clickloom.sources.tables import ITEM_FACTORS, USER_FACTORS, no_rows
 from clickloom.sources.workspace import materialize, shared_root
 
@@ -38,15 +40,19 @@ class Refinement:
 def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit vectors for all rated users and items from a random start.
 
-    Spark's ALS does the work unless an id needs 64 bits or has too many ratings for one task.
+    Spark's ALS has the least overhead per iteration, so it gets the tables of up to one block that
+    it can take. All others go to ``least_squares``, which is faster per rating, takes 64-bit ids
+    and splits hot ones. Both minimise the same loss.
     """
     spark = ratings.sparkSession
     shape = RatingsShape.of(ratings)
     if not shape.ratings:
         empty = (no_rows(spark, table.schema) for table in (USER_FACTORS, ITEM_FACTORS))
         return FactorModel(*empty, settings.rank)
-    if shape.has_wide_ids or shape.hot_sides:
-        return _alternate(ratings, shape, _random_items(ratings, settings), settings).model
+    if shape.has_wide_ids or shape.hot_sides or shape.ratings > BLOCK_RATINGS.of(spark):
+        solver = Regressions(settings.rank, settings.reg_param, sent_as="float32")
+        start = _random_items(ratings, settings)
+        return _alternate(ratings, shape, start, solver, settings.max_iter).model
     shared_root(spark)
     fitted = ALS(
         rank=settings.rank,
@@ -55,7 +61,6 @@ def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMode
         seed=settings.seed,
         numUserBlocks=shape.blocks,
         numItemBlocks=shape.blocks,
-        checkpointInterval=_CHECKPOINT_INTERVAL,
     ).fit(ratings.selectExpr("user_id AS user", "item_id AS item", "rating"))
     return FactorModel(
         fitted.userFactors.selectExpr("bigint(id) AS user_id", "features"),
@@ -75,19 +80,20 @@ def refine(
     With a ``tolerance``, stop early after the first iteration that lowers the loss by less than
     that share of it.
     """
-    return _alternate(ratings, RatingsShape.of(ratings), items, settings, tolerance)
+    solver = Regressions(settings.rank, settings.reg_param)
+    shape = RatingsShape.of(ratings)
+    return _alternate(ratings, shape, items, solver, settings.max_iter, tolerance)
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, reg_param: float) -> DataFrame:
     """Vectors for the rated users that a model lacks, against its unchanged item vectors."""
     unknown = ratings.join(model.users, "user_id", "left_anti")
     usable = materialize(unknown.join(model.items, "item_id", "left_semi"), "new-ratings")
-    users = Side(usable, "user_id", RatingsShape.of(usable), AlsSettings(model.rank, reg_param))
-    with cached(users.ratings):
-        solved = users.solve(users.addressed(model.items)).selectExpr(
-            "id AS user_id", "pair_count", "features", "sqrt(squared_error / pair_count) AS fit_rmse"
-        )
-        return materialize(solved, "new-users")
+    users = Side(usable, "user_id", RatingsShape.of(usable), Regressions(model.rank, reg_param))
+    solved = users.solve(users.parcels_of(model.items)).selectExpr(
+        "id AS user_id", "pair_count", "features", "sqrt(squared_error / pair_count) AS fit_rmse"
+    )
+    return materialize(solved, "new-users")
 
 
 def describe_vectors(model: FactorModel, ratings: DataFrame) -> DataFrame:
@@ -116,29 +122,44 @@ def _alternate(
     ratings: DataFrame,
     shape: RatingsShape,
     start: DataFrame,
-    settings: AlsSettings,
+    solver: Regressions,
+    iterations: int,
     tolerance: float | None = None,
 ) -> Refinement:
-    history: list[Progress] = []
-    watched = tolerance is not None and shape.ratings > 0
-    with both_sides(ratings, shape, settings) as (user_side, item_side):
-        items = materialize(user_side.addressed(start), "item-vectors")
-        for iteration in range(1, settings.max_iter + 1):
-            users = user_side.solve(items)
-            items = item_side.solve(users)
-            remaining = settings.max_iter - iteration
-            # Counting from the end leaves the final user vectors one half step from a table.
-            if watched or remaining == 0 or remaining % _CHECKPOINT_INTERVAL == 1:
-                items = materialize(items, "item-vectors")
-            if watched:
-                totals = items.selectExpr("sum(loss)", "sqrt(sum(squared_error) / sum(pair_count))")
-                history.append(Progress(iteration, *totals.first()))
-                if iteration > 1 and history[-1].loss > (1 - tolerance) * history[-2].loss:
-                    break
-        users = materialize(users, "user-vectors")
-    model = FactorModel(
-        users.selectExpr("id AS user_id", "features"),
-        items.selectExpr("id AS item_id", "features"),
-        settings.rank,
+    user_side, item_side = concurrently(
+        ratings.sparkSession,
+        lambda: Side(ratings, "user_id", shape, solver),
+        lambda: Side(ratings, "item_id", shape, solver),
     )
-    return Refinement(model, history)
+    watched = tolerance is not None and shape.ratings > 0
+    history: list[Progress] = []
+    to_users = user_side.parcels_of(start)
+    for iteration in range(1, iterations + 1):
+        to_items = user_side.solve_and_pack(to_users)
+        remaining = iterations - iteration
+        # Counting from the end leaves the final user vectors one half step from a table.
+        if remaining and remaining % _CHECKPOINT_INTERVAL != 1 and not watched:
+            to_users = item_side.solve_and_pack(to_items)
+            continue
+        if watched:
+            items, progress = _store_with_progress(item_side.solve(to_items), iteration)
+            history.append(progress)
+        else:
+            items = materialize(item_side.solve(to_items), "item-vectors")
+        if not remaining or _has_settled(history, tolerance):
+            break
+        to_users = user_side.pack(items)
+    users = user_side.solve(to_users).selectExpr("id AS user_id", "features")
+    items = items.selectExpr("id AS item_id", "features")
+    return Refinement(FactorModel(materialize(users, "user-vectors"), items, solver.rank), history)
+
+
+def _store_with_progress(solutions: DataFrame, iteration: int) -> tuple[DataFrame, Progress]:
+    totals = Observation()
+    rmse = F.sqrt(F.sum("squared_error") / F.sum("pair_count"))
+    observed = solutions.observe(totals, F.sum("loss").alias("loss"), rmse.alias("train_rmse"))
+    return materialize(observed, "item-vectors"), Progress(iteration, **totals.get)
+
+
+def _has_settled(history: list[Progress], tolerance: float | None) -> bool:
+    return len(history) > 1 and history[-1].loss > (1 - tolerance) * history[-2].loss

@@ -7,38 +7,33 @@ The loss is the sum over rated pairs of ``(rating - u.v)^2 + reg_param * (|u|^2
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.matrices import as_lists, as_matrix, equations_by_size, ridge
-from clickloom.session import cached
-from clickloom.settings import AlsSettings
+from clickloom.functions.regressions import PARCELS_SCHEMA, SOLUTIONS_SCHEMA, Regressions
 from clickloom.sizing import BLOCK_RATINGS, SEGMENT_ROWS
 from clickloom.sources.workspace import materialize
 
 OPPOSITE = {"user_id": "item_id", "item_id": "user_id"}
 
-# ``onward`` lists the opposite side's blocks that need the vector, so no step has to join.
-_SOLUTION_SCHEMA = (
-    "id bigint, pair_count bigint, features array<double>, squared_error double, loss double, "
-    "onward array<int>, is_partial boolean"
-)
+# With fewer ratings than this, a block's task takes longer to start than to run.
+_LEAST_BLOCK_RATINGS = 20_000
 
 
 @dataclass(frozen=True)
 class RatingsShape:
-    """What the fitting methods need to know about a ratings table."""
+    """What the fitting methods need to know about a ratings table.
 
+    An id with more than ``piece_ratings`` ratings is hot, and is cut into pieces of that size.
+    """
+
+    ratings: int
     blocks: int
     piece_ratings: int
-    ratings: int
     hot_sides: frozenset[str]
     has_wide_ids: bool
 
@@ -53,15 +48,16 @@ class RatingsShape:
             .agg(
                 F.sum("count").alias("total"),
                 F.max("count").alias("most"),
-                F.bool_or(F.col("id").try_cast("int").isNull()).alias("wide"),
+                F.bool_or(~F.col("id").between(-(2**31), 2**31 - 1)).alias("wide"),
             )
             .collect()
         )
         total = sides[0].total if sides else 0
-        blocks = max(spark.sparkContext.defaultParallelism, total // BLOCK_RATINGS.of(spark) + 1)
+        worthwhile = min(spark.sparkContext.defaultParallelism, total // _LEAST_BLOCK_RATINGS + 1)
+        blocks = max(worthwhile, total // BLOCK_RATINGS.of(spark) + 1)
         piece = max(SEGMENT_ROWS.of(spark), math.ceil(total / blocks / 2))
         hot_sides = frozenset(side.side for side in sides if side.most > piece)
-        return cls(blocks, piece, total, hot_sides, any(side.wide for side in sides))
+        return cls(total, blocks, piece, hot_sides, any(side.wide for side in sides))
 
 
 def _with_blocks(ratings: DataFrame, shape: RatingsShape) -> DataFrame:
@@ -74,127 +70,80 @@ def _with_blocks(ratings: DataFrame, shape: RatingsShape) -> DataFrame:
             hot = ratings.groupBy(side).count().where(F.col("count") > shape.piece_ratings)
             placed = placed.join(F.broadcast(hot), side, "left")
             pieces = F.coalesce(F.ceil(F.col("count") / shape.piece_ratings), pieces)
-        block = F.pmod(F.hash(side, F.pmod(F.hash(other), pieces)), F.lit(shape.blocks))
+        position = F.hash(side).cast("bigint") + F.pmod(F.xxhash64(other), pieces)
+        block = F.pmod(position, F.lit(shape.blocks)).cast("int")
         placed = placed.withColumns({f"{side}_block": block, f"{side}_hot": pieces > 1})
         placed = placed.drop("count")
     return placed
 
 
 class Side:
-    """The ratings, laid out in blocks for solving the vectors of ``user_id`` or of ``item_id``."""
-
-    def __init__(self, ratings: DataFrame, side: str, shape: RatingsShape, settings: AlsSettings):
-        self._side, self._shape, self._settings = side, shape, settings
-        own_view = _with_blocks(ratings, shape).selectExpr(
-            f"{side}_block AS block",
-            f"{side} AS id",
-            f"{OPPOSITE[side]} AS other",
-            "rating",
-            f"{OPPOSITE[side]}_block AS onward",
-            f"{side}_hot AS is_partial",
+    """The ratings, stored in blocks for solving the vectors of ``user_id`` or of ``item_id``.
+
+    A block meets the opposite vectors that it needs as parcels, so each vector is shuffled once
+    per block that needs it, not once per rating.
+    """
+
+    def __init__(self, ratings: DataFrame, side: str, shape: RatingsShape, solver: Regressions):
+        self._side, self._shape, self._solver = side, shape, solver
+        other = OPPOSITE[side]
+        own_names = {f"{side}_block": "block", side: "id", f"{side}_hot": "is_piece"}
+        rated = F.collect_list(F.struct(other, "rating"))
+        self._rated = materialize(
+            self._into_blocks(_with_blocks(ratings, shape).withColumnsRenamed(own_names))
+            .groupBy(*own_names.values())
+            .agg(
+                rated[other].alias("others"),
+                rated["rating"].alias("ratings"),
+                F.collect_set(f"{other}_block").alias("onward"),
+            ),
+            "rating-blocks",
         )
-        self.ratings = self._into_blocks(own_view).sortWithinPartitions("block", "id", "other")
 
-    def addressed(self, vectors: DataFrame) -> DataFrame:
-        """Prepare the opposite side's vectors for ``solve``. An id without one gets zeros."""
-        needed = self.ratings.groupBy(F.col("other").alias("id")).agg(
-            F.collect_set("block").alias("onward")
+    def parcels_of(self, vectors: DataFrame) -> DataFrame:
+        """Parcels from any table of the opposite side's vectors. An id without one gets zeros."""
+        other = OPPOSITE[self._side]
+        needed = (
+            self._rated.select(F.explode("others").alias(other), "block")
+            .groupBy(other)
+            .agg(F.collect_set("block").alias("onward"))
         )
-        zeros = F.array_repeat(F.lit(0.0), self._settings.rank)
-        given = vectors.withColumnRenamed(OPPOSITE[self._side], "id")
-        return needed.join(given, "id", "left").withColumn("features", F.coalesce("features", zeros))
+        features = F.coalesce("features", F.array_repeat(F.lit(0.0), self._solver.rank))
+        addressed = needed.join(vectors, other, "left").withColumn("features", features)
+        return self.pack(addressed.withColumnRenamed(other, "id"))
 
-    def solve(self, opposite: DataFrame) -> DataFrame:
-        """The loss-minimising vector of every id, with its pairs' squared error and loss.
+    def pack(self, solutions: DataFrame) -> DataFrame:
+        """Parcels from the opposite side's solutions, which know their blocks already."""
+        solver = self._solver
 
-        Each opposite vector is shuffled once to every block that needs it; the ratings stay put.
-        """
-        sent = opposite.select(
-            F.explode("onward").alias("block"), F.col("id").alias("source"), "features"
-        )
-        blocks = self.ratings.toDF(*self.ratings.columns).groupBy("block")
-        solved = blocks.cogroup(self._into_blocks(sent).groupBy("block")).applyInArrow(
-            _block_solver(self._settings, self._shape.blocks), _SOLUTION_SCHEMA
-        )
-        if self._side not in self._shape.hot_sides:
-            return solved
-        solved = materialize(solved, "half-step")
-        pieces = solved.where("is_partial").groupBy("id")
-        return solved.where("NOT is_partial").unionByName(
-            pieces.applyInArrow(_piece_merger(self._settings), _SOLUTION_SCHEMA)
-        )
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from solver.pack(batch).to_batches()
 
-    def _into_blocks(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self._shape.blocks, "block")
+        return solutions.select("id", "features", "onward").mapInArrow(pack, PARCELS_SCHEMA)
 
+    def solve(self, parcels: DataFrame) -> DataFrame:
+        """The loss-minimising vector of every id, with its pairs' squared error and loss."""
+        return self._solve(parcels, pa.table, SOLUTIONS_SCHEMA).drop("moments")
 
-@contextmanager
-def both_sides(
-    ratings: DataFrame, shape: RatingsShape, settings: AlsSettings
-) -> Iterator[tuple[Side, Side]]:
-    """The user side and the item side, with their blocks cached for repeated solving."""
-    users, items = (Side(ratings, side, shape, settings) for side in OPPOSITE)
-    with cached(users.ratings), cached(items.ratings):
-        yield users, items
-
-
-def _block_solver(settings: AlsSettings, blocks: int):
-    rank, reg_param = settings.rank, settings.reg_param
-
-    def solve(ratings: pa.Table, sources: pa.Table) -> pa.Table:
-        ratings, sources = ratings.sort_by("id"), sources.sort_by("source")
-        column = {name: ratings[name].to_numpy() for name in ratings.column_names}
-        ids, starts, counts = np.unique(column["id"], return_index=True, return_counts=True)
-        vectors = as_matrix(sources["features"], rank)
-        places = np.searchsorted(sources["source"].to_numpy(), column["other"])
-
-        features, (error, loss) = np.empty((len(ids), rank)), np.empty((2, len(ids)))
-        partial, digests = column["is_partial"][starts], {}
-        for some, equations in equations_by_size(counts, vectors, places, column["rating"]):
-            features[some], error[some], loss[some] = ridge(equations, counts[some[0]], reg_param)
-            # Of a hot id this block has one piece. The triangular factor of its equations stands
-            # for all of them in at most rank + 1 rows, and is passed on in place of a vector.
-            for group, own in zip(some[partial[some]], equations[partial[some]]):
-                digests[group] = np.linalg.qr(own, mode="r").ravel()
-
-        lists = as_lists(features, np.full(len(ids), rank))
-        if digests:
-            pieces = pa.array([digests.get(group) for group in range(len(ids))], lists.type)
-            lists = pc.coalesce(pieces, lists)
-        routes = np.unique(np.repeat(np.arange(len(ids)), counts) * blocks + column["onward"])
-        onward = as_lists((routes % blocks).astype("i4"), np.bincount(routes // blocks))
-        return pa.table(
-            {
-                "id": ids,
-                "pair_count": counts,
-                "features": lists,
-                "squared_error": error,
-                "loss": loss,
-                "onward": onward,
-                "is_partial": partial,
-            }
-        )
+    def solve_and_pack(self, parcels: DataFrame) -> DataFrame:
+        """The same vectors as parcels for the opposite side, without becoming rows in between."""
+        return self._solve(parcels, self._solver.pack, PARCELS_SCHEMA)
 
-    return solve
-
-
-def _piece_merger(settings: AlsSettings):
-    rank, reg_param = settings.rank, settings.reg_param
-
-    def merge(pieces: pa.Table) -> pa.Table:
-        count = pc.sum(pieces["pair_count"]).as_py()
-        features, error, loss = ridge(as_matrix(pieces["features"], rank + 1)[None], count, reg_param)
-        onward = np.unique(pc.list_flatten(pieces["onward"]))
-        return pa.table(
-            {
-                "id": pieces["id"][:1],
-                "pair_count": [count],
-                "features": as_lists(features, [rank]),
-                "squared_error": error,
-                "loss": loss,
-                "onward": as_lists(onward, [len(onward)]),
-                "is_partial": [False],
-            }
-        )
+    def _solve(self, parcels: DataFrame, finish: Callable[..., pa.Table], schema: str) -> DataFrame:
+        solver = self._solver
+        # The parcels descend from the same ratings, whose columns must be told apart from these.
+        rated = self._into_blocks(self._rated.toDF(*self._rated.columns))
+        blocks = rated.groupBy("block").cogroup(self._into_blocks(parcels).groupBy("block"))
+        if self._side not in self._shape.hot_sides:
+            return blocks.applyInArrow(lambda own, sent: finish(solver.solve(own, sent)), schema)
 
-    return merge
+        def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in solver.join_pieces(batches):
+                yield from finish(batch).to_batches()
+
+        solved = blocks.applyInArrow(lambda own, sent: solver.solve(own, sent), SOLUTIONS_SCHEMA)
+        return solved.repartition(self._shape.blocks, "id").mapInArrow(join_pieces, schema)
+
+    def _into_blocks(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._shape.blocks, "block")
