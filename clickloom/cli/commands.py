@@ -1,0 +1,237 @@
+"""What each subcommand does. A function's name and docstring are the command's name and help."""
+
+import json
+from argparse import Namespace
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+from clickloom.cli import options as opt
+from clickloom.operators.ratings import known_pairs
+from clickloom.operators.saved_state import to_entries
+from clickloom.operators.shortlists import nearly_best
+from clickloom.plans import checkpoints, evaluation, refresh, training
+from clickloom.plans.merges import DailyHistory
+from clickloom.queries.index import all_queries
+from clickloom.sources.models import load_model, next_run, publish_lists
+from clickloom.sources.saved_entries import read_saved
+from clickloom.sources.tables import APP_EVENTS, read_interactions, stream_parquet, write_parquet
+from clickloom.streaming import consumer, ingest
+from clickloom.streaming.features import TriggerFigures, write_features_and_interactions
+
+Run = Callable[[SparkSession, Namespace], None]
+
+
+@dataclass(frozen=True)
+class Command:
+    name: str
+    summary: str
+    options: tuple[opt.Option, ...]
+    run: Run
+
+
+COMMANDS: list[Command] = []
+
+
+def command(*options: opt.Option) -> Callable[[Run], Run]:
+    def register(run: Run) -> Run:
+        COMMANDS.append(Command(run.__name__.replace("_", "-"), run.__doc__, options, run))
+        return run
+
+    return register
+
+
+def _print_report(report: DataFrame) -> None:
+    """Print a report of a few rows, one JSON object per line."""
+    for row in report.collect():
+        print(json.dumps(row.asDict(), default=str), flush=True)
+
+
+def _print_trigger(progress: StreamingQueryProgress) -> None:
+    if progress.stateOperators:
+        print(json.dumps(TriggerFigures.of(progress)._asdict()), flush=True)
+
+
+@command(opt.path("--events", "Parquet folder of application events"), *opt.TOPIC, *opt.STREAM)
+def publish(spark: SparkSession, given: Namespace) -> None:
+    """Send application events to the topic as JSON messages keyed by user."""
+    events = stream_parquet(spark, given.events, APP_EVENTS.schema)
+    ingest.publish(events, opt.topic_of(given), given.checkpoint, given.trigger).wait()
+
+
+@command(
+    *opt.TOPIC,
+    opt.path("--features", "Parquet folder for the closed windows"),
+    opt.INTERACTIONS,
+    *opt.STREAM,
+    *opt.WINDOW,
+)
+def features(spark: SparkSession, given: Namespace) -> None:
+    """Stream the topic into window features and raw interactions, reporting each trigger."""
+    write_features_and_interactions(
+        opt.topic_of(given).stream(spark),
+        given.features,
+        given.interactions,
+        given.checkpoint,
+        given.trigger,
+        opt.window_of(given),
+    ).wait(on_trigger=_print_trigger)
+
+
+@command(*opt.TOPIC, opt.GROUP, opt.INTERACTIONS, *opt.STREAM)
+def land(spark: SparkSession, given: Namespace) -> None:
+    """Land every message as a raw interaction, resuming by itself after broker errors."""
+    topic = opt.topic_of(given, given.group_id)
+    ingest.keep_landing(spark, topic, given.interactions, given.checkpoint, given.trigger)
+
+
+@command(
+    *opt.TOPIC, opt.INTERACTIONS, opt.path("--quarantine", "folder for bad messages"), *opt.STREAM
+)
+def land_validated(spark: SparkSession, given: Namespace) -> None:
+    """Land complete interactions by day, and set all other messages aside."""
+    messages = opt.topic_of(given).stream(spark)
+    ingest.land_validated(
+        messages, given.interactions, given.quarantine, given.checkpoint, given.trigger
+    ).wait()
+
+
+@command(*opt.TOPIC, opt.path("--history", "Parquet table of interactions by day"))
+def backfill(spark: SparkSession, given: Namespace) -> None:
+    """Replay the topic into the daily history; messages that are stored already add nothing."""
+    DailyHistory(spark, given.history).replay(opt.topic_of(given).read(spark))
+
+
+@command(*opt.TOPIC, opt.GROUP, opt.SAVED_STATE, opt.OUTPUT, *opt.STREAM, *opt.WINDOW)
+def consume(spark: SparkSession, given: Namespace) -> None:
+    """Follow the topic and record the user's trailing counts after every message."""
+    consumer.consume(
+        opt.topic_of(given, given.group_id).stream(spark),
+        given.output,
+        given.checkpoint,
+        given.trigger,
+        opt.window_of(given),
+        read_saved(spark, given.saved_state) if given.saved_state else None,
+    ).wait()
+
+
+@command(opt.path("--checkpoint", "checkpoint folder of the consume command"), opt.OUTPUT)
+def export_state(spark: SparkSession, given: Namespace) -> None:
+    """Write the consumer's current state as JSON entries, for use as --saved-state."""
+    state = consumer.consumer_state(spark, given.checkpoint).read()
+    write_parquet(to_entries(state), given.output)
+
+
+@command(*opt.TOPIC, opt.path("--saved-state", "the entries to advance"), opt.OUTPUT, *opt.WINDOW)
+def advance_state(spark: SparkSession, given: Namespace) -> None:
+    """Apply the topic's messages to saved entries in one batch, and write the next entries."""
+    messages, saved = opt.topic_of(given).read(spark), read_saved(spark, given.saved_state)
+    checkpoints.advance_state(messages, saved, given.output, opt.window_of(given))
+
+
+@command(opt.INTERACTIONS, opt.RUNS, *opt.RECIPE)
+def train(spark: SparkSession, given: Namespace) -> None:
+    """Fit the recommender, evaluate it on held-out pairs and print the report."""
+    events = read_interactions(spark, given.interactions)
+    _, folder = next_run(spark, given.output)
+    _print_report(training.train_and_evaluate(events, folder, opt.recipe_of(given)))
+
+
+@command(
+    *opt.TOPIC,
+    opt.INTERACTIONS,
+    opt.RUNS,
+    *opt.STREAM,
+    opt.option("--every-minutes", "keep landing, and retrain this often", metavar="N", type=float),
+    *opt.RECIPE,
+)
+def land_and_train(spark: SparkSession, given: Namespace) -> None:
+    """Land the topic and train on all that has been landed, once or on a schedule."""
+    messages, recipe = opt.topic_of(given).stream(spark), opt.recipe_of(given)
+    folders = (given.interactions, given.checkpoint, given.output)
+    if given.every_minutes is None:
+        reports = [refresh.land_and_train(messages, *folders, recipe)]
+    else:
+        schedule = refresh.every(timedelta(minutes=given.every_minutes))
+        reports = refresh.retrain_on_schedule(messages, *folders, schedule, given.trigger, recipe)
+    for report in reports:
+        _print_report(report)
+
+
+@command(
+    opt.INTERACTIONS,
+    opt.RUNS,
+    opt.option("--ranks", "ranks to try", type=int, nargs="+", default=training.SEARCHED_RANKS),
+    opt.option(
+        "--reg-params", "strengths to try", type=float, nargs="+", default=training.SEARCHED_REG_PARAMS
+    ),
+)
+def tune(spark: SparkSession, given: Namespace) -> None:
+    """Choose rank and regularisation by validation error, and save the best model."""
+    events = read_interactions(spark, given.interactions)
+    _, folder = next_run(spark, given.output)
+    _print_report(training.search_settings(events, folder, given.ranks, given.reg_params))
+
+
+@command(opt.INTERACTIONS, opt.MODEL, opt.RUNS, *opt.RECIPE)
+def compare(spark: SparkSession, given: Namespace) -> None:
+    """Retrain, and compare with a stored model and the popularity baseline."""
+    events = read_interactions(spark, given.interactions)
+    deployed, (_, folder) = load_model(spark, given.model, given.rank), next_run(spark, given.output)
+    _print_report(evaluation.compare_models(events, deployed, folder, opt.recipe_of(given)))
+
+
+@command(
+    opt.INTERACTIONS,
+    opt.MODEL,
+    opt.OUTPUT,
+    opt.option("--tolerance", "stop once the loss falls by less than this share", type=float),
+    *opt.RECIPE,
+)
+def warm_start(spark: SparkSession, given: Namespace) -> None:
+    """Refresh a stored model on current ratings, starting from its item vectors."""
+    ratings = training.stored_ratings(read_interactions(spark, given.interactions))
+    settings = opt.recipe_of(given).model
+    refined = refresh.warm_start(ratings, given.model, given.output, settings, given.tolerance)
+    for progress in refined.history:
+        print(json.dumps(progress._asdict()))
+
+
+@command(opt.INTERACTIONS, opt.MODEL, opt.OUTPUT, *opt.RECIPE)
+def fold_in(spark: SparkSession, given: Namespace) -> None:
+    """Write a stored model's user vectors, plus vectors for the rated users that it lacks."""
+    events = read_interactions(spark, given.interactions)
+    refresh.add_new_users(events, given.model, given.output, opt.recipe_of(given))
+
+
+@command(
+    opt.INTERACTIONS,
+    opt.MODEL,
+    opt.path("--output", "table of served lists"),
+    opt.option("--approximate", "score shortlists, not the whole catalogue", action="store_true"),
+    opt.RANK,
+    opt.LIST,
+)
+def recommend(spark: SparkSession, given: Namespace) -> None:
+    """Replace every user's served list by a stored model's best unseen items."""
+    model, count = load_model(spark, given.model, given.rank), given.list_length
+    known = known_pairs(read_interactions(spark, given.interactions))
+    best = nearly_best(model, known, count) if given.approximate else model.recommend(count, known)
+    publish_lists(best, given.output)
+
+
+@command(
+    opt.option("name", "one of: %(choices)s", metavar="NAME", choices=sorted(all_queries())),
+    opt.path("--data", "folder of the standard tables"),
+    opt.path("--output", "Parquet folder for the result; else its start is shown", required=False),
+)
+def query(spark: SparkSession, given: Namespace) -> None:
+    """Run a ready-made query on a folder of the standard tables."""
+    result = all_queries()[given.name](spark, given.data)
+    if given.output:
+        write_parquet(result, given.output)
+    else:
+        result.show(truncate=60)

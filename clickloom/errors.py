@@ -5,6 +5,10 @@ class JobError(RuntimeError):
     """A job cannot give a meaningful result; the message says why."""
 
 
+class SettingsError(JobError, ValueError):
+    """A parameter or session setting is missing or out of range."""
+
+
 class MissingInputError(JobError):
     """An input is absent, empty or lacks a required column."""
 

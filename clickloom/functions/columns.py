@@ -21,6 +21,15 @@ def all_present(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
+def keys_of(rows: DataFrame, *key: str) -> DataFrame:
+    """The distinct keys of some rows, as the right side of a semi or anti join.
+
+    Spreading them anew makes that join one of two plain shuffles, which adaptive execution splits
+    where the left side has a hot key.
+    """
+    return rows.select(*key).distinct().hint("rebalance")
+
+
 def stacked(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -1,6 +1,8 @@
 """Fitting the explicit-rating factor model. Pass ratings as a stored table: they are read often."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.columns import stacked
 from clickloom.functions.regressions import Regressions
-from clickloom.operators.least_squares import RatingsShape, Side
+from clickloom.operators.least_squares import HalfStep, RatingBlocks, RatingsShape
 from clickloom.operators.model import FactorModel
 from clickloom.session import concurrently
 from clickloom.settings import AlsSettings
@@ -38,7 +40,12 @@ class Refinement:
 
 
 def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Fit vectors for all rated users and items from a random start.
+    """Fit vectors for all rated users and items from a random start."""
+    return fit_each(ratings, [settings])[0]
+
+
+def fit_each(ratings: DataFrame, grid: Sequence[AlsSettings]) -> list[FactorModel]:
+    """Fit one model per setting, side by side, on ratings that are laid out only once.
 
     Spark's ALS has the least overhead per iteration, so it gets the tables of up to one block that
     it can take. All others go to ``least_squares``, which is faster per rating, takes 64-bit ids
@@ -47,26 +54,14 @@ def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMode
     spark = ratings.sparkSession
     shape = RatingsShape.of(ratings)
     if not shape.ratings:
-        empty = (no_rows(spark, table.schema) for table in (USER_FACTORS, ITEM_FACTORS))
-        return FactorModel(*empty, settings.rank)
+        users, items = (no_rows(spark, table.schema) for table in (USER_FACTORS, ITEM_FACTORS))
+        return [FactorModel(users, items, settings.rank) for settings in grid]
     if shape.has_wide_ids or shape.hot_sides or shape.ratings > BLOCK_RATINGS.of(spark):
-        solver = Regressions(settings.rank, settings.reg_param, sent_as="float32")
-        start = _random_items(ratings, settings)
-        return _alternate(ratings, shape, start, solver, settings.max_iter).model
-    shared_root(spark)
-    fitted = ALS(
-        rank=settings.rank,
-        maxIter=settings.max_iter,
-        regParam=settings.reg_param,
-        seed=settings.seed,
-        numUserBlocks=shape.blocks,
-        numItemBlocks=shape.blocks,
-    ).fit(ratings.selectExpr("user_id AS user", "item_id AS item", "rating"))
-    return FactorModel(
-        fitted.userFactors.selectExpr("bigint(id) AS user_id", "features"),
-        fitted.itemFactors.selectExpr("bigint(id) AS item_id", "features"),
-        settings.rank,
-    )
+        fit_one = partial(_fit_in_blocks, *_both_sides(ratings, shape))
+    else:
+        shared_root(spark)
+        fit_one = partial(_fit_with_mllib, ratings, shape)
+    return concurrently(spark, *(partial(fit_one, settings) for settings in grid))
 
 
 def refine(
@@ -81,15 +76,16 @@ def refine(
     that share of it.
     """
     solver = Regressions(settings.rank, settings.reg_param)
-    shape = RatingsShape.of(ratings)
-    return _alternate(ratings, shape, items, solver, settings.max_iter, tolerance)
+    blocks = _both_sides(ratings, RatingsShape.of(ratings))
+    return _alternate(*blocks, items, solver, settings.max_iter, tolerance)
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, reg_param: float) -> DataFrame:
     """Vectors for the rated users that a model lacks, against its unchanged item vectors."""
     unknown = ratings.join(model.users, "user_id", "left_anti")
     usable = materialize(unknown.join(model.items, "item_id", "left_semi"), "new-ratings")
-    users = Side(usable, "user_id", RatingsShape.of(usable), Regressions(model.rank, reg_param))
+    blocks = RatingBlocks.of(usable, "user_id", RatingsShape.of(usable))
+    users = HalfStep(blocks, Regressions(model.rank, reg_param))
     solved = users.solve(users.parcels_of(model.items)).selectExpr(
         "id AS user_id", "pair_count", "features", "sqrt(squared_error / pair_count) AS fit_rmse"
     )
@@ -108,30 +104,52 @@ def describe_vectors(model: FactorModel, ratings: DataFrame) -> DataFrame:
     return stacked(described("user", model.users), described("item", model.items))
 
 
-def _random_items(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
-    """Vectors of about unit length, drawn by hashing so that a retried task draws the same."""
+def _fit_with_mllib(ratings: DataFrame, shape: RatingsShape, settings: AlsSettings) -> FactorModel:
+    fitted = ALS(
+        rank=settings.rank,
+        maxIter=settings.max_iter,
+        regParam=settings.reg_param,
+        seed=settings.seed,
+        numUserBlocks=shape.blocks,
+        numItemBlocks=shape.blocks,
+    ).fit(ratings.selectExpr("user_id AS user", "item_id AS item", "rating"))
+    return FactorModel(
+        fitted.userFactors.selectExpr("bigint(id) AS user_id", "features"),
+        fitted.itemFactors.selectExpr("bigint(id) AS item_id", "features"),
+        settings.rank,
+    )
+
+
+def _both_sides(ratings: DataFrame, shape: RatingsShape) -> list[RatingBlocks]:
+    return concurrently(
+        ratings.sparkSession,
+        lambda: RatingBlocks.of(ratings, "user_id", shape),
+        lambda: RatingBlocks.of(ratings, "item_id", shape),
+    )
+
+
+def _fit_in_blocks(users: RatingBlocks, items: RatingBlocks, settings: AlsSettings) -> FactorModel:
+    # Items start at about unit length, drawn by hashing so that a retried task draws the same.
     scale = (3 / settings.rank) ** 0.5 / 2**63
     draws = F.transform(
         F.sequence(F.lit(1), F.lit(settings.rank)),
         lambda factor: F.xxhash64("item_id", factor, F.lit(settings.seed)) * scale,
     )
-    return ratings.select("item_id").distinct().withColumn("features", draws)
+    start = items.rows.selectExpr("id AS item_id").distinct().withColumn("features", draws)
+    solver = Regressions(settings.rank, settings.reg_param, sent_as="float32")
+    return _alternate(users, items, start, solver, settings.max_iter).model
 
 
 def _alternate(
-    ratings: DataFrame,
-    shape: RatingsShape,
+    user_blocks: RatingBlocks,
+    item_blocks: RatingBlocks,
     start: DataFrame,
     solver: Regressions,
     iterations: int,
     tolerance: float | None = None,
 ) -> Refinement:
-    user_side, item_side = concurrently(
-        ratings.sparkSession,
-        lambda: Side(ratings, "user_id", shape, solver),
-        lambda: Side(ratings, "item_id", shape, solver),
-    )
-    watched = tolerance is not None and shape.ratings > 0
+    user_side, item_side = HalfStep(user_blocks, solver), HalfStep(item_blocks, solver)
+    watched = tolerance is not None and user_blocks.shape.ratings > 0
     history: list[Progress] = []
     to_users = user_side.parcels_of(start)
     for iteration in range(1, iterations + 1):

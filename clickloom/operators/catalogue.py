@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.errors import SettingsError
 from clickloom.functions.matrices import as_matrix, best_items
 from clickloom.functions.vectors import norm
 from clickloom.operators.lists import LISTS_SCHEMA, best_lists, list_rows
@@ -66,7 +67,7 @@ class Catalogue:
         """
         spark = users.sparkSession
         if count < 1:
-            raise ValueError("a list must have room for at least one item")
+            raise SettingsError("a list must have room for at least one item")
         if not self._size:
             return no_rows(spark, LISTS_SCHEMA)
         if known is None:

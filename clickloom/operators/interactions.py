@@ -23,15 +23,6 @@ def with_surrogate_id(events: DataFrame) -> DataFrame:
     return events.select(F.monotonically_increasing_id().alias("event_id"), "*")
 
 
-def event_totals(events: DataFrame) -> DataFrame:
-    """One row with the exact numbers of complete interactions and of their users and items."""
-    return complete_events(events).agg(
-        F.count("*").alias("total_interactions"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count_distinct("item_id").alias("unique_items"),
-    )
-
-
 def daily_growth(events: DataFrame) -> DataFrame:
     """Estimated distinct users, items and pairs per UTC day, and users and items to date.
 

@@ -77,28 +77,43 @@ def _with_blocks(ratings: DataFrame, shape: RatingsShape) -> DataFrame:
     return placed
 
 
-class Side:
-    """The ratings, stored in blocks for solving the vectors of ``user_id`` or of ``item_id``.
+@dataclass(frozen=True)
+class RatingBlocks:
+    """The ratings, stored in blocks for solving the vectors of ``user_id`` or of ``item_id``."""
 
-    A block meets the opposite vectors that it needs as parcels, so each vector is shuffled once
-    per block that needs it, not once per rating.
-    """
+    side: str
+    shape: RatingsShape
+    rows: DataFrame
 
-    def __init__(self, ratings: DataFrame, side: str, shape: RatingsShape, solver: Regressions):
-        self._side, self._shape, self._solver = side, shape, solver
+    @classmethod
+    def of(cls, ratings: DataFrame, side: str, shape: RatingsShape) -> "RatingBlocks":
         other = OPPOSITE[side]
         own_names = {f"{side}_block": "block", side: "id", f"{side}_hot": "is_piece"}
         rated = F.collect_list(F.struct(other, "rating"))
-        self._rated = materialize(
-            self._into_blocks(_with_blocks(ratings, shape).withColumnsRenamed(own_names))
+        rows = (
+            _with_blocks(ratings, shape)
+            .withColumnsRenamed(own_names)
+            .repartitionById(shape.blocks, "block")
             .groupBy(*own_names.values())
             .agg(
                 rated[other].alias("others"),
                 rated["rating"].alias("ratings"),
                 F.collect_set(f"{other}_block").alias("onward"),
-            ),
-            "rating-blocks",
+            )
         )
+        return cls(side, shape, materialize(rows, "rating-blocks"))
+
+
+class HalfStep:
+    """Solves the vectors of one side's blocks, again and again.
+
+    A block meets the opposite vectors that it needs as parcels, so each vector is shuffled once
+    per block that needs it, not once per rating.
+    """
+
+    def __init__(self, blocks: RatingBlocks, solver: Regressions) -> None:
+        self._side, self._shape, self._rated = blocks.side, blocks.shape, blocks.rows
+        self._solver = solver
 
     def parcels_of(self, vectors: DataFrame) -> DataFrame:
         """Parcels from any table of the opposite side's vectors. An id without one gets zeros."""

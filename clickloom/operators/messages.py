@@ -117,3 +117,13 @@ def activity(messages: DataFrame) -> DataFrame:
         rejection_reason(ACTIVITY_FIELDS).alias("reason"),
         F.when(~all_present(ACTIVITY_FIELDS), F.col("msg_value")).alias("msg_value"),
     )
+
+
+def usable_activity(decoded: DataFrame) -> DataFrame:
+    """The rows of ``activity`` that have a user, a type and a time."""
+    return decoded.where(all_present(ACTIVITY_FIELDS)).drop("reason", "msg_value")
+
+
+def skipped_messages(decoded: DataFrame) -> DataFrame:
+    """The other rows of ``activity``, with the reason and their raw bytes."""
+    return decoded.where("reason IS NOT NULL").select(*POSITION, "reason", "msg_value")

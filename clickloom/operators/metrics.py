@@ -15,7 +15,13 @@ from clickloom.settings import LIST_LENGTH
 # A hit at rank r gains 1 / log2(DISCOUNT_OFFSET + r). Pass 1 for the textbook NDCG.
 DISCOUNT_OFFSET = 2
 
-_MEAN_OF = {"precision": "precision", "recall": "recall", "map": "average_precision", "ndcg": "ndcg"}
+# The per-user metric behind each reported mean.
+_MEAN_OF = {
+    "precision": "precision",
+    "recall": "recall",
+    "map": "average_precision",
+    "ndcg": "ndcg",
+}
 
 
 def rmse() -> Column:
@@ -127,6 +133,28 @@ def mean_metrics(
     return _user_scores(hits(ranked, relevant), [k], discount_offset).agg(*_means(str(k)))
 
 
+def metrics_by_history(
+    ranked: DataFrame,
+    relevant: DataFrame,
+    known: DataFrame,
+    k: int = LIST_LENGTH,
+    discount_offset: int = DISCOUNT_OFFSET,
+) -> DataFrame:
+    """The mean metrics of users with no, 1, 2-3, 4-7, ... distinct ``known`` pairs.
+
+    An overall mean hides lists that only work for well-known users. Each band is named by its
+    ``min_known_items``.
+    """
+    history = known.groupBy("user_id").count()
+    band = F.expr("zeroifnull(shiftleft(1L, length(bin(count)) - 1))").alias("min_known_items")
+    return (
+        _user_scores(hits(ranked, relevant), [k], discount_offset)
+        .join(history, "user_id", "left")
+        .groupBy(band)
+        .agg(*_means(str(k)))
+    )
+
+
 def _means(suffix: str) -> list[Column]:
     means = (F.zeroifnull(F.avg(of)).alias(f"{name}_at_{suffix}") for name, of in _MEAN_OF.items())
     return [F.count("user_id").alias("evaluated_users"), *means]

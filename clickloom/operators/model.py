@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.vectors import dot, is_usable
+from clickloom.functions.vectors import dot
 from clickloom.operators.catalogue import Catalogue
 from clickloom.settings import LIST_LENGTH
 
@@ -18,12 +18,6 @@ class FactorModel:
     items: DataFrame
     rank: int
 
-    @classmethod
-    def checked(cls, users: DataFrame, items: DataFrame, rank: int) -> "FactorModel":
-        """A model from vectors of unknown quality. A malformed vector counts as missing."""
-        usable = is_usable("features", rank)
-        return cls(users.where(usable), items.where(usable), rank)
-
     def predict(self, pairs: DataFrame, keep_unscored: bool = False) -> DataFrame:
         """Add an unclipped ``prediction``. Pairs that lack a vector are dropped, or get null.
 

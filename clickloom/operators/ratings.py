@@ -26,20 +26,42 @@ def weigh(events: DataFrame, rules: RatingRules = RatingRules()) -> DataFrame:
     )
 
 
-def rate_pairs(events: DataFrame, rules: RatingRules = RatingRules()) -> DataFrame:
-    """One rating per user and item, from a table or a stream. Repeated events count again."""
-    as_ratings = {"event_weight": "rating", "event_time": "last_event_time"}
-    return add_up_ratings(weigh(events, rules).withColumnsRenamed(as_ratings), rules)
+def tally_pairs(events: DataFrame, rules: RatingRules = RatingRules()) -> DataFrame:
+    """Each pair's number of complete ``events`` and its rating, which is zero if none has weight.
 
+    This holds all that training needs, so the far larger events are read only once.
+    """
+    weighted = has_weight(rules)
+    return (
+        complete_events(events)
+        .groupBy(*PAIR)
+        .agg(
+            F.least(F.sum(event_weight(rules)), F.lit(float(rules.cap))).alias("rating"),
+            F.max(F.when(weighted, F.col("event_time"))).alias("last_event_time"),
+            F.max((weighted & is_positive(rules)).cast("int")).alias("is_positive"),
+            F.count("*").alias("events"),
+        )
+    )
 
-def add_up_ratings(ratings: DataFrame, rules: RatingRules = RatingRules()) -> DataFrame:
-    """Combine several ratings of a pair into the rating that all their events would give."""
-    return ratings.groupBy(*PAIR).agg(
-        F.least(F.sum("rating"), F.lit(float(rules.cap))).alias("rating"),
-        *(F.max(name).alias(name) for name in ("last_event_time", "is_positive")),
+
+def rated_pairs(tallies: DataFrame) -> DataFrame:
+    return tallies.where("rating > 0").drop("events")
+
+
+def event_totals(tallies: DataFrame) -> DataFrame:
+    """One row with the exact numbers of complete interactions and of their users and items."""
+    return tallies.agg(
+        F.zeroifnull(F.sum("events")).alias("total_interactions"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.count_distinct("item_id").alias("unique_items"),
     )
 
 
+def rate_pairs(events: DataFrame, rules: RatingRules = RatingRules()) -> DataFrame:
+    """One rating per user and item, from a table or a stream. Repeated events count again."""
+    return tally_pairs(events.where(has_weight(rules)), rules).drop("events")
+
+
 def user_support(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("user_id").agg(
         F.count("*").alias("user_pair_count"), F.sum("is_positive").alias("positive_pair_count")

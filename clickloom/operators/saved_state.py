@@ -11,6 +11,7 @@ from clickloom.functions.json_text import object_text, parse_object
 from clickloom.functions.times import parse_instant, shifted
 from clickloom.operators.trailing import UserState
 from clickloom.settings import COUNTER_COLUMNS, COUNTERS, WindowRules
+from clickloom.sources.workspace import materialize
 
 _CLOCKS = ("max_event_time", "watermark")
 _ENTRY_TYPE = (
@@ -53,8 +54,11 @@ def parse_entries(saved: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_entries(entries: DataFrame) -> DataFrame:
-    return entries.where("NOT is_readable").select("user_key", "state_json")
+def load(saved: DataFrame) -> tuple[UserState, DataFrame]:
+    """Parse saved entries once; returns the state that they hold, and the unreadable ones."""
+    raw_text = F.when(~F.col("is_readable"), F.col("state_json"))
+    entries = materialize(parse_entries(saved).withColumn("state_json", raw_text), "entries")
+    return to_state(entries), entries.where("NOT is_readable").select("user_key", "state_json")
 
 
 def to_state(entries: DataFrame) -> UserState:

@@ -7,6 +7,7 @@ be is measured, on a sample of users whose exact lists are computed for comparis
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +41,13 @@ def nearly_best(
     exactly, and so is everyone if even the longest shortlists miss the wanted recall.
     """
     spark = model.users.sparkSession
-    catalogue = Catalogue(model.items, model.rank)
     users = model.users.select("user_id", "features")
-    sample = users.orderBy(F.xxhash64("user_id")).limit(_SAMPLE_USERS).toArrow()
+    known, catalogue, sample = concurrently(
+        spark,
+        partial(materialize, known, "known-pairs"),
+        partial(Catalogue, model.items, model.rank),
+        users.orderBy(F.xxhash64("user_id")).limit(_SAMPLE_USERS).toArrow,
+    )
     if not sample.num_rows:
         return catalogue.best_for(users, count, known)
 

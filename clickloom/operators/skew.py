@@ -96,7 +96,7 @@ class Segments:
 
     @classmethod
     def plan(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Segments":
-        """Find the cuts. This reads the rows once or twice, so they should be stored or cached."""
+        """Find the cuts. This reads the rows once or twice, so they should be a stored table."""
         return cls._from_sample(rows, key, order, _sample_fraction(rows))
 
     def replan(self, rows: DataFrame, order: Sequence[str]) -> "Segments":

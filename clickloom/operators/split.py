@@ -39,7 +39,12 @@ class Split:
         return self.train.unionByName(self.validation)
 
     def labelled(self) -> DataFrame:
-        return stacked(*(getattr(self, name).withColumn("split", F.lit(name)) for name in SET_NAMES))
+        sets = zip(SET_NAMES, (self.train, self.validation, self.test))
+        return stacked(*(pairs.withColumn("split", F.lit(name)) for name, pairs in sets))
+
+    def stored(self) -> "Split":
+        """The same sets with the train pairs written out, for jobs that read them many times."""
+        return Split(materialize(self.train, "train"), self.validation, self.test)
 
 
 def _recency(tie_break: str) -> list[Column]:
@@ -132,59 +137,51 @@ def set_sizes(pairs: DataFrame, rules: SplitRules = SplitRules()) -> DataFrame:
     )
 
 
-def integrity_report(split: Split) -> DataFrame:
-    """Measure any three sets, sound or not: sizes, ids that train lacks and pairs in two sets."""
-    rows = split.labelled()
-    in_set = {name: F.col("split") == name for name in SET_NAMES}
-    tallies = [F.count_if(in_set[name]).alias(name) for name in SET_NAMES]
+def _memberships(split: Split) -> DataFrame:
+    """One row for each user, item and held-out pair in each set that has it, with its pairs there."""
+    rows, in_set = split.labelled(), F.col("split")
     held = split.validation.select(*PAIR).union(split.test.select(*PAIR))
-    set_count = " + ".join(f"sign({name})" for name in SET_NAMES)
-
-    def per_set(table: DataFrame, **measures: str) -> DataFrame:
-        return table.selectExpr(
-            *(
-                f"{formula.format(set=name)} AS {name}_{measure}"
-                for measure, formula in measures.items()
-                for name in SET_NAMES
-            )
-        )
-
-    present, unknown = "count_if({set} > 0)", "count_if({set} > 0 AND train = 0)"
-    figures = side_by_side(
-        per_set(
-            rows,
-            pair_count="count_if(split = '{set}')",
-            positive_pairs="count_if(split = '{set}' AND is_positive = 1)",
-        ),
-        per_set(
-            rows.groupBy("user_id").agg(*tallies),
-            unique_users=present,
-            users_missing_from_train=unknown,
-        ),
-        per_set(
-            rows.groupBy("item_id").agg(*tallies),
-            unique_items=present,
-            items_missing_from_train=unknown,
-        ),
-        per_set(
-            rows.join(held, PAIR, "left_semi").groupBy(*PAIR).agg(*tallies),
-            shared_pairs=f"count_if({{set}} > 0 AND {set_count} > 1)",
-        ),
+    ids = "stack(2, 'user', user_id, NULL, 'item', NULL, item_id) AS (kind, user_id, item_id)"
+    subjects = rows.selectExpr(ids, "split", "is_positive").union(
+        rows.join(held, PAIR, "left_semi").selectExpr("'pair'", *PAIR, "split", "is_positive")
     )
-    measures = [
-        "pair_count",
-        "positive_pairs",
-        "unique_users",
-        "unique_items",
-        "users_missing_from_train",
-        "items_missing_from_train",
-        "shared_pairs",
-    ]
-    lines = (
-        F.struct(F.lit(name).alias("split"), *(F.col(f"{name}_{m}").alias(m) for m in measures))
+    tallies = (
+        F.struct(
+            F.lit(name).alias("split"),
+            F.count_if(in_set == name).alias("pairs"),
+            F.count_if((in_set == name) & (F.col("is_positive") == 1)).alias("positives"),
+        )
         for name in SET_NAMES
     )
-    return figures.select(F.inline(F.array(*lines)))
+    return (
+        subjects.groupBy("kind", *PAIR)
+        .agg(
+            F.bool_or(in_set == "train").alias("in_train"),
+            F.count("*").alias("pairs_in_all_sets"),
+            F.array(*tallies).alias("tallies"),
+        )
+        .select("kind", "in_train", "pairs_in_all_sets", F.inline("tallies"))
+        .where("pairs > 0")
+    )
+
+
+def integrity_report(split: Split) -> DataFrame:
+    """Measure any three sets, sound or not: sizes, ids that train lacks and pairs in two sets."""
+    measures = {
+        "pair_count": "sum(if(kind = 'user', pairs, 0))",
+        "positive_pairs": "sum(if(kind = 'user', positives, 0))",
+        "unique_users": "count_if(kind = 'user')",
+        "unique_items": "count_if(kind = 'item')",
+        "users_missing_from_train": "count_if(kind = 'user' AND NOT in_train)",
+        "items_missing_from_train": "count_if(kind = 'item' AND NOT in_train)",
+        "shared_pairs": "count_if(kind = 'pair' AND pairs < pairs_in_all_sets)",
+    }
+    every_set = split.train.sparkSession.tvf.explode(F.lit(list(SET_NAMES))).toDF("split")
+    return (
+        stacked(_memberships(split), every_set)
+        .groupBy("split")
+        .agg(*(F.expr(formula).alias(name) for name, formula in measures.items()))
+    )
 
 
 _NO_TEST_PAIR = (

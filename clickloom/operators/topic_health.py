@@ -1,4 +1,4 @@
-"""Reports on a topic: how far it has been read, how it is keyed and how late its events come."""
+"""Reports on a topic: how far it is read, how it is keyed, and whether and when events reach it."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import all_present
-from clickloom.functions.times import period_number, period_start
-from clickloom.operators.messages import ACTIVITY_FIELDS, decode
-from clickloom.sources.workspace import materialize
+from clickloom.functions.times import period_number, period_start, utc_date
+from clickloom.operators.messages import ACTIVITY_FIELDS, EVENT_FIELDS, decode
 
 PROGRESS_KEYS = ("topic", "msg_partition")
 PROGRESS_SCHEMA = (
@@ -17,8 +16,8 @@ PROGRESS_SCHEMA = (
     "skipped_messages bigint, last_msg_time timestamp, max_event_time timestamp"
 )
 
-# A double holds every integer up to this size.
-_EXACT_IN_DOUBLE = 2**53
+# Size of the quantile sketches: ranks are off by under 0.04 % in 99 of 100 cases, in 200 kB.
+_SKETCH_SIZE = 8192
 
 
 def partition_progress(messages: DataFrame) -> DataFrame:
@@ -55,46 +54,50 @@ def miskeyed_users(messages: DataFrame) -> DataFrame:
     )
 
 
-def delay_quantiles(
-    messages: DataFrame, percents: Sequence[int] = (50, 95, 99), accuracy: int = 10_000
-) -> DataFrame:
-    """Quantiles of the time from event to broker, per partition and UTC hour of arrival.
+def delay_quantiles(messages: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Estimated quantiles of the time from event to broker, per partition and UTC hour of arrival.
 
-    Each is an observed delay whose rank is off by at most ``1 / accuracy`` of the group's size.
+    Each is an observed delay. ``percentile_approx`` could not promise that: it works in doubles,
+    which blur the centuries that a broken clock can be off by.
     """
     hour = timedelta(hours=1)
-    group = ["msg_partition", "arrival_hour"]
-    timed = decode(messages, ["event_time"]).where("event_time IS NOT NULL")
-    delays = materialize(
-        timed.select(
-            "msg_partition",
-            period_start(period_number("msg_time", hour), hour).alias("arrival_hour"),
-            (F.unix_micros("msg_time") - F.unix_micros("event_time")).alias("delay"),
-        ),
-        "delays",
+    arrival_hour = period_start(period_number("msg_time", hour), hour).alias("arrival_hour")
+    delay = F.unix_micros("msg_time") - F.unix_micros("event_time")
+    quantiles = (
+        F.kll_sketch_get_quantile_bigint("delays", F.lit(share / 100)).alias(f"p{share}_delay_us")
+        for share in percents
     )
-    names = [f"p{percent}_delay_us" for percent in percents]
-    sketched = F.percentile_approx("delay", [percent / 100 for percent in percents], accuracy)
-    report = delays.groupBy(*group).agg(
-        F.count("*").alias("messages"),
-        *(sketched[i].alias(name) for i, name in enumerate(names)),
-        F.max("delay").alias("max_delay_us"),
+    return (
+        decode(messages, ["event_time"])
+        .where("event_time IS NOT NULL")
+        .groupBy("msg_partition", arrival_hour)
+        .agg(
+            F.count("*").alias("messages"),
+            F.kll_sketch_agg_bigint(delay, _SKETCH_SIZE).alias("delays"),
+            F.max(delay).alias("max_delay_us"),
+        )
+        .select("msg_partition", "arrival_hour", "messages", *quantiles, "max_delay_us")
     )
-    huge = delays.where(~F.col("delay").between(1 - _EXACT_IN_DOUBLE, _EXACT_IN_DOUBLE - 1))
-    return report if huge.isEmpty() else _restore_digits(report, huge, group, names)
 
 
-def _restore_digits(
-    report: DataFrame, huge: DataFrame, group: list[str], names: list[str]
-) -> DataFrame:
-    """The sketch holds doubles, which blur the centuries that a broken clock can be off by."""
-    columns = report.columns
-    for name in names:
-        blurred = F.col("delay").cast("double").cast("bigint").alias(name)
-        observed = huge.groupBy(*group, blurred).agg(F.max("delay").alias("_observed"))
-        report = (
-            report.join(observed, [*group, name], "left")
-            .withColumn(name, F.coalesce("_observed", name))
-            .select(*columns)
+def delivery_report(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """Reconcile the events given to the publisher with those on its topic, per UTC day of event.
+
+    Events match if all their fields do, and each copy counts. One that was altered on the way is
+    therefore both missing and unexpected.
+    """
+    sent = events.select(*EVENT_FIELDS, F.lit(1).alias("sent"), F.lit(0).alias("found"))
+    found = decode(messages).select(*EVENT_FIELDS, F.lit(0), F.lit(1))
+    matched = F.least("sent", "found")
+    return (
+        sent.union(found)
+        .groupBy(*EVENT_FIELDS)
+        .agg(F.sum("sent").alias("sent"), F.sum("found").alias("found"))
+        .groupBy(utc_date("event_time").alias("event_date"))
+        .agg(
+            F.sum("sent").alias("sent_events"),
+            F.sum(matched).alias("delivered_events"),
+            F.sum(F.col("sent") - matched).alias("missing_events"),
+            F.sum(F.col("found") - matched).alias("unexpected_messages"),
         )
-    return report
+    )

@@ -9,22 +9,21 @@ stored event adds one on arrival, and takes it back at the clock time at which i
 Both are computed in segments, so even a single user's events are spread over many tasks.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import all_present, stacked
+from clickloom.functions.columns import all_present, keys_of, stacked
 from clickloom.functions.events import type_counts, type_flags
 from clickloom.functions.times import micros, shifted
 from clickloom.operators.messages import ACTIVITY_FIELDS
 from clickloom.operators.skew import Segments, max_overall, max_so_far, sum_so_far
 from clickloom.operators.windows import COUNTERS_SCHEMA
-from clickloom.session import cached
 from clickloom.settings import COUNTER_COLUMNS, COUNTERS, WindowRules
 from clickloom.sources.tables import no_rows
+from clickloom.sources.workspace import materialize
 
 USERS_SCHEMA = (
     "user_id bigint, max_event_time timestamp, watermark timestamp, stored_events bigint, "
@@ -57,20 +56,13 @@ class UserState:
         users = clocks.withColumns({name: F.lit(0) for name in COUNTER_COLUMNS})
         return cls(users, no_rows(clocks.sparkSession, STORED_EVENTS_SCHEMA))
 
-    def of_users(self, rows: DataFrame) -> "UserState":
-        """The state of the users that occur in the given rows."""
-        wanted = rows.select("user_id").distinct()
-        return UserState(
-            self.users.join(wanted, "user_id", "left_semi"),
-            self.events.join(wanted, "user_id", "left_semi"),
-        )
-
 
 class UserTimelines:
     """A batch of events, lined up per user behind the state that earlier events left.
 
     ``arrival`` lists the integer expressions that order the events, without ties. Events that
-    lack a user, type or time are left out; their other columns are passed through.
+    lack a user, type or time are left out; their other columns are passed through. They are read
+    several times, so pass a stored table.
     """
 
     def __init__(
@@ -91,7 +83,7 @@ class UserTimelines:
             F.col("event_time").alias("_tick"),
         )
         if state is not None:
-            rows = stacked(rows, *self._saved_rows(state))
+            rows = stacked(rows, self._saved_rows(state, keys_of(rows, "user_id")))
         self._segments = Segments.plan(rows, "user_id", ["_kind", *self._arrival])
         clocked = self._segments.scan(
             rows,
@@ -103,7 +95,8 @@ class UserTimelines:
         is_late = _is_kind(_ARRIVAL) & (F.col("event_time") < watermark)
         self._rows = clocked.withColumns({"watermark": watermark, "is_late": is_late})
 
-    def _saved_rows(self, state: UserState) -> tuple[DataFrame, DataFrame]:
+    def _saved_rows(self, state: UserState, active: DataFrame) -> DataFrame:
+        """The active users' part of the state, for which the whole of it is read just once."""
         users = state.users.selectExpr(
             "user_id",
             f"{_SAVED_USER} AS _kind",
@@ -116,13 +109,11 @@ class UserTimelines:
             f"{_SAVED_EVENT} AS _kind",
             *(f"zeroifnull(get(arrival, {i})) AS {name}" for i, name in enumerate(self._arrival)),
         )
-        return users, events
+        return materialize(stacked(users, events).join(active, "user_id", "left_semi"), "resumed")
 
-    @contextmanager
-    def cached(self) -> Iterator["UserTimelines"]:
-        """Line the events up only once for all results that are written within a block."""
-        with cached(self._rows):
-            yield self
+    def store(self) -> None:
+        """Line the events up only once, however many results are taken from them."""
+        self._rows = materialize(self._rows, "timelines")
 
     def watermarks(self) -> DataFrame:
         """Every event with its user's ``max_event_time`` and ``watermark``, and ``is_late``."""
@@ -158,24 +149,25 @@ class UserTimelines:
         A user whose events were all late keeps the stored events and counters as they were.
         """
         recounted = F.col("_newest_arrival") >= shifted("_final_clock", -self._rules.lateness)
-        kept = _is_stored() & (self._in_window("_final_clock") | ~recounted)
-        rows = self._rows.where("_newest_arrival IS NOT NULL")
+        stays = _is_stored() & (self._in_window("_final_clock") | ~recounted)
+        rows = materialize(self._rows.where(stays | _is_kind(_SAVED_USER)), "next-state")
+        is_event = ~_is_kind(_SAVED_USER)
 
         def counter(name: str, flag: Column) -> Column:
-            count = F.count_if(kept & flag)
+            count = F.count_if(flag)
             if self._resumed:
                 count = F.when(F.bool_or(recounted), count).otherwise(F.max(f"_saved_{name}"))
             return count.alias(name)
 
         users = rows.groupBy("user_id").agg(
-            F.max("_tick").alias("max_event_time"),
-            shifted(F.max("_tick"), -self._rules.lateness).alias("watermark"),
-            F.count_if(kept).alias("stored_events"),
-            F.min(F.when(kept, F.col("event_time"))).alias("oldest_event_time"),
+            F.max("_final_clock").alias("max_event_time"),
+            shifted(F.max("_final_clock"), -self._rules.lateness).alias("watermark"),
+            F.count_if(is_event).alias("stored_events"),
+            F.min("event_time").alias("oldest_event_time"),
             *(counter(name, flag) for name, flag in type_flags().items()),
         )
-        events = rows.where(kept).select(*ACTIVITY_FIELDS, F.array(*self._arrival).alias("arrival"))
-        return UserState(users, events)
+        arrival = F.array(*self._arrival).alias("arrival")
+        return UserState(users, rows.where(is_event).select(*ACTIVITY_FIELDS, arrival))
 
     def _in_window(self, clock: str) -> Column:
         return F.col(clock).isNull() | (F.col("event_time") >= shifted(clock, -self._rules.length))

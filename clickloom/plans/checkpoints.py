@@ -1,58 +1,57 @@
 """Batch jobs on saved per-user state: loading it into tables, and advancing it over a topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from clickloom.operators import saved_state
-from clickloom.operators.messages import POSITION, activity
+from clickloom.operators.messages import activity, skipped_messages, usable_activity
 from clickloom.operators.trailing import UserState, UserTimelines
-from clickloom.session import cached, concurrently
+from clickloom.session import concurrently
 from clickloom.settings import WindowRules
-from clickloom.sources.batches import overlay
-from clickloom.sources.tables import SAVED_USER_STATE, read_or_empty, write_table
+from clickloom.sources.tables import SAVED_USER_STATE, write_table
 from clickloom.sources.topics import arrival_order
+from clickloom.sources.workspace import materialize, work_scope
 
 
-def read_entries(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed entries of a saved state. One that does not exist has none."""
-    return saved_state.parse_entries(read_or_empty(spark, path, SAVED_USER_STATE.schema))
-
-
-def import_state(spark: SparkSession, saved: str, output: str) -> UserState:
+@work_scope()
+def import_state(saved: DataFrame, output: str) -> UserState:
     """Write saved entries as typed ``users`` and ``events`` tables; set unreadable ones aside."""
-    with cached(read_entries(spark, saved)) as entries:
-        state = saved_state.to_state(entries)
-        unreadable = saved_state.unreadable_entries(entries)
-        users, events, _ = concurrently(
-            spark,
-            lambda: write_table(state.users, f"{output}/users"),
-            lambda: write_table(state.events, f"{output}/events"),
-            lambda: write_table(unreadable, f"{output}/unreadable_state"),
-        )
+    state, unreadable = saved_state.load(saved)
+    users, events, _ = concurrently(
+        saved.sparkSession,
+        lambda: write_table(state.users, f"{output}/users"),
+        lambda: write_table(state.events, f"{output}/events"),
+        lambda: write_table(unreadable, f"{output}/unreadable_state"),
+    )
     return UserState(users, events)
 
 
+@work_scope()
 def advance_state(
-    messages: DataFrame, saved: str, output: str, rules: WindowRules = WindowRules()
-) -> str:
-    """Apply messages to a saved state and write the next one, whose path is returned.
+    messages: DataFrame, saved: DataFrame, output: str, rules: WindowRules = WindowRules()
+) -> DataFrame:
+    """Apply messages to saved entries, write the next entries and return them as stored.
 
     The entries of users without messages are carried over letter for letter. Unreadable entries
     and skipped messages are set aside in the output folder.
     """
     spark = messages.sparkSession
-    path = SAVED_USER_STATE.path(output)
-    with cached(read_entries(spark, saved)) as entries, cached(activity(messages)) as decoded:
-        events = decoded.drop("reason", "msg_value")
-        before = saved_state.to_state(entries).of_users(events)
-        with UserTimelines(events, arrival_order(), rules, before).cached() as timelines:
-            readable = entries.where("is_readable").select("user_key", "state_json")
-            after = overlay(readable, saved_state.to_entries(timelines.next_state()), ["user_key"])
-            unreadable = saved_state.unreadable_entries(entries)
-            skipped = decoded.where("reason IS NOT NULL").select(*POSITION, "reason", "msg_value")
-            concurrently(
-                spark,
-                lambda: write_table(after, path),
-                lambda: write_table(unreadable, f"{output}/unreadable_state"),
-                lambda: write_table(skipped, f"{output}/skipped"),
-            )
-    return path
+    (state, unreadable), decoded = concurrently(
+        spark, lambda: saved_state.load(saved), lambda: materialize(activity(messages), "decoded")
+    )
+
+    def write_entries() -> DataFrame:
+        timelines = UserTimelines(usable_activity(decoded), arrival_order(), rules, state)
+        changed = timelines.next_state()
+        replaced = changed.users.selectExpr("string(user_id) AS user_key")
+        dropped = replaced.union(unreadable.select("user_key"))
+        carried = saved.join(dropped, "user_key", "left_anti")
+        entries = carried.unionByName(saved_state.to_entries(changed))
+        return write_table(entries, SAVED_USER_STATE.path(output))
+
+    entries, *_ = concurrently(
+        spark,
+        write_entries,
+        lambda: write_table(unreadable, f"{output}/unreadable_state"),
+        lambda: write_table(skipped_messages(decoded), f"{output}/skipped"),
+    )
+    return entries

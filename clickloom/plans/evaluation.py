@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import side_by_side
-from clickloom.operators import metrics
+from clickloom.functions.columns import side_by_side, stacked
+from clickloom.operators import als, metrics
 from clickloom.operators.catalogue import Catalogue
 from clickloom.operators.lists import list_rows
 from clickloom.operators.model import FactorModel
 from clickloom.operators.split import Split, require_test_pairs
-from clickloom.plans.training import holdout_errors, lists_for_test_users
+from clickloom.plans.training import Recipe, holdout_errors, lists_for_test_users, split_events
+from clickloom.session import concurrently
 from clickloom.settings import LIST_LENGTH
-from clickloom.sources.workspace import materialize
+from clickloom.sources.models import save_model
+from clickloom.sources.tables import write_table
+from clickloom.sources.workspace import materialize, work_scope
 
 # Nearly every user finds a full list among this many popular items; the others search further.
 _POPULAR_SHARD_ITEMS = 10_000
@@ -45,3 +48,31 @@ def evaluate_popularity(split: Split, count: int = LIST_LENGTH) -> DataFrame:
         F.lit(mean_rating).alias("mean_rating"), metrics.rmse().alias("test_rmse")
     )
     return side_by_side(errors, metrics.mean_metrics(list_rows(lists), split.test, count))
+
+
+@work_scope()
+def compare_models(
+    events: DataFrame, deployed: FactorModel, output: str, recipe: Recipe = Recipe()
+) -> DataFrame:
+    """Fit and save a new model; report it, the deployed one and the baseline on one test set.
+
+    A deployed model that was fitted on these very events has seen the test pairs, and looks better
+    than it is.
+    """
+    split, count = split_events(events, recipe).stored(), recipe.list_length
+    require_test_pairs(split)
+
+    def retrained() -> FactorModel:
+        return save_model(als.fit(split.fitting, recipe.model), f"{output}/model")
+
+    def line(name: str, report: DataFrame) -> DataFrame:
+        on_test = report.drop("validation_rmse", "mean_rating")
+        return materialize(on_test.select(F.lit(name).alias("model"), "*"), "report-line")
+
+    lines = concurrently(
+        events.sparkSession,
+        lambda: line("retrained", evaluate_model(retrained(), split, count)),
+        lambda: line("deployed", evaluate_model(deployed, split, count)),
+        lambda: line("popularity", evaluate_popularity(split, count)),
+    )
+    return write_table(stacked(*lines), f"{output}/report")

@@ -12,7 +12,7 @@ from clickloom.operators.ratings import PAIR, RATINGS_SCHEMA, merged_ratings, ra
 from clickloom.operators.windows import BOUNDS, FEATURES_SCHEMA, sliding_totals
 from clickloom.settings import COUNTER_COLUMNS, RatingRules, WindowRules
 from clickloom.sources.batches import KeyedTable
-from clickloom.sources.tables import read_or_empty
+from clickloom.sources.tables import read_or_empty, write_parquet
 from clickloom.sources.workspace import materialize
 
 
@@ -52,7 +52,7 @@ class DailyHistory:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gathers each day into few files, but still splits a day that is very large.
-        rows.hint("rebalance", "event_date").write.parquet(self._path, mode, "event_date")
+        write_parquet(rows.hint("rebalance", "event_date"), self._path, ["event_date"], mode)
 
 
 class MergedRatings:

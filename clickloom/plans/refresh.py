@@ -5,37 +5,54 @@ import time
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.errors import InvalidSplitError, MissingInputError
 from clickloom.operators import als
 from clickloom.operators.ratings import rate_pairs
 from clickloom.plans.training import Recipe, stored_ratings, train_and_evaluate
-from clickloom.sources import files
+from clickloom.settings import AlsSettings
 from clickloom.sources.batches import overlay
-from clickloom.sources.models import load_model, publish_lists, save_model, save_vectors
-from clickloom.sources.tables import USER_FACTORS
+from clickloom.sources.models import (
+    load_model,
+    load_vectors,
+    next_run,
+    publish_lists,
+    save_model,
+    save_vectors,
+)
+from clickloom.sources.tables import ITEM_FACTORS, USER_FACTORS, read_interactions
+from clickloom.sources.workspace import work_scope
 from clickloom.streaming.ingest import land_interactions
 from clickloom.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER
 
 _log = logging.getLogger(__name__)
 
 
-def _next_run(spark: SparkSession, output: str) -> tuple[int, str]:
-    """The number and folder of a new run. Earlier runs stay as they are."""
-    number = max(files.numbered_folders(spark, output, "run"), default=0) + 1
-    return number, f"{output}/run={number}"
-
-
+@work_scope()
 def retrain_and_publish(events: DataFrame, output: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Fit all ratings, save the model in a new run folder and replace every user's served list."""
     ratings = stored_ratings(events, recipe)
-    _, folder = _next_run(events.sparkSession, output)
+    _, folder = next_run(events.sparkSession, output)
     model = save_model(als.fit(ratings, recipe.model), f"{folder}/model")
     return publish_lists(model.recommend(recipe.list_length, ratings), f"{output}/recommendations")
 
 
+def warm_start(
+    ratings: DataFrame,
+    model_folder: str,
+    output: str,
+    settings: AlsSettings = AlsSettings(),
+    tolerance: float | None = None,
+) -> als.Refinement:
+    """Refine a stored model's item vectors on current ratings, and save the result as a new model."""
+    start = load_vectors(ratings.sparkSession, ITEM_FACTORS, model_folder, settings.rank)
+    refined = als.refine(ratings, start, settings, tolerance)
+    save_model(refined.model, output)
+    return refined
+
+
 def add_new_users(
     events: DataFrame, model_folder: str, output: str, recipe: Recipe = Recipe()
 ) -> DataFrame:
@@ -54,7 +71,8 @@ def land_and_train(
     """Land what a topic holds now, then train and evaluate on all that has ever been landed."""
     spark = messages.sparkSession
     land_interactions(messages, interactions, checkpoint, AVAILABLE_NOW).wait()
-    return train_and_evaluate(spark, interactions, _next_run(spark, output)[1], recipe)
+    _, folder = next_run(spark, output)
+    return train_and_evaluate(read_interactions(spark, interactions), folder, recipe)
 
 
 def every(period: timedelta) -> Iterator[None]:
@@ -88,9 +106,9 @@ def retrain_on_schedule(
             if catch_up:
                 landing.catch_up()
             landing.raise_failure()
-            number, folder = _next_run(spark, output)
+            number, folder = next_run(spark, output)
             try:
-                report = train_and_evaluate(spark, interactions, folder, recipe)
+                report = train_and_evaluate(read_interactions(spark, interactions), folder, recipe)
             except (MissingInputError, InvalidSplitError) as reason:
                 _log.warning("training skipped: %s", reason)
             else:

@@ -4,22 +4,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickloom.errors import MissingInputError
 from clickloom.functions.columns import side_by_side, stacked
 from clickloom.operators import als, metrics
-from clickloom.operators.interactions import complete_events, event_totals
 from clickloom.operators.lists import list_rows
 from clickloom.operators.model import FactorModel
-from clickloom.operators.ratings import PAIR, rate_pairs
-from clickloom.operators.split import Split, hold_out, integrity_report, require_sound
+from clickloom.operators.ratings import PAIR, event_totals, rate_pairs, rated_pairs, tally_pairs
+from clickloom.operators.split import SET_NAMES, Split, hold_out, integrity_report, require_sound
 from clickloom.session import concurrently
 from clickloom.settings import LIST_LENGTH, AlsSettings, RatingRules, SplitRules
 from clickloom.sources.models import publish_lists, save_model
-from clickloom.sources.tables import read_interactions, write_table
-from clickloom.sources.workspace import materialize, work_folder
+from clickloom.sources.tables import write_table
+from clickloom.sources.workspace import materialize, work_scope
+
+SEARCHED_RANKS = (8, 32)
+SEARCHED_REG_PARAMS = (0.05, 0.2, 0.4)
 
 _SEARCH_SCHEMA = (
     "model_rank int, reg_param double, train_pairs bigint, validation_pairs bigint, "
@@ -46,17 +48,29 @@ def split_events(events: DataFrame, recipe: Recipe = Recipe()) -> Split:
     return hold_out(stored_ratings(events, recipe), recipe.split)
 
 
-def checked_split(events: DataFrame, recipe: Recipe = Recipe()) -> tuple[Split, dict[str, Row]]:
-    """A split that can support an evaluation, and its integrity figures by set; raises otherwise."""
-    if complete_events(events).isEmpty():
+def stored_tallies(events: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """Like ``stored_ratings``, for jobs that also report on the events without weight."""
+    return materialize(tally_pairs(events, recipe.rating), "tallies")
+
+
+def _checked_split(events: DataFrame, recipe: Recipe) -> tuple[Split, DataFrame]:
+    """A split that can support an evaluation, and one row of statistics; raises otherwise."""
+    tallies = stored_tallies(events, recipe)
+    if tallies.isEmpty():
         raise MissingInputError("there is no complete interaction to train on")
-    split = split_events(events, recipe)
-    return split, require_sound(integrity_report(split))
+    split = hold_out(rated_pairs(tallies), recipe.split).stored()
+    sets = require_sound(integrity_report(split))
+    sizes = {f"{name}_pairs": sets[name].pair_count for name in SET_NAMES}
+    sizes["test_users"] = sets["test"].unique_users
+    columns = {name: F.lit(size).cast("bigint") for name, size in sizes.items()}
+    return split, event_totals(tallies).withColumns(columns)
 
 
+@work_scope()
 def write_split(events: DataFrame, path: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Check the split and write it with one folder per set."""
-    split, _ = checked_split(events, recipe)
+    split = split_events(events, recipe)
+    require_sound(integrity_report(split))
     return write_table(split.labelled(), path, "split")
 
 
@@ -86,40 +100,35 @@ def lists_for_test_users(model: FactorModel, split: Split, count: int = LIST_LEN
     return model.for_users(split.test).recommend(count, known)
 
 
-def train_and_evaluate(
-    spark: SparkSession, interactions: str, output: str, recipe: Recipe = Recipe()
-) -> DataFrame:
+@work_scope()
+def train_and_evaluate(events: DataFrame, output: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Rate, split, fit, refit, recommend and measure; returns the one-row report.
 
     The output folder gets ``validation_model``, ``model``, ``recommendations`` and ``report``.
     """
-    events = read_interactions(spark, interactions)
-    split, sets = checked_split(events, recipe)
+    split, statistics = _checked_split(events, recipe)
     first_model, model = fit_both(split, output, recipe.model)
-    lists = publish_lists(
-        lists_for_test_users(model, split, recipe.list_length), f"{output}/recommendations"
-    )
-    facts = event_totals(events).withColumns(
-        {
-            "train_pairs": F.lit(sets["train"].pair_count).cast("bigint"),
-            "validation_pairs": F.lit(sets["validation"].pair_count).cast("bigint"),
-            "test_pairs": F.lit(sets["test"].pair_count).cast("bigint"),
-            "test_users": F.lit(sets["test"].unique_users).cast("bigint"),
-            "model_rank": F.lit(recipe.model.rank),
-            "reg_param": F.lit(float(recipe.model.reg_param)),
-            "max_iter": F.lit(recipe.model.max_iter),
-        }
+    lists, errors = concurrently(
+        events.sparkSession,
+        lambda: publish_lists(
+            lists_for_test_users(model, split, recipe.list_length), f"{output}/recommendations"
+        ),
+        lambda: holdout_errors(split, first_model, model).first(),
     )
+    figures = {
+        "model_rank": recipe.model.rank,
+        "reg_param": float(recipe.model.reg_param),
+        "max_iter": recipe.model.max_iter,
+        **errors.asDict(),
+    }
+    facts = statistics.withColumns({name: F.lit(value) for name, value in figures.items()})
     ranking = metrics.mean_metrics(list_rows(lists), split.test, recipe.list_length)
-    report = side_by_side(
-        facts, holdout_errors(split, first_model, model), ranking.drop("evaluated_users")
-    )
-    return write_table(report, f"{output}/report")
+    return write_table(side_by_side(facts, ranking.drop("evaluated_users")), f"{output}/report")
 
 
 def train_and_recommend(events: DataFrame, output: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Fit and save the final model, publish the test users' lists and mark the held-out items."""
-    split, _ = checked_split(events, recipe)
+    split, _ = _checked_split(events, recipe)
     model = save_model(als.fit(split.fitting, recipe.model), f"{output}/model")
     lists = publish_lists(
         lists_for_test_users(model, split, recipe.list_length), f"{output}/recommendations"
@@ -129,7 +138,7 @@ def train_and_recommend(events: DataFrame, output: str, recipe: Recipe = Recipe(
 
 def predict_held_out(events: DataFrame, output: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Predict each held-out rating with a model that has not seen it, and write both errors."""
-    split = split_events(events, recipe)
+    split = split_events(events, recipe).stored()
     first_model, model = fit_both(split, output, recipe.model)
     write_table(holdout_errors(split, first_model, model), f"{output}/report")
     predictions = stacked(
@@ -139,11 +148,12 @@ def predict_held_out(events: DataFrame, output: str, recipe: Recipe = Recipe())
     return predictions.select(*PAIR, "split", "rating", "prediction")
 
 
+@work_scope()
 def search_settings(
     events: DataFrame,
     output: str,
-    ranks: Sequence[int] = (8, 32),
-    reg_params: Sequence[float] = (0.05, 0.2, 0.4),
+    ranks: Sequence[int] = SEARCHED_RANKS,
+    reg_params: Sequence[float] = SEARCHED_REG_PARAMS,
     recipe: Recipe = Recipe(),
 ) -> DataFrame:
     """Try every rank with every regularisation on one split, then refit and save the best.
@@ -151,26 +161,25 @@ def search_settings(
     The lowest validation error wins; ties go to the lower rank, then the lower regularisation.
     """
     spark = events.sparkSession
-    split = split_events(events, recipe)
-    train = materialize(split.train, "train")
+    split = split_events(events, recipe).stored()
     grid = [
         replace(recipe.model, rank=rank, reg_param=float(reg_param))
         for rank in sorted(set(ranks))
         for reg_param in sorted(set(reg_params))
     ]
 
-    def trial(settings: AlsSettings) -> Row:
-        model = save_model(als.fit(train, settings), work_folder(spark, "trial"))
+    def measure(model: FactorModel) -> Row:
         figures = (
             model.predict(pairs, keep_unscored=True).agg(
                 F.count("*").alias(f"{name}_pairs"), metrics.rmse().alias(f"{name}_rmse")
             )
-            for name, pairs in (("train", train), ("validation", split.validation))
+            for name, pairs in (("train", split.train), ("validation", split.validation))
         )
         columns = ("train_pairs", "validation_pairs", "train_rmse", "validation_rmse")
         return side_by_side(*figures).select(*columns).first()
 
-    results = dict(zip(grid, concurrently(spark, *(partial(trial, settings) for settings in grid))))
+    trials = (partial(measure, model) for model in als.fit_each(split.train, grid))
+    results = dict(zip(grid, concurrently(spark, *trials)))
     best = min(grid, key=lambda settings: results[settings].validation_rmse)
     save_model(als.fit(split.fitting, best), f"{output}/model")
     rows = [(tried.rank, tried.reg_param, *results[tried], tried == best) for tried in grid]

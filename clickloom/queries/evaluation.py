@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import metrics, ratings
 from clickloom.operators.lists import shown_entries
-from clickloom.plans.evaluation import evaluate_model, evaluate_popularity
+from clickloom.plans.evaluation import compare_models, evaluate_model, evaluate_popularity
 from clickloom.plans.training import split_events
 from clickloom.settings import LIST_LENGTH
 from clickloom.sources.models import load_model
@@ -49,6 +49,12 @@ def ranking_metrics_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_by_cutoff(shown, _relevant(spark, data_dir), CUTOFFS)
 
 
+def ranking_metrics_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upstream lists' mean ranking metrics for users with no, little or much history."""
+    known = ratings.known_pairs(INTERACTIONS.read(spark, data_dir))
+    return metrics.metrics_by_history(_shown(spark, data_dir), _relevant(spark, data_dir), known)
+
+
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, how many users are shown it, want it, or both."""
     return metrics.exposure(_shown(spark, data_dir), _relevant(spark, data_dir))
@@ -70,3 +76,9 @@ def saved_model_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFr
 def popularity_baseline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mean rating and the most popular items achieve on the hold-out."""
     return evaluate_popularity(split_events(INTERACTIONS.read(spark, data_dir)))
+
+
+def compare_models_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain, and set the new model beside the deployed one and the baseline on the test set."""
+    events, output = INTERACTIONS.read(spark, data_dir), work_folder(spark, "comparison")
+    return compare_models(events, load_model(spark, data_dir), output)

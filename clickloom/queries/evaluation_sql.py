@@ -1,6 +1,6 @@
 """DuckDB statements of what the queries in ``evaluation`` return."""
 
-from clickloom.queries.ratings_sql import FITTING_PAIRS, NEW_RATINGS, SPLIT_PAIRS
+from clickloom.queries.ratings_sql import FITTING_PAIRS, NEW_RATINGS, SPLIT_PAIRS, USER_SUPPORT
 from clickloom.queries.recommendations_sql import (
     BEST_UNSEEN_OF_TEST_USERS,
     CANDIDATE_ENTRIES,
@@ -49,15 +49,16 @@ def _user_metrics(ranked: str, relevant: str, k: int) -> str:
     """
 
 
-def _mean_metrics(ranked: str, relevant: str, k: int = 5, suffix: str = "5") -> str:
-    return f"""
-    SELECT count(*) AS evaluated_users,
+def _means(k: int = 5, suffix: str = "5") -> str:
+    return f"""count(*) AS evaluated_users,
         coalesce(avg(precision_at_{k}), 0) AS precision_at_{suffix},
         coalesce(avg(recall_at_{k}), 0) AS recall_at_{suffix},
         coalesce(avg(average_precision_at_{k}), 0) AS map_at_{suffix},
-        coalesce(avg(ndcg_at_{k}), 0) AS ndcg_at_{suffix}
-    FROM ({_user_metrics(ranked, relevant, k)})
-    """
+        coalesce(avg(ndcg_at_{k}), 0) AS ndcg_at_{suffix}"""
+
+
+def _mean_metrics(ranked: str, relevant: str, k: int = 5, suffix: str = "5") -> str:
+    return f"SELECT {_means(k, suffix)} FROM ({_user_metrics(ranked, relevant, k)})"
 
 
 RELEVANT_SETS = f"""
@@ -75,6 +76,12 @@ METRICS_BY_CUTOFF = " UNION ALL ".join(
     for k in (1, 3, 5, 10, 20)
 )
 
+METRICS_BY_HISTORY = f"""
+SELECT coalesce(2 ** floor(log2(user_pair_count)), 0)::bigint AS min_known_items, {_means()}
+FROM ({USER_METRICS}) LEFT JOIN ({USER_SUPPORT}) USING (user_id)
+GROUP BY 1
+"""
+
 ITEM_EXPOSURE = f"""
 SELECT item_id, count(shown) AS shown_users, count(wanted) AS relevant_users,
     count(*) FILTER (shown AND wanted) AS hit_users, hit_users / nullif(shown_users, 0) AS hit_rate

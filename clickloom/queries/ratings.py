@@ -27,9 +27,9 @@ def interaction_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the numbers of interactions, users and items, and the size of each set."""
-    events = INTERACTIONS.read(spark, data_dir)
-    sizes = split.set_sizes(training.stored_ratings(events))
-    return side_by_side(interactions.event_totals(events), sizes)
+    tallies = training.stored_tallies(INTERACTIONS.read(spark, data_dir))
+    sizes = split.set_sizes(ratings.rated_pairs(tallies))
+    return side_by_side(ratings.event_totals(tallies), sizes)
 
 
 def dataset_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from clickloom.plans import training
 from clickloom.sources.models import load_model, publish_lists, served_table
 from clickloom.sources.replay import Replay
 from clickloom.sources.tables import APP_EVENTS, CANDIDATE_LISTS, INTERACTIONS
-from clickloom.sources.workspace import materialize, work_folder
+from clickloom.sources.workspace import work_folder
 from clickloom.streaming.runner import BACK_TO_BACK
 from clickloom.streaming.serving import refresh_lists
 
@@ -43,8 +43,7 @@ def top_five_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_five_unseen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly every user's five best unseen items, from shortlists that similar users share."""
-    known = materialize(_known(spark, data_dir), "known-pairs")
-    return lists.list_rows(nearly_best(load_model(spark, data_dir), known))
+    return lists.list_rows(nearly_best(load_model(spark, data_dir), _known(spark, data_dir)))
 
 
 def top_five_for_test_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,13 +19,16 @@ from clickloom.streaming import ingest
 from clickloom.streaming.runner import AVAILABLE_NOW
 
 
-def publish_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every application event to a folder topic, and return the messages as text."""
+def _published(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "publish")
-    topic = FolderTopic(f"{work}/topic")
-    events = APP_EVENTS.stream(spark, data_dir)
+    topic, events = FolderTopic(f"{work}/topic"), APP_EVENTS.stream(spark, data_dir)
     ingest.publish(events, topic, f"{work}/checkpoint", AVAILABLE_NOW).wait()
-    return read_or_empty(spark, topic.path, TOPIC_MESSAGES.schema).selectExpr(
+    return topic.read(spark)
+
+
+def publish_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every application event to a folder topic, and return the messages as text."""
+    return _published(spark, data_dir).selectExpr(
         "msg_offset AS arrival_no",
         "string(msg_key) AS msg_key",
         "string(msg_value) AS msg_value",
@@ -33,6 +36,12 @@ def publish_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the application events, read the topic back, and count by day what arrived intact."""
+    events = APP_EVENTS.read(spark, data_dir)
+    return topic_health.delivery_report(events, _published(spark, data_dir))
+
+
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed event, with nulls for whatever cannot be read."""
     decoded = messages.decode(TOPIC_MESSAGES.read(spark, data_dir))

@@ -76,6 +76,13 @@ FROM ({MESSAGES_WITH_EVENTS})
 WHERE NOT ({COMPLETE})
 """
 
+FAULTLESS_DELIVERY = f"""
+SELECT {EVENT_DATE} AS event_date, count(*) AS sent_events, count(*) AS delivered_events,
+    0::bigint AS missing_events, 0::bigint AS unexpected_messages
+FROM app_events
+GROUP BY 1
+"""
+
 FIRST_DELIVERIES = """
 SELECT * FROM app_events
 QUALIFY event_id IS NULL OR arrival_no = min(arrival_no) OVER (PARTITION BY event_id)

@@ -5,20 +5,14 @@ from pyspark.sql import functions as F
 
 from clickloom.errors import MissingInputError
 from clickloom.functions.columns import stacked
-from clickloom.functions.vectors import is_usable, norm
+from clickloom.functions.vectors import norm
 from clickloom.operators import als
 from clickloom.operators.lists import list_rows
 from clickloom.plans import refresh, training
 from clickloom.settings import AlsSettings
 from clickloom.sources.models import save_model
 from clickloom.sources.replay import Replay
-from clickloom.sources.tables import (
-    APP_EVENTS,
-    INTERACTIONS,
-    ITEM_FACTORS,
-    TOPIC_MESSAGES,
-    read_interactions,
-)
+from clickloom.sources.tables import APP_EVENTS, INTERACTIONS, TOPIC_MESSAGES, read_interactions
 from clickloom.sources.workspace import work_folder
 from clickloom.streaming.runner import BACK_TO_BACK
 
@@ -32,14 +26,9 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_interactions(spark, INTERACTIONS.path(data_dir))
 
 
-def _deployed_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ITEM_FACTORS.read(spark, data_dir).where(is_usable("features", AlsSettings.rank))
-
-
 def train_and_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the recommender on the history; returns its statistics, settings and metrics."""
-    output = work_folder(spark, "training")
-    return training.train_and_evaluate(spark, INTERACTIONS.path(data_dir), output)
+    return training.train_and_evaluate(_history(spark, data_dir), work_folder(spark, "training"))
 
 
 def train_and_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,14 +94,12 @@ def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the deployed model with five iterations on current ratings, saved as a new model."""
     ratings = training.stored_ratings(_history(spark, data_dir))
-    model = als.refine(ratings, _deployed_items(spark, data_dir), WARM_START).model
-    save_model(model, work_folder(spark, "refreshed-model"))
+    model = refresh.warm_start(ratings, data_dir, work_folder(spark, "model"), WARM_START).model
     return als.describe_vectors(model, ratings).withColumn("norm", norm("features", model.rank))
 
 
 def als_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Iterate from the deployed item vectors until the loss settles; one row per iteration."""
     ratings = training.stored_ratings(_history(spark, data_dir))
-    refined = als.refine(ratings, _deployed_items(spark, data_dir), tolerance=SETTLED)
-    save_model(refined.model, work_folder(spark, "converged-model"))
+    refined = refresh.warm_start(ratings, data_dir, work_folder(spark, "model"), tolerance=SETTLED)
     return spark.createDataFrame(refined.history, "round_no int, loss double, train_rmse double")

@@ -7,6 +7,7 @@ from clickloom.operators import saved_state, trailing
 from clickloom.plans import checkpoints
 from clickloom.settings import COUNTER_COLUMNS
 from clickloom.sources.replay import Replay
+from clickloom.sources.saved_entries import read_saved
 from clickloom.sources.tables import APP_EVENTS, SAVED_USER_STATE, TOPIC_MESSAGES
 from clickloom.sources.workspace import work_folder
 from clickloom.streaming import consumer
@@ -19,13 +20,18 @@ def _timelines(spark: SparkSession, data_dir: str) -> trailing.UserTimelines:
     return trailing.UserTimelines(APP_EVENTS.read(spark, data_dir), [F.col("arrival_no")])
 
 
+def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_saved(spark, SAVED_USER_STATE.path(data_dir))
+
+
 def _topic_in_halves(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.in_halves(TOPIC_MESSAGES.read(spark, data_dir), F.unix_micros("msg_time"))
 
 
 def user_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with its user's clock and watermark on arrival, and whether it came too late."""
-    return _timelines(spark, data_dir).watermarks().select(*_EVENT_AND_CLOCK, "watermark", "is_late")
+    marked = _timelines(spark, data_dir).watermarks()
+    return marked.select(*_EVENT_AND_CLOCK, "watermark", "is_late")
 
 
 def trailing_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,23 +52,20 @@ def lateness_allowance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved entries into typed tables, and return one row per readable entry."""
-    saved = SAVED_USER_STATE.path(data_dir)
-    return checkpoints.import_state(spark, saved, work_folder(spark, "loaded-state")).users
+    return checkpoints.import_state(_saved(spark, data_dir), work_folder(spark, "state")).users
 
 
 def audit_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved entries that are unreadable or contradict themselves, one row per problem."""
-    return saved_state.audit(checkpoints.read_entries(spark, SAVED_USER_STATE.path(data_dir)))
+    return saved_state.audit(saved_state.parse_entries(_saved(spark, data_dir)))
 
 
 def user_state_checkpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance the saved state over the topic, save it, and return what loading it again gives."""
     advanced = checkpoints.advance_state(
-        TOPIC_MESSAGES.read(spark, data_dir),
-        SAVED_USER_STATE.path(data_dir),
-        work_folder(spark, "next-state"),
+        TOPIC_MESSAGES.read(spark, data_dir), _saved(spark, data_dir), work_folder(spark, "state")
     )
-    return saved_state.to_state(checkpoints.read_entries(spark, advanced)).users
+    return saved_state.to_state(saved_state.parse_entries(advanced)).users
 
 
 def user_state_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +76,7 @@ def user_state_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/output",
         f"{work}/checkpoint",
         AVAILABLE_NOW,
-        saved_state_path=SAVED_USER_STATE.path(data_dir),
+        saved=_saved(spark, data_dir),
     ).wait()
     return consumer.ConsumerOutput(spark, f"{work}/output").readings.read()
 

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clickloom.operators import windows
 from clickloom.operators.messages import ACTIVITY_FIELDS
@@ -78,19 +79,26 @@ def streaming_features_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_features(spark, work)
 
 
-def stream_sliding_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic with one trigger per hour, so that very late events miss closed windows."""
-    work = work_folder(spark, "hourly-features")
-    replay = Replay.by_clock(TOPIC_MESSAGES.read(spark, data_dir), "msg_time", timedelta(hours=1))
-    with session_settings(spark, _ONLY_TRIGGERS_WITH_INPUT):
+def _replay_features(
+    topic: DataFrame, period: timedelta, work: str, trigger: str
+) -> list[StreamingQueryProgress]:
+    """Write the features with one trigger per period of the topic, and one that closes windows."""
+    replay, triggers = Replay.by_clock(topic, "msg_time", period), []
+    with session_settings(topic.sparkSession, _ONLY_TRIGGERS_WITH_INPUT):
         job = features.write_features(
-            replay.stream(), f"{work}/features", f"{work}/checkpoint", BACK_TO_BACK
+            replay.stream(), f"{work}/features", f"{work}/checkpoint", trigger
         )
     with job:
-        for _ in replay.deliveries():
+        for _ in replay.deliveries(then_empty=True):
             job.catch_up()
-        replay.deliver_end()
-        job.catch_up()
+            triggers += job.new_triggers()
+    return triggers
+
+
+def stream_sliding_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic with one trigger per hour, so that very late events miss closed windows."""
+    work = work_folder(spark, "hourly-features")
+    _replay_features(TOPIC_MESSAGES.read(spark, data_dir), timedelta(hours=1), work, BACK_TO_BACK)
     return _written_features(spark, work)
 
 
@@ -98,16 +106,11 @@ def live_trigger_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the window features on a clock, and report every trigger's watermark and row counts.
 
     Live, the clock ticks every 30 seconds. A replay delivers three hours of messages per tick and
-    need not wait for them, so its clock ticks a hundred times as fast.
+    need not wait for them, so its clock ticks three hundred times as fast.
     """
-    work = work_folder(spark, "clocked-features")
-    replay = Replay.by_clock(TOPIC_MESSAGES.read(spark, data_dir), "msg_time", timedelta(hours=3))
-    with features.write_features(
-        replay.stream(), f"{work}/features", f"{work}/checkpoint", "300 milliseconds"
-    ) as job:
-        for _ in replay.deliveries():
-            job.catch_up()
-    return features.trigger_report(spark, job)
+    work, topic = work_folder(spark, "clocked-features"), TOPIC_MESSAGES.read(spark, data_dir)
+    triggers = _replay_features(topic, timedelta(hours=3), work, "100 milliseconds")
+    return features.trigger_report(spark, triggers)
 
 
 def stream_dedup_sliding_features(spark: SparkSession, data_dir: str) -> DataFrame:

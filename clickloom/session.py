@@ -1,12 +1,19 @@
 """Creating a session, and running work on one."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+# How many running blocks rely on each setting that ``default_settings`` put into a session.
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_default_users_lock = threading.Lock()
 
 
 def create_session(
@@ -15,6 +22,7 @@ def create_session(
     """Start a session without web page. The library works just as well on any other session."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         # Recording Python call sites makes every column expression several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,6 +31,10 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply settings for the length of a block. Streams started inside keep them for good."""
@@ -40,17 +52,36 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Their lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+def default_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Like ``session_settings``, but whatever the session has set itself stays as it is.
+
+    Blocks in several threads may overlap; a setting is withdrawn when the last of them ends.
+    """
+    with _default_users_lock:
+        names = [
+            name
+            for name in settings
+            if _default_users[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in names:
+            spark.conf.set(name, settings[name])
+            _default_users[spark, name] += 1
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        with _default_users_lock:
+            for name in names:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in the given order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in started]

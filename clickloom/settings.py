@@ -4,6 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
+from clickloom.errors import SettingsError
+
 # Feedback strength of each event type. Any other type carries no weight.
 EVENT_WEIGHTS = {"view": 1.0, "click": 2.0, "search": 2.0, "add_to_cart": 3.0, "purchase": 5.0}
 
@@ -35,7 +37,7 @@ class RatingRules:
     def __post_init__(self) -> None:
         # Capped ratings can only be merged exactly if no event ever lowers a sum.
         if not self.weights or min(self.weights.values()) <= 0 or self.cap <= 0:
-            raise ValueError("event weights and the rating cap must be positive")
+            raise SettingsError("event weights and the rating cap must be positive")
 
 
 @dataclass(frozen=True)
@@ -48,9 +50,9 @@ class WindowRules:
 
     def __post_init__(self) -> None:
         if not timedelta(0) < self.slide <= self.length or self.length % self.slide:
-            raise ValueError("the window length must be a positive multiple of the slide")
+            raise SettingsError("the window length must be a positive multiple of the slide")
         if self.lateness < timedelta(0):
-            raise ValueError("the allowed lateness cannot be negative")
+            raise SettingsError("the allowed lateness cannot be negative")
 
 
 @dataclass(frozen=True)
@@ -73,4 +75,4 @@ class AlsSettings:
 
     def __post_init__(self) -> None:
         if self.rank < 1 or self.max_iter < 1 or self.reg_param <= 0:
-            raise ValueError("rank, reg_param and max_iter must be positive")
+            raise SettingsError("rank, reg_param and max_iter must be positive")

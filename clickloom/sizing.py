@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from clickloom.errors import SettingsError
+
 
 @dataclass(frozen=True)
 class SizeSetting:
@@ -15,7 +17,7 @@ class SizeSetting:
     def of(self, spark: SparkSession) -> int:
         value = int(spark.conf.get(self.name, str(self.default)))
         if value < 1:
-            raise ValueError(f"{self.name} must be at least 1, not {value}")
+            raise SettingsError(f"{self.name} must be at least 1, not {value}")
         return value
 
 

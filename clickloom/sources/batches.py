@@ -2,7 +2,7 @@
 
 A batch is written aside and then renamed into place: readers see all of it or none. This needs
 the atomic rename that streaming checkpoints need too. Each output has one writer, and a stream's
-outputs belong to its checkpoint, which supplies the numbers. Nothing is ever deleted.
+outputs belong to its checkpoint, which supplies the numbers.
 """
 
 import uuid
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.errors import JobError
-from clickloom.functions.columns import stacked
+from clickloom.functions.columns import keys_of, stacked
 from clickloom.sources import files
-from clickloom.sources.tables import no_rows
+from clickloom.sources.tables import no_rows, write_parquet
 
 
 class BatchFolder:
@@ -25,6 +25,7 @@ class BatchFolder:
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
+        self._written: dict[int, files.OwnFolder] = {}
 
     def numbers(self) -> list[int]:
         return files.numbered_folders(self._spark, self._path, "batch")
@@ -33,9 +34,10 @@ class BatchFolder:
         """Store the table's columns of a batch. Returns false if it was stored before."""
         if files.exists(self._spark, self._folder(number)):
             return False
-        aside = f"{self._path}/_writing-{uuid.uuid4().hex}"
-        rows.to(self._schema).write.parquet(aside)
-        files.rename(self._spark, aside, self._folder(number))
+        folder = files.OwnFolder(self._spark, f"{self._path}/_writing-{uuid.uuid4().hex}")
+        write_parquet(rows.to(self._schema), folder.path, mode="append")
+        folder.move_to(self._folder(number))
+        self._written[number] = folder
         return True
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
@@ -45,64 +47,91 @@ class BatchFolder:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
+    def discard_own(self, before: int) -> None:
+        """Remove the earlier batches that this very object wrote. Those of other runs stay."""
+        for number in [number for number in self._written if number < before]:
+            self._written.pop(number).remove()
+
     def _folder(self, number: int) -> str:
         return f"{self._path}/batch={number}"
 
 
 def overlay(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newer rows, and the older rows of all other keys."""
-    return older.join(newer, list(keys), "left_anti").unionByName(newer.select(*older.columns))
+    unchanged = older.join(keys_of(newer, *keys), list(keys), "left_anti")
+    return unchanged.select(*older.columns).unionByName(newer.select(*older.columns))
 
 
 class KeyedTable:
     """A table in which each batch replaces the rows of the keys that it holds. Keys are not null.
 
-    An upsert writes the changed rows only; reading lays them over the last full snapshot. Once
-    ``max_changes`` batches have piled up, the next upsert writes a new snapshot instead.
+    An upsert writes the changed rows only; reading lays them over the last full snapshot. Every
+    ``max_changes`` batches they are merged into a new snapshot. The snapshot before that one stays
+    for readers and repeated triggers, and what this run wrote even earlier is removed.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_changes: int = 16,
     ) -> None:
         self._snapshots = BatchFolder(spark, f"{path}/snapshots", schema)
         self._changes = BatchFolder(spark, f"{path}/changes", schema)
         self._keys = list(keys)
         self._max_changes = max_changes
 
-    def last_number(self) -> int | None:
-        return max(self._snapshots.numbers() + self._changes.numbers(), default=None)
+    def last_number(self, before: int | None = None) -> int | None:
+        """The last batch that was applied, or the last before a given one."""
+        snapshot, changes = self._layers(before)
+        return max(snapshot + changes, default=None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a given batch."""
         snapshot, changes = self._layers(before)
         base = self._snapshots.read(snapshot)
-        if not changes:
-            return base
-        return overlay(base, self._newest_changes(changes), self._keys).select(*base.columns)
+        return overlay(base, self._newest_changes(changes), self._keys) if changes else base
 
     def upsert(self, rows: DataFrame, number: int) -> bool:
-        """Replace or insert the rows of the batch's keys. Returns false for a repeated batch."""
-        if self.holds(number):
+        """Replace or insert the rows of the batch's keys, computing them exactly once.
+
+        A repeated batch is not computed at all, and gives false.
+        """
+        if self._holds(number):
             return False
         snapshot, changes = self._layers()
-        if snapshot and len(changes) < self._max_changes:
-            return self._changes.append(rows, number)
-        return self._snapshots.append(overlay(self.read(), rows, self._keys), number)
+        if not snapshot:
+            return self._snapshots.append(rows, number)
+        self._changes.append(rows, number)
+        if len(changes) + 1 >= self._max_changes:
+            self._add_snapshot(self.read(), number)
+        return True
 
     def replace(self, rows: DataFrame, number: int | None = None) -> bool:
         """Replace all rows, by default as the next batch. Returns false for a repeated batch."""
         if number is None:
             last = self.last_number()
             number = 0 if last is None else last + 1
-        return not self.holds(number) and self._snapshots.append(rows, number)
+        elif self._holds(number):
+            return False
+        self._add_snapshot(rows, number)
+        return True
 
-    def holds(self, number: int) -> bool:
+    def _holds(self, number: int) -> bool:
         """Whether a batch has been applied. A batch that was passed over is refused."""
         applied = self._snapshots.numbers() + self._changes.numbers()
         if number not in applied and number < max(applied, default=number):
             raise JobError(f"batch {number} comes too late: the table is at batch {max(applied)}")
         return number in applied
 
+    def _add_snapshot(self, rows: DataFrame, number: int) -> None:
+        previous = max(self._snapshots.numbers(), default=number)
+        self._snapshots.append(rows, number)
+        self._snapshots.discard_own(before=previous)
+        self._changes.discard_own(before=previous)
+
     def _layers(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The number of the last snapshot, if any, and those of the changes since."""
         snapshot = [n for n in self._snapshots.numbers() if before is None or n < before][-1:]
@@ -114,4 +143,4 @@ class KeyedTable:
             return self._changes.read(numbers)
         rows = stacked(*(self._changes.read([n]).withColumn("_batch", F.lit(n)) for n in numbers))
         newest = rows.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
-        return rows.join(newest, [*self._keys, "_batch"], "left_semi")
+        return rows.join(newest.hint("rebalance"), [*self._keys, "_batch"], "left_semi")

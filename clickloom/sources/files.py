@@ -18,21 +18,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
+def is_local(spark: SparkSession, path: str) -> bool:
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet and is removed when the application ends."""
+def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path at which there is nothing yet."""
+    if exists(spark, target):
+        raise FileExistsError(target)
     system, location = _locate(spark, source)
     if not system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
@@ -45,3 +43,27 @@ def numbered_folders(spark: SparkSession, path: str, label: str) -> list[int]:
         return []
     names = (entry.getPath().getName().partition("=") for entry in system.listStatus(location))
     return sorted(int(number) for name, _, number in names if name == label)
+
+
+class OwnFolder:
+    """A folder that this run creates where there was none. The library removes nothing else."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        if exists(spark, path):
+            raise FileExistsError(path)
+        make_folder(spark, path)
+        self._spark = spark
+        self.path = path
+
+    def move_to(self, path: str) -> None:
+        rename(self._spark, self.path, path)
+        self.path = path
+
+    def remove_on_exit(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.deleteOnExit(location)
+
+    def remove(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

@@ -3,18 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickloom.functions.vectors import is_usable
 from clickloom.operators.lists import SERVED_SCHEMA, from_served, to_served
 from clickloom.operators.model import FactorModel
 from clickloom.session import concurrently
 from clickloom.settings import AlsSettings
+from clickloom.sources import files
 from clickloom.sources.batches import KeyedTable
 from clickloom.sources.tables import ITEM_FACTORS, USER_FACTORS, Table, write_table
 
 
+def next_run(spark: SparkSession, output: str) -> tuple[int, str]:
+    """The number and folder of a new training run under a path. Earlier runs stay as they are."""
+    number = max(files.numbered_folders(spark, output, "run"), default=0) + 1
+    return number, f"{output}/run={number}"
+
+
+def load_vectors(spark: SparkSession, table: Table, folder: str, rank: int) -> DataFrame:
+    """One side of a stored model. A vector that is not ``rank`` finite numbers counts as missing."""
+    return table.read(spark, folder).where(is_usable("features", rank))
+
+
 def load_model(spark: SparkSession, folder: str, rank: int = AlsSettings.rank) -> FactorModel:
     """The model whose ``user_factors`` and ``item_factors`` tables lie in a folder."""
-    users, items = USER_FACTORS.read(spark, folder), ITEM_FACTORS.read(spark, folder)
-    return FactorModel.checked(users, items, rank)
+    sides = (load_vectors(spark, table, folder, rank) for table in (USER_FACTORS, ITEM_FACTORS))
+    return FactorModel(*sides, rank)
 
 
 def save_vectors(vectors: DataFrame, table: Table, folder: str) -> DataFrame:

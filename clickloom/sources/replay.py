@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import period_number
 from clickloom.sources import files
-from clickloom.sources.tables import no_rows
+from clickloom.sources.tables import no_rows, write_parquet
 from clickloom.sources.workspace import work_folder
 
 
@@ -30,7 +30,7 @@ class Replay:
         self._schema = log.schema
         folder = work_folder(self._spark, "replay")
         self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
-        log.withColumn("period", period).write.partitionBy("period").parquet(self._waiting)
+        write_parquet(log.withColumn("period", period), self._waiting, ["period"])
         files.make_folder(self._spark, self._delivered)
 
     @classmethod
@@ -47,16 +47,16 @@ class Replay:
         reader = self._spark.readStream.schema(self._schema)
         return reader.parquet(self._delivered, recursiveFileLookup=True)
 
-    def deliveries(self) -> Iterator[int]:
-        """Deliver the waiting periods in order, pausing after each."""
-        for number in files.numbered_folders(self._spark, self._waiting, "period"):
-            self._deliver(f"period={number}")
-            yield number
-
-    def deliver_end(self) -> None:
-        """Deliver a file without rows, for one more trigger that applies the final watermark."""
-        no_rows(self._spark, self._schema).write.parquet(f"{self._waiting}/end")
-        self._deliver("end")
-
-    def _deliver(self, name: str) -> None:
-        files.rename(self._spark, f"{self._waiting}/{name}", f"{self._delivered}/{name}")
+    def deliveries(self, then_empty: bool = False) -> Iterator[str]:
+        """Deliver the waiting periods in order, pausing after each.
+
+        ``then_empty`` adds a file without rows, for one more trigger that applies the watermark.
+        """
+        numbers = files.numbered_folders(self._spark, self._waiting, "period")
+        names = [f"period={number}" for number in numbers]
+        if then_empty:
+            write_parquet(no_rows(self._spark, self._schema), f"{self._waiting}/end")
+            names.append("end")
+        for name in names:
+            files.rename(self._spark, f"{self._waiting}/{name}", f"{self._delivered}/{name}")
+            yield name

@@ -1,5 +1,6 @@
 """The standard input tables, and plain Parquet reading and writing."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -7,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickloom.errors import MissingInputError
+from clickloom.session import default_settings
 from clickloom.sources import files
 
 INTERACTION_COLUMNS = ("user_id", "item_id", "event_type", "event_time")
 
+# Spark's default form of times is twice as slow to write and has no statistics to skip files by.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -78,21 +83,23 @@ def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     return stored.select(*INTERACTION_COLUMNS).to(StructType.fromDDL(INTERACTIONS.schema))
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str | StructType, files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream a Parquet folder, or a single file. By default a trigger takes all new files."""
+def stream_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Stream a Parquet folder, or a single file. A trigger takes all files that are new."""
     if files.is_file(spark, path):
         # The file source accepts folders and patterns only.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).parquet(path)
+
+
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
+) -> None:
+    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is never overwritten."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickloom.sources.tables import TOPIC_MESSAGES, stream_parquet
+from clickloom.sources.tables import TOPIC_MESSAGES, read_or_empty, stream_parquet
 
 DEFAULT_TOPIC = "user-events"
 
+# Lets many tasks share a Kafka topic with few, or very unequal, partitions.
+_MESSAGES_PER_TASK = 500_000
+
 
 def arrival_order() -> list[Column]:
     """The order in which a topic's messages count as having arrived."""
@@ -23,6 +26,9 @@ class FolderTopic:
     path: str
     name: str = DEFAULT_TOPIC
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_or_empty(spark, self.path, TOPIC_MESSAGES.schema)
+
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, TOPIC_MESSAGES.schema)
 
@@ -32,7 +38,11 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on Kafka brokers. Spark's Kafka connector must be on the class path."""
+    """A topic on Kafka brokers. Spark's Kafka connector must be on the class path.
+
+    Queries that share a ``group_id`` would take partitions from each other, so leave it unset for
+    a job with several outputs.
+    """
 
     servers: str
     name: str = DEFAULT_TOPIC
@@ -46,11 +56,13 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             "kafka.group.id": self.group_id,
             "maxOffsetsPerTrigger": self.messages_per_trigger,
-            # Lets many tasks share a topic with few, or very unequal, partitions.
-            "maxRecordsPerPartition": 500_000,
+            "maxRecordsPerPartition": _MESSAGES_PER_TASK,
         }
         return {name: str(value) for name, value in options.items() if value is not None}
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return from_records(spark.read.format("kafka").options(**self.read_options()).load())
+
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_records(spark.readStream.format("kafka").options(**self.read_options()).load())
 
@@ -80,11 +92,12 @@ def from_records(records: DataFrame) -> DataFrame:
 def to_records(messages: DataFrame) -> DataFrame:
     """Rows for Spark's Kafka sink.
 
-    The broker numbers messages as they come in, so keeping their order takes one sorted sender per
-    topic partition.
+    The broker numbers messages as they come in, so each key needs one sender that goes in order.
+    Messages without a key have no order to keep and are spread over all senders.
     """
+    sender = F.coalesce("msg_key", F.col("msg_offset").cast("string").cast("binary"))
     return (
-        messages.repartition("msg_partition")
+        messages.repartition(sender)
         .sortWithinPartitions("msg_offset")
         .selectExpr("msg_key AS key", "msg_value AS value", "topic", "msg_partition AS partition")
     )

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.errors import JobError
-from clickloom.sources import files
+from clickloom.errors import SettingsError
+from clickloom.session import is_single_machine
+from clickloom.sources.files import OwnFolder
+from clickloom.sources.tables import write_table
+
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -17,8 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
-            raise JobError("set spark.checkpoint.dir to a folder that all executors can reach")
+        if not is_single_machine(spark):
+            raise SettingsError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="clickloom-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
@@ -26,15 +33,30 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Create an empty shared folder that lasts as long as the application."""
-    path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
-    return path
+    """Create an empty shared folder that lasts as long as its ``work_scope`` or the application."""
+    folder = OwnFolder(spark, f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+    folder.remove_on_exit()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def work_scope() -> Iterator[None]:
+    """Remove the work folders made within a block at its end, so endless jobs do not pile them up.
+
+    Whatever is to outlast the block must have been written elsewhere by then.
+    """
+    made: list[OwnFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a shared table, cutting their lineage. It outlives any executor."""
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, f"{work_folder(rows.sparkSession, purpose)}/rows")

@@ -8,15 +8,21 @@ so state and read position always agree, and a repeated trigger changes nothing.
 Triggers must follow each other in arrival order; within one, the order of rows does not matter.
 """
 
-from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import all_present
+from clickloom.functions.columns import all_present, keys_of
 from clickloom.operators import saved_state
-from clickloom.operators.messages import ACTIVITY_FIELDS, POSITION_SCHEMA, REJECTED_SCHEMA, activity
+from clickloom.operators.messages import (
+    ACTIVITY_FIELDS,
+    POSITION_SCHEMA,
+    REJECTED_SCHEMA,
+    activity,
+    skipped_messages,
+    usable_activity,
+)
 from clickloom.operators.trailing import (
     STORED_EVENTS_SCHEMA,
     USERS_SCHEMA,
@@ -25,11 +31,12 @@ from clickloom.operators.trailing import (
     late_events,
 )
 from clickloom.operators.windows import COUNTERS_SCHEMA
-from clickloom.session import cached, concurrently
+from clickloom.session import concurrently
 from clickloom.settings import WindowRules
 from clickloom.sources.batches import BatchFolder, KeyedTable, overlay
-from clickloom.sources.tables import SAVED_USER_STATE, read_or_empty
+from clickloom.sources.tables import SAVED_USER_STATE
 from clickloom.sources.topics import arrival_order
+from clickloom.sources.workspace import materialize, work_scope
 from clickloom.streaming import runner
 from clickloom.streaming.runner import DEFAULT_TRIGGER, Job
 
@@ -41,7 +48,8 @@ _READINGS_SCHEMA = (
     f"{POSITION_SCHEMA}, user_id bigint, event_type string, is_late boolean, "
     f"watermark timestamp, {COUNTERS_SCHEMA}"
 )
-_ARCHIVE_SCHEMA = f"user_id bigint, max_event_time timestamp, stored_events bigint, {COUNTERS_SCHEMA}"
+_CLOCKS_SCHEMA = "user_id bigint, max_event_time timestamp"
+_ARCHIVE_SCHEMA = f"{_CLOCKS_SCHEMA}, stored_events bigint, {COUNTERS_SCHEMA}"
 
 # Triggers count from zero; state that a job starts from is stored just before.
 _START_NUMBER = -1
@@ -51,28 +59,35 @@ class StateTables:
     """The stored per-user state. ``users`` doubles as the lookup table of current counters."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self.users = KeyedTable(spark, f"{path}/users", USERS_SCHEMA, ["user_id"])
         self.events = KeyedTable(spark, f"{path}/events", STORED_EVENTS_SCHEMA, ["user_id"])
 
-    def read(self, before: int | None = None) -> UserState:
-        """The state before a trigger, by default after the last one that both tables hold."""
-        if before is None:
-            numbers = [self.users.last_number(), self.events.last_number()]
-            before = _START_NUMBER if None in numbers else min(numbers) + 1
+    def read(self) -> UserState:
+        """The state after the last trigger that both tables hold."""
+        numbers = [self.users.last_number(), self.events.last_number()]
+        before = _START_NUMBER if None in numbers else min(numbers) + 1
         return UserState(self.users.read(before), self.events.read(before))
 
-    def line_up(
-        self, events: DataFrame, arrival: Sequence[Column], rules: WindowRules, number: int
-    ) -> UserTimelines:
-        """Put a trigger's events behind the state of their users."""
-        return UserTimelines(events, arrival, rules, self.read(before=number).of_users(events))
+    def before(self, number: int) -> UserState | None:
+        """The state that a trigger starts from, if there is any."""
+        if self.users.last_number(number) is None:
+            return None
+        return UserState(self.users.read(number), self.events.read(number))
 
-    def upserts(self, changed: UserState, number: int) -> list[Callable[[], bool]]:
-        """The writes that store the changed users, to be run along with a trigger's others."""
-        return [
+    def upsert(self, changed: UserState, number: int) -> None:
+        concurrently(
+            self._spark,
             lambda: self.users.upsert(changed.users, number),
             lambda: self.events.upsert(changed.events, number),
-        ]
+        )
+
+    def replace(self, state: UserState, number: int) -> None:
+        concurrently(
+            self._spark,
+            lambda: self.users.replace(state.users, number),
+            lambda: self.events.replace(state.events, number),
+        )
 
     def has_run(self) -> bool:
         return any(t.last_number() not in (None, _START_NUMBER) for t in (self.users, self.events))
@@ -101,38 +116,38 @@ def consume(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     rules: WindowRules = WindowRules(),
-    saved_state_path: str | None = None,
+    saved: DataFrame | None = None,
 ) -> Job:
     """Report the user's watermark and trailing counts after every message of a topic.
 
     Late events and skipped messages are recorded beside the readings; see ``ConsumerOutput``.
-    Saved entries are loaded on the first start only. If there are none, every user starts empty.
+    The ``saved`` entries are loaded on the first start only; a user without one starts empty.
     """
     spark = messages.sparkSession
     state, folders = consumer_state(spark, checkpoint), ConsumerOutput(spark, output)
-    if saved_state_path and not state.has_run():
-        saved = read_or_empty(spark, saved_state_path, SAVED_USER_STATE.schema)
-        with cached(saved_state.parse_entries(saved)) as entries:
-            unreadable = saved_state.unreadable_entries(entries)
+    if saved is not None and not state.has_run():
+        with work_scope():
+            loaded, unreadable = saved_state.load(saved)
             concurrently(
                 spark,
+                lambda: state.upsert(loaded, _START_NUMBER),
                 lambda: folders.unreadable_state.append(unreadable, _START_NUMBER),
-                *state.upserts(saved_state.to_state(entries), _START_NUMBER),
             )
 
     def handle(batch: DataFrame, number: int) -> None:
-        with cached(activity(batch)) as decoded:
-            events = decoded.drop("reason", "msg_value")
-            with state.line_up(events, arrival_order(), rules, number).cached() as timelines:
-                concurrently(
-                    spark,
-                    lambda: folders.readings.append(timelines.trailing_counts(), number),
-                    lambda: folders.late.append(late_events(timelines.watermarks()), number),
-                    lambda: folders.skipped.append(decoded.where("reason IS NOT NULL"), number),
-                    *state.upserts(timelines.next_state(), number),
-                )
+        decoded = materialize(batch, "decoded")
+        events = usable_activity(decoded)
+        timelines = UserTimelines(events, arrival_order(), rules, state.before(number))
+        timelines.store()
+        concurrently(
+            spark,
+            lambda: folders.readings.append(timelines.trailing_counts(), number),
+            lambda: folders.late.append(late_events(timelines.watermarks()), number),
+            lambda: folders.skipped.append(skipped_messages(decoded), number),
+            lambda: state.upsert(timelines.next_state(), number),
+        )
 
-    return runner.handle_batches(messages, handle, checkpoint, trigger)
+    return runner.handle_batches(activity(messages), handle, checkpoint, trigger)
 
 
 def keep_user_features(
@@ -143,15 +158,14 @@ def keep_user_features(
     rules: WindowRules = WindowRules(),
 ) -> Job:
     """Keep every user's current trailing counts in ``StateTables(spark, output).users``."""
-    spark = messages.sparkSession
-    state = StateTables(spark, output)
+    state = StateTables(messages.sparkSession, output)
 
     def handle(batch: DataFrame, number: int) -> None:
-        with cached(batch), state.line_up(batch, arrival_order(), rules, number).cached() as lined:
-            concurrently(spark, *state.upserts(lined.next_state(), number))
+        events = materialize(batch, "decoded")
+        timelines = UserTimelines(events, arrival_order(), rules, state.before(number))
+        state.upsert(timelines.next_state(), number)
 
-    events = activity(messages).drop("reason", "msg_value")
-    return runner.handle_batches(events, handle, checkpoint, trigger)
+    return runner.handle_batches(usable_activity(activity(messages)), handle, checkpoint, trigger)
 
 
 def late_events_folder(spark: SparkSession, path: str) -> BatchFolder:
@@ -168,25 +182,21 @@ def write_late_events(
     """Append the application events that miss their user's watermark. Only the clocks are kept."""
     spark = events.sparkSession
     folder = late_events_folder(spark, output)
-    clocks = KeyedTable(
-        spark, f"{checkpoint}/clocks", "user_id bigint, max_event_time timestamp", ["user_id"]
-    )
+    clocks = KeyedTable(spark, f"{checkpoint}/clocks", _CLOCKS_SCHEMA, ["user_id"])
 
     def handle(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            before = UserState.of_clocks(clocks.read(before=number)).of_users(batch)
-            timelines = UserTimelines(batch, [F.col("arrival_no")], rules, before)
-            after = (
-                batch.select("user_id", F.col("event_time").alias("max_event_time"))
-                .union(before.users.select("user_id", "max_event_time"))
-                .groupBy("user_id")
-                .agg(F.max("max_event_time").alias("max_event_time"))
-            )
-            concurrently(
-                spark,
-                lambda: folder.append(late_events(timelines.watermarks()), number),
-                lambda: clocks.upsert(after, number),
-            )
+        arrived, before = materialize(batch, "events"), clocks.read(before=number)
+        state = None if clocks.last_number(number) is None else UserState.of_clocks(before)
+        timelines = UserTimelines(arrived, [F.col("arrival_no")], rules, state)
+        newest = arrived.groupBy("user_id").agg(F.max("event_time").alias("newest"))
+        after = newest.join(before, "user_id", "left").select(
+            "user_id", F.greatest("newest", "max_event_time").alias("max_event_time")
+        )
+        concurrently(
+            spark,
+            lambda: folder.append(late_events(timelines.watermarks()), number),
+            lambda: clocks.upsert(after, number),
+        )
 
     return runner.handle_batches(_usable(events, "event_id"), handle, checkpoint, trigger)
 
@@ -214,20 +224,21 @@ def retire_idle_users(
     patience = (idle_limit + rules.lateness) // timedelta(milliseconds=1)
 
     def handle(batch: DataFrame, number: int) -> None:
-        arrival = [F.col("arrival_no")]
-        with cached(batch), state.line_up(batch, arrival, rules, number).cached() as timelines:
-            before, changed = state.read(before=number), timelines.next_state()
-            with cached(overlay(before.users, changed.users, ["user_id"])) as users:
-                clock = F.unix_millis("max_event_time")
-                is_idle = clock + patience < F.lit(users.agg(F.max(clock)).first()[0])
-                idle, live = users.where(is_idle), users.where(~is_idle)
-                stored = overlay(before.events, changed.events, ["user_id"])
-                concurrently(
-                    spark,
-                    lambda: folder.append(idle, number),
-                    lambda: state.users.replace(live, number),
-                    lambda: state.events.replace(stored.join(live, "user_id", "left_semi"), number),
-                )
+        arrived, before = materialize(batch, "events"), state.before(number)
+        changed = UserTimelines(arrived, [F.col("arrival_no")], rules, before).next_state()
+        users, stored = changed.users, changed.events
+        if before is not None:
+            users = materialize(overlay(before.users, users, ["user_id"]), "users")
+            stored = overlay(before.events, stored, ["user_id"])
+        clock = F.unix_millis("max_event_time")
+        is_idle = clock + patience < F.lit(users.agg(F.max(clock)).first()[0])
+        live = users.where(~is_idle)
+        remaining = UserState(live, stored.join(keys_of(live, "user_id"), "user_id", "left_semi"))
+        concurrently(
+            spark,
+            lambda: folder.append(users.where(is_idle), number),
+            lambda: state.replace(remaining, number),
+        )
 
     return runner.handle_batches(_usable(events), handle, checkpoint, trigger)
 

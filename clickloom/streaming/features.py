@@ -5,8 +5,12 @@ A window is written once, when the watermark reaches its end. A late event still
 of its windows that are open, and Spark judges that by the watermark of the trigger before.
 """
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clickloom.functions.columns import all_present
 from clickloom.functions.events import type_counts, type_flags
@@ -125,14 +129,14 @@ def latest_window_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, FEATURES_SCHEMA, ["user_id"])
 
 
-def upsert_latest_windows(table: KeyedTable, windows: DataFrame, number: int) -> None:
+def upsert_latest_windows(table: KeyedTable, windows: DataFrame, number: int) -> bool:
     """Store each user's latest of the given windows, unless the table has one as new already."""
     latest = windows.groupBy("user_id").agg(F.max_by(F.struct("*"), "window_start").alias("row"))
     stored = table.read().select("user_id", F.col("window_start").alias("stored_start"))
     newer = latest.join(stored, "user_id", "left").where(
         "stored_start IS NULL OR stored_start < row.window_start"
     )
-    table.upsert(newer.select("row.*"), number)
+    return table.upsert(newer.select("row.*"), number)
 
 
 def keep_latest_windows(
@@ -153,22 +157,27 @@ def keep_latest_windows(
     )
 
 
-def trigger_report(spark: SparkSession, job: Job) -> DataFrame:
-    """One row per recent trigger of a job's window aggregation.
+class TriggerFigures(NamedTuple):
+    """What one trigger did. Spark counts a dropped row per user and window, not per event."""
 
-    Spark counts a dropped row per user and window, after combining the trigger's events.
-    """
-    triggers = [
-        (
+    trigger_no: int
+    watermark: str | None
+    input_rows: int
+    late_rows_dropped: int
+    open_windows: int
+
+    @classmethod
+    def of(cls, progress: StreamingQueryProgress) -> "TriggerFigures":
+        return cls(
             progress.batchId,
             progress.eventTime.get("watermark"),
             progress.numInputRows,
             sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
             sum(state.numRowsTotal for state in progress.stateOperators),
         )
-        for query in job.queries
-        for progress in query.recentProgress
-        if progress.stateOperators and "addBatch" in progress.durationMs
-    ]
-    report = spark.createDataFrame(triggers, _TRIGGERS_SCHEMA)
+
+
+def trigger_report(spark: SparkSession, triggers: Iterable[StreamingQueryProgress]) -> DataFrame:
+    """One row of ``TriggerFigures`` per trigger."""
+    report = spark.createDataFrame(list(map(TriggerFigures.of, triggers)), _TRIGGERS_SCHEMA)
     return report.withColumn("watermark", parse_instant(F.col("watermark")))

@@ -12,9 +12,12 @@ from clickloom.streaming import runner
 from clickloom.streaming.runner import DEFAULT_TRIGGER, Job
 
 
-def publish(events: DataFrame, topic: Topic, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> Job:
+def publish(
+    events: DataFrame, topic: Topic, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+) -> Job:
     """Send application events to a topic as JSON messages keyed by user."""
-    return runner.start(topic.writer(codec.encode(events, topic.name)), checkpoint, trigger)
+    writer = topic.writer(codec.encode(events, topic.name))
+    return runner.start(events.sparkSession, writer, checkpoint, trigger)
 
 
 def land_interactions(

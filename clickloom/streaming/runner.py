@@ -2,19 +2,39 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from clickloom.session import cached
+from clickloom.session import default_settings, is_single_machine
+from clickloom.sources import files
+from clickloom.sources.tables import PARQUET_SETTINGS
+from clickloom.sources.workspace import work_scope
 
 # A trigger is an interval of clock time, or this word for "process what is there, then stop".
 AVAILABLE_NOW = "available-now"
 BACK_TO_BACK = "0 seconds"
 DEFAULT_TRIGGER = "30 seconds"
 
+# On a cluster, state outgrows the heap: keep it on disk and upload only each trigger's changes.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a local disk, the default way of renaming checkpoint files starts several processes per file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _POLL_SECONDS = 0.5
 
 _log = logging.getLogger(__name__)
@@ -28,6 +48,7 @@ class Job:
 
     def __init__(self, *queries: StreamingQuery) -> None:
         self.queries = list(queries)
+        self._last_reported: dict[str, int] = {}
 
     @classmethod
     def together(cls, *starters: Callable[[], "Job"]) -> "Job":
@@ -47,19 +68,33 @@ class Job:
     def __exit__(self, *_details) -> None:
         self.stop()
 
-    def wait(self) -> None:
+    def wait(self, on_trigger: Callable[[StreamingQueryProgress], None] | None = None) -> None:
         """Block until all queries end. If one fails, stop the others and raise its error."""
         with self:
-            while running := [query for query in self.queries if query.isActive]:
+            while True:
+                running = [query for query in self.queries if query.isActive]
+                if on_trigger:
+                    for progress in self.new_triggers():
+                        on_trigger(progress)
                 self.raise_failure()
+                if not running:
+                    return
                 running[0].awaitTermination(_POLL_SECONDS)
-            self.raise_failure()
 
     def catch_up(self) -> None:
         """Block until everything that has arrived so far is processed and committed."""
         for query in self.queries:
             query.processAllAvailable()
 
+    def new_triggers(self) -> Iterator[StreamingQueryProgress]:
+        """Spark's account of each trigger that has run since the last call; idle ones have none."""
+        for query in self.queries:
+            for progress in query.recentProgress:
+                is_new = progress.batchId > self._last_reported.get(query.id, -1)
+                if is_new and "addBatch" in progress.durationMs:
+                    self._last_reported[query.id] = progress.batchId
+                    yield progress
+
     def raise_failure(self) -> None:
         for query in self.queries:
             if failure := query.exception():
@@ -70,9 +105,16 @@ class Job:
             query.stop()
 
 
-def start(writer: DataStreamWriter, checkpoint: str, trigger: str) -> Job:
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str) -> Job:
+    """Start an output. The settings above apply unless the session has chosen otherwise."""
+    settings = dict(PARQUET_SETTINGS)
+    if not is_single_machine(spark):
+        settings |= CLUSTER_SETTINGS
+    elif files.is_local(spark, checkpoint):
+        settings |= _LOCAL_DISK_SETTINGS
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    return Job(writer.option("checkpointLocation", checkpoint).trigger(**timing).start())
+    with default_settings(spark, settings):
+        return Job(writer.option("checkpointLocation", checkpoint).trigger(**timing).start())
 
 
 def append_to_folder(
@@ -80,34 +122,47 @@ def append_to_folder(
 ) -> Job:
     """Append a stream to a Parquet folder, each row exactly once."""
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return start(writer, checkpoint, trigger)
+    return start(rows.sparkSession, writer, checkpoint, trigger)
 
 
 def handle_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: str
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    trigger: str,
+    output_mode: str = "append",
 ) -> Job:
-    """Pass each trigger's rows and number to a function. After a failure, the last may come again."""
-    return start(rows.writeStream.foreachBatch(handle), checkpoint, trigger)
+    """Pass each trigger's rows and number to a function; after a failure, the last may come again.
+
+    The work tables that the function makes are removed when it returns.
+    """
+
+    def handle_in_scope(batch: DataFrame, number: int) -> None:
+        with work_scope():
+            handle(batch, number)
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope)
+    return start(rows.sparkSession, writer, checkpoint, trigger)
 
 
 def store_results(
     results: DataFrame,
-    store: Callable[[DataFrame, int], object],
+    store: Callable[[DataFrame, int], bool],
     output_mode: str,
     checkpoint: str,
     trigger: str,
 ) -> Job:
-    """Like ``handle_batches``, for the results of a streaming aggregation."""
+    """Like ``handle_batches``, for the results of a streaming aggregation.
+
+    ``store`` computes the rows exactly once, or returns false if it has that batch already.
+    """
 
     def handle(batch: DataFrame, number: int) -> None:
-        # Spark saves the aggregation's state as its results are computed. That must happen
-        # exactly once and in full, even when the batch turns out to be stored already.
-        with cached(batch):
+        if not store(batch, number):
+            # Spark saves the aggregation's state only as its results are computed.
             batch.write.format("noop").mode("append").save()
-            store(batch, number)
 
-    writer = results.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return start(writer, checkpoint, trigger)
+    return handle_batches(results, handle, checkpoint, trigger, output_mode)
 
 
 def keep_running(
@@ -124,7 +179,7 @@ def keep_running(
         try:
             return job.wait()
         except StreamingQueryException as error:
-            advanced = any(p.numInputRows for query in job.queries for p in query.recentProgress)
+            advanced = any(progress.numInputRows for progress in job.new_triggers())
             failures = 1 if advanced else failures + 1
             if failures >= max_failures:
                 raise

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.functions.columns import keys_of
 from clickloom.operators.catalogue import Catalogue
 from clickloom.operators.lists import to_served
 from clickloom.operators.messages import raw_interactions
 from clickloom.operators.model import FactorModel
 from clickloom.operators.ratings import PAIR, RATINGS_SCHEMA, rate_pairs, weigh
+from clickloom.session import concurrently
 from clickloom.settings import LIST_LENGTH, RatingRules
-from clickloom.sources.batches import BatchFolder, KeyedTable
+from clickloom.sources.batches import KeyedTable
 from clickloom.sources.models import served_table
 from clickloom.sources.workspace import materialize
 from clickloom.streaming import runner
@@ -48,15 +50,18 @@ def refresh_lists(
     """
     spark = events.sparkSession
     table = served_table(spark, output)
-    seen = BatchFolder(spark, f"{checkpoint}/seen_pairs", "user_id bigint, item_id bigint")
-    history = materialize(known_before.select(*PAIR), "known-pairs")
-    catalogue = Catalogue(model.items, model.rank)
-
-    def handle(pairs: DataFrame, number: int) -> None:
-        seen.append(pairs.distinct(), number)
-        active = seen.read([number]).select("user_id").distinct()
-        known = history.union(seen.read()).join(active, "user_id", "left_semi")
-        lists = catalogue.best_for(model.for_users(active).users, count, known)
-        table.upsert(to_served(lists), number)
+    seen = KeyedTable(spark, f"{checkpoint}/seen_pairs", "user_id bigint, item_id bigint", PAIR)
+    history, catalogue = concurrently(
+        spark,
+        lambda: materialize(known_before.select(*PAIR), "known-pairs"),
+        lambda: Catalogue(model.items, model.rank),
+    )
+
+    def handle(batch: DataFrame, number: int) -> None:
+        pairs = materialize(batch.distinct(), "new-pairs")
+        earlier = history.union(seen.read(before=number))
+        known = earlier.join(keys_of(pairs, "user_id"), "user_id", "left_semi").union(pairs)
+        lists = to_served(catalogue.best_for(model.for_users(pairs).users, count, known))
+        concurrently(spark, lambda: table.upsert(lists, number), lambda: seen.upsert(pairs, number))
 
     return runner.handle_batches(weigh(events, rules).select(*PAIR), handle, checkpoint, trigger)
