@@ -16,6 +16,7 @@ from clickloom.operators.shortlists import nearly_best
 from clickloom.plans import checkpoints, evaluation, refresh, training
 from clickloom.plans.merges import DailyHistory
 from clickloom.queries.index import all_queries
+from clickloom.settings import AlsSettings
 from clickloom.sources.models import load_model, next_run, publish_lists
 from clickloom.sources.saved_entries import read_saved
 from clickloom.sources.tables import APP_EVENTS, read_interactions, stream_parquet, write_parquet
@@ -164,16 +165,17 @@ def land_and_train(spark: SparkSession, given: Namespace) -> None:
 @command(
     opt.INTERACTIONS,
     opt.RUNS,
-    opt.option("--ranks", "ranks to try", type=int, nargs="+", default=training.SEARCHED_RANKS),
-    opt.option(
-        "--reg-params", "strengths to try", type=float, nargs="+", default=training.SEARCHED_REG_PARAMS
-    ),
+    opt.numbers("--ranks", "ranks to try", training.SEARCHED_RANKS),
+    opt.numbers("--reg-params", "regularisations to try", training.SEARCHED_REG_PARAMS),
+    opt.MAX_ITER,
+    opt.SEED,
 )
 def tune(spark: SparkSession, given: Namespace) -> None:
     """Choose rank and regularisation by validation error, and save the best model."""
     events = read_interactions(spark, given.interactions)
+    recipe = training.Recipe(AlsSettings(max_iter=given.max_iter, seed=given.seed))
     _, folder = next_run(spark, given.output)
-    _print_report(training.search_settings(events, folder, given.ranks, given.reg_params))
+    _print_report(training.search_settings(events, folder, given.ranks, given.reg_params, recipe))
 
 
 @command(opt.INTERACTIONS, opt.MODEL, opt.RUNS, *opt.RECIPE)

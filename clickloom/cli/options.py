@@ -2,7 +2,7 @@
 
 import os
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from clickloom.errors import SettingsError
@@ -28,6 +28,10 @@ def number(flag: str, meaning: str, default: float) -> Option:
     return option(flag, meaning, metavar="N", type=type(default), default=default)
 
 
+def numbers(flag: str, meaning: str, default: Sequence[float]) -> Option:
+    return option(flag, meaning, metavar="N", nargs="+", type=type(default[0]), default=default)
+
+
 INTERACTIONS = path("--interactions", "Parquet folder of interactions")
 MODEL = path("--model", "folder with user_factors.parquet and item_factors.parquet")
 OUTPUT = path("--output", "folder for the results")
@@ -54,12 +58,14 @@ WINDOW = (
 )
 
 RANK = number("--rank", "factors per vector", AlsSettings.rank)
+MAX_ITER = number("--max-iter", "iterations of the fit", AlsSettings.max_iter)
+SEED = number("--seed", "seed of the random start", AlsSettings.seed)
 LIST = number("--list-length", "items recommended to a user", LIST_LENGTH)
 RECIPE = (
     RANK,
     number("--reg-param", "strength of the regularisation", AlsSettings.reg_param),
-    number("--max-iter", "iterations of the fit", AlsSettings.max_iter),
-    number("--seed", "seed of the random start", AlsSettings.seed),
+    MAX_ITER,
+    SEED,
     LIST,
 )
 

@@ -25,9 +25,12 @@ def best_items(
 ) -> pa.Table:
     """Each user's best items outside their ``known`` list. With ascending ids, lower ids win ties."""
     count = min(count, len(item_ids))
+    copies, originals = _repeated(item_vectors)
     parts = []
     for part in users.to_batches(max(32, WORKING_CELLS // len(item_ids))):
         scores = as_matrix(part["features"], item_vectors.shape[1]) @ item_vectors.T
+        # A matrix product may round its columns differently, but equal vectors have to tie.
+        scores[:, copies] = scores[:, originals]
         known = np.asarray(pc.list_flatten(part["known"]))
         owners = np.asarray(pc.list_parent_indices(part["known"]))
         places = np.searchsorted(item_ids, known).clip(max=len(item_ids) - 1)
@@ -40,6 +43,14 @@ def best_items(
     return pa.Table.from_batches(parts).combine_chunks()
 
 
+def _repeated(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the vectors that equal an earlier one, and the places of those earlier ones."""
+    as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+    _, firsts, groups = np.unique(as_bytes, return_index=True, return_inverse=True)
+    copies = np.flatnonzero(firsts[groups] != np.arange(len(vectors)))
+    return copies, firsts[groups[copies]]
+
+
 def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns and values of each row's highest scores, leftmost first among equals."""
     rows = np.arange(len(scores))

@@ -16,7 +16,6 @@ from clickloom.operators.model import FactorModel
 from clickloom.session import concurrently
 from clickloom.settings import AlsSettings
 from clickloom.sizing import BLOCK_RATINGS
-from clickloom.sources.tables import ITEM_FACTORS, USER_FACTORS, no_rows
 from clickloom.sources.workspace import materialize, shared_root
 
 # Iterations after which the vectors are written out, so that a lost executor costs no more.
@@ -54,8 +53,7 @@ def fit_each(ratings: DataFrame, grid: Sequence[AlsSettings]) -> list[FactorMode
     spark = ratings.sparkSession
     shape = RatingsShape.of(ratings)
     if not shape.ratings:
-        users, items = (no_rows(spark, table.schema) for table in (USER_FACTORS, ITEM_FACTORS))
-        return [FactorModel(users, items, settings.rank) for settings in grid]
+        return [FactorModel.empty(spark, settings.rank) for settings in grid]
     if shape.has_wide_ids or shape.hot_sides or shape.ratings > BLOCK_RATINGS.of(spark):
         fit_one = partial(_fit_in_blocks, *_both_sides(ratings, shape))
     else:
@@ -75,9 +73,11 @@ def refine(
     With a ``tolerance``, stop early after the first iteration that lowers the loss by less than
     that share of it.
     """
+    shape = RatingsShape.of(ratings)
+    if not shape.ratings:
+        return Refinement(FactorModel.empty(ratings.sparkSession, settings.rank), [])
     solver = Regressions(settings.rank, settings.reg_param)
-    blocks = _both_sides(ratings, RatingsShape.of(ratings))
-    return _alternate(*blocks, items, solver, settings.max_iter, tolerance)
+    return _alternate(*_both_sides(ratings, shape), items, solver, settings.max_iter, tolerance)
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, reg_param: float) -> DataFrame:
@@ -149,7 +149,7 @@ def _alternate(
     tolerance: float | None = None,
 ) -> Refinement:
     user_side, item_side = HalfStep(user_blocks, solver), HalfStep(item_blocks, solver)
-    watched = tolerance is not None and user_blocks.shape.ratings > 0
+    watched = tolerance is not None
     history: list[Progress] = []
     to_users = user_side.parcels_of(start)
     for iteration in range(1, iterations + 1):

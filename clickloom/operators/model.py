@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import dot
 from clickloom.operators.catalogue import Catalogue
 from clickloom.settings import LIST_LENGTH
+from clickloom.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
@@ -18,6 +19,12 @@ class FactorModel:
     items: DataFrame
     rank: int
 
+    @classmethod
+    def empty(cls, spark: SparkSession, rank: int) -> "FactorModel":
+        users = no_rows(spark, "user_id bigint, features array<double>")
+        items = no_rows(spark, "item_id bigint, features array<double>")
+        return cls(users, items, rank)
+
     def predict(self, pairs: DataFrame, keep_unscored: bool = False) -> DataFrame:
         """Add an unclipped ``prediction``. Pairs that lack a vector are dropped, or get null.
 

@@ -1,9 +1,9 @@
 """Bringing the served model up to date, from a full retraining down to adding single users."""
 
 import logging
-import time
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,10 +77,10 @@ def land_and_train(
 
 def every(period: timedelta) -> Iterator[None]:
     """An endless schedule. If a run takes longer than the period, the next one follows at once."""
-    due = time.monotonic()
+    due = monotonic()
     while True:
-        due = max(due + period.total_seconds(), time.monotonic())
-        time.sleep(max(0.0, due - time.monotonic()))
+        due = max(due + period.total_seconds(), monotonic())
+        sleep(max(0.0, due - monotonic()))
         yield
 
 

@@ -27,12 +27,13 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _in_order(rows) -> list[tuple]:
-    """Sort by the exact columns, so that rounding cannot change which rows are compared."""
+    """Sort by the exact columns first, so that rounding cannot change which rows are compared."""
 
-    def exact_part(row: tuple) -> list[str]:
-        return [str(value) for value in row if not isinstance(value, (float, list))]
+    def key(row: tuple) -> tuple[list[str], list[float]]:
+        exact = [str(value) for value in row if not isinstance(value, (float, list))]
+        return exact, [value for value in row if isinstance(value, float)]
 
-    return sorted(rows, key=exact_part)
+    return sorted(rows, key=key)
 
 
 def _alike(left, right) -> bool:
