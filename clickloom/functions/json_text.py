@@ -33,7 +33,8 @@ def parse_object(text: Column, struct_type: str) -> Column:
 
 def integer_or_null(value: Column) -> Column:
     """The number in a variant if it was a JSON integer within 64 bits; ``"7"`` and 7.0 are not."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    # Going through text is faster than casting the variant, which builds an expression per row.
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("bigint"))
 
 
 def object_text(*fields: Column | str, indented: bool = False) -> Column:

@@ -27,20 +27,20 @@ _SIZE_CLASSES_PER_DOUBLING = 3
 class Regressions:
     """Finds each id's vector from the vectors that it has rated, or been rated by.
 
-    The arithmetic is in double precision; ``sent_as`` is the number type used between tasks.
+    Vectors are sent between tasks and multiplied as ``number_type``.
     """
 
     rank: int
     reg_param: float
-    sent_as: str = "float64"
+    number_type: str = "float64"
 
     def solve(self, rated: pa.Table, parcels: pa.Table) -> pa.Table:
         """One solution per row of ``id, others, ratings, onward, is_piece``."""
         sources = np.frombuffer(b"".join(parcels["ids"].to_pylist()), np.int64)
-        vectors = np.frombuffer(b"".join(parcels["vectors"].to_pylist()), self.sent_as)
-        vectors = vectors.reshape(-1, self.rank).astype(np.float64, copy=False)
+        vectors = np.frombuffer(b"".join(parcels["vectors"].to_pylist()), self.number_type)
+        vectors = vectors.reshape(-1, self.rank)
         places = pc.index_in(pc.list_flatten(rated["others"]), pa.array(sources)).to_numpy()
-        ratings = pc.list_flatten(rated["ratings"]).to_numpy()
+        ratings = pc.list_flatten(rated["ratings"]).to_numpy().astype(self.number_type)
         counts = pc.list_value_length(rated["others"]).to_numpy().astype(np.int64)
         starts = np.cumsum(counts) - counts
 
@@ -56,7 +56,7 @@ class Regressions:
         moments = np.empty((is_piece.sum(), self.rank + 1, self.rank + 1))
         for piece, (start, count) in enumerate(zip(starts[is_piece], counts[is_piece])):
             own = slice(start, start + count)
-            equations = np.column_stack([vectors[places[own]], ratings[own]])
+            equations = np.column_stack([vectors[places[own]], ratings[own]]).astype(np.float64)
             moments[piece] = equations.T @ equations
 
         others_size = np.add.reduceat(np.einsum("ij,ij->i", vectors, vectors)[places], starts)
@@ -107,7 +107,7 @@ class Regressions:
         blocks, firsts = np.unique(destinations[by_destination], return_index=True)
         parcels = np.split(rows, firsts)[1:]
         ids = np.asarray(solutions["id"])
-        vectors = as_matrix(solutions["features"], self.rank).astype(self.sent_as, copy=False)
+        vectors = as_matrix(solutions["features"], self.rank).astype(self.number_type, copy=False)
         return pa.table(
             {
                 "block": blocks,
@@ -129,12 +129,15 @@ class Regressions:
                 yield some, np.where(is_padding, 0, starts[some, None] + slots), is_padding
 
     def _ridge(self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        turned, size = inputs.transpose(0, 2, 1), inputs.shape[1]
-        penalty = self.reg_param * counts[:, None, None] * np.eye(min(size, self.rank))
-        if size < self.rank:
-            # With fewer ratings than factors, the same solution comes from a smaller system.
-            return turned @ np.linalg.solve(inputs @ turned + penalty, targets)
-        return np.linalg.solve(turned @ inputs + penalty, turned @ targets)
+        turned = inputs.transpose(0, 2, 1)
+        # With fewer ratings than factors, the same solution comes from a smaller system.
+        is_short = inputs.shape[1] < self.rank
+        systems = inputs @ turned if is_short else turned @ inputs
+        diagonals = np.einsum("nii->ni", systems)
+        diagonals += self.reg_param * counts[:, None]
+        if is_short:
+            return turned @ np.linalg.solve(systems, targets)
+        return np.linalg.solve(systems, turned @ targets)
 
     def _loss(self, error, count, features, others_size):
         return error + self.reg_param * (others_size + count * np.square(features).sum(axis=-1))

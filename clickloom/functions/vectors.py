@@ -1,5 +1,7 @@
 """Expressions over factor vectors, spelled out term by term so that Spark compiles them."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ def norm(vector: str, rank: int) -> Column:
 
 
 def is_usable(vector: str, rank: int) -> Column:
-    """Whether an array column holds exactly ``rank`` finite numbers."""
-    # Spark orders NaN above infinity, so one comparison rules out both.
-    return (F.size(vector) == rank) & (dot(vector, vector, rank) < float("inf"))
+    """True if an array column holds exactly ``rank`` finite numbers; otherwise false or null."""
+    infinity = F.lit(math.inf).cast("float")
+    # Spark orders NaN above infinity, and a fruitless search of an array with a null gives null.
+    is_finite = (F.array_max(vector) < infinity) & ~F.array_contains(vector, -infinity)
+    return (F.size(vector) == rank) & is_finite

@@ -69,7 +69,7 @@ class Catalogue:
         if count < 1:
             raise SettingsError("a list must have room for at least one item")
         if not self._size:
-            return no_rows(spark, LISTS_SCHEMA)
+            return _one_list_each(users, no_rows(spark, LISTS_SCHEMA))
         if known is None:
             known = no_rows(spark, "user_id bigint, item_id bigint")
         users = users.select("user_id", "features")
@@ -79,8 +79,7 @@ class Catalogue:
         from_head = materialize(from_head, "head-lists")
         from_tail = self._search_tail(users, count, known, from_head)
         merged = best_lists(list_rows(from_head.unionByName(from_tail)), count)
-        lists = (F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "scores"))
-        return from_head.select("user_id").join(merged, "user_id", "left").select("user_id", *lists)
+        return _one_list_each(from_head, merged)
 
     def _search_head(self, users: DataFrame, count: int, known: DataFrame) -> DataFrame:
         head = self._head
@@ -129,6 +128,12 @@ class Catalogue:
         return visitors.groupBy(*task).cogroup(stock.groupBy(*task)).applyInArrow(search, LISTS_SCHEMA)
 
 
+def _one_list_each(users: DataFrame, lists: DataFrame) -> DataFrame:
+    """The lists, with an empty one for each user that has none."""
+    filled = (F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "scores"))
+    return users.select("user_id").join(lists, "user_id", "left").select("user_id", *filled)
+
+
 def _cut_into_shards(items: DataFrame, rank: int, shard_items: int) -> DataFrame:
     """Number the items from the longest vector down, and give each run of them a ``shard``."""
     measured = materialize(

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.regressions import PARCELS_SCHEMA, SOLUTIONS_SCHEMA, Regressions
@@ -53,13 +53,19 @@ class RatingsShape:
             .collect()
         )
         total = sides[0].total if sides else 0
-        worthwhile = min(spark.sparkContext.defaultParallelism, total // _LEAST_BLOCK_RATINGS + 1)
-        blocks = max(worthwhile, total // BLOCK_RATINGS.of(spark) + 1)
+        blocks = _block_count(spark, total)
         piece = max(SEGMENT_ROWS.of(spark), math.ceil(total / blocks / 2))
         hot_sides = frozenset(side.side for side in sides if side.most > piece)
         return cls(total, blocks, piece, hot_sides, any(side.wide for side in sides))
 
 
+def _block_count(spark: SparkSession, ratings: int) -> int:
+    """Enough blocks to bound their size, in whole waves of tasks so that no core sits idle."""
+    cores, most = spark.sparkContext.defaultParallelism, BLOCK_RATINGS.of(spark)
+    waves = ratings // (most * cores) + 1
+    return min(waves * cores, ratings // min(most, _LEAST_BLOCK_RATINGS) + 1)
+
+
 def _with_blocks(ratings: DataFrame, shape: RatingsShape) -> DataFrame:
     """Place every rating in a block of its user and one of its item; a hot id gets several."""
     placed = ratings.select("user_id", "item_id", F.col("rating").cast("double"))

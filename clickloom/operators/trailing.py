@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import all_present, keys_of, stacked
+from clickloom.functions.columns import all_present, stacked
 from clickloom.functions.events import type_counts, type_flags
 from clickloom.functions.times import micros, shifted
 from clickloom.operators.messages import ACTIVITY_FIELDS
@@ -61,8 +61,8 @@ class UserTimelines:
     """A batch of events, lined up per user behind the state that earlier events left.
 
     ``arrival`` lists the integer expressions that order the events, without ties. Events that
-    lack a user, type or time are left out; their other columns are passed through. They are read
-    several times, so pass a stored table.
+    lack a user, type or time are left out; their other columns are passed through. Events and
+    state are read several times, so pass stored tables.
     """
 
     def __init__(
@@ -83,7 +83,7 @@ class UserTimelines:
             F.col("event_time").alias("_tick"),
         )
         if state is not None:
-            rows = stacked(rows, self._saved_rows(state, keys_of(rows, "user_id")))
+            rows = stacked(rows, *self._saved_rows(state))
         self._segments = Segments.plan(rows, "user_id", ["_kind", *self._arrival])
         clocked = self._segments.scan(
             rows,
@@ -95,8 +95,7 @@ class UserTimelines:
         is_late = _is_kind(_ARRIVAL) & (F.col("event_time") < watermark)
         self._rows = clocked.withColumns({"watermark": watermark, "is_late": is_late})
 
-    def _saved_rows(self, state: UserState, active: DataFrame) -> DataFrame:
-        """The active users' part of the state, for which the whole of it is read just once."""
+    def _saved_rows(self, state: UserState) -> tuple[DataFrame, DataFrame]:
         users = state.users.selectExpr(
             "user_id",
             f"{_SAVED_USER} AS _kind",
@@ -109,7 +108,7 @@ class UserTimelines:
             f"{_SAVED_EVENT} AS _kind",
             *(f"zeroifnull(get(arrival, {i})) AS {name}" for i, name in enumerate(self._arrival)),
         )
-        return materialize(stacked(users, events).join(active, "user_id", "left_semi"), "resumed")
+        return users, events
 
     def store(self) -> None:
         """Line the events up only once, however many results are taken from them."""
@@ -150,24 +149,30 @@ class UserTimelines:
         """
         recounted = F.col("_newest_arrival") >= shifted("_final_clock", -self._rules.lateness)
         stays = _is_stored() & (self._in_window("_final_clock") | ~recounted)
-        rows = materialize(self._rows.where(stays | _is_kind(_SAVED_USER)), "next-state")
-        is_event = ~_is_kind(_SAVED_USER)
+        remaining = self._rows.where(recounted.isNotNull() & (stays | _is_kind(_SAVED_USER))).select(
+            *ACTIVITY_FIELDS,
+            F.array(*self._arrival).alias("arrival"),
+            F.col("_final_clock").alias("clock"),
+            recounted.alias("recounted"),
+            *(f"_saved_{name}" for name in COUNTER_COLUMNS if self._resumed),
+        )
+        rows = materialize(remaining, "next-state")
 
         def counter(name: str, flag: Column) -> Column:
             count = F.count_if(flag)
             if self._resumed:
-                count = F.when(F.bool_or(recounted), count).otherwise(F.max(f"_saved_{name}"))
+                count = F.when(F.bool_or("recounted"), count).otherwise(F.max(f"_saved_{name}"))
             return count.alias(name)
 
         users = rows.groupBy("user_id").agg(
-            F.max("_final_clock").alias("max_event_time"),
-            shifted(F.max("_final_clock"), -self._rules.lateness).alias("watermark"),
-            F.count_if(is_event).alias("stored_events"),
+            F.max("clock").alias("max_event_time"),
+            shifted(F.max("clock"), -self._rules.lateness).alias("watermark"),
+            F.count("event_time").alias("stored_events"),
             F.min("event_time").alias("oldest_event_time"),
             *(counter(name, flag) for name, flag in type_flags().items()),
         )
-        arrival = F.array(*self._arrival).alias("arrival")
-        return UserState(users, rows.where(is_event).select(*ACTIVITY_FIELDS, arrival))
+        events = rows.where("event_time IS NOT NULL").select(*ACTIVITY_FIELDS, "arrival")
+        return UserState(users, events)
 
     def _in_window(self, clock: str) -> Column:
         return F.col(clock).isNull() | (F.col("event_time") >= shifted(clock, -self._rules.length))

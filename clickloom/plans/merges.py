@@ -64,7 +64,10 @@ class MergedRatings:
         self._rules = rules
 
     def merge(self, events: DataFrame, number: int) -> None:
-        changed = merged_ratings(self._table.read(), rate_pairs(events, self._rules), self._rules)
+        batch = rate_pairs(events, self._rules)
+        if self._table.last_number() is not None:
+            batch = materialize(batch, "new-ratings")
+        changed = merged_ratings(self._table.lookup(batch), batch, self._rules)
         self._table.upsert(changed.withColumn("merged_in", F.lit(number)), number)
 
     def read(self) -> DataFrame:
@@ -88,9 +91,9 @@ class RepairableFeatures:
         totals = [*type_counts(), F.count_if("is_late").alias("late_events")]
         added = sliding_totals(events, ["user_id"], totals, self._rules)
         if self._table.last_number() is not None:
-            touched = self._table.read().join(added, key, "left_semi")
+            added = materialize(added, "added-counts")
             sums = (F.sum(name).alias(name) for name in (*COUNTER_COLUMNS, "late_events"))
-            added = added.unionByName(touched).groupBy(*key).agg(*sums)
+            added = added.unionByName(self._table.lookup(added)).groupBy(*key).agg(*sums)
         self._table.upsert(added, number)
 
     def read(self) -> DataFrame:

@@ -66,7 +66,10 @@ SCORED_PAIRS = f"""
 FROM ({predicted("SELECT DISTINCT user_id, item_id FROM app_events")}) WHERE prediction IS NOT NULL
 """
 
-BEST_ITEM_LISTS = _as_lists(best_scored(_all_scores(), 500))
+BEST_ITEM_LISTS = f"""
+SELECT user_id, coalesce(item_ids, []) AS item_ids, coalesce(scores, []) AS scores
+FROM {_vectors("user")} LEFT JOIN ({_as_lists(best_scored(_all_scores(), 500))}) USING (user_id)
+"""
 
 BEST_UNSEEN = _best_unseen("user_factors", PAIR_RATINGS)
 

@@ -28,7 +28,7 @@ SEGMENT_ROWS = SizeSetting("spark.clickloom.segmentRows", 100_000)
 SHARD_ITEMS = SizeSetting("spark.clickloom.shardItems", 100_000)
 
 # Ratings that one task of a least-squares step holds, on average.
-BLOCK_RATINGS = SizeSetting("spark.clickloom.blockRatings", 500_000)
+BLOCK_RATINGS = SizeSetting("spark.clickloom.blockRatings", 1_000_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

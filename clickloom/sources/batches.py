@@ -94,6 +94,24 @@ class KeyedTable:
         base = self._snapshots.read(snapshot)
         return overlay(base, self._newest_changes(changes), self._keys) if changes else base
 
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, for the distinct keys in a stored table.
+
+        If that is small enough for Spark to broadcast, the snapshot is scanned but not shuffled.
+        """
+        snapshot, changes = self._layers(before)
+        base, wanted = self._snapshots.read(snapshot), keys.select(*self._keys)
+        if not changes:
+            return self._having(base, wanted)
+        changed = self._having(self._newest_changes(changes), wanted)
+        others = wanted.join(keys_of(changed, *self._keys), self._keys, "left_anti")
+        return self._having(base, others.hint("rebalance")).unionByName(changed)
+
+    def read_unmerged(self, before: int | None = None) -> DataFrame:
+        """The current rows and some that they replaced; cheaper wherever those do no harm."""
+        snapshot, changes = self._layers(before)
+        return self._snapshots.read(snapshot).union(self._changes.read(changes))
+
     def upsert(self, rows: DataFrame, number: int) -> bool:
         """Replace or insert the rows of the batch's keys, computing them exactly once.
 
@@ -143,4 +161,7 @@ class KeyedTable:
             return self._changes.read(numbers)
         rows = stacked(*(self._changes.read([n]).withColumn("_batch", F.lit(n)) for n in numbers))
         newest = rows.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
-        return rows.join(newest.hint("rebalance"), [*self._keys, "_batch"], "left_semi")
+        return rows.join(newest.hint("rebalance"), newest.columns, "left_semi").drop("_batch")
+
+    def _having(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return rows.join(keys, self._keys, "left_semi").select(*rows.columns)

@@ -15,7 +15,7 @@ def read_saved(spark: SparkSession, path: str) -> DataFrame:
     """The rows of ``user_key, state_json`` at a path; none if nothing has been saved there."""
     if path.endswith(".json") and files.exists(spark, path):
         return read_document(spark, path)
-    return read_or_empty(spark, path, SAVED_USER_STATE.schema)
+    return SAVED_USER_STATE.spread(read_or_empty(spark, path, SAVED_USER_STATE.schema), path)
 
 
 def read_document(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The standard input tables, and plain Parquet reading and writing."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,12 @@ INTERACTION_COLUMNS = ("user_id", "item_id", "event_type", "event_time")
 # Spark's default form of times is twice as slow to write and has no statistics to skip files by.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Stored JSON that takes a task long enough to parse to be worth a shuffle: some 8,000 messages.
+_JSON_TASK_BYTES = 500_000
+
+# Spark's own splits of a file are never smaller than this.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Table:
@@ -23,15 +30,28 @@ class Table:
 
     name: str
     schema: str
+    holds_json: bool = False
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        path = self.path(data_dir)
+        return self.spread(spark.read.schema(self.schema).parquet(path), path)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return stream_parquet(spark, self.path(data_dir), self.schema)
+        path = self.path(data_dir)
+        return self.spread(stream_parquet(spark, path, self.schema), path)
+
+    def spread(self, rows: DataFrame, path: str) -> DataFrame:
+        """Share the JSON of a small single file among the cores, most of which would sit idle."""
+        spark = rows.sparkSession
+        if not self.holds_json or not files.is_file(spark, path):
+            return rows
+        cores, size = spark.sparkContext.defaultParallelism, files.size(spark, path)
+        tasks = min(cores, size // _JSON_TASK_BYTES)
+        splits = math.ceil(size / _LEAST_SPLIT_BYTES)
+        return rows.repartition(tasks) if tasks >= 2 * splits > 0 else rows
 
 
 INTERACTIONS = Table(
@@ -41,13 +61,14 @@ TOPIC_MESSAGES = Table(
     "topic_messages",
     "msg_key binary, msg_value binary, topic string, msg_partition int, msg_offset bigint, "
     "msg_time timestamp",
+    holds_json=True,
 )
 APP_EVENTS = Table(
     "app_events",
     f"arrival_no bigint, event_id string, {INTERACTIONS.schema}, "
     "device string, country string, session_id string",
 )
-SAVED_USER_STATE = Table("saved_user_state", "user_key string, state_json string")
+SAVED_USER_STATE = Table("saved_user_state", "user_key string, state_json string", holds_json=True)
 USER_FACTORS = Table("user_factors", "user_id bigint, features array<float>")
 ITEM_FACTORS = Table("item_factors", "item_id bigint, features array<float>")
 CANDIDATE_LISTS = Table(

@@ -27,10 +27,12 @@ class FolderTopic:
     name: str = DEFAULT_TOPIC
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.path, TOPIC_MESSAGES.schema)
+        messages = read_or_empty(spark, self.path, TOPIC_MESSAGES.schema)
+        return TOPIC_MESSAGES.spread(messages, self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, TOPIC_MESSAGES.schema)
+        messages = stream_parquet(spark, self.path, TOPIC_MESSAGES.schema)
+        return TOPIC_MESSAGES.spread(messages, self.path)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.format("parquet").option("path", self.path)

@@ -75,6 +75,18 @@ class StateTables:
             return None
         return UserState(self.users.read(number), self.events.read(number))
 
+    def resume(self, events: DataFrame, number: int) -> UserState | None:
+        """Like ``before``, but only for the users of the trigger's events, and stored."""
+        if self.users.last_number(number) is None:
+            return None
+        active = materialize(events.select("user_id").distinct(), "active-users")
+        users, stored_events = concurrently(
+            self._spark,
+            lambda: materialize(self.users.lookup(active, number), "resumed-users"),
+            lambda: materialize(self.events.lookup(active, number), "resumed-events"),
+        )
+        return UserState(users, stored_events)
+
     def upsert(self, changed: UserState, number: int) -> None:
         concurrently(
             self._spark,
@@ -137,7 +149,7 @@ def consume(
     def handle(batch: DataFrame, number: int) -> None:
         decoded = materialize(batch, "decoded")
         events = usable_activity(decoded)
-        timelines = UserTimelines(events, arrival_order(), rules, state.before(number))
+        timelines = UserTimelines(events, arrival_order(), rules, state.resume(events, number))
         timelines.store()
         concurrently(
             spark,
@@ -162,7 +174,7 @@ def keep_user_features(
 
     def handle(batch: DataFrame, number: int) -> None:
         events = materialize(batch, "decoded")
-        timelines = UserTimelines(events, arrival_order(), rules, state.before(number))
+        timelines = UserTimelines(events, arrival_order(), rules, state.resume(events, number))
         state.upsert(timelines.next_state(), number)
 
     return runner.handle_batches(usable_activity(activity(messages)), handle, checkpoint, trigger)
@@ -185,13 +197,13 @@ def write_late_events(
     clocks = KeyedTable(spark, f"{checkpoint}/clocks", _CLOCKS_SCHEMA, ["user_id"])
 
     def handle(batch: DataFrame, number: int) -> None:
-        arrived, before = materialize(batch, "events"), clocks.read(before=number)
-        state = None if clocks.last_number(number) is None else UserState.of_clocks(before)
+        arrived, state = materialize(batch, "events"), None
+        after = _latest_clocks(arrived.withColumnRenamed("event_time", "max_event_time"))
+        if clocks.last_number(number) is not None:
+            newest = materialize(after, "newest-times")
+            before = materialize(clocks.lookup(newest, number), "resumed-clocks")
+            state, after = UserState.of_clocks(before), _latest_clocks(newest.union(before))
         timelines = UserTimelines(arrived, [F.col("arrival_no")], rules, state)
-        newest = arrived.groupBy("user_id").agg(F.max("event_time").alias("newest"))
-        after = newest.join(before, "user_id", "left").select(
-            "user_id", F.greatest("newest", "max_event_time").alias("max_event_time")
-        )
         concurrently(
             spark,
             lambda: folder.append(late_events(timelines.watermarks()), number),
@@ -201,6 +213,10 @@ def write_late_events(
     return runner.handle_batches(_usable(events, "event_id"), handle, checkpoint, trigger)
 
 
+def _latest_clocks(clocks: DataFrame) -> DataFrame:
+    return clocks.groupBy("user_id").agg(F.max("max_event_time").alias("max_event_time"))
+
+
 def archive_folder(spark: SparkSession, path: str) -> BatchFolder:
     return BatchFolder(spark, path, _ARCHIVE_SCHEMA)
 

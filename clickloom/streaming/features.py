@@ -6,13 +6,13 @@ of its windows that are open, and Spark judges that by the watermark of the trig
 """
 
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from clickloom.functions.columns import all_present
 from clickloom.functions.events import type_counts, type_flags
 from clickloom.functions.times import interval, parse_instant
 from clickloom.operators.interactions import SKETCH_BITS, complete_events
@@ -20,6 +20,7 @@ from clickloom.operators.messages import ACTIVITY_FIELDS, decode
 from clickloom.operators.windows import BOUNDS_SCHEMA, FEATURES_SCHEMA
 from clickloom.settings import WindowRules
 from clickloom.sources.batches import KeyedTable
+from clickloom.sources.workspace import materialize
 from clickloom.streaming import runner
 from clickloom.streaming.ingest import land_interactions
 from clickloom.streaming.runner import DEFAULT_TRIGGER, Job
@@ -129,14 +130,13 @@ def latest_window_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, FEATURES_SCHEMA, ["user_id"])
 
 
-def upsert_latest_windows(table: KeyedTable, windows: DataFrame, number: int) -> bool:
+def upsert_latest_windows(table: KeyedTable, windows: DataFrame, number: int) -> None:
     """Store each user's latest of the given windows, unless the table has one as new already."""
-    latest = windows.groupBy("user_id").agg(F.max_by(F.struct("*"), "window_start").alias("row"))
-    stored = table.read().select("user_id", F.col("window_start").alias("stored_start"))
-    newer = latest.join(stored, "user_id", "left").where(
-        "stored_start IS NULL OR stored_start < row.window_start"
-    )
-    return table.upsert(newer.select("row.*"), number)
+    per_user = windows.groupBy("user_id").agg(F.max_by(F.struct("*"), "window_start").alias("row"))
+    latest = materialize(per_user.select("row.*"), "latest-windows")
+    stored = table.lookup(latest).select("user_id", F.col("window_start").alias("stored_start"))
+    with_stored = latest.join(stored, "user_id", "left")
+    table.upsert(with_stored.where("stored_start IS NULL OR stored_start < window_start"), number)
 
 
 def keep_latest_windows(
@@ -148,13 +148,8 @@ def keep_latest_windows(
 ) -> Job:
     """Keep a lookup table of every known user's most recent closed window."""
     table = latest_window_table(events.sparkSession, output)
-    return runner.store_results(
-        user_windows(events.where(all_present(["user_id"])), rules),
-        lambda closed, number: upsert_latest_windows(table, closed, number),
-        "append",
-        checkpoint,
-        trigger,
-    )
+    closed = user_windows(events.where("user_id IS NOT NULL"), rules)
+    return runner.handle_batches(closed, partial(upsert_latest_windows, table), checkpoint, trigger)
 
 
 class TriggerFigures(NamedTuple):

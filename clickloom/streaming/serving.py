@@ -59,7 +59,7 @@ def refresh_lists(
 
     def handle(batch: DataFrame, number: int) -> None:
         pairs = materialize(batch.distinct(), "new-pairs")
-        earlier = history.union(seen.read(before=number))
+        earlier = history.union(seen.read_unmerged(before=number))
         known = earlier.join(keys_of(pairs, "user_id"), "user_id", "left_semi").union(pairs)
         lists = to_served(catalogue.best_for(model.for_users(pairs).users, count, known))
         concurrently(spark, lambda: table.upsert(lists, number), lambda: seen.upsert(pairs, number))

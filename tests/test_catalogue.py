@@ -76,6 +76,10 @@ def test_search_is_exact_however_the_catalogue_is_sharded(spark, shard_items, co
     assert lists.count() == len(users)
 
 
+def test_without_any_item_every_user_gets_an_empty_list(spark):
+    assert_rows(model_of(spark, {1: np.ones(RANK)}, {}).recommend(), [(1, [], [])])
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_shortlists_find_nine_in_ten_of_the_best_items(spark, request, tables):
     folder = request.getfixturevalue(tables)

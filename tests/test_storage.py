@@ -44,6 +44,9 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path):
         keyed.upsert(table(spark, [(1, "passed over")], SCHEMA), 1)
     assert_rows(keyed.read(), [(1, "d"), (2, "c"), (3, "f"), (3, "g")])
     assert_rows(keyed.read(before=3), [(1, "d"), (2, "c"), (3, "e")])
+    wanted = table(spark, [(2,), (3,), (4,)], "key bigint")
+    assert_rows(keyed.lookup(wanted), [(2, "c"), (3, "f"), (3, "g")])
+    assert_rows(keyed.lookup(wanted, before=2), [(2, "c")])
 
 
 def test_merging_changes_keeps_the_rows_and_removes_only_what_this_run_wrote(spark, tmp_path):
