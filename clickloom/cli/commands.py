@@ -182,7 +182,8 @@ def tune(spark: SparkSession, given: Namespace) -> None:
 def compare(spark: SparkSession, given: Namespace) -> None:
     """Retrain, and compare with a stored model and the popularity baseline."""
     events = read_interactions(spark, given.interactions)
-    deployed, (_, folder) = load_model(spark, given.model, given.rank), next_run(spark, given.output)
+    deployed = load_model(spark, given.model, given.rank)
+    _, folder = next_run(spark, given.output)
     _print_report(evaluation.compare_models(events, deployed, folder, opt.recipe_of(given)))
 
 

@@ -48,7 +48,7 @@ GROUP = option("--group-id", "Kafka consumer group", default=os.environ.get("KAF
 
 STREAM = (
     path("--checkpoint", "folder from which a restarted job resumes"),
-    option("--trigger", f"an interval, or {AVAILABLE_NOW} to stop at the end", default=DEFAULT_TRIGGER),
+    option("--trigger", f"an interval, or {AVAILABLE_NOW} to run once", default=DEFAULT_TRIGGER),
 )
 
 WINDOW = (

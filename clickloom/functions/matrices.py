@@ -7,6 +7,11 @@ import pyarrow.compute as pc
 # Numbers in one working array: 1 MB, which stays in the processor's cache.
 WORKING_CELLS = 1 << 17
 
+# Widens a bound on scores, so that rounding never rules out a tie.
+ROUNDING_MARGIN = 1 + 1e-9
+
+_TILE_ITEMS = 4096
+
 # Up to this list length, taking the maximum again and again is faster than sorting.
 _SHORT_LIST = 16
 
@@ -20,27 +25,63 @@ def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype("i4"), values.ravel())
 
 
-def best_items(
-    users: pa.Table, item_ids: np.ndarray, item_vectors: np.ndarray, count: int
-) -> pa.Table:
-    """Each user's best items outside their ``known`` list. With ascending ids, lower ids win ties."""
-    count = min(count, len(item_ids))
-    copies, originals = _repeated(item_vectors)
-    parts = []
-    for part in users.to_batches(max(32, WORKING_CELLS // len(item_ids))):
-        scores = as_matrix(part["features"], item_vectors.shape[1]) @ item_vectors.T
+def best_items(users: pa.Table, item_ids: np.ndarray, items: np.ndarray, count: int) -> pa.Table:
+    """Each user's best items outside their ``known`` list. The ids ascend; lower ones win ties.
+
+    The items are scored in tiles, longest vectors first. No score exceeds the product of the two
+    lengths, so a user drops out once the remaining items are too short to enter their list.
+    """
+    vectors, known = as_matrix(users["features"], items.shape[1]), users["known"].combine_chunks()
+    reach = np.linalg.norm(vectors, axis=1) * ROUNDING_MARGIN
+    lengths = np.linalg.norm(items, axis=1)
+    tiles = np.searchsorted(np.sort(-lengths), -lengths) // _TILE_ITEMS
+    ids, scores = _empty_lists(len(vectors), count)
+    for tile in np.unique(tiles):
+        own = tiles == tile
+        rows = np.flatnonzero(reach * lengths[own].max() >= scores[:, -1])
+        found = _best_in_tile(vectors[rows], known.take(rows), item_ids[own], items[own], count)
+        ids[rows], scores[rows] = _merged((ids[rows], scores[rows]), found) if tile else found
+    filled = scores > -np.inf
+    lists = (as_lists(values[filled], filled.sum(axis=1)) for values in (ids, scores))
+    return pa.table([users["user_id"], *lists], ["user_id", "item_ids", "scores"]).combine_chunks()
+
+
+# The item ids and the scores of some users' lists. An unused place scores minus infinity.
+_Lists = tuple[np.ndarray, np.ndarray]
+
+
+def _empty_lists(users: int, count: int) -> _Lists:
+    return np.zeros((users, count), np.int64), np.full((users, count), -np.inf)
+
+
+def _merged(first: _Lists, second: _Lists) -> _Lists:
+    ids, scores = map(np.hstack, zip(first, second))
+    best = np.lexsort((ids, -scores))[:, : ids.shape[1] // 2]
+    return np.take_along_axis(ids, best, axis=1), np.take_along_axis(scores, best, axis=1)
+
+
+def _best_in_tile(
+    users: np.ndarray, known: pa.ListArray, item_ids: np.ndarray, items: np.ndarray, count: int
+) -> _Lists:
+    ids, best = _empty_lists(len(users), count)
+    copies, originals = _repeated(items)
+    width, step = min(count, len(items)), max(8, WORKING_CELLS // len(items))
+    for rows in (slice(first, first + step) for first in range(0, len(users), step)):
+        scores = users[rows] @ items.T
         # A matrix product may round its columns differently, but equal vectors have to tie.
         scores[:, copies] = scores[:, originals]
-        known = np.asarray(pc.list_flatten(part["known"]))
-        owners = np.asarray(pc.list_parent_indices(part["known"]))
-        places = np.searchsorted(item_ids, known).clip(max=len(item_ids) - 1)
-        found = item_ids[places] == known
-        scores[owners[found], places[found]] = -np.inf
-        columns, best = _highest(scores, count)
-        eligible = best > -np.inf
-        lists = (as_lists(v[eligible], eligible.sum(axis=1)) for v in (item_ids[columns], best))
-        parts.append(pa.record_batch([part["user_id"], *lists], ["user_id", "item_ids", "scores"]))
-    return pa.Table.from_batches(parts).combine_chunks()
+        scores[_places_of(known[rows], item_ids)] = -np.inf
+        columns, best[rows, :width] = _highest(scores, width)
+        ids[rows, :width] = item_ids[columns]
+    return ids, best
+
+
+def _places_of(lists: pa.ListArray, item_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each listed item that is among the ascending ids: its list, and its place in the ids."""
+    listed, owners = np.asarray(pc.list_flatten(lists)), np.asarray(pc.list_parent_indices(lists))
+    places = np.searchsorted(item_ids, listed).clip(max=len(item_ids) - 1)
+    found = item_ids[places] == listed
+    return owners[found], places[found]
 
 
 def _repeated(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +96,7 @@ def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns and values of each row's highest scores, leftmost first among equals."""
     rows = np.arange(len(scores))
     if count <= _SHORT_LIST:
-        columns, best = np.empty((len(rows), count), dtype=int), np.empty((len(rows), count))
+        columns, best = _empty_lists(len(rows), count)
         for place in range(count):
             columns[:, place] = winners = scores.argmax(axis=1)
             best[:, place] = scores[rows, winners]

@@ -1,0 +1,67 @@
+"""Groups of users whose vectors point the same way, and the items worth scoring for each."""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from clickloom.functions.matrices import as_matrix, best_items
+
+_MAX_TASTES = 64
+_USERS_PER_TASTE = 15
+_CLUSTERING_PASSES = 15
+
+
+@dataclass(frozen=True)
+class Tastes:
+    """One unit vector per taste. Its shortlist is the items that reach its threshold along it."""
+
+    directions: np.ndarray
+    thresholds: np.ndarray
+
+    @classmethod
+    def learn(
+        cls, user_ids: np.ndarray, users: np.ndarray, items: np.ndarray, recall: float
+    ) -> "Tastes":
+        """Tastes whose shortlists hold a share of sampled pairs of a user and a best item.
+
+        Every other user has no say in the directions, and so shows how they serve everybody else.
+        """
+        _, firsts, numbers = np.unique(user_ids, return_index=True, return_inverse=True)
+        directions = _cluster(users[firsts[::2]])
+        own = (users @ directions.T).argmax(axis=1)
+        along = np.einsum("ij,ij->i", items, directions[own])
+
+        has_say = numbers % 2 == 0
+        sizes = np.bincount(own[has_say], minlength=len(directions))
+        typical = np.bincount(own[has_say], along[has_say], len(directions)) / sizes.clip(min=1)
+        halves = (half for half in (has_say, ~has_say) if half.any())
+        slack = max(np.quantile((typical[own] - along)[half], recall) for half in halves)
+        return cls(directions, typical - slack)
+
+    def best_items(
+        self, users: pa.Table, item_ids: np.ndarray, items: np.ndarray, count: int
+    ) -> pa.Table:
+        """Like ``matrices.best_items``, but a user scores only the shortlist of their taste."""
+        own = (as_matrix(users["features"], items.shape[1]) @ self.directions.T).argmax(axis=1)
+        shortlists = self.directions @ items.T >= self.thresholds[:, None]
+        lists = [
+            best_items(users.filter(own == taste), item_ids[listed], items[listed], count)
+            for taste, listed in enumerate(shortlists)
+        ]
+        return pa.concat_tables(lists).combine_chunks()
+
+
+def _cluster(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors that stand for the directions of the given ones, by spherical k-means."""
+
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
+
+    directions = unit(vectors)
+    centres = directions[: min(_MAX_TASTES, math.ceil(len(vectors) / _USERS_PER_TASTE))]
+    for _ in range(_CLUSTERING_PASSES):
+        members = np.eye(len(centres))[(directions @ centres.T).argmax(axis=1)]
+        centres = unit(members.T @ directions)[members.any(axis=0)]
+    return centres

@@ -8,7 +8,8 @@ pruning of Teflioudi, Gemulla and Mykytiuk (SIGMOD 2015).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.errors import SettingsError
-from clickloom.functions.matrices import as_matrix, best_items
+from clickloom.functions.columns import computed_once
+from clickloom.functions.matrices import ROUNDING_MARGIN, as_matrix, best_items
 from clickloom.functions.vectors import norm
 from clickloom.operators.lists import LISTS_SCHEMA, best_lists, list_rows
 from clickloom.operators.skew import rank_descending
@@ -24,23 +26,12 @@ from clickloom.sizing import SHARD_ITEMS, shuffle_partitions
 from clickloom.sources.tables import no_rows
 from clickloom.sources.workspace import materialize
 
-# Users that meet one shard in one task, on average.
-_BLOCK_USERS = 50_000
+# Users that share one copy of a shard: as few as keep all tasks busy, within these bounds.
+_LEAST_BLOCK_USERS = 2_000
+_MOST_BLOCK_USERS = 50_000
 
-# Widens the bound on a shard's scores, so that rounding never prunes a tie.
-_ROUNDING_MARGIN = 1 + 1e-9
-
-
-def collect_vectors(items: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending ids and the vectors of items whose number is known to be bounded."""
-    table = items.select("item_id", "features").toArrow().sort_by("item_id")
-    return table["item_id"].to_numpy(), as_matrix(table["features"], rank)
-
-
-def with_known_items(users: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
-    """Add each user's ``known`` items as a list. Restrict them to a bounded set of items first."""
-    lists = known.groupBy(*keys).agg(F.collect_set("item_id").alias("known"))
-    return users.join(lists, keys, "left")
+# Gives the lists of a block of users, from the ids and vectors of a block of items.
+Search = Callable[..., pa.Table]
 
 
 class Catalogue:
@@ -50,88 +41,107 @@ class Catalogue:
         spark = items.sparkSession
         shard_items = min(shard_items or math.inf, SHARD_ITEMS.of(spark))
         self._rank = rank
-        self._size = items.count()
-        self._is_sharded = self._size > shard_items
-        if self._is_sharded:
-            self._items = _cut_into_shards(items, rank, shard_items)
+        self._shards = math.ceil(items.count() / shard_items)
+        if self._shards > 1:
+            sharded = _cut_into_shards(items, rank, shard_items)
         else:
-            self._items = items.withColumn("shard", F.lit(0))
-        self._head_items = self._items.where("shard = 0")
-        self._head = spark.sparkContext.broadcast(collect_vectors(self._head_items, rank))
-
-    def best_for(self, users: DataFrame, count: int, known: DataFrame | None = None) -> DataFrame:
+            sharded = items.withColumn("shard", F.lit(0))
+        head, self._tail = sharded.where("shard = 0"), sharded.where("shard > 0")
+        self._head_ids = head.select("item_id")
+        table = head.select("item_id", "features").toArrow().sort_by("item_id")
+        ids, vectors = table["item_id"].to_numpy(), as_matrix(table["features"], rank)
+        self._head = spark.sparkContext.broadcast((ids, vectors))
+
+    def best_for(
+        self,
+        users: DataFrame,
+        count: int,
+        known: DataFrame | None = None,
+        search: Search = best_items,
+    ) -> DataFrame:
         """One row of ``user_id, item_ids, scores`` per user, by falling score and then rising id.
 
-        A list leaves out the user's ``known`` pairs, which may repeat. It is shorter than
-        ``count``, even empty, only if no more items are eligible.
+        A list leaves out the user's ``known`` pairs, which may repeat. With the default ``search``
+        it is shorter than ``count``, even empty, only if no more items are eligible.
         """
-        spark = users.sparkSession
         if count < 1:
             raise SettingsError("a list must have room for at least one item")
-        if not self._size:
-            return _one_list_each(users, no_rows(spark, LISTS_SCHEMA))
         if known is None:
-            known = no_rows(spark, "user_id bigint, item_id bigint")
-        users = users.select("user_id", "features")
-        from_head = self._search_head(users, count, known)
-        if not self._is_sharded:
+            known = no_rows(users.sparkSession, "user_id bigint, item_id bigint")
+        users, search = users.select("user_id", "features"), partial(search, count=count)
+        from_head = self._search_head(users, known, search)
+        if self._shards <= 1:
             return from_head
+
         from_head = materialize(from_head, "head-lists")
-        from_tail = self._search_tail(users, count, known, from_head)
+        needed_length = F.try_divide(F.get("scores", count - 1), norm("features", self._rank))
+        last_shard = self._last_shard_reaching(F.coalesce(needed_length, F.lit(-math.inf)))
+        unsettled = (
+            users.join(from_head, "user_id")
+            .select("user_id", "features", computed_once(last_shard=last_shard))
+            .where("last_shard > 0")
+        )
+        from_tail = self._search_tail(materialize(unsettled, "unsettled-users"), known, search)
         merged = best_lists(list_rows(from_head.unionByName(from_tail)), count)
-        return _one_list_each(from_head, merged)
+        lists = (F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "scores"))
+        return from_head.select("user_id").join(merged, "user_id", "left").select("user_id", *lists)
 
-    def _search_head(self, users: DataFrame, count: int, known: DataFrame) -> DataFrame:
+    def _search_head(self, users: DataFrame, known: DataFrame, search: Search) -> DataFrame:
         head = self._head
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from best_items(pa.table(batch), *head.value, count).to_batches()
+                yield from search(pa.table(batch), *head.value).to_batches()
 
-        in_head = known.join(F.broadcast(self._head_items.select("item_id")), "item_id", "left_semi")
+        in_head = known.join(F.broadcast(self._head_ids), "item_id", "left_semi")
         # User rows are small but costly, so their spread must not be left to their size in bytes.
         spread = users.repartition(shuffle_partitions(users.sparkSession), "user_id")
-        return with_known_items(spread, in_head, ["user_id"]).mapInArrow(search, LISTS_SCHEMA)
+        return _with_known(spread, in_head, ["user_id"]).mapInArrow(search_batches, LISTS_SCHEMA)
 
-    def _search_tail(
-        self, users: DataFrame, count: int, known: DataFrame, from_head: DataFrame
-    ) -> DataFrame:
+    def _last_shard_reaching(self, length: Column) -> Column:
+        """The last shard with an item vector of at least the given length; zero if none has."""
+        longest = sorted(self._tail.groupBy("shard").agg(F.max("length")).collect(), reverse=True)
+        ceilings = np.maximum.accumulate([most for _, most in longest]) * ROUNDING_MARGIN
+        place = F.array_position(F.sort_array(F.array_append(F.lit(ceilings), length)), length)
+        return (len(ceilings) + 1 - place).cast("int")
+
+    def _search_tail(self, unsettled: DataFrame, known: DataFrame, search: Search) -> DataFrame:
+        """Let every shard meet its visitors in blocks, each with a copy of the shard."""
         rank, task = self._rank, ["shard", "block"]
+        tasks, blocks = shuffle_partitions(known.sparkSession), self._blocks_of_shard(unsettled)
 
-        def search(visitors: pa.Table, items: pa.Table) -> pa.Table:
+        def search_block(users: pa.Table, items: pa.Table) -> pa.Table:
             items = items.sort_by("item_id")
-            ids, vectors = items["item_id"].to_numpy(), as_matrix(items["features"], rank)
-            return best_items(visitors, ids, vectors, count)
-
-        tail = self._items.where("shard > 0")
-        blocks = from_head.count() // _BLOCK_USERS + 1
-        to_beat = F.coalesce(F.get("scores", count - 1), F.lit(-math.inf))
-        reaches = users.join(from_head, "user_id").withColumn("length", norm("features", rank))
-        unsettled = materialize(
-            reaches.select(
-                "user_id",
-                "features",
-                F.pmod(F.hash("user_id"), F.lit(blocks)).alias("block"),
-                _last_promising_shard(tail, to_beat).alias("last_shard"),
-            ).where("last_shard > 0"),
-            "unsettled-users",
-        )
+            return search(users, items["item_id"].to_numpy(), as_matrix(items["features"], rank))
+
         each_shard = F.explode(F.sequence(F.lit(1), "last_shard")).alias("shard")
-        visitors = with_known_items(
-            unsettled.select("user_id", "features", "block", each_shard),
-            known.join(tail.select("item_id", "shard"), "item_id"),
+        visitors = _with_known(
+            unsettled.select("user_id", "features", each_shard),
+            known.join(self._tail.select("item_id", "shard"), "item_id"),
             ["user_id", "shard"],
+        ).withColumn("block", F.pmod(F.hash("user_id"), blocks))
+        copies = self._tail.where(blocks > 0).select(
+            # The visitors descend from the same items, whose columns must be told apart from these.
+            *(F.col(name).alias(name) for name in ("shard", "item_id", "features")),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
         )
-        tasks = unsettled.groupBy("block").agg(F.max("last_shard").alias("last_shard"))
-        stock = tail.join(tasks.select("block", each_shard), "shard")
-        stock = stock.select(*(F.col(name).alias(name) for name in [*task, "item_id", "features"]))
-        return visitors.groupBy(*task).cogroup(stock.groupBy(*task)).applyInArrow(search, LISTS_SCHEMA)
+        left, right = (rows.repartition(tasks, *task).groupBy(*task) for rows in (visitors, copies))
+        return left.cogroup(right).applyInArrow(search_block, LISTS_SCHEMA)
 
+    def _blocks_of_shard(self, unsettled: DataFrame) -> Column:
+        """Into how many blocks the visitors of the row's shard are divided; zero if it has none."""
+        last_visits = dict(unsettled.groupBy("last_shard").count().collect())
+        visitors = np.cumsum([last_visits.get(n, 0) for n in reversed(range(self._shards))])[::-1]
+        fewest, most = np.ceil(visitors / _MOST_BLOCK_USERS), np.ceil(visitors / _LEAST_BLOCK_USERS)
+        share = visitors / max(1, visitors[1:].sum())
+        blocks = np.clip(np.ceil(share * shuffle_partitions(unsettled.sparkSession)), fewest, most)
+        return F.get(F.lit(blocks.astype(np.int32)), "shard")
 
-def _one_list_each(users: DataFrame, lists: DataFrame) -> DataFrame:
-    """The lists, with an empty one for each user that has none."""
-    filled = (F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "scores"))
-    return users.select("user_id").join(lists, "user_id", "left").select("user_id", *filled)
+
+def _with_known(users: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each user's ``known`` items of one shard as a list, which the shard's size bounds."""
+    lists = known.groupBy(*keys).agg(F.collect_set("item_id").alias("known"))
+    return users.join(lists, keys, "left")
 
 
 def _cut_into_shards(items: DataFrame, rank: int, shard_items: int) -> DataFrame:
@@ -144,10 +154,3 @@ def _cut_into_shards(items: DataFrame, rank: int, shard_items: int) -> DataFrame
     numbered = rank_descending(measured, "catalogue", by_length, "place")
     shard = F.expr(f"int((place - 1) div {shard_items})").alias("shard")
     return materialize(numbered.select("item_id", "features", "length", shard), "shards")
-
-
-def _last_promising_shard(tail: DataFrame, to_beat: Column) -> Column:
-    """The last shard in which a user vector of the row's ``length`` could reach a score."""
-    longest = sorted(tail.groupBy("shard").agg(F.max("length")).collect(), reverse=True)
-    ceilings = np.maximum.accumulate([length for _, length in longest]) * _ROUNDING_MARGIN
-    return F.size(F.filter(F.lit(ceilings), lambda ceiling: ceiling * F.col("length") >= to_beat))

@@ -11,7 +11,9 @@ from clickloom.operators.ratings import PAIR
 from clickloom.settings import LIST_LENGTH
 
 LISTS_SCHEMA = "user_id bigint, item_ids array<bigint>, scores array<double>"
-SERVED_SCHEMA = "user_id bigint, recommendations array<struct<item_id:bigint,score:double,rank:int>>"
+SERVED_SCHEMA = (
+    "user_id bigint, recommendations array<struct<item_id:bigint,score:double,rank:int>>"
+)
 
 
 def candidate_entries(candidates: DataFrame) -> DataFrame:
@@ -61,8 +63,9 @@ def list_rows(lists: DataFrame) -> DataFrame:
 
 def to_served(lists: DataFrame) -> DataFrame:
     """Lists in the form that is stored for serving: entries of item, score and rank."""
-    entries = "transform(item_ids, (item_id, i) -> struct(item_id, scores[i] AS score, i + 1 AS rank))"
-    return lists.select("user_id", F.expr(entries).alias("recommendations"))
+    items, scores = F.col("item_ids").alias("item_id"), F.col("scores").alias("score")
+    ranks = F.transform("item_ids", lambda _, position: position + 1).alias("rank")
+    return lists.select("user_id", F.arrays_zip(items, scores, ranks).alias("recommendations"))
 
 
 def from_served(served: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from clickloom.sources.tables import no_rows
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Tables of ``user_id, features`` and ``item_id, features`` with ``rank`` finite numbers each."""
+    """Tables of ``user_id, features`` and ``item_id, features``, each ``rank`` finite numbers."""
 
     users: DataFrame
     items: DataFrame

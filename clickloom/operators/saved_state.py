@@ -78,7 +78,7 @@ def to_state(entries: DataFrame) -> UserState:
 
 
 def to_entries(state: UserState) -> DataFrame:
-    """Write state as entries. The form needs a user's window of events in one text, oldest first."""
+    """State as entries. That form needs a user's stored events in one text, oldest first."""
     in_order = F.sort_array(F.collect_list(F.struct("event_time", "arrival", "event_type")))
     listed = F.transform(in_order, lambda e: F.struct(e["event_type"], e["event_time"]))
     lists = state.events.groupBy("user_id").agg(listed.alias("events"))

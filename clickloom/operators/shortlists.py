@@ -1,35 +1,27 @@
-"""Nearly the best items per user, at a cost per user that does not grow with the catalogue.
+"""Nearly the best items per user, from scoring a small part of the catalogue for each.
 
-Users are grouped into tastes by the direction of their vectors. Each taste gets a shortlist from
-one exact search, and a user scores only the shortlist of their taste. How long the shortlists must
-be is measured, on a sample of users whose exact lists are computed for comparison.
+Users are grouped into tastes by the direction of their vectors, and a user scores only the items
+that lie far enough in their taste's direction. How far that is gets measured, on a sample of users
+whose exact lists are computed for comparison.
 """
 
-import math
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.matrices import as_lists, as_matrix, best_items
-from clickloom.operators.catalogue import Catalogue, collect_vectors, with_known_items
-from clickloom.operators.lists import LISTS_SCHEMA
+from clickloom.functions.matrices import as_matrix
+from clickloom.functions.tastes import Tastes
+from clickloom.operators.catalogue import Catalogue
+from clickloom.operators.lists import list_rows
 from clickloom.operators.model import FactorModel
 from clickloom.session import concurrently
 from clickloom.settings import LIST_LENGTH
-from clickloom.sizing import shuffle_partitions
 from clickloom.sources.workspace import materialize
 
-# These bound all that is collected or broadcast here: 4,000 user and 128,000 item vectors.
-_SAMPLE_USERS = 4_000
-_MAX_TASTES = 64
-_MAX_DEPTH = 2_000
-
-_USERS_PER_TASTE = 25
-_CLUSTERING_PASSES = 15
+# Entries in the exact lists of the sampled users. This bounds all that is collected or broadcast.
+_SAMPLED_ENTRIES = 15_000
 
 
 def nearly_best(
@@ -38,38 +30,24 @@ def nearly_best(
     """Lists like those of ``FactorModel.recommend`` that hold about ``recall`` of the exact items.
 
     Scores are true, and known items never appear. A user whose shortlist runs out is searched
-    exactly, and so is everyone if even the longest shortlists miss the wanted recall.
+    exactly, so no list is shorter than it has to be.
     """
-    spark = model.users.sparkSession
-    users = model.users.select("user_id", "features")
-    known, catalogue, sample = concurrently(
-        spark,
+    at_random = model.users.orderBy(F.xxhash64("user_id"))
+    known, sample, catalogue = concurrently(
+        known.sparkSession,
         partial(materialize, known, "known-pairs"),
+        partial(materialize, at_random.limit(_SAMPLED_ENTRIES // max(count, 1)), "sampled-users"),
         partial(Catalogue, model.items, model.rank),
-        users.orderBy(F.xxhash64("user_id")).limit(_SAMPLE_USERS).toArrow,
-    )
-    if not sample.num_rows:
-        return catalogue.best_for(users, count, known)
-
-    # Half of the sample has no say in the tastes, so it shows how they serve everybody else.
-    vectors = as_matrix(sample["features"], model.rank)
-    tastes = _find_tastes(vectors[::2])
-    taste_vectors = as_lists(tastes, np.full(len(tastes), model.rank))
-    as_users = pa.table({"user_id": np.arange(len(tastes)), "features": taste_vectors})
-    sampled = spark.createDataFrame(sample)
-    sampled_known = known.join(F.broadcast(sampled), "user_id", "left_semi")
-    rankings, exact = concurrently(
-        spark,
-        lambda: _by_user(catalogue.best_for(spark.createDataFrame(as_users), _MAX_DEPTH)),
-        lambda: _by_user(catalogue.best_for(sampled, count, sampled_known)),
     )
-    cases = list(zip(sample["user_id"].to_pylist(), (vectors @ tastes.T).argmax(axis=1)))
-    depth = max(_needed_depth(half, rankings, exact, recall) for half in (cases[::2], cases[1::2]))
-    if not 0 < depth <= _MAX_DEPTH:
-        return catalogue.best_for(users, count, known)
-
-    shortlists = np.sort([rankings[taste][:depth] for taste in range(len(tastes))], axis=1)
-    found = materialize(_search(model, known, tastes, shortlists, count), "shortlisted")
+    sampled_known = known.join(F.broadcast(sample), "user_id", "left_semi")
+    exact = catalogue.best_for(sample, count, sampled_known)
+    examples = _with_vectors(list_rows(exact), sample, model.items)
+    if not examples.num_rows:
+        return catalogue.best_for(model.users, count, known)
+
+    vectors = (as_matrix(examples[side], model.rank) for side in ("user", "item"))
+    tastes = Tastes.learn(examples["user_id"].to_numpy(), *vectors, recall)
+    found = materialize(catalogue.best_for(model.users, count, known, tastes.best_items), "lists")
     is_full = F.size("item_ids") == count
     exhausted = found.where(~is_full).select("user_id")
     if exhausted.isEmpty():
@@ -79,56 +57,8 @@ def nearly_best(
     return found.where(is_full).unionByName(completed)
 
 
-def _find_tastes(vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors that stand for the sampled users' directions, by spherical k-means."""
-
-    def unit(rows: np.ndarray) -> np.ndarray:
-        return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
-
-    directions = unit(vectors)
-    tastes = directions[: min(_MAX_TASTES, math.ceil(len(vectors) / _USERS_PER_TASTE))]
-    for _ in range(_CLUSTERING_PASSES):
-        members = np.eye(len(tastes))[(directions @ tastes.T).argmax(axis=1)]
-        tastes = unit(members.T @ directions)[members.any(axis=0)]
-    return tastes
-
-
-def _by_user(lists: DataFrame) -> dict[int, list[int]]:
-    return dict(lists.select("user_id", "item_ids").collect())
-
-
-def _needed_depth(
-    cases: list[tuple[int, int]],
-    rankings: dict[int, list[int]],
-    exact: dict[int, list[int]],
-    recall: float,
-) -> float:
-    """The shortlist length that covers a share of the exact items of (user, taste) cases."""
-    place = {taste: {item: n for n, item in enumerate(ids, 1)} for taste, ids in rankings.items()}
-    depths = sorted(
-        place[taste].get(item, math.inf) for user, taste in cases for item in exact.get(user, ())
-    )
-    return depths[math.ceil(recall * len(depths)) - 1] if depths else 0
-
-
-def _search(
-    model: FactorModel, known: DataFrame, tastes: np.ndarray, shortlists: np.ndarray, count: int
-) -> DataFrame:
-    spark, rank = known.sparkSession, model.rank
-    listed = F.broadcast(spark.createDataFrame(pa.table({"item_id": np.unique(shortlists)})))
-    ids, vectors = collect_vectors(model.items.join(listed, "item_id", "left_semi"), rank)
-    index = spark.sparkContext.broadcast((ids, vectors, np.searchsorted(ids, shortlists)))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, item_vectors, places = index.value
-        for batch in batches:
-            nearest = (as_matrix(batch["features"], rank) @ tastes.T).argmax(axis=1)
-            for taste in np.unique(nearest):
-                members, own = pa.table(batch.filter(nearest == taste)), places[taste]
-                yield from best_items(members, item_ids[own], item_vectors[own], count).to_batches()
-
-    spread = model.users.select("user_id", "features").repartition(
-        shuffle_partitions(spark), "user_id"
-    )
-    on_lists = known.join(listed, "item_id", "left_semi")
-    return with_known_items(spread, on_lists, ["user_id"]).mapInArrow(search, LISTS_SCHEMA)
+def _with_vectors(entries: DataFrame, users: DataFrame, items: DataFrame) -> pa.Table:
+    """The sampled entries with their ``user`` and ``item`` vectors, in a fixed order."""
+    with_users = entries.join(users.withColumnRenamed("features", "user"), "user_id")
+    with_both = items.withColumnRenamed("features", "item").join(F.broadcast(with_users), "item_id")
+    return with_both.toArrow().sort_by([("user_id", "ascending"), ("rank", "ascending")])

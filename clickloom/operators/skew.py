@@ -45,14 +45,19 @@ def _is_among(key: str, values: Iterable[int]) -> Column:
 def _count_up_to(points: Sequence[Sequence[int]], columns: Sequence[str]) -> Column:
     """How many of the sorted points lie at or before a row's values, by binary search."""
     table = F.from_json(F.lit(json.dumps(points)), "array<array<bigint>>")
-    row = F.array(*(F.col(name).cast("bigint") for name in columns))
     strides = F.lit([1 << bit for bit in reversed(range(len(points).bit_length()))])
 
-    def advance(count: Column, stride: Column) -> Column:
-        ahead = count + stride
-        return F.when(F.try_element_at(table, ahead) <= row, ahead).otherwise(count)
+    def search(passed: Column, row: Column) -> Column:
+        return F.struct(passed.alias("passed"), row.alias("row"))
 
-    return F.aggregate(strides, F.lit(0), advance)
+    def advance(state: Column, stride: Column) -> Column:
+        ahead = state["passed"] + stride
+        is_passed = F.try_element_at(table, ahead) <= state["row"]
+        return F.when(is_passed, search(ahead, state["row"])).otherwise(state)
+
+    # The row travels in the state, as Spark can mistake a captured column for a lambda's argument.
+    start = search(F.lit(0), F.array(*(F.col(name).cast("bigint") for name in columns)))
+    return F.aggregate(strides, start, advance)["passed"]
 
 
 @dataclass(frozen=True)

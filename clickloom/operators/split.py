@@ -138,7 +138,7 @@ def set_sizes(pairs: DataFrame, rules: SplitRules = SplitRules()) -> DataFrame:
 
 
 def _memberships(split: Split) -> DataFrame:
-    """One row for each user, item and held-out pair in each set that has it, with its pairs there."""
+    """Each user, item and held-out pair, once per set that has it, with its pair counts."""
     rows, in_set = split.labelled(), F.col("split")
     held = split.validation.select(*PAIR).union(split.test.select(*PAIR))
     ids = "stack(2, 'user', user_id, NULL, 'item', NULL, item_id) AS (kind, user_id, item_id)"

@@ -149,7 +149,8 @@ class UserTimelines:
         """
         recounted = F.col("_newest_arrival") >= shifted("_final_clock", -self._rules.lateness)
         stays = _is_stored() & (self._in_window("_final_clock") | ~recounted)
-        remaining = self._rows.where(recounted.isNotNull() & (stays | _is_kind(_SAVED_USER))).select(
+        of_active_users = self._rows.where("_newest_arrival IS NOT NULL")
+        remaining = of_active_users.where(stays | _is_kind(_SAVED_USER)).select(
             *ACTIVITY_FIELDS,
             F.array(*self._arrival).alias("arrival"),
             F.col("_final_clock").alias("clock"),

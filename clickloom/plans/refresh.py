@@ -46,7 +46,7 @@ def warm_start(
     settings: AlsSettings = AlsSettings(),
     tolerance: float | None = None,
 ) -> als.Refinement:
-    """Refine a stored model's item vectors on current ratings, and save the result as a new model."""
+    """Refine a stored model's item vectors on current ratings, and save that as a new model."""
     start = load_vectors(ratings.sparkSession, ITEM_FACTORS, model_folder, settings.rank)
     refined = als.refine(ratings, start, settings, tolerance)
     save_model(refined.model, output)

@@ -1,16 +1,15 @@
 """The training data: stored interactions, their ratings and the hold-out split."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.functions.columns import side_by_side
 from clickloom.operators import interactions, ratings, split
 from clickloom.plans import training
 from clickloom.plans.merges import MergedRatings
-from clickloom.sources.replay import Replay
 from clickloom.sources.tables import APP_EVENTS, INTERACTIONS, TOPIC_MESSAGES, read_interactions
 from clickloom.sources.workspace import materialize, work_folder
 from clickloom.streaming import serving
+from clickloom.streaming.replay import Replay
 from clickloom.streaming.runner import AVAILABLE_NOW
 
 
@@ -68,10 +67,10 @@ def merge_pair_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pair_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, in two triggers, into a ratings table that is ready for training."""
     work = work_folder(spark, "streamed-ratings")
-    output = f"{work}/ratings"
-    replay = Replay.in_halves(TOPIC_MESSAGES.read(spark, data_dir), F.unix_micros("msg_time"))
-    for _ in replay.deliveries():
-        serving.keep_ratings(replay.stream(), output, f"{work}/checkpoint", AVAILABLE_NOW).wait()
+    output, checkpoint = f"{work}/ratings", f"{work}/checkpoint"
+    Replay.topic_in_halves(TOPIC_MESSAGES.read(spark, data_dir)).run_with_restarts(
+        lambda topic: serving.keep_ratings(topic, output, checkpoint, AVAILABLE_NOW)
+    )
     return serving.ratings_table(spark, output).read()
 
 

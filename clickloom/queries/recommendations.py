@@ -10,9 +10,9 @@ from clickloom.operators.ratings import PAIR, known_pairs
 from clickloom.operators.shortlists import nearly_best
 from clickloom.plans import training
 from clickloom.sources.models import load_model, publish_lists, served_table
-from clickloom.sources.replay import Replay
 from clickloom.sources.tables import APP_EVENTS, CANDIDATE_LISTS, INTERACTIONS
 from clickloom.sources.workspace import work_folder
+from clickloom.streaming.replay import Replay
 from clickloom.streaming.runner import BACK_TO_BACK
 from clickloom.streaming.serving import refresh_lists
 
@@ -58,8 +58,10 @@ def stream_top_five_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "refreshed-lists")
     output, checkpoint = f"{work}/recommendations", f"{work}/checkpoint"
     model, known = load_model(spark, data_dir), _known(spark, data_dir)
-    replay = Replay.in_halves(APP_EVENTS.read(spark, data_dir), F.col("arrival_no"))
-    with refresh_lists(replay.stream(), model, known, output, checkpoint, BACK_TO_BACK) as job:
+    with (
+        Replay.in_halves(APP_EVENTS.read(spark, data_dir), F.col("arrival_no")) as replay,
+        refresh_lists(replay.stream(), model, known, output, checkpoint, BACK_TO_BACK) as job,
+    ):
         for _ in replay.deliveries():
             job.catch_up()
     return lists.list_rows(lists.from_served(served_table(spark, output).read()))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from clickloom.operators import messages, topic_health
 from clickloom.plans.merges import DailyHistory
-from clickloom.sources.replay import in_second_half
 from clickloom.sources.tables import (
     APP_EVENTS,
     INTERACTIONS,
@@ -16,6 +15,7 @@ from clickloom.sources.tables import (
 from clickloom.sources.topics import FolderTopic
 from clickloom.sources.workspace import work_folder
 from clickloom.streaming import ingest
+from clickloom.streaming.replay import in_second_half
 from clickloom.streaming.runner import AVAILABLE_NOW
 
 

@@ -6,7 +6,8 @@ _TIME_PATTERN = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?"
 def instant(text: str) -> str:
     """The instant that an ISO-8601 text names, or null."""
     return rf"""CASE
-        WHEN regexp_full_match({text}, '{_TIME_PATTERN}') THEN try_cast({text} || 'Z' AS timestamptz)
+        WHEN regexp_full_match({text}, '{_TIME_PATTERN}')
+            THEN try_cast({text} || 'Z' AS timestamptz)
         WHEN regexp_full_match({text}, '{_TIME_PATTERN}(Z|[+-]\d\d:\d\d)')
             THEN try_cast({text} AS timestamptz)
     END"""

@@ -1,7 +1,6 @@
 """Fitting, refreshing and evaluating the factor model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.errors import MissingInputError
 from clickloom.functions.columns import stacked
@@ -11,9 +10,9 @@ from clickloom.operators.lists import list_rows
 from clickloom.plans import refresh, training
 from clickloom.settings import AlsSettings
 from clickloom.sources.models import save_model
-from clickloom.sources.replay import Replay
 from clickloom.sources.tables import APP_EVENTS, INTERACTIONS, TOPIC_MESSAGES, read_interactions
 from clickloom.sources.workspace import work_folder
+from clickloom.streaming.replay import Replay
 from clickloom.streaming.runner import BACK_TO_BACK
 
 WARM_START = AlsSettings(max_iter=5)
@@ -47,17 +46,17 @@ def topic_to_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_while_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain after each half of the topic while the stream runs; one report row per training."""
     work = work_folder(spark, "retraining")
-    replay = Replay.in_halves(TOPIC_MESSAGES.read(spark, data_dir), F.unix_micros("msg_time"))
-    runs = refresh.retrain_on_schedule(
-        replay.stream(),
-        f"{work}/interactions",
-        f"{work}/checkpoint",
-        f"{work}/training",
-        schedule=replay.deliveries(),
-        trigger=BACK_TO_BACK,
-        catch_up=True,
-    )
-    reports = list(runs)
+    with Replay.topic_in_halves(TOPIC_MESSAGES.read(spark, data_dir)) as replay:
+        runs = refresh.retrain_on_schedule(
+            replay.stream(),
+            f"{work}/interactions",
+            f"{work}/checkpoint",
+            f"{work}/training",
+            schedule=replay.deliveries(),
+            trigger=BACK_TO_BACK,
+            catch_up=True,
+        )
+        reports = list(runs)
     if not reports:
         raise MissingInputError("the topic never held enough interactions to train on")
     return stacked(*reports)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from clickloom.operators import saved_state, trailing
 from clickloom.plans import checkpoints
 from clickloom.settings import COUNTER_COLUMNS
-from clickloom.sources.replay import Replay
 from clickloom.sources.saved_entries import read_saved
 from clickloom.sources.tables import APP_EVENTS, SAVED_USER_STATE, TOPIC_MESSAGES
 from clickloom.sources.workspace import work_folder
 from clickloom.streaming import consumer
+from clickloom.streaming.replay import Replay
 from clickloom.streaming.runner import AVAILABLE_NOW
 
 _EVENT_AND_CLOCK = ("arrival_no", "user_id", "event_time", "max_event_time")
@@ -24,10 +24,6 @@ def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_saved(spark, SAVED_USER_STATE.path(data_dir))
 
 
-def _topic_in_halves(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.in_halves(TOPIC_MESSAGES.read(spark, data_dir), F.unix_micros("msg_time"))
-
-
 def user_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with its user's clock and watermark on arrival, and whether it came too late."""
     marked = _timelines(spark, data_dir).watermarks()
@@ -83,19 +79,21 @@ def user_state_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_state_consumer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the consumer empty, stop it halfway through the topic, and resume it."""
-    work, replay = work_folder(spark, "restarted-consumer"), _topic_in_halves(spark, data_dir)
-    output = f"{work}/output"
-    for _ in replay.deliveries():
-        consumer.consume(replay.stream(), output, f"{work}/checkpoint", AVAILABLE_NOW).wait()
+    work = work_folder(spark, "restarted-consumer")
+    output, checkpoint = f"{work}/output", f"{work}/checkpoint"
+    Replay.topic_in_halves(TOPIC_MESSAGES.read(spark, data_dir)).run_with_restarts(
+        lambda topic: consumer.consume(topic, output, checkpoint, AVAILABLE_NOW)
+    )
     return consumer.ConsumerOutput(spark, output).readings.read()
 
 
 def stream_user_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, in two triggers, into a lookup table of each user's current counts."""
-    work, replay = work_folder(spark, "user-features"), _topic_in_halves(spark, data_dir)
+    work = work_folder(spark, "user-features")
     output, checkpoint = f"{work}/lookup", f"{work}/checkpoint"
-    for _ in replay.deliveries():
-        consumer.keep_user_features(replay.stream(), output, checkpoint, AVAILABLE_NOW).wait()
+    Replay.topic_in_halves(TOPIC_MESSAGES.read(spark, data_dir)).run_with_restarts(
+        lambda topic: consumer.keep_user_features(topic, output, checkpoint, AVAILABLE_NOW)
+    )
     return consumer.StateTables(spark, output).users.read().drop("oldest_event_time")
 
 

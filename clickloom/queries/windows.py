@@ -11,7 +11,6 @@ from clickloom.operators.messages import ACTIVITY_FIELDS
 from clickloom.operators.trailing import UserTimelines
 from clickloom.plans.merges import RepairableFeatures
 from clickloom.session import session_settings
-from clickloom.sources.replay import Replay
 from clickloom.sources.tables import (
     APP_EVENTS,
     INTERACTIONS,
@@ -21,7 +20,8 @@ from clickloom.sources.tables import (
 )
 from clickloom.sources.workspace import materialize, work_folder
 from clickloom.streaming import features
-from clickloom.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK, append_to_folder
+from clickloom.streaming.replay import Replay
+from clickloom.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK, Job, append_to_folder
 
 _ONLY_TRIGGERS_WITH_INPUT = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
 
@@ -53,10 +53,10 @@ def merge_late_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _run_main_job(topic: DataFrame, work: str) -> None:
-    features.write_features_and_interactions(
+def _start_main_job(topic: DataFrame, work: str) -> Job:
+    return features.write_features_and_interactions(
         topic, f"{work}/features", f"{work}/interactions", f"{work}/checkpoint", AVAILABLE_NOW
-    ).wait()
+    )
 
 
 def _written_features(spark: SparkSession, work: str) -> DataFrame:
@@ -66,16 +66,15 @@ def _written_features(spark: SparkSession, work: str) -> DataFrame:
 def streaming_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into window features and raw interactions; returns the closed windows."""
     work = work_folder(spark, "streaming-features")
-    _run_main_job(TOPIC_MESSAGES.stream(spark, data_dir), work)
+    _start_main_job(TOPIC_MESSAGES.stream(spark, data_dir), work).wait()
     return _written_features(spark, work)
 
 
 def streaming_features_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming job on the topic's first half, stop it, and resume it on the second."""
     work = work_folder(spark, "restarted-features")
-    replay = Replay.in_halves(TOPIC_MESSAGES.read(spark, data_dir), F.unix_micros("msg_time"))
-    for _ in replay.deliveries():
-        _run_main_job(replay.stream(), work)
+    replay = Replay.topic_in_halves(TOPIC_MESSAGES.read(spark, data_dir))
+    replay.run_with_restarts(lambda topic: _start_main_job(topic, work))
     return _written_features(spark, work)
 
 
@@ -83,15 +82,16 @@ def _replay_features(
     topic: DataFrame, period: timedelta, work: str, trigger: str
 ) -> list[StreamingQueryProgress]:
     """Write the features with one trigger per period of the topic, and one that closes windows."""
-    replay, triggers = Replay.by_clock(topic, "msg_time", period), []
-    with session_settings(topic.sparkSession, _ONLY_TRIGGERS_WITH_INPUT):
-        job = features.write_features(
-            replay.stream(), f"{work}/features", f"{work}/checkpoint", trigger
-        )
-    with job:
-        for _ in replay.deliveries(then_empty=True):
-            job.catch_up()
-            triggers += job.new_triggers()
+    triggers = []
+    with Replay.topic_by_clock(topic, period) as replay:
+        with session_settings(topic.sparkSession, _ONLY_TRIGGERS_WITH_INPUT):
+            job = features.write_features(
+                replay.stream(), f"{work}/features", f"{work}/checkpoint", trigger
+            )
+        with job:
+            for _ in replay.deliveries(then_empty=True):
+                job.catch_up()
+                triggers += job.new_triggers()
     return triggers
 
 

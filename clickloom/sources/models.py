@@ -20,7 +20,7 @@ def next_run(spark: SparkSession, output: str) -> tuple[int, str]:
 
 
 def load_vectors(spark: SparkSession, table: Table, folder: str, rank: int) -> DataFrame:
-    """One side of a stored model. A vector that is not ``rank`` finite numbers counts as missing."""
+    """One side of a stored model. Anything but ``rank`` finite numbers counts as missing."""
     return table.read(spark, folder).where(is_usable("features", rank))
 
 

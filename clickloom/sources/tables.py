@@ -14,8 +14,13 @@ from clickloom.sources import files
 
 INTERACTION_COLUMNS = ("user_id", "item_id", "event_type", "event_time")
 
-# Spark's default form of times is twice as slow to write and has no statistics to skip files by.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Applied while a job computes and writes a table, unless the session has chosen otherwise.
+WRITE_SETTINGS = {
+    # The default form of times is twice as slow to write and has no statistics to skip files by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Splitting a join's hot key is worth it even where the next step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 # Stored JSON that takes a task long enough to parse to be worth a shuffle: some 8,000 messages.
 _JSON_TASK_BYTES = 500_000
@@ -116,7 +121,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str | StructType) ->
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
 ) -> None:
-    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
         rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 

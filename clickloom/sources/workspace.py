@@ -32,13 +32,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
+def own_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Create an empty shared folder that lasts as long as its ``work_scope`` or the application."""
     folder = OwnFolder(spark, f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
     folder.remove_on_exit()
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    return folder.path
+    return folder
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    return own_work_folder(spark, purpose).path
 
 
 @contextmanager

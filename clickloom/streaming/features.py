@@ -119,7 +119,7 @@ def write_features_and_interactions(
     trigger: str = DEFAULT_TRIGGER,
     rules: WindowRules = WindowRules(),
 ) -> Job:
-    """The main streaming job: window features and raw interactions, each with its own checkpoint."""
+    """The main streaming job: window features and raw interactions, checkpointed separately."""
     return Job.together(
         lambda: write_features(messages, features, f"{checkpoint}/features", trigger, rules),
         lambda: land_interactions(messages, interactions, f"{checkpoint}/interactions", trigger),

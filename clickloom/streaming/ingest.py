@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.columns import stacked
 from clickloom.operators import messages as codec
 from clickloom.operators.topic_health import PROGRESS_KEYS, PROGRESS_SCHEMA, partition_progress
 from clickloom.sources.batches import BatchFolder, KeyedTable
 from clickloom.sources.tables import APP_EVENTS
 from clickloom.sources.topics import Topic
+from clickloom.sources.workspace import materialize
 from clickloom.streaming import runner
 from clickloom.streaming.runner import DEFAULT_TRIGGER, Job
 
@@ -64,24 +66,27 @@ def drop_redeliveries(
 ) -> Job:
     """Keep the first arrival of every ``event_id``, however late a copy comes, and all without one.
 
-    ``dropDuplicates`` would keep an arbitrary copy of those within one trigger. An aggregation
-    keeps the first, and combines a flood of copies before the shuffle. An id is new if all its
-    copies came in the same trigger, which Spark's per-trigger ``current_timestamp`` tells.
+    ``dropDuplicates`` would keep an arbitrary copy of those within one trigger, and send a flood of
+    copies to one task. An aggregation combines them before the shuffle and remembers only each
+    id's first ``arrival_no``. It reports the ids that repeat, in the same batch as the events.
     """
-    first_arrivals = (
+    folder = unique_events_folder(events.sparkSession, output)
+    repeated_ids = (
         events.where("event_id IS NOT NULL")
-        .withColumn("trigger_time", F.current_timestamp())
-        .groupBy("event_id")
-        .agg(
-            F.min_by(F.struct(*events.columns), "arrival_no").alias("event"),
-            (F.min("trigger_time") == F.max("trigger_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("event.*")
+        .groupBy(F.col("event_id").alias("repeated_id"))
+        .agg(F.min("arrival_no").alias("first_no"), F.count("*").alias("deliveries"))
+        .where("deliveries > 1")
     )
-    kept = first_arrivals.unionByName(events.where("event_id IS NULL"))
-    folder = unique_events_folder(events.sparkSession, output)
-    return runner.store_results(kept, folder.append, "update", checkpoint, trigger)
+    is_copy = F.expr("event_id = repeated_id AND arrival_no > first_no")
+
+    def handle(batch: DataFrame, number: int) -> None:
+        both = materialize(batch, "deliveries")
+        arrived = both.where("repeated_id IS NULL").select(*events.columns)
+        repeated = both.where("repeated_id IS NOT NULL").select("repeated_id", "first_no")
+        folder.append(arrived.join(materialize(repeated, "repeats"), is_copy, "left_anti"), number)
+
+    both_kinds = stacked(events, repeated_ids)
+    return runner.handle_batches(both_kinds, handle, checkpoint, trigger, output_mode="update")
 
 
 def progress_table(spark: SparkSession, path: str) -> KeyedTable:

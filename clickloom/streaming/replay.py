@@ -1,6 +1,6 @@
 """Playing a stored log back as a stream, one period of its arrival time after the other."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import period_number
 from clickloom.sources import files
 from clickloom.sources.tables import no_rows, write_parquet
-from clickloom.sources.workspace import work_folder
+from clickloom.sources.workspace import own_work_folder
+from clickloom.streaming.runner import Job
 
 
 def in_second_half(log: DataFrame, position: Column) -> Column:
@@ -19,17 +20,19 @@ def in_second_half(log: DataFrame, position: Column) -> Column:
 
 
 class Replay:
-    """Delivers a log to a watched folder in numbered periods.
+    """Delivers a log to a watched folder in numbered periods, without changing any row.
 
     The files of a stored log say nothing about arrival order, so streaming them as they lie would
-    mix old and new rows. Here every period is written in parallel and appears all at once.
+    mix old and new rows. Here every period is written in parallel and appears all at once. As a
+    context manager, a replay removes that copy when the block ends.
     """
 
     def __init__(self, log: DataFrame, period: Column) -> None:
         self._spark = log.sparkSession
         self._schema = log.schema
-        folder = work_folder(self._spark, "replay")
-        self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
+        self._folder = own_work_folder(self._spark, "replay")
+        self._waiting = f"{self._folder.path}/waiting"
+        self._delivered = f"{self._folder.path}/delivered"
         write_parquet(log.withColumn("period", period), self._waiting, ["period"])
         files.make_folder(self._spark, self._delivered)
 
@@ -39,9 +42,19 @@ class Replay:
         return cls(log, in_second_half(log, position).cast("int"))
 
     @classmethod
-    def by_clock(cls, log: DataFrame, time_column: str, period: timedelta) -> "Replay":
-        """One delivery for each period of the UTC clock that has rows."""
-        return cls(log, period_number(time_column, period))
+    def topic_in_halves(cls, messages: DataFrame) -> "Replay":
+        return cls.in_halves(messages, F.unix_micros("msg_time"))
+
+    @classmethod
+    def topic_by_clock(cls, messages: DataFrame, period: timedelta) -> "Replay":
+        """One delivery for each period of the UTC clock in which the broker got messages."""
+        return cls(messages, period_number("msg_time", period))
+
+    def __enter__(self) -> "Replay":
+        return self
+
+    def __exit__(self, *_details) -> None:
+        self._folder.remove()
 
     def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema)
@@ -60,3 +73,9 @@ class Replay:
         for name in names:
             files.rename(self._spark, f"{self._waiting}/{name}", f"{self._delivered}/{name}")
             yield name
+
+    def run_with_restarts(self, start_job: Callable[[DataFrame], Job]) -> None:
+        """Play the whole log, starting a job that ends by itself anew after each delivery."""
+        with self:
+            for _ in self.deliveries():
+                start_job(self.stream()).wait()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clickloom.session import default_settings, is_single_machine
 from clickloom.sources import files
-from clickloom.sources.tables import PARQUET_SETTINGS
+from clickloom.sources.tables import WRITE_SETTINGS
 from clickloom.sources.workspace import work_scope
 
 # A trigger is an interval of clock time, or this word for "process what is there, then stop".
@@ -107,7 +107,7 @@ class Job:
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str) -> Job:
     """Start an output. The settings above apply unless the session has chosen otherwise."""
-    settings = dict(PARQUET_SETTINGS)
+    settings = dict(WRITE_SETTINGS)
     if not is_single_machine(spark):
         settings |= CLUSTER_SETTINGS
     elif files.is_local(spark, checkpoint):

@@ -60,7 +60,8 @@ def test_a_fit_is_as_good_as_an_independent_one_with_narrow_or_wide_ids(spark, r
 def test_the_seed_alone_decides_a_fit(spark, first_user):
     rows = [(first_user + u, i, float(1 + u * i % 5)) for u in range(6) for i in range(u, 9)]
     grid = [QUICK, QUICK, AlsSettings(rank=4, max_iter=2, seed=1)]
-    first, again, other = (vectors_of(m.users) for m in als.fit_each(ratings_table(spark, rows), grid))
+    models = als.fit_each(ratings_table(spark, rows), grid)
+    first, again, other = (vectors_of(model.users) for model in models)
     assert_same_vectors(again, first, within=1e-5)
     assert not np.allclose(other[first_user], first[first_user], atol=1e-2)
 

@@ -1,12 +1,15 @@
 """Exact and approximate search for each user's best unseen items."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickloom.functions.matrices import best_items
+from clickloom.functions import matrices
+from clickloom.functions.tastes import Tastes
 from clickloom.operators.catalogue import Catalogue
 from clickloom.operators.lists import list_rows
 from clickloom.operators.model import FactorModel
@@ -48,11 +51,13 @@ def assert_nearly_best(found: list[tuple], users: dict, items: dict, known) -> N
 def test_a_block_is_ranked_exactly_and_equal_vectors_tie(user_count, item_count, count, seed):
     random = np.random.default_rng(seed)
     users = random.normal(size=(user_count, 32))
-    items = random.normal(size=(9, 32))[random.integers(9, size=item_count)]
+    distinct = random.normal(size=(20, 32)) * random.lognormal(sigma=2, size=(20, 1))
+    items = distinct[random.integers(20, size=item_count)]
     known = random.integers(80, size=(user_count, 10)).tolist()
     block = pa.table({"user_id": range(user_count), "features": list(users), "known": known})
 
-    lists = best_items(block, np.arange(item_count), items, count)
+    with patch.object(matrices, "_TILE_ITEMS", random.choice([8, 100])):
+        lists = matrices.best_items(block, np.arange(item_count), items, count)
 
     pairs = [(user, item) for user, own in enumerate(known) for item in own]
     expected = best_rows(dict(enumerate(users)), dict(enumerate(items)), pairs, count)
@@ -98,5 +103,14 @@ def test_shortlists_serve_users_outside_the_sample_and_those_who_know_nearly_eve
     assert_nearly_best(tuples(list_rows(lists)), users, items, known)
 
 
+def test_users_with_clear_tastes_score_a_small_part_of_the_catalogue():
+    random = np.random.default_rng(0)
+    users = random.normal(size=(8, RANK)).repeat(250, axis=0) + random.normal(size=(2000, RANK)) / 5
+    users, items = random.permutation(users), random.normal(size=(5000, RANK))
+    favourites = items[(users @ items.T).argmax(axis=1)]
+    tastes = Tastes.learn(np.arange(2000), users, favourites, recall=0.97)
+    assert (items @ tastes.directions.T >= tastes.thresholds).mean() < 0.01
+
+
 def test_shortlists_of_an_empty_model_are_empty(spark, empty_dir):
     assert top_five_unseen_approx(spark, empty_dir).isEmpty()

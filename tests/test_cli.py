@@ -1,16 +1,22 @@
 """The commands, chained as a team would run them."""
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
 from clickloom.cli import build_parser, main
 from clickloom.cli import options as opt
+from clickloom.operators.lists import from_served, list_rows
 from clickloom.operators.saved_state import load
 from clickloom.plans.training import Recipe
-from clickloom.queries import ratings_sql, user_state_sql
+from clickloom.queries import ratings_sql, recommendations_sql, user_state_sql
 from clickloom.queries.topic_sql import COMPLETE, VALID_INTERACTIONS
 from clickloom.settings import WindowRules
+from clickloom.sizing import SEGMENT_ROWS, SHARD_ITEMS
 from clickloom.sources.models import load_model, served_table
 from clickloom.sources.tables import APP_EVENTS, INTERACTIONS, SAVED_USER_STATE, TOPIC_MESSAGES
 from clickloom.sources.topics import KafkaTopic
@@ -34,7 +40,8 @@ def run(spark, capsys):
 def test_from_application_events_to_served_lists(spark, run, small_dir, tmp_path):
     topic, landed = f"--topic-folder {tmp_path}/topic", f"--interactions {tmp_path}/interactions"
     run(f"publish --events {APP_EVENTS.path(small_dir)} {topic} --checkpoint {tmp_path}/a {ONCE}")
-    triggers = run(f"features {topic} --features {tmp_path}/f {landed} --checkpoint {tmp_path}/b {ONCE}")
+    outputs = f"--features {tmp_path}/features {landed}"
+    triggers = run(f"features {topic} {outputs} --checkpoint {tmp_path}/b {ONCE}")
     [report] = run(f"train {landed} --output {tmp_path}/runs {QUICK} --list-length 3")
     model = f"{tmp_path}/runs/run=1/model"
     run(f"recommend {landed} --model {model} --rank 3 --output {tmp_path}/lists")
@@ -49,7 +56,7 @@ def test_from_application_events_to_served_lists(spark, run, small_dir, tmp_path
 
 def test_the_consumer_and_the_batch_job_save_the_same_state(spark, run, small_dir, tmp_path):
     topic = f"--topic-folder {TOPIC_MESSAGES.path(small_dir)}"
-    saved, checkpoint = f"--saved-state {SAVED_USER_STATE.path(small_dir)}", f"{tmp_path}/checkpoint"
+    saved, checkpoint = f"--saved-state {SAVED_USER_STATE.path(small_dir)}", f"{tmp_path}/job"
     run(f"consume {topic} {saved} --output {tmp_path}/out --checkpoint {checkpoint} {ONCE}")
     run(f"export-state --checkpoint {checkpoint} --output {tmp_path}/exported")
     run(f"advance-state {topic} {saved} --output {tmp_path}/batch")
@@ -88,9 +95,30 @@ def test_upkeep_of_a_stored_model(spark, run, small_dir, tmp_path):
     assert not load_model(spark, f"{tmp_path}/run=2/model", 3).items.isEmpty()
 
 
+def test_a_new_process_searches_a_sharded_catalogue_and_leaves_no_work_behind(
+    spark, small_dir, tmp_path
+):
+    """The first plans of a process number their columns from zero, which can mislead Spark."""
+    shared = tmp_path / "shared"
+    settings = {SHARD_ITEMS.name: 1500, SEGMENT_ROWS.name: 500, "spark.checkpoint.dir": shared}
+    launch = " ".join(f"--conf {name}={value}" for name, value in settings.items())
+    inputs = ["--interactions", INTERACTIONS.path(small_dir), "--model", small_dir]
+    subprocess.run(
+        [sys.executable, "-m", "clickloom", "recommend", *inputs, "--output", tmp_path / "lists"],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": f"{launch} pyspark-shell"},
+        cwd=Path(__file__).parents[1],
+        check=True,
+        timeout=300,
+    )
+    lists = list_rows(from_served(served_table(spark, f"{tmp_path}/lists").read()))
+    assert_matches_sql(lists, recommendations_sql.BEST_UNSEEN, small_dir)
+    assert not any(shared.rglob("*.parquet"))
+
+
 def test_a_ready_made_query_writes_its_result(spark, run, small_dir, tmp_path):
     run(f"query pair_ratings --data {small_dir} --output {tmp_path}/result")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), ratings_sql.PAIR_RATINGS, small_dir)
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert_matches_sql(result, ratings_sql.PAIR_RATINGS, small_dir)
 
 
 @pytest.mark.usefixtures("spark")

@@ -34,7 +34,11 @@ def test_merging_a_batch_of_events_again_changes_no_rating(spark, tmp_path):
         ratings.merge(interactions(spark, [(1, 1, "click", 5), (3, 1, "search", 5)]), 1)
         assert_rows(
             ratings.read().drop("item_id"),
-            [(1, 3.0, at(9), 1, "updated"), (2, 5.0, at(0), 1, "kept"), (3, 2.0, at(5), 0, "inserted")],
+            [
+                (1, 3.0, at(9), 1, "updated"),
+                (2, 5.0, at(0), 1, "kept"),
+                (3, 2.0, at(5), 0, "inserted"),
+            ],
         )
 
 

@@ -75,9 +75,9 @@ def test_ids_must_be_integers_within_64_bits_and_spoil_no_other_field(spark):
 
 
 def test_text_fields_stay_verbatim_and_other_values_give_their_json(spark):
-    value = '{"event_type":" Viëw ","device":{"os":"x"},"country":42,"session_id":true,"event_id":""}'
+    value = body(kind=" Viëw ", device={"os": "x"}, country=42, session_id=True, event_id="")
     fields = ("event_type", "device", "country", "session_id", "event_id")
-    assert decoded(spark, [value.encode()], *fields) == [(" Viëw ", '{"os":"x"}', "42", "true", "")]
+    assert decoded(spark, [value], *fields) == [(" Viëw ", '{"os":"x"}', "42", "true", "")]
 
 
 def test_only_top_level_fields_of_exactly_that_name_count(spark):
@@ -159,5 +159,5 @@ def test_kafka_is_read_from_the_earliest_message_into_the_topic_columns(spark):
     assert "kafka.group.id" not in KafkaTopic("broker.example:9092").read_options()
 
     stored = messages(spark, [body()])
-    from_kafka = from_records(stored.toDF("key", "value", "topic", "partition", "offset", "timestamp"))
-    assert records(from_kafka) == records(stored)
+    from_kafka = stored.toDF("key", "value", "topic", "partition", "offset", "timestamp")
+    assert records(from_records(from_kafka)) == records(stored)

@@ -25,7 +25,7 @@ def shuffles(plan: str) -> int:
     return plan.count(") Exchange")
 
 
-def test_ratings_filter_in_the_scan_and_combine_before_their_only_shuffle(spark, small_dir, plan_of):
+def test_ratings_filter_in_the_scan_and_combine_before_one_shuffle(spark, small_dir, plan_of):
     plan = plan_of(ratings.pair_ratings(spark, small_dir))
     [pushed] = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert "In(event_type" in pushed and "IsNotNull(user_id)" in pushed

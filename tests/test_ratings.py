@@ -64,7 +64,7 @@ def test_loading_keeps_every_complete_row_under_an_id_of_its_own(spark, awkward_
 
 def test_narrow_ids_are_widened_on_reading(spark, tmp_path):
     events = interactions(spark, EVENTS)
-    narrow = events.selectExpr("event_time", "int(item_id)", "int(user_id)", "event_type", "1 AS more")
+    narrow = events.selectExpr("event_time", "int(item_id)", "int(user_id)", "event_type", "1")
     narrow.write.parquet(f"{tmp_path}/narrow")
     loaded = read_interactions(spark, f"{tmp_path}/narrow")
     assert loaded.dtypes == events.dtypes

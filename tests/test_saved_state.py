@@ -89,7 +89,7 @@ def test_advancing_rewrites_active_users_and_carries_the_others_over(spark, tmp_
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_json_document_is_read_by_several_tasks(spark, tmp_path, line_end):
-    states = {str(user): entry([('tricky\n  "type', user)] * (user % 3), user) for user in range(90)}
+    states = {str(n): entry([('tricky\n  "type', n)] * (n % 3), clock=n) for n in range(90)}
     document = tmp_path / "state.json"
     document.write_text(json.dumps(states, indent=2), newline=line_end)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):

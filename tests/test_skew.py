@@ -18,7 +18,7 @@ def rows(spark):
     """Key -1 holds half of the rows and key 2**40 a sixth."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         yield spark.range(ROWS).selectExpr(
-            "CASE WHEN id % 2 = 0 THEN -1 WHEN id % 3 = 0 THEN 1099511627776 ELSE id % 211 END AS key",
+            "if(id % 2 = 0, -1, if(id % 3 = 0, shiftleft(1L, 40), id % 211)) AS key",
             "xxhash64(id) AS position",
             "nullif(pmod(hash(id), 1000), 7) AS value",
         )

@@ -58,10 +58,11 @@ def test_the_report_measures_faulty_sets_and_the_check_gives_the_counts(spark):
 
 
 def test_each_written_set_can_be_read_alone(spark, tmp_path):
-    events = [(user, item, kind, item) for user, kind in ((1, "click"), (2, "view")) for item in range(3)]
+    kinds = {1: "click", 2: "view"}
+    events = [(user, item, kind, item) for user, kind in kinds.items() for item in range(3)]
     write_split(interactions(spark, events), f"{tmp_path}/pairs")
-    sizes = [spark.read.parquet(f"{tmp_path}/pairs/split={name}").count() for name in split.SET_NAMES]
-    assert sizes == [4, 1, 1]
+    sets = [spark.read.parquet(f"{tmp_path}/pairs/split={name}") for name in split.SET_NAMES]
+    assert [stored.count() for stored in sets] == [4, 1, 1]
 
 
 def test_an_unsound_split_is_not_written(spark, tmp_path):

@@ -11,7 +11,7 @@ from clickloom.errors import JobError, SettingsError
 from clickloom.session import concurrently, default_settings, session_settings
 from clickloom.sources import files, workspace
 from clickloom.sources.batches import BatchFolder, KeyedTable
-from clickloom.sources.tables import PARQUET_SETTINGS, write_table
+from clickloom.sources.tables import WRITE_SETTINGS, write_table
 from tests.building import interactions, table
 from tests.comparing import assert_rows
 
@@ -24,7 +24,7 @@ def batches_in(folder: Path) -> list[str]:
 
 def test_a_batch_is_stored_whole_and_once(spark, tmp_path):
     folder = BatchFolder(spark, str(tmp_path), SCHEMA)
-    failing = spark.range(64).selectExpr("id AS key", "if(id < 63, 'x', raise_error('lost')) AS value")
+    failing = spark.range(64).selectExpr("id AS key", "string(assert_true(id < 63)) AS value")
     with pytest.raises(SparkRuntimeException):
         folder.append(failing, 0)
     assert folder.read().isEmpty()
@@ -95,7 +95,7 @@ def test_times_are_written_with_statistics_and_the_session_stays_as_it_was(spark
     write_table(interactions(spark, [(1, 1, "view", 0)]), f"{tmp_path}/events")
     [written] = tmp_path.glob("events/*.parquet")
     assert pq.read_metadata(written).row_group(0).column(3).statistics.has_min_max
-    assert not any(spark.conf.get(name, None) for name in PARQUET_SETTINGS)
+    assert not any(spark.conf.get(name, None) for name in WRITE_SETTINGS)
 
 
 def test_a_default_yields_to_the_session_and_lasts_while_any_thread_needs_it(spark):

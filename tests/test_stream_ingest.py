@@ -98,12 +98,12 @@ def test_a_job_that_cannot_start_whole_leaves_nothing_running(spark, tmp_path):
 
 @pytest.mark.parametrize("max_failures, survives", [(3, True), (2, False)])
 def test_a_failing_job_is_restarted_up_to_a_limit(spark, tmp_path, max_failures, survives):
-    feed, counts = Feed(spark, tmp_path), []
+    feed, checkpoint, counts = Feed(spark, tmp_path), f"{tmp_path}/checkpoint", []
     feed.send(body(), body())
     handlers = iter([fail, fail, lambda batch, _: counts.append(batch.count())])
 
     def start() -> Job:
-        return runner.handle_batches(feed.stream(), next(handlers), f"{tmp_path}/job", AVAILABLE_NOW)
+        return runner.handle_batches(feed.stream(), next(handlers), checkpoint, AVAILABLE_NOW)
 
     if survives:
         runner.keep_running(start, max_failures, first_pause_seconds=0)

@@ -79,7 +79,8 @@ def test_the_report_describes_the_two_written_models(spark, data_dir, tmp_path):
 
 
 def test_recommendations_mark_the_held_out_item(spark, awkward_dir, tmp_path):
-    found = training.train_and_recommend(INTERACTIONS.read(spark, awkward_dir), str(tmp_path), QUICK)
+    events = INTERACTIONS.read(spark, awkward_dir)
+    found = training.train_and_recommend(events, str(tmp_path), QUICK)
     train, validation, test = sets_in(awkward_dir)
     users, items = saved_vectors(spark, f"{tmp_path}/model", rank=4)
     assert_fitted_on(train + validation, users, items, rank=4)
@@ -133,7 +134,8 @@ def test_retraining_replaces_all_served_lists(spark, tmp_path):
 
 
 def test_the_comparison_repeats_the_figures_of_the_single_evaluations(spark, small_dir):
-    lines = {line.pop("model"): line for line in records(compare_models_on_holdout(spark, small_dir))}
+    report = records(compare_models_on_holdout(spark, small_dir))
+    lines = {line.pop("model"): line for line in report}
     for name, statement in (
         ("deployed", evaluation_sql.DEPLOYED_MODEL_ON_HOLDOUT),
         ("popularity", evaluation_sql.POPULARITY_ON_HOLDOUT),
