@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import signal
 import sys
 from collections.abc import Sequence
 
@@ -27,11 +28,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _start_session(command: str) -> SparkSession:
+    spark = create_session(f"clickloom {command}")
+    # PySpark's own handler would fail the running trigger; these let a job stop its streams.
+    for request_to_stop in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request_to_stop, signal.default_int_handler)
+    return spark
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command on the active session, or on a new one, and return the exit status."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    spark = SparkSession.getActiveSession() or create_session(f"clickloom {arguments.command}")
+    spark = SparkSession.getActiveSession() or _start_session(arguments.command)
     try:
         arguments.run(spark, arguments)
     except JobError as error:

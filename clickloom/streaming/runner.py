@@ -35,7 +35,8 @@ _LOCAL_DISK_SETTINGS = {
     ),
 }
 
-_POLL_SECONDS = 0.5
+_FIRST_POLL_SECONDS = 0.02
+_LONGEST_POLL_SECONDS = 1.0
 
 _log = logging.getLogger(__name__)
 
@@ -70,16 +71,19 @@ class Job:
 
     def wait(self, on_trigger: Callable[[StreamingQueryProgress], None] | None = None) -> None:
         """Block until all queries end. If one fails, stop the others and raise its error."""
+        pause = _FIRST_POLL_SECONDS
         with self:
             while True:
-                running = [query for query in self.queries if query.isActive]
+                running = any(query.isActive for query in self.queries)
                 if on_trigger:
                     for progress in self.new_triggers():
                         on_trigger(progress)
                 self.raise_failure()
                 if not running:
                     return
-                running[0].awaitTermination(_POLL_SECONDS)
+                # Waiting in Python, not in a call to the JVM, lets an interrupt through cleanly.
+                time.sleep(pause)
+                pause = min(pause * 1.01, _LONGEST_POLL_SECONDS)
 
     def catch_up(self) -> None:
         """Block until everything that has arrived so far is processed and committed."""
