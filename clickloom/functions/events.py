@@ -12,6 +12,10 @@ def type_flags() -> dict[str, Column]:
     return {counter: event_type == counted for counted, counter in COUNTERS.items()}
 
 
+def is_counted() -> Column:
+    return F.col("event_type").isin(*COUNTERS)
+
+
 def type_counts() -> list[Column]:
     """One aggregate per counter column. Other and null types add to none of them."""
     return [F.count_if(flag).alias(counter) for counter, flag in type_flags().items()]

@@ -21,7 +21,7 @@ from clickloom.functions.columns import computed_once
 from clickloom.functions.matrices import ROUNDING_MARGIN, as_matrix, best_items
 from clickloom.functions.vectors import norm
 from clickloom.operators.lists import LISTS_SCHEMA, best_lists, list_rows
-from clickloom.operators.skew import rank_descending
+from clickloom.operators.skew import TASK, deal_out, rank_descending
 from clickloom.sizing import SHARD_ITEMS, shuffle_partitions
 from clickloom.sources.tables import no_rows
 from clickloom.sources.workspace import materialize
@@ -107,8 +107,7 @@ class Catalogue:
 
     def _search_tail(self, unsettled: DataFrame, known: DataFrame, search: Search) -> DataFrame:
         """Let every shard meet its visitors in blocks, each with a copy of the shard."""
-        rank, task = self._rank, ["shard", "block"]
-        tasks, blocks = shuffle_partitions(known.sparkSession), self._blocks_of_shard(unsettled)
+        rank, blocks = self._rank, self._blocks_of_shard(unsettled)
 
         def search_block(users: pa.Table, items: pa.Table) -> pa.Table:
             items = items.sort_by("item_id")
@@ -125,7 +124,10 @@ class Catalogue:
             *(F.col(name).alias(name) for name in ("shard", "item_id", "features")),
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
         )
-        left, right = (rows.repartition(tasks, *task).groupBy(*task) for rows in (visitors, copies))
+        left, right = (
+            deal_out(rows, "shard", "block").groupBy(TASK, "shard", "block")
+            for rows in (visitors, copies)
+        )
         return left.cogroup(right).applyInArrow(search_block, LISTS_SCHEMA)
 
     def _blocks_of_shard(self, unsettled: DataFrame) -> Column:

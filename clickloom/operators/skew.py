@@ -21,6 +21,16 @@ _SEGMENTS_PER_PARTITION = 4
 # Bounds the collected sample, the list of cuts and the broadcast of per-segment totals.
 _MAX_SEGMENTS = 50_000
 
+# The column that ``deal_out`` adds. Grouping by it too keeps Spark from shuffling once more.
+TASK = "_task"
+
+
+def deal_out(rows: DataFrame, key: str, part: str) -> DataFrame:
+    """Deal each key's numbered parts to the tasks in turn; hashing would heap several on one."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    task = F.pmod(F.hash(key).cast("bigint") + F.col(part), F.lit(tasks)).cast("int")
+    return rows.withColumn(TASK, task).repartitionById(tasks, TASK)
+
 
 def _sample_fraction(rows: DataFrame) -> float:
     """The share of rows to sample, or zero if all of them fit into one segment."""
@@ -132,10 +142,9 @@ class Segments:
         combined = {
             name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()
         }
-        # Without the repartition, rows already partitioned by the key alone would stay together.
-        own = self._fold_within(placed.repartition(*place), place, folds)
+        own = self._fold_within(deal_out(placed, *place), [TASK, *place], folds)
         joined = own.join(F.broadcast(carried), place, "left").withColumns(combined)
-        return joined.select(*own.drop("_segment").columns)
+        return joined.select(*own.drop(TASK, "_segment").columns)
 
     def _fold_within(self, rows: DataFrame, group: list[str], folds: dict[str, Fold]) -> DataFrame:
         window = Window.partitionBy(*group).orderBy(*self.order)

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import all_present, stacked
-from clickloom.functions.events import type_counts, type_flags
+from clickloom.functions.events import is_counted, type_counts, type_flags
 from clickloom.functions.times import micros, shifted
 from clickloom.operators.messages import ACTIVITY_FIELDS
 from clickloom.operators.skew import Segments, max_overall, max_so_far, sum_so_far
 from clickloom.operators.windows import COUNTERS_SCHEMA
-from clickloom.settings import COUNTER_COLUMNS, COUNTERS, WindowRules
+from clickloom.settings import COUNTER_COLUMNS, WindowRules
 from clickloom.sources.tables import no_rows
 from clickloom.sources.workspace import materialize
 
@@ -76,6 +76,7 @@ class UserTimelines:
         self._resumed = state is not None
         self._columns = events.columns
         self._arrival = [f"_arrival_{i}" for i in range(len(arrival))]
+        # A row's tick is the time to which it moves its user's clock; saved events have none.
         rows = events.where(all_present(ACTIVITY_FIELDS)).select(
             "*",
             *(value.cast("bigint").alias(name) for name, value in zip(self._arrival, arrival)),
@@ -120,18 +121,7 @@ class UserTimelines:
 
     def trailing_counts(self) -> DataFrame:
         """Like ``watermarks``, with the user's counters as they stand after each event."""
-        step = F.col("_step")
-        counts = self._in_window("max_event_time") & F.col("event_type").isin(*COUNTERS)
-        expiry = F.unix_micros("event_time") + micros(self._rules.length)
-        clock = F.coalesce(F.unix_micros("max_event_time"), F.lit(_CLOCK_NOT_STARTED))
-        steps = self._rows.withColumn(
-            "_step", F.explode(F.when(_is_stored() & counts, F.lit([1, -1])).otherwise(F.lit([0])))
-        ).withColumns(
-            {
-                "_clock": F.when(step < 0, expiry).otherwise(clock),
-                "_kind": F.when(step < 0, _EXPIRY).otherwise(F.col("_kind")),
-            }
-        )
+        steps, step = self._steps(), F.col("_step")
         folds = {name: sum_so_far(F.when(flag, step)) for name, flag in type_flags().items()}
         shown = [F.col(name) for name in COUNTER_COLUMNS]
         if self._resumed:
@@ -142,11 +132,29 @@ class UserTimelines:
         segments = self._segments.replan(steps, ["_clock", "_kind", *self._arrival])
         return self._arrivals(segments.scan(steps, **folds), *shown)
 
+    def _steps(self) -> DataFrame:
+        """The rows with the ``_step`` that each makes in a counter, and its ``_clock`` time.
+
+        An event that counts makes a step up, and gets a second row for the step down at its expiry.
+        """
+        counts = _is_stored() & self._in_window("max_event_time") & is_counted()
+        each_step = F.explode(F.when(counts, F.lit([1, -1])).otherwise(F.lit([0])))
+        expires = F.col("_step") < 0
+        expiry = F.unix_micros("event_time") + micros(self._rules.length)
+        clock = F.coalesce(F.unix_micros("max_event_time"), F.lit(_CLOCK_NOT_STARTED))
+        return self._rows.withColumn("_step", each_step).withColumns(
+            {
+                "_clock": F.when(expires, expiry).otherwise(clock),
+                "_kind": F.when(expires, _EXPIRY).otherwise(F.col("_kind")),
+            }
+        )
+
     def next_state(self) -> UserState:
         """The state, after the last event, of the users that had events.
 
         A user whose events were all late keeps the stored events and counters as they were.
         """
+        # If any of a user's new events was accepted, then the newest of them was.
         recounted = F.col("_newest_arrival") >= shifted("_final_clock", -self._rules.lateness)
         stays = _is_stored() & (self._in_window("_final_clock") | ~recounted)
         of_active_users = self._rows.where("_newest_arrival IS NOT NULL")

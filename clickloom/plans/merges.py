@@ -13,7 +13,7 @@ from clickloom.operators.windows import BOUNDS, FEATURES_SCHEMA, sliding_totals
 from clickloom.settings import COUNTER_COLUMNS, RatingRules, WindowRules
 from clickloom.sources.batches import KeyedTable
 from clickloom.sources.tables import read_or_empty, write_parquet
-from clickloom.sources.workspace import materialize
+from clickloom.sources.workspace import materialize, work_scope
 
 
 class DailyHistory:
@@ -30,11 +30,14 @@ class DailyHistory:
         dated = complete_events(interactions).withColumn("event_date", utc_date("event_time"))
         self._write(dated.to(StructType.fromDDL(VALID_SCHEMA)), "errorifexists")
 
+    @work_scope()
     def replay(self, messages: DataFrame) -> None:
         """Append the messages that are not stored yet. Only the days they fall on are read."""
         incoming = materialize(valid_interactions(messages), "replayed")
-        days = incoming.agg(F.collect_set("event_date")).first()[0]
-        stored = self.read().where(F.col("event_date").isin(days) & F.col("msg_offset").isNotNull())
+        # Days go by number, as a broken clock can name one that Python's dates cannot.
+        day = F.unix_date("event_date")
+        days = incoming.agg(F.collect_set(day)).first()[0]
+        stored = self.read().where(day.isin(days) & F.col("msg_offset").isNotNull())
         position = list(POSITION)
         self._write(incoming.dropDuplicates(position).join(stored, position, "left_anti"), "append")
 
@@ -63,6 +66,7 @@ class MergedRatings:
         self._table = KeyedTable(spark, path, schema, PAIR)
         self._rules = rules
 
+    @work_scope()
     def merge(self, events: DataFrame, number: int) -> None:
         batch = rate_pairs(events, self._rules)
         if self._table.last_number() is not None:
@@ -85,6 +89,7 @@ class RepairableFeatures:
         self._table = KeyedTable(spark, path, schema, ["user_id", "window_start"])
         self._rules = rules
 
+    @work_scope()
     def merge(self, events: DataFrame, number: int) -> None:
         """Add a numbered batch of events, flagged ``is_late`` or not, to the windows they touch."""
         key = ["user_id", *BOUNDS]

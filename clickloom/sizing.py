@@ -22,7 +22,7 @@ class SizeSetting:
 
 
 # A key with fewer rows than this is never split, however large its share of the table.
-SEGMENT_ROWS = SizeSetting("spark.clickloom.segmentRows", 100_000)
+SEGMENT_ROWS = SizeSetting("spark.clickloom.segmentRows", 25_000)
 
 # Most item vectors that are broadcast or scored together: 26 MB at 32 factors.
 SHARD_ITEMS = SizeSetting("spark.clickloom.shardItems", 100_000)

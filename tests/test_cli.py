@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -14,6 +15,7 @@ from clickloom.operators.lists import from_served, list_rows
 from clickloom.operators.saved_state import load
 from clickloom.plans.training import Recipe
 from clickloom.queries import ratings_sql, recommendations_sql, user_state_sql
+from clickloom.queries.index import all_queries
 from clickloom.queries.topic_sql import COMPLETE, VALID_INTERACTIONS
 from clickloom.settings import WindowRules
 from clickloom.sizing import SEGMENT_ROWS, SHARD_ITEMS
@@ -127,6 +129,11 @@ def test_a_refused_job_says_why_and_exits_with_an_error(tmp_path, capsys):
     assert "no interactions are stored" in capsys.readouterr().err
 
 
+def test_the_documentation_lists_every_query():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listed, re.MULTILINE)) == all_queries().keys()
+
+
 def test_the_options_default_to_the_standard_rules():
     parse = build_parser().parse_args
     line = "features --brokers b:9092 --topic t --features f --interactions i --checkpoint c"

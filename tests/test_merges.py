@@ -27,6 +27,14 @@ def test_replays_add_each_message_once_and_leave_other_days_alone(spark, tmp_pat
     assert set(oldest_day.iterdir()) == files_before
 
 
+def test_replays_cope_with_days_at_the_ends_of_the_calendar(spark, tmp_path):
+    times = ["0001-01-01T00:00:00+05:00", "0001-01-01T00:00:00Z", "9999-12-31T23:00:00-05:00"]
+    history = DailyHistory(spark, f"{tmp_path}/history")
+    for _ in range(2):
+        history.replay(messages(spark, [body(event_time=time) for time in times]))
+    assert_rows(history.daily_counts().select("replayed_rows"), [(1,)] * 3)
+
+
 def test_merging_a_batch_of_events_again_changes_no_rating(spark, tmp_path):
     ratings = MergedRatings(spark, str(tmp_path))
     ratings.merge(interactions(spark, [(1, 1, "view", 9), (2, 1, "purchase", 0)]), 0)

@@ -41,7 +41,7 @@ def test_segmented_folds_equal_plain_windows(rows):
         "top": F.max(value).over(whole),
     }
     assert_rows(found, tuples(rows.withColumns(plain)))
-    assert largest_share(found) < 1 / 3
+    assert largest_share(found) < 1 / 5
 
 
 def test_ranks_equal_row_numbers(rows):
