@@ -8,10 +8,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from clickloom.cli.commands import COMMANDS
+from clickloom.cli import model_commands, query_command, state_commands, topic_commands
+from clickloom.cli.command import Command
 from clickloom.errors import JobError
 from clickloom.session import create_session
 
+COMMANDS = [
+    member
+    for module in (topic_commands, state_commands, model_commands, query_command)
+    for member in vars(module).values()
+    if isinstance(member, Command)
+]
+
 _INTERRUPTED = 130
 
 

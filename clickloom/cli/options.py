@@ -5,9 +5,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.sql import DataFrame, SparkSession
+
 from clickloom.errors import SettingsError
 from clickloom.plans.training import Recipe
 from clickloom.settings import LIST_LENGTH, AlsSettings, WindowRules
+from clickloom.sources.tables import APP_EVENTS, stream_parquet
 from clickloom.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from clickloom.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER
 
@@ -32,6 +35,7 @@ def numbers(flag: str, meaning: str, default: Sequence[float]) -> Option:
     return option(flag, meaning, metavar="N", nargs="+", type=type(default[0]), default=default)
 
 
+EVENTS = path("--events", "Parquet folder of application events")
 INTERACTIONS = path("--interactions", "Parquet folder of interactions")
 MODEL = path("--model", "folder with user_factors.parquet and item_factors.parquet")
 OUTPUT = path("--output", "folder for the results")
@@ -70,6 +74,10 @@ RECIPE = (
 )
 
 
+def events_of(spark: SparkSession, given: Namespace) -> DataFrame:
+    return stream_parquet(spark, given.events, APP_EVENTS.schema)
+
+
 def topic_of(given: Namespace, group_id: str | None = None) -> Topic:
     if given.topic_folder:
         return FolderTopic(given.topic_folder, given.topic)

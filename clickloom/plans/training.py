@@ -183,4 +183,5 @@ def search_settings(
     best = min(grid, key=lambda settings: results[settings].validation_rmse)
     save_model(als.fit(split.fitting, best), f"{output}/model")
     rows = [(tried.rank, tried.reg_param, *results[tried], tried == best) for tried in grid]
-    return write_table(spark.createDataFrame(rows, _SEARCH_SCHEMA), f"{output}/report")
+    report = write_table(spark.createDataFrame(rows, _SEARCH_SCHEMA), f"{output}/report")
+    return report.orderBy("model_rank", "reg_param")

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from clickloom.errors import SettingsError
+from clickloom.session import is_single_machine
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -32,4 +35,7 @@ BLOCK_RATINGS = SizeSetting("spark.clickloom.blockRatings", 1_000_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The tasks for work that adaptive execution cannot merge; by default one per local core."""
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

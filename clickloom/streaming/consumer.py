@@ -40,6 +40,8 @@ from clickloom.sources.workspace import materialize, work_scope
 from clickloom.streaming import runner
 from clickloom.streaming.runner import DEFAULT_TRIGGER, Job
 
+IDLE_LIMIT = timedelta(minutes=30)
+
 _LATE_COLUMNS = (
     "user_id bigint, event_type string, event_time timestamp, watermark timestamp, "
     "late_by_us bigint"
@@ -227,7 +229,7 @@ def retire_idle_users(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     rules: WindowRules = WindowRules(),
-    idle_limit: timedelta = timedelta(minutes=30),
+    idle_limit: timedelta = IDLE_LIMIT,
 ) -> Job:
     """Follow application events, and move idle users from the live state to an archive.
 

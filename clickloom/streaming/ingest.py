@@ -15,10 +15,14 @@ from clickloom.streaming.runner import DEFAULT_TRIGGER, Job
 
 
 def publish(
-    events: DataFrame, topic: Topic, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    events: DataFrame,
+    topic: Topic,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    partitions: int = codec.TOPIC_PARTITIONS,
 ) -> Job:
     """Send application events to a topic as JSON messages keyed by user."""
-    writer = topic.writer(codec.encode(events, topic.name))
+    writer = topic.writer(codec.encode(events, topic.name, partitions))
     return runner.start(events.sparkSession, writer, checkpoint, trigger)
 
 

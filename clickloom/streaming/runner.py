@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clickloom.session import default_settings, is_single_machine
+from clickloom.sizing import SHUFFLE_PARTITIONS, shuffle_partitions
 from clickloom.sources import files
 from clickloom.sources.tables import WRITE_SETTINGS
 from clickloom.sources.workspace import work_scope
@@ -20,7 +21,7 @@ BACK_TO_BACK = "0 seconds"
 DEFAULT_TRIGGER = "30 seconds"
 
 # On a cluster, state outgrows the heap: keep it on disk and upload only each trigger's changes.
-CLUSTER_SETTINGS = {
+_CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -109,15 +110,17 @@ class Job:
             query.stop()
 
 
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, object]:
+    if not is_single_machine(spark):
+        return WRITE_SETTINGS | _CLUSTER_SETTINGS
+    on_disk = _LOCAL_DISK_SETTINGS if files.is_local(spark, checkpoint) else {}
+    return WRITE_SETTINGS | on_disk | {SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str) -> Job:
     """Start an output. The settings above apply unless the session has chosen otherwise."""
-    settings = dict(WRITE_SETTINGS)
-    if not is_single_machine(spark):
-        settings |= CLUSTER_SETTINGS
-    elif files.is_local(spark, checkpoint):
-        settings |= _LOCAL_DISK_SETTINGS
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    with default_settings(spark, settings):
+    with default_settings(spark, _stream_defaults(spark, checkpoint)):
         return Job(writer.option("checkpointLocation", checkpoint).trigger(**timing).start())
 
 

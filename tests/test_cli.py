@@ -14,14 +14,17 @@ from clickloom.cli import options as opt
 from clickloom.operators.lists import from_served, list_rows
 from clickloom.operators.saved_state import load
 from clickloom.plans.training import Recipe
-from clickloom.queries import ratings_sql, recommendations_sql, user_state_sql
+from clickloom.queries import ratings_sql, topic_sql, user_state_sql, windows_sql
 from clickloom.queries.index import all_queries
+from clickloom.queries.recommendations_sql import BEST_UNSEEN, BEST_UNSEEN_OF_ACTIVE_USERS
 from clickloom.queries.topic_sql import COMPLETE, VALID_INTERACTIONS
 from clickloom.settings import WindowRules
 from clickloom.sizing import SEGMENT_ROWS, SHARD_ITEMS
 from clickloom.sources.models import load_model, served_table
 from clickloom.sources.tables import APP_EVENTS, INTERACTIONS, SAVED_USER_STATE, TOPIC_MESSAGES
 from clickloom.sources.topics import KafkaTopic
+from clickloom.streaming import consumer, ingest, serving
+from clickloom.streaming.features import latest_window_table
 from tests.comparing import assert_matches_sql, run_sql
 
 ONCE = "--trigger available-now"
@@ -82,6 +85,40 @@ def test_all_ways_of_landing_agree(spark, run, small_dir, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/{name}").where(COMPLETE).count() == valid
 
 
+def served_rows(spark, path: str):
+    return list_rows(from_served(served_table(spark, path).read()))
+
+
+def current_counts(spark, path: str):
+    return consumer.StateTables(spark, path).users.read().drop("oldest_event_time")
+
+
+def rows_of(open_output):
+    return lambda spark, path: open_output(spark, path).read()
+
+
+EVENTS = "--events {data}/app_events.parquet"
+TOPIC = "--topic-folder {data}/topic_messages.parquet"
+MODEL = "--interactions {data}/interactions.parquet --model {data}"
+STREAMS = {
+    f"deduplicate {EVENTS}": (rows_of(ingest.unique_events_folder), topic_sql.FIRST_DELIVERIES),
+    f"track-progress {TOPIC}": (rows_of(ingest.progress_table), topic_sql.PARTITION_PROGRESS),
+    f"latest-windows {EVENTS}": (rows_of(latest_window_table), windows_sql.LATEST_CLOSED_WINDOWS),
+    f"current-counts {TOPIC}": (current_counts, user_state_sql.CURRENT_TOPIC_COUNTS),
+    f"late-events {EVENTS}": (rows_of(consumer.late_events_folder), user_state_sql.LATE_EVENTS),
+    f"retire-idle {EVENTS}": (rows_of(consumer.archive_folder), user_state_sql.IDLE_USERS),
+    f"keep-ratings {TOPIC}": (rows_of(serving.ratings_table), ratings_sql.TOPIC_RATINGS),
+    f"refresh-lists {EVENTS} {MODEL}": (served_rows, BEST_UNSEEN_OF_ACTIVE_USERS),
+}
+
+
+@pytest.mark.parametrize("line", STREAMS, ids=lambda line: line.split()[0])
+def test_a_stream_command_fills_its_output(spark, run, small_dir, tmp_path, line):
+    read, statement = STREAMS[line]
+    run(f"{line.format(data=small_dir)} --output {tmp_path}/out --checkpoint {tmp_path}/job {ONCE}")
+    assert_matches_sql(read(spark, f"{tmp_path}/out"), statement, small_dir)
+
+
 def test_upkeep_of_a_stored_model(spark, run, small_dir, tmp_path):
     history = f"--interactions {INTERACTIONS.path(small_dir)}"
     trials = run(f"tune {history} --output {tmp_path} --ranks 3 --reg-params 0.1 0.3 --max-iter 2")
@@ -112,8 +149,7 @@ def test_a_new_process_searches_a_sharded_catalogue_and_leaves_no_work_behind(
         check=True,
         timeout=300,
     )
-    lists = list_rows(from_served(served_table(spark, f"{tmp_path}/lists").read()))
-    assert_matches_sql(lists, recommendations_sql.BEST_UNSEEN, small_dir)
+    assert_matches_sql(served_rows(spark, f"{tmp_path}/lists"), BEST_UNSEEN, small_dir)
     assert not any(shared.rglob("*.parquet"))
 
 
