@@ -9,6 +9,10 @@ import pyarrow.compute as pc
 
 from clickloom.functions.matrices import WORKING_CELLS, as_lists, as_matrix
 
+# One row per block: the opposite ids that it ``needs``, and its ratings in Arrow's own format,
+# which every iteration can use without converting them number by number.
+BLOCKS_SCHEMA = "block int, needs array<bigint>, content binary"
+
 # ``onward`` lists the opposite side's blocks that need the vector. Where a row covers only a piece
 # of an id's ratings, ``moments`` holds their normal equations, to be added up with the others.
 SOLUTIONS_SCHEMA = (
@@ -23,6 +27,28 @@ PARCELS_SCHEMA = "block int, ids binary, vectors binary"
 _SIZE_CLASSES_PER_DOUBLING = 3
 
 
+def write_block(ratings: pa.Table) -> pa.Table:
+    """Turn one block's rows of ``block, id, is_piece, other, other_block, rating`` into one."""
+    per_id = ratings.group_by(["id", "is_piece"], use_threads=False)
+    rated = per_id.aggregate([("other", "list"), ("rating", "list"), ("other_block", "distinct")])
+    content = pa.BufferOutputStream()
+    with pa.ipc.new_stream(content, rated.schema) as writer:
+        writer.write_table(rated)
+    return pa.table(
+        {
+            "block": ratings["block"][:1],
+            "needs": [pc.unique(ratings["other"]).to_numpy()],
+            "content": [content.getvalue().to_pybytes()],
+        }
+    )
+
+
+def read_block(content: bytes | pa.Buffer) -> pa.Table:
+    """A block's ratings, as one row of ``id, is_piece, others, ratings, onward`` per id."""
+    rated = pa.ipc.open_stream(content).read_all()
+    return rated.rename_columns(["id", "is_piece", "others", "ratings", "onward"])
+
+
 @dataclass(frozen=True)
 class Regressions:
     """Finds each id's vector from the vectors that it has rated, or been rated by.
@@ -34,8 +60,9 @@ class Regressions:
     reg_param: float
     number_type: str = "float64"
 
-    def solve(self, rated: pa.Table, parcels: pa.Table) -> pa.Table:
-        """One solution per row of ``id, others, ratings, onward, is_piece``."""
+    def solve(self, block: pa.Table, parcels: pa.Table) -> pa.Table:
+        """One solution for each id, or piece of an id, in a block."""
+        rated = read_block(block["content"][0].as_buffer())
         sources = np.frombuffer(b"".join(parcels["ids"].to_pylist()), np.int64)
         vectors = np.frombuffer(b"".join(parcels["vectors"].to_pylist()), self.number_type)
         vectors = vectors.reshape(-1, self.rank)

@@ -135,7 +135,7 @@ def _fit_in_blocks(users: RatingBlocks, items: RatingBlocks, settings: AlsSettin
         F.sequence(F.lit(1), F.lit(settings.rank)),
         lambda factor: F.xxhash64("item_id", factor, F.lit(settings.seed)) * scale,
     )
-    start = items.rows.selectExpr("id AS item_id").distinct().withColumn("features", draws)
+    start = users.needed().withColumn("features", draws).drop("onward")
     solver = Regressions(settings.rank, settings.reg_param, number_type="float32")
     return _alternate(users, items, start, solver, settings.max_iter).model
 

@@ -14,7 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.regressions import PARCELS_SCHEMA, SOLUTIONS_SCHEMA, Regressions
+from clickloom.functions.regressions import (
+    BLOCKS_SCHEMA,
+    PARCELS_SCHEMA,
+    SOLUTIONS_SCHEMA,
+    Regressions,
+    write_block,
+)
 from clickloom.sizing import BLOCK_RATINGS, SEGMENT_ROWS
 from clickloom.sources.workspace import materialize
 
@@ -68,7 +74,7 @@ def _block_count(spark: SparkSession, ratings: int) -> int:
 
 def _with_blocks(ratings: DataFrame, shape: RatingsShape) -> DataFrame:
     """Place every rating in a block of its user and one of its item; a hot id gets several."""
-    placed = ratings.select("user_id", "item_id", F.col("rating").cast("double"))
+    placed = ratings.selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)")
     for side, other in OPPOSITE.items():
         pieces = F.lit(1)
         if side in shape.hot_sides:
@@ -94,21 +100,24 @@ class RatingBlocks:
     @classmethod
     def of(cls, ratings: DataFrame, side: str, shape: RatingsShape) -> "RatingBlocks":
         other = OPPOSITE[side]
-        own_names = {f"{side}_block": "block", side: "id", f"{side}_hot": "is_piece"}
-        rated = F.collect_list(F.struct(other, "rating"))
-        rows = (
-            _with_blocks(ratings, shape)
-            .withColumnsRenamed(own_names)
-            .repartitionById(shape.blocks, "block")
-            .groupBy(*own_names.values())
-            .agg(
-                rated[other].alias("others"),
-                rated["rating"].alias("ratings"),
-                F.collect_set(f"{other}_block").alias("onward"),
-            )
+        placed = _with_blocks(ratings, shape).selectExpr(
+            f"{side}_block AS block",
+            f"{side} AS id",
+            f"{side}_hot AS is_piece",
+            f"{other} AS other",
+            f"{other}_block AS other_block",
+            "rating",
         )
+        by_block = placed.repartitionById(shape.blocks, "block").groupBy("block")
+        rows = by_block.applyInArrow(write_block, BLOCKS_SCHEMA)
         return cls(side, shape, materialize(rows, "rating-blocks"))
 
+    def needed(self) -> DataFrame:
+        """Each id of the opposite side, with the blocks that need its vector as ``onward``."""
+        other = OPPOSITE[self.side]
+        requests = self.rows.select(F.explode("needs").alias(other), "block")
+        return requests.groupBy(other).agg(F.collect_set("block").alias("onward"))
+
 
 class HalfStep:
     """Solves the vectors of one side's blocks, again and again.
@@ -118,17 +127,12 @@ class HalfStep:
     """
 
     def __init__(self, blocks: RatingBlocks, solver: Regressions) -> None:
-        self._side, self._shape, self._rated = blocks.side, blocks.shape, blocks.rows
-        self._solver = solver
+        self._blocks, self._solver = blocks, solver
+        self._side, self._shape = blocks.side, blocks.shape
 
     def parcels_of(self, vectors: DataFrame) -> DataFrame:
         """Parcels from any table of the opposite side's vectors. An id without one gets zeros."""
-        other = OPPOSITE[self._side]
-        needed = (
-            self._rated.select(F.explode("others").alias(other), "block")
-            .groupBy(other)
-            .agg(F.collect_set("block").alias("onward"))
-        )
+        other, needed = OPPOSITE[self._side], self._blocks.needed()
         features = F.coalesce("features", F.array_repeat(F.lit(0.0), self._solver.rank))
         addressed = needed.join(vectors, other, "left").withColumn("features", features)
         return self.pack(addressed.withColumnRenamed(other, "id"))
@@ -154,7 +158,7 @@ class HalfStep:
     def _solve(self, parcels: DataFrame, finish: Callable[..., pa.Table], schema: str) -> DataFrame:
         solver = self._solver
         # The parcels descend from the same ratings, whose columns must be told apart from these.
-        rated = self._into_blocks(self._rated.toDF(*self._rated.columns))
+        rated = self._into_blocks(self._blocks.rows.drop("needs").toDF("block", "content"))
         blocks = rated.groupBy("block").cogroup(self._into_blocks(parcels).groupBy("block"))
         if self._side not in self._shape.hot_sides:
             return blocks.applyInArrow(lambda own, sent: finish(solver.solve(own, sent)), schema)

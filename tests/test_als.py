@@ -5,6 +5,7 @@ from itertools import islice, pairwise
 import numpy as np
 import pytest
 
+from clickloom.functions.regressions import read_block
 from clickloom.operators import als
 from clickloom.operators.least_squares import RatingBlocks, RatingsShape
 from clickloom.plans.refresh import add_new_users, warm_start
@@ -93,8 +94,9 @@ def test_a_hot_user_and_a_hot_item_are_cut_into_pieces_and_still_solved_exactly(
     stored = ratings_table(spark, ratings)
     shape = RatingsShape.of(stored)
     for side in ("user_id", "item_id"):
-        pieces = RatingBlocks.of(stored, side, shape).rows.where("id = -1")
-        assert max(len(piece["others"]) for piece in records(pieces)) < 100
+        blocks = records(RatingBlocks.of(stored, side, shape).rows)
+        rated = [row for block in blocks for row in records(read_block(block["content"]))]
+        assert max(len(row["others"]) for row in rated if row["id"] == -1) < 100
 
     start = {item: np.random.default_rng(item + 1).normal(size=4) for item in range(-1, 250)}
     items = table(spark, start.items(), "item_id bigint, features array<double>")
