@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import license_rules, secret_scan
+from clickloom.llm import license_rules, secret_scan, toxicity
 from clickloom.llm.corpus import read_table, text_of
+from clickloom.llm.decontamination import contamination
 from clickloom.llm.expressions import joined_set
+from clickloom.llm.jaccard_join import JaccardJoin
 from clickloom.llm.licenses import scan_licenses
+from clickloom.llm.phrase_index import PhraseIndex
 from clickloom.llm.secret_model import labelled_samples, train_model
+from clickloom.llm.sentence_pieces import Tokenizer
 from clickloom.llm.sharding import ShardLayout, write_shards
+from clickloom.llm.substring_dedup import remove_repeats
 from clickloom.llm.url_filter import judge_urls, rule_table
 from clickloom.sources.workspace import work_folder
 
@@ -23,6 +28,32 @@ URL_RULES = (
 )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word quotations of benchmark items, and of which."""
+    docs = read_table(spark, data_dir, "documents")
+    index = PhraseIndex.build(docs, f"{work_folder(spark, 'index')}/postings")
+    return contamination(index, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("bigint").alias("n_near_items"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that never saw the labels of the held-out quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans"
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents into 64 shards, and list from the files where each one went."""
     docs = read_table(spark, data_dir, "documents")
@@ -32,12 +63,29 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("doc_id", "shard", size.alias("n_bytes"))
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids, and whether they decode to its text again."""
+    encoded = Tokenizer().encode(read_table(spark, data_dir, "documents"))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its url; by default, allow."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
     return judged.drop("url")
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 100 bytes that occurred earlier."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels, and where the three base phrases stand in it."""
     base_rules = [license_rules.RULES.index(rule) for rule in license_rules.BASE_PHRASES]
@@ -74,3 +122,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes of documents that are linked by sharing 80 % of their five-word shingles."""
+    return JaccardJoin().classes(read_table(spark, data_dir, "documents"))

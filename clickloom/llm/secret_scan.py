@@ -73,17 +73,22 @@ class SecretScanner:
         """
         return docs.select("doc_id", computed_once(spans=self.spans(text_of())))
 
-    def redact(self, docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+    def redact(
+        self, docs: DataFrame, mask: str = "[SECRET]", length_column: str | None = None
+    ) -> DataFrame:
         """Replace each run of overlapping or adjacent spans in ``text`` by one mask.
 
-        All rows and all other columns stay as they are, and a null text stays null.
+        If the table has the ``length_column``, changed texts get their new length there. All rows
+        and all other values stay as they are, and a null text stays null.
         """
         text = F.col("text").cast("string")
-        masked = let(
-            self.spans(text),
-            lambda spans: F.when(F.size(spans) > 0, _masked(text, spans, mask)).otherwise(text),
-        )
-        return docs.withColumn("text", masked)
+        masked = let(self.spans(text), lambda at: F.when(F.size(at) > 0, _masked(text, at, mask)))
+        packed = docs.select(F.struct("*").alias("row"), computed_once(masked=masked))
+        changes = {"text": F.col("masked"), length_column: F.length("masked")}
+        row = F.col("row")
+        for name in changes.keys() & docs.columns:
+            row = row.withField(name, F.coalesce(changes[name], F.col("row")[name]))
+        return packed.select(row.alias("row")).select("row.*")
 
     def spans(self, text: Column) -> Column:
         tokens = SecretPattern(RANDOM, f"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}", 0, 1)
