@@ -18,6 +18,9 @@ _LEARNING_RATE = 1.0
 _LEAST_EPOCHS = 2
 _LEAST_STEPS = 200
 
+# One word repeated a thousand times would otherwise freeze the weights that it touches.
+_STEEPEST = 5.0
+
 
 class Chains(NamedTuple):
     """Texts as one sequence of words: each feature's weight slots, and where a new text begins."""
@@ -67,7 +70,7 @@ class Crf:
             surplus = tags - single
             surplus_links = (tags[1:] & tags[:-1] & ~chains.begins[1:]).sum() - double.sum()
 
-            shared = np.array([surplus.sum(), surplus_links])
+            shared = np.clip([surplus.sum(), surplus_links], -_STEEPEST, _STEEPEST)
             shared_squares += shared**2
             bias_step, link_step = (_LEARNING_RATE * shared / np.sqrt(shared_squares)).tolist()
             model.bias, model.link = model.bias + bias_step, model.link + link_step
@@ -76,6 +79,7 @@ class Crf:
             moving = np.abs(surplus) > 1e-4
             slots, uses = np.unique(chains.slots[:, moving], return_inverse=True)
             gradient = np.bincount(uses.ravel(), np.tile(surplus[moving], len(chains.slots)))
+            gradient = gradient.clip(-_STEEPEST, _STEEPEST)
             squares[slots] += gradient**2
             model.weights[slots] += _LEARNING_RATE * gradient / np.sqrt(squares[slots])
         return model

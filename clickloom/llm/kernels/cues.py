@@ -1,16 +1,20 @@
 """Deriving word tags from labels that only say which documents are toxic."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from clickloom.llm.kernels.arrays import mix, offsets_of, sorted_sets
+from clickloom.llm.kernels.arrays import LOW_32, changes, mix, offsets_of, owners
 from clickloom.llm.kernels.crf import word_and_stems
 from clickloom.llm.kernels.texts import Words
 
-# How many times more common in toxic than in clean documents a cue has to be.
-_LEAST_LIFT = 12.0
+# A cue is this many times more common in toxic than in clean texts, and occurs in so many of them.
+_LEAST_LIFT = 20.0
+_LEAST_TEXTS = 3
 
+_PASSES = 3
 _SKETCH_HASHES = 4
 
 
@@ -24,29 +28,24 @@ def originals(blocks: Iterable[Words]) -> np.ndarray:
     return np.bincount(firsts, minlength=len(sketches)) == _SKETCH_HASHES
 
 
-def find_cues(blocks: Callable[[], Iterator[tuple[Words, np.ndarray]]]) -> np.ndarray:
+def find_cues(blocks: Iterable[Words], toxic: np.ndarray) -> np.ndarray:
     """The words and stems that are far more common in toxic texts than chance can explain.
 
-    ``blocks`` starts a pass over the sample, giving words and their texts' labels.
+    Each further pass looks only at the toxic texts that have no cue yet, so that the cues of a
+    small language are not drowned by the texts of a large one.
     """
-    in_toxic = [_terms(words, toxic) for words, toxic in blocks()]
-    terms, toxic = np.unique(np.concatenate([np.zeros(0, np.uint64), *in_toxic]), return_counts=True)
-    if not len(terms):
-        return terms
-    clean, clean_total = np.zeros(len(terms)), 0
-    for words, labels in blocks():
-        present, counts = np.unique(_terms(words, ~labels), return_counts=True)
-        places = terms.searchsorted(present) % len(terms)
-        known = terms[places] == present
-        clean[places[known]] += counts[known]
-        clean_total += counts.sum()
-
-    expected = toxic.sum() / (toxic.sum() + clean_total + 1)
-    observed = np.minimum(toxic / (toxic + clean), 1 - 1e-9)
-    evidence = toxic * np.log(observed / expected) + clean * np.log((1 - observed) / (1 - expected))
-    lift = observed / (1 - observed) / (expected / (1 - expected))
-    # Among this many terms, about one reaches that much evidence by chance.
-    return terms[(evidence > np.log(len(terms))) & (lift >= _LEAST_LIFT)]
+    if toxic.all() or not toxic.any():
+        return np.zeros(0, np.uint64)
+    vocabularies, counts = zip(*map(_vocabularies, blocks), strict=True)
+    texts = owners(np.concatenate(counts))
+    kinds = [_Terms.of(np.concatenate(kind), texts) for kind in zip(*vocabularies, strict=True)]
+    cues, unexplained = [np.zeros(0, np.uint64)], toxic.copy()
+    for _ in range(_PASSES):
+        telling = [terms.telling(unexplained, ~toxic) for terms in kinds]
+        for terms, chosen in zip(kinds, telling, strict=True):
+            cues.append(terms.hashes[chosen])
+            unexplained[texts[chosen[terms.uses]]] = False
+    return np.unique(np.concatenate(cues))
 
 
 def tag_cues(words: Words, toxic: np.ndarray, cues: np.ndarray) -> np.ndarray:
@@ -58,10 +57,41 @@ def tag_cues(words: Words, toxic: np.ndarray, cues: np.ndarray) -> np.ndarray:
     return tags & toxic.repeat(words.counts)
 
 
-def _terms(words: Words, chosen: np.ndarray) -> np.ndarray:
-    """The words and stems of the chosen texts, each once per text."""
-    terms = np.column_stack(word_and_stems(words))[chosen.repeat(words.counts)]
-    return sorted_sets(terms.ravel(), words.counts[chosen] * terms.shape[1])[0]
+class _Terms(NamedTuple):
+    """Distinct words or stems; and for each distinct word of each text, its term and its text."""
+
+    hashes: np.ndarray
+    uses: np.ndarray
+    texts: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, texts: np.ndarray) -> "_Terms":
+        encoded = pa.array(hashes).dictionary_encode()
+        return cls(encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), texts)
+
+    def telling(self, toxic_texts: np.ndarray, clean_texts: np.ndarray) -> np.ndarray:
+        """Flag the terms that pass a likelihood-ratio test between the two sets of texts."""
+        in_toxic, size = toxic_texts[self.texts], len(self.hashes)
+        toxic = np.bincount(self.uses[in_toxic], minlength=size)
+        clean = np.bincount(self.uses[clean_texts[self.texts]], minlength=size)
+        pairs = np.sort(self.texts[in_toxic] << 32 | self.uses[in_toxic])
+        spread = np.bincount(pairs[changes(pairs)] & LOW_32, minlength=size)
+
+        chance = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+        share = (toxic + 1e-9) / (toxic + clean + 2e-9)
+        evidence = toxic * np.log(share / chance) + clean * np.log((1 - share) / (1 - chance))
+        lift = share / (1 - share) / (chance / (1 - chance))
+        # Among so many terms, about one reaches that much evidence by chance.
+        significant = evidence > np.log1p(np.count_nonzero(toxic))
+        return significant & (lift >= _LEAST_LIFT) & (spread >= _LEAST_TEXTS)
+
+
+def _vocabularies(words: Words) -> tuple[list[np.ndarray], np.ndarray]:
+    """The hashes and stems of each text's distinct words, and how many those are."""
+    features, texts = word_and_stems(words), owners(words.counts)
+    firsts = np.sort(np.unique(features[0] + texts.view(np.uint64), return_index=True)[1])
+    counts = np.bincount(texts[firsts], minlength=len(words.counts))
+    return [hashes[firsts] for hashes in features], counts
 
 
 def _sketches(words: Words) -> np.ndarray:

@@ -108,10 +108,11 @@ def fit(
     """
     sample, class_sizes = _sample(docs, labels, bounds, span_column)
     sample = sample.filter(cues.originals(words for words, _ in _labelled_words(sample)))
+    is_toxic = sample["toxic"].to_numpy()
     if span_column:
         steps = [_tag_spans(*block) for block in text_blocks(sample.to_batches(), _STEP_BYTES)]
     else:
-        found = cues.find_cues(lambda: _labelled_words(sample))
+        found = cues.find_cues((words for words, _ in _labelled_words(sample)), is_toxic)
         steps = [
             (Chains.of(words), cues.tag_cues(words, toxic, found), words.counts)
             for words, toxic in _labelled_words(sample)
@@ -119,7 +120,7 @@ def fit(
     crf = Crf.train([(chains, tags) for chains, tags, _ in steps])
     summaries = [_summaries(crf.marginals(chains)[0], counts) for chains, _, counts in steps]
     summaries = np.concatenate([np.zeros((0, _PEAKS + 1)), *summaries])
-    return ToxicityModel(crf, _calibrate(summaries, sample["toxic"].to_numpy(), class_sizes))
+    return ToxicityModel(crf, _calibrate(summaries, is_toxic, class_sizes))
 
 
 def _sample(
