@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.corpus import stored
+from clickloom.llm.corpus import stored_ids
 from clickloom.sources.tables import no_rows
 
 
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = ends.select("node", F.explode(F.array("a", "b")).alias("other"))
         by_hash = len(merges) >= 2 and len(merges) % 2 == 0
         rank = F.xxhash64("other", F.lit(len(merges))) if by_hash else F.col("other")
-        merged = stored(ends.groupBy("node").agg(F.min_by("other", rank).alias("root")), "merges")
+        best = ends.groupBy("node").agg(F.min_by("other", rank).alias("root"))
+        merged = stored_ids(best, "merges")
         merges.append(merged)
         edges = _stored_edges(_renamed(_renamed(edges, "a", merged), "b", merged))
 
@@ -31,14 +32,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     if len(merges) <= 2:
         return roots
     # A merge by hash may have left a component under the name of any of its nodes.
-    roots = stored(roots, "components")
+    roots = stored_ids(roots, "components")
     least = roots.groupBy("root").agg(F.min("node")).toDF("node", "root")
-    return _renamed(roots, "root", stored(least, "component-names"))
+    return _renamed(roots, "root", stored_ids(least, "component-names"))
 
 
 def _stored_edges(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").select(F.least("a", "b"), F.greatest("a", "b"))
-    return stored(edges.toDF("a", "b").distinct(), "edges")
+    return stored_ids(edges.toDF("a", "b").distinct(), "edges")
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:

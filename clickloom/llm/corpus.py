@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.session import default_settings
-from clickloom.sizing import SizeSetting
+from clickloom.sizing import SizeSetting, shuffle_partitions
 from clickloom.sources.workspace import materialize
 
 # Most 64-bit keys that are broadcast: 16 MB. Longer lists are joined by a shuffle instead.
@@ -50,7 +50,21 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
-def join_keys(keys: DataFrame, purpose: str) -> DataFrame:
-    """Store the right side of a semi or anti join, and broadcast it if its count allows."""
-    keys = stored(keys, purpose)
+def stored_ids(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``stored``, for rows of a few numbers.
+
+    Shuffle partitions are sized for texts, so a file for each would hold next to nothing.
+    """
+    spark = rows.sparkSession
+    files = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 16)
+    return stored(rows.coalesce(files), purpose)
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Broadcast a stored table of ids in a join, if its count allows."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS.of(keys.sparkSession) else keys
+
+
+def join_keys(keys: DataFrame, purpose: str) -> DataFrame:
+    """Compute the right side of a join of ids, so that its size decides how it is joined."""
+    return broadcast_if_few(stored_ids(keys, purpose))

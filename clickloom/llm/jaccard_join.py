@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from clickloom.errors import SettingsError
 from clickloom.llm.components import connected_components
-from clickloom.llm.corpus import join_keys, one_row_per_id, stored, utf8_rows
+from clickloom.llm.corpus import (
+    broadcast_if_few,
+    join_keys,
+    one_row_per_id,
+    stored,
+    stored_ids,
+    utf8_rows,
+)
 from clickloom.llm.expressions import let
 from clickloom.llm.kernels.arrays import sorted_sets, sums, to_lists
 from clickloom.llm.kernels.texts import ALL_BUT_WHITESPACE, Words, text_blocks
@@ -52,8 +59,10 @@ class JaccardJoin:
         texts = utf8_rows(one_row_per_id(docs))
         profiles = stored(self._shingled(texts, self._counted_share()), "shingle-profiles")
         facts = (F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-        distinct = stored(profiles.where("size > 0").groupBy("digest", "size").agg(*facts), "sets")
-        links = self._links(self._shared_tokens(texts, self._linkable(profiles, distinct)), count_links)
+        distinct = profiles.where("size > 0").groupBy("digest", "size").agg(*facts)
+        distinct = stored_ids(distinct, "distinct-sets")
+        sets = self._shared_tokens(texts, self._linkable(profiles, distinct))
+        links = self._links(sets, complete=count_links)
 
         roots = connected_components(links.select("doc_id", "root").toDF("a", "b"))
         named = distinct.drop("size").join(roots.toDF("first_id", "root"), "first_id", "left")
@@ -115,7 +124,7 @@ class JaccardJoin:
         linkable = distinct.join(private, "first_id", "left").where(
             100 * possible >= self.percent * F.col("size")
         )
-        return stored(linkable.select(F.col("first_id").alias("doc_id"), "size", "copies"), "linkable")
+        return stored_ids(linkable.selectExpr("first_id AS doc_id", "size", "copies"), "linkable")
 
     def _shared_tokens(self, texts: DataFrame, linkable: DataFrame) -> DataFrame:
         """The linkable sets with the ``tokens`` that they share, rarest first, and a grouping key.
@@ -123,7 +132,7 @@ class JaccardJoin:
         The key is the least of a set's tokens that are about as frequent as its median one. Near
         copies agree on it, whereas their edits and any boilerplate have no say.
         """
-        chosen = texts.join(join_keys(linkable.select("doc_id"), "set-ids"), "doc_id", "left_semi")
+        chosen = texts.join(broadcast_if_few(linkable.select("doc_id")), "doc_id", "left_semi")
         sets = stored(self._shingled(chosen).select("doc_id", "tokens"), "shingle-sets")
         entries = sets.select("doc_id", F.explode("tokens").alias("token"))
         counts = stored(entries.groupBy("token").count().where("count > 1"), "shingle-counts")
@@ -149,7 +158,7 @@ class JaccardJoin:
             return groups.links()
         # Sets that are connected by now need no comparing with each other, so they group together.
         roots = connected_components(early.select("doc_id", "root").toDF("a", "b"))
-        roots = stored(roots.toDF("doc_id", "party"), "early-classes")
+        roots = stored_ids(roots.toDF("doc_id", "party"), "early-classes")
         large = roots.groupBy("party").count().where(F.col("count") > GROUP_SETS.of(sets.sparkSession))
         parties = roots.join(join_keys(large.select("party"), "parties"), "party", "left_semi")
         return early.union(TokenGroups.of(sets.join(parties, "doc_id", "left"), self.percent).links())

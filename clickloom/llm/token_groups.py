@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import stacked
-from clickloom.llm.corpus import stored
+from clickloom.llm.corpus import join_keys, stored, stored_ids
 from clickloom.llm.kernels.set_groups import SetGroup, open_groups, rows_of
 from clickloom.sizing import SizeSetting
 
@@ -25,7 +25,10 @@ GROUP_SETS = SizeSetting("spark.clickloom.llm.groupSets", 512)
 # Most tokens of all members of a group together. A larger set forms a group by itself.
 _GROUP_TOKENS = 1 << 19
 
-# With this many groups under one token, comparing each with the largest is worth a pass.
+# Salts come out uneven, so they aim below the limit.
+_SALTED_FILL = 0.9
+
+# With this many full groups under one token, comparing each with the largest is worth a pass.
 _CROWD = 8
 
 _GROUPS = (
@@ -51,7 +54,7 @@ class TokenGroups:
         """Group sets with the same ``likeness`` key, or the same non-null ``party``.
 
         Sets also have ``doc_id``, ``copies``, ``size``, and their shared ``tokens`` in one order for
-        all, rarest first. Dealing them out by range cuts a key with many sets into many groups.
+        all, rarest first. A key with too many sets is salted, so that its groups spread over tasks.
         """
         limit = GROUP_SETS.of(sets.sparkSession)
 
@@ -60,8 +63,15 @@ class TokenGroups:
                 rows = [_group_row(members, percent) for members in _runs(rows_of([batch]), limit)]
                 yield from pa.Table.from_pylist(rows).to_batches()
 
-        order = (F.coalesce("party", "likeness"), "doc_id")
-        in_order = sets.repartitionByRange(*order).sortWithinPartitions(*order)
+        keyed = sets.withColumn("key", F.coalesce("party", "likeness"))
+        large = keyed.groupBy("key").count().where(F.col("count") > limit)
+        salts = F.coalesce(F.ceil(F.col("count") / (_SALTED_FILL * limit)), F.lit(1))
+        in_order = (
+            keyed.join(join_keys(large, "large-keys"), "key", "left")
+            .withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))
+            .repartition("key", "salt")
+            .sortWithinPartitions("key", "salt", "doc_id")
+        )
         return cls(stored(in_order.mapInArrow(group_task, _GROUPS), "token-groups"), percent)
 
     def links(self) -> DataFrame:
@@ -82,8 +92,9 @@ class TokenGroups:
         """
         entries = self._entries("targets", "group_id", F.size("doc_ids").alias("members"))
         hub = F.max_by("group_id", F.struct("members", "group_id")).alias("hub")
-        hubs = entries.groupBy("token").agg(hub, F.count("*").alias("groups"))
-        hubs = stored(hubs.where(F.col("groups") >= _CROWD), "hubs")
+        hubs = entries.groupBy("token").agg(hub, F.sum("members").alias("sets"))
+        crowded = F.col("sets") >= _CROWD * GROUP_SETS.of(entries.sparkSession)
+        hubs = stored_ids(hubs.where(crowded), "hubs")
         if not hubs.count():
             return None
         return self._open(self._paired(entries.join(hubs, "token")["group_id", "hub"], "group_id"))
@@ -96,7 +107,7 @@ class TokenGroups:
         return self.groups.select(F.col(key).alias(side), *fields)
 
     def _paired(self, pairs: DataFrame, key: str) -> DataFrame:
-        pairs = stored(pairs.toDF("one", "other").distinct(), "group-pairs")
+        pairs = stored_ids(pairs.toDF("one", "other").distinct(), "group-pairs")
         return pairs.join(self._members(key, "one"), "one").join(self._members(key, "other"), "other")
 
     def _open(self, pairs: DataFrame) -> DataFrame:
@@ -121,7 +132,7 @@ class TokenGroups:
 def _runs(sets: Iterable[dict], limit: int) -> Iterator[list[dict]]:
     members, tokens, key = [], 0, None
     for row in sets:
-        own = (row["party"], row["likeness"] if row["party"] is None else None)
+        own = (row["party"], row["key"], row["salt"])
         tokens += len(row["tokens"])
         if members and (own != key or len(members) == limit or tokens > _GROUP_TOKENS):
             yield members
