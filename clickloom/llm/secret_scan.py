@@ -41,6 +41,9 @@ PATTERNS = (
 # The kind of the spans that only the model finds.
 RANDOM = "random"
 
+# Rulers, padding and other runs of a few characters are unlike identifiers, but not random.
+_LEAST_VARIETY = 8
+
 _KINDS = [*(pattern.kind for pattern in PATTERNS), RANDOM]
 
 
@@ -108,8 +111,10 @@ class SecretScanner:
                 self.model.log_ratio(secret).alias("evidence"),
             )
             rank = F.lit(_KINDS.index(pattern.kind)).alias("rank")
-            long_enough = F.length(secret) >= pattern.min_length
-            return F.when(long_enough, F.struct(start, rank, span.alias("span")))
+            fits = F.length(secret) >= pattern.min_length
+            if pattern.kind == RANDOM:
+                fits = F.size(F.array_distinct(F.split(secret, ""))) >= _LEAST_VARIETY
+            return F.when(fits, F.struct(start, rank, span.alias("span")))
 
         def narrowed(match: Column) -> Column:
             secret = F.regexp_extract(match["text"], pattern.pattern, pattern.group)
