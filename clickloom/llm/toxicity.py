@@ -104,7 +104,7 @@ def fit(
     then tag the words. Otherwise the words that set toxic documents apart are tagged in them.
 
     Labels with a null, and those of unknown documents, are ignored; an id that is labelled both
-    ways is toxic. Without any toxic example the model flags nothing.
+    ways is toxic. If no word can be tagged, as without labels, the model flags nothing.
     """
     sample, class_sizes = _sample(docs, labels, bounds, span_column)
     sample = sample.filter(cues.originals(words for words, _ in _labelled_words(sample)))
@@ -118,9 +118,10 @@ def fit(
             for words, toxic in _labelled_words(sample)
         ]
     crf = Crf.train([(chains, tags) for chains, tags, _ in steps])
+    if not any(tags.any() for _, tags, _ in steps):
+        return ToxicityModel(crf, np.append(np.zeros(_PEAKS), -30.0))
     summaries = [_summaries(crf.marginals(chains)[0], counts) for chains, _, counts in steps]
-    summaries = np.concatenate([np.zeros((0, _PEAKS + 1)), *summaries])
-    return ToxicityModel(crf, _calibrate(summaries, is_toxic, class_sizes))
+    return ToxicityModel(crf, _calibrate(np.concatenate(summaries), is_toxic, class_sizes))
 
 
 def _sample(
@@ -179,8 +180,6 @@ def _summaries(marginals: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _calibrate(summaries: np.ndarray, toxic: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     """Fit a ridge logistic regression by Newton's method, with the classes at their true shares."""
-    if not toxic.any():
-        return np.append(np.zeros(_PEAKS), -30.0)
     classes = toxic.astype(int)
     counts = (class_sizes / class_sizes.sum())[classes] / np.bincount(classes)[classes] * len(toxic)
     penalty = np.diag([0.3] * _PEAKS + [0.01])
