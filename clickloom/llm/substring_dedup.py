@@ -37,6 +37,7 @@ BUCKET_PIECES = SizeSetting("spark.clickloom.llm.bucketPieces", 24)
 _ANCHOR_SHARES = (0.33, 0.85, 1.0)
 
 _PIECES = "anchor bigint, doc_id bigint, start bigint, periodic boolean"
+_RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -59,8 +60,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     )
-    result = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
-    cut = texts.join(repeats, "doc_id", "left").mapInArrow(_cut_out, result)
+    cut = texts.join(stored(repeats, "repeats"), "doc_id", "left").mapInArrow(_cut_out, _RESULT)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
