@@ -10,22 +10,23 @@ buckets in which equal ones are sure to meet:
 4. The distinct pieces of an anchor form a bucket, and its suffix array tells which windows repeat.
    An anchor with too many, as at the edge of boilerplate, has them cut again by longer anchors.
 
-Hashes only route pieces. Bytes decide, so the result is exact.
+Anchors only route pieces; bytes decide, so the result is exact. Later copies of a whole text are
+known by their SHA-256 and need no cutting.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.errors import SettingsError
 from clickloom.functions.columns import stacked
-from clickloom.llm.corpus import one_row_per_id, stored, utf8_rows
+from clickloom.llm.corpus import broadcast_if_few, one_row_per_id, stored, stored_ids, utf8_rows
 from clickloom.llm.kernels import arrays
 from clickloom.llm.kernels.repeats import Pieces, merged_spans, repeated_windows
-from clickloom.llm.kernels.texts import BLOCK_BYTES, Texts, text_blocks
+from clickloom.llm.kernels.texts import Texts, text_blocks
 from clickloom.sizing import SizeSetting, shuffle_partitions
 
 WINDOW_BYTES = 100
@@ -36,6 +37,9 @@ BUCKET_PIECES = SizeSetting("spark.clickloom.llm.bucketPieces", 24)
 # The anchor's share of the window at each level. At the last, a bucket has but one content.
 _ANCHOR_SHARES = (0.33, 0.85, 1.0)
 
+# Buckets that are sorted side by side: enough to share the steps, few enough to stay in the cache.
+_SORT_BYTES = 256 << 10
+
 _PIECES = "anchor bigint, doc_id bigint, start bigint, periodic boolean"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
 
@@ -68,6 +72,8 @@ def _repeats(texts: DataFrame, window: int) -> DataFrame:
     """Spans of ``doc_id``, ``start`` and ``end`` that together cover what is to be removed."""
     limit = BUCKET_PIECES.of(texts.sparkSession)
     lengths = sorted({max(1, round(share * window)) for share in _ANCHOR_SHARES})
+    whole_copies = _whole_copies(texts, window)
+    texts = texts.join(broadcast_if_few(whole_copies), "doc_id", "left_anti")
     sources = texts.join(_lone_pieces(texts, window, lengths[0]), "doc_id", "left")
     sources = sources.withColumn("start", F.lit(0))
     all_pieces, all_firsts, buckets = [], [], []
@@ -78,23 +84,35 @@ def _repeats(texts: DataFrame, window: int) -> DataFrame:
             F.min(F.struct("doc_id", "start", "periodic")).alias("first")
         )
         firsts = stored(firsts.select("anchor", "text", "level", "first.*"), "distinct-pieces")
-        sizes = firsts.groupBy("anchor").agg((F.count("*") + F.count_if("periodic")).alias("size"))
-        sizes = stored(sizes.where("size > 1"), "bucket-sizes")
-        crowded = (F.col("size") > limit) & F.lit(anchor_bytes < window)
+        sizes = firsts.groupBy("anchor").count()
+        crowded = sizes.where((F.col("count") > limit) & F.lit(anchor_bytes < window))
+        crowded = stored_ids(crowded.select("anchor"), "crowded-anchors")
 
         all_pieces.append(pieces)
         all_firsts.append(firsts)
-        buckets.append(firsts.join(sizes.where(~crowded), "anchor", "left_semi"))
-        if not sizes.where(crowded).count():
+        if crowded.isEmpty():
+            buckets.append(firsts)
             break
-        sources = firsts.join(sizes.where(crowded), "anchor", "left_semi")
+        crowded = broadcast_if_few(crowded)
+        buckets.append(firsts.join(crowded, "anchor", "left_anti"))
+        sources = firsts.join(crowded, "anchor", "left_semi")
         sources = sources.withColumn("lone", F.lit(None).cast("array<bigint>"))
 
     copies = stacked(*all_pieces).select(
         "doc_id", "start", "level", (F.col("start") + F.length("text")).alias("end")
     )
     copies = copies.join(stacked(*all_firsts), ["doc_id", "start", "level"], "left_anti")
-    return stacked(copies.drop("level"), _compare(stacked(*buckets), window))
+    return stacked(whole_copies, copies.drop("level"), _compare(stacked(*buckets), window))
+
+
+def _whole_copies(texts: DataFrame, window: int) -> DataFrame:
+    """A span over each text of at least a window that a smaller id has too."""
+    digests = texts.where(F.length("text") >= window).selectExpr(
+        "doc_id", "0L AS start", "bigint(length(text)) AS end", "unhex(sha2(text, 256)) AS digest"
+    )
+    digests = stored(digests, "digests")
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    return stored_ids(digests.join(firsts, "doc_id", "left_anti").drop("digest"), "whole-copies")
 
 
 def _lone_pieces(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -107,10 +125,7 @@ def _lone_pieces(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     return (
         texts.mapInArrow(anchor_task, _PIECES)
         .groupBy("anchor")
-        .agg(
-            F.sum(F.col("periodic").cast("int") + 1).alias("uses"),
-            *(F.min(name).alias(name) for name in ("doc_id", "start")),
-        )
+        .agg(_uses(), *(F.min(name).alias(name) for name in ("doc_id", "start")))
         .where("uses = 1")
         .repartition("doc_id")
         .groupBy("doc_id")
@@ -118,6 +133,11 @@ def _lone_pieces(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     )
 
 
+def _uses() -> Column:
+    """How often an anchor occurs in a group of pieces, at the least."""
+    return F.sum(F.col("periodic").cast("int") + 1).alias("uses")
+
+
 def _cut(sources: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Cut each ``text``, which lies at ``start`` in its document, leaving out ``lone`` pieces."""
 
@@ -149,7 +169,7 @@ def _compare(pieces: DataFrame, window: int) -> DataFrame:
 
     def compare_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.portions(batch["bytes"].to_numpy(), BLOCK_BYTES):
+            for part in arrays.portions(batch["bytes"].to_numpy(), _SORT_BYTES):
                 buckets = batch["pieces"][part]
                 doc_ids, places, contents = buckets.flatten().flatten()
                 sizes = buckets.value_lengths().to_numpy()
@@ -163,7 +183,8 @@ def _compare(pieces: DataFrame, window: int) -> DataFrame:
     return (
         pieces.repartition(shuffle_partitions(pieces.sparkSession), "anchor")
         .groupBy("anchor")
-        .agg(in_order.alias("pieces"), F.sum(F.length("text")).alias("bytes"))
+        .agg(in_order.alias("pieces"), F.sum(F.length("text")).alias("bytes"), _uses())
+        .where("uses > 1")
         # Buckets are sorted side by side, which wastes least if they are of similar length.
         .sortWithinPartitions("bytes")
         .mapInArrow(compare_task, "doc_id bigint, start bigint, end bigint")
