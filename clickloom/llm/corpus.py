@@ -27,6 +27,11 @@ def utf8_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text_of().cast("binary").alias("text"))
 
 
+def expanded(rows: DataFrame, struct: Column) -> DataFrame:
+    """The fields of a struct as columns. Inside one, a caller's columns cannot clash with ours."""
+    return rows.select(struct.alias("row")).select("row.*")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Make ``doc_id`` a key: rows without one go, and of rows that share one, one stays.
 

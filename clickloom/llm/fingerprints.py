@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickloom.errors import SettingsError
 from clickloom.llm.blocks import by_block
-from clickloom.llm.corpus import BROADCAST_KEYS, stored, text_of
+from clickloom.llm.corpus import BROADCAST_KEYS, expanded, stored, text_of
 from clickloom.llm.kernels import arrays
 from clickloom.llm.kernels.texts import Texts, Words
 
@@ -51,7 +51,8 @@ class Lexicon:
             raise SettingsError("the band must be an ascending pair of non-negative numbers")
         total = docs.count()
         most, fewest = (round(total / math.exp(idf), 6) for idf in band)
-        counts = docs.select(F.explode(_term_lists(text_of())).alias("term")).groupBy("term").count()
+        uses = docs.select(F.explode(_term_lists(text_of())).alias("term"))
+        counts = uses.groupBy("term").count()
         in_band = counts.where(F.col("count").between(max(fewest, 2), most))
         terms = stored(in_band.select("term"), "lexicon")
         few = terms.count() <= BROADCAST_KEYS.of(docs.sparkSession)
@@ -63,8 +64,8 @@ class Lexicon:
         """Add the fingerprint of a text column; a column that is named like ``output`` is replaced.
 
         A fingerprint joins by dashes the signature of the whole lexicon and, for each series, those
-        of its subsets that hold a term of the text. A text without any term of the lexicon is signed
-        with all its words instead. Null texts, empty ones and those without words have one
+        of its subsets that hold a term of the text. A text without any term of the lexicon is
+        signed with all its words instead. Null texts, empty ones and those without words have one
         fingerprint. Texts are read whole, every row is kept as it is, also a repeated one, and no
         rows give no rows.
         """
@@ -80,16 +81,17 @@ class Lexicon:
             return rows.withColumn(output, by_block(sign_block, "string")(text))
         packed = rows.select(F.struct("*").alias("row"), F.sha2(text, 256).alias("digest"))
         signed = packed.join(self._sign_by_join(rows.select(text.alias("text"))), "digest")
-        return signed.select(F.col("row").withField(output, F.col("signed")).alias("r")).select("r.*")
+        return expanded(signed, F.col("row").withField(output, F.col("signed")))
 
     def _sign_by_join(self, texts: DataFrame) -> DataFrame:
-        """The same fingerprints per text digest, for a lexicon too large to be sent to all tasks."""
+        """The same fingerprints per text digest, for a lexicon too large to broadcast."""
 
         def sign_lists(lists: pa.Array) -> pa.Array:
             return _signatures(*arrays.from_lists(lists))
 
         terms = texts.distinct().select(
-            F.sha2("text", 256).alias("digest"), F.explode_outer(_term_lists(text_of())).alias("term")
+            F.sha2("text", 256).alias("digest"),
+            F.explode_outer(_term_lists(text_of())).alias("term"),
         )
         marked = terms.join(self.terms.withColumn("known", F.col("term")), "term", "left")
         known = F.collect_list("known")

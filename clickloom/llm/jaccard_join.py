@@ -139,7 +139,7 @@ class JaccardJoin:
         ranked = F.col("ranked")
         typical = let(
             ranked[(F.size(ranked) / 2).cast("int")]["count"],
-            lambda median: F.filter(ranked, lambda one: one["count"].between(median / 2, 2 * median)),
+            lambda usual: F.filter(ranked, lambda one: one["count"].between(usual / 2, 2 * usual)),
         )
         shared = (
             entries.join(counts, "token")
@@ -159,6 +159,8 @@ class JaccardJoin:
         # Sets that are connected by now need no comparing with each other, so they group together.
         roots = connected_components(early.select("doc_id", "root").toDF("a", "b"))
         roots = stored_ids(roots.toDF("doc_id", "party"), "early-classes")
-        large = roots.groupBy("party").count().where(F.col("count") > GROUP_SETS.of(sets.sparkSession))
-        parties = roots.join(join_keys(large.select("party"), "parties"), "party", "left_semi")
-        return early.union(TokenGroups.of(sets.join(parties, "doc_id", "left"), self.percent).links())
+        sizes = roots.groupBy("party").count()
+        large = sizes.where(F.col("count") > GROUP_SETS.of(sets.sparkSession)).select("party")
+        parties = roots.join(join_keys(large, "parties"), "party", "left_semi")
+        regrouped = TokenGroups.of(sets.join(parties, "doc_id", "left"), self.percent)
+        return early.union(regrouped.links())

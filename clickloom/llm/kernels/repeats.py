@@ -53,7 +53,9 @@ class Pieces(NamedTuple):
         return Texts(texts.data[positions], offsets_of(self.lengths))
 
 
-def repeated_windows(pieces: Texts, bucket_sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def repeated_windows(
+    pieces: Texts, bucket_sizes: np.ndarray, window: int
+) -> tuple[np.ndarray, ...]:
     """The piece, start and end of each run of windows that occur earlier in the same bucket.
 
     Equal windows are neighbours in the suffix array of their bucket's concatenated pieces.

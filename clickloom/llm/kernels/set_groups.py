@@ -47,7 +47,8 @@ class SetGroup(NamedTuple):
         rows = (members.cumsum() - 1)[owners(self.listed)[wanted]]
         strips, columns = np.divmod((common.cumsum() - 1)[self.cells[wanted]], _PRODUCT_TOKENS)
         for strip, start in enumerate(range(0, common.sum(), _PRODUCT_TOKENS)):
-            matrix = np.zeros((members.sum(), min(common.sum() - start, _PRODUCT_TOKENS)), np.float32)
+            width = min(common.sum() - start, _PRODUCT_TOKENS)
+            matrix = np.zeros((members.sum(), width), np.float32)
             matrix[rows[strips == strip], columns[strips == strip]] = 1
             yield matrix
 
@@ -75,7 +76,8 @@ def open_groups(one: SetGroup, other: SetGroup, percent: int) -> np.ndarray:
     left_roots, right_roots = _least_reachable(linked | same, left_ids, right_ids)
     rows = np.column_stack([left_ids, left_roots, linked @ other.copies[answers]])
     if one is not other:
-        rows = np.vstack([rows, np.column_stack([right_ids, right_roots, one.copies[queries] @ linked])])
+        answered = np.column_stack([right_ids, right_roots, one.copies[queries] @ linked])
+        rows = np.vstack([rows, answered])
     return rows[rows[:, 2] > 0]
 
 

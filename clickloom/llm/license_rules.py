@@ -168,11 +168,11 @@ VERSIONED_NAMES = _tier(
     ("cc-by", "cc", "cc by [1-4] [05]"),
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
     ("cc0", "cc commons", "(?:cc|creative commons) zero"),
-    ("cc-by-nc", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle nutzung)"),
+    ("cc-by-nc", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle)"),
     ("cc-by-nd", "namensnennung", "namensnennung keine ?bearbeitung(?:en)?"),
     ("cc-by-sa", "namensnennung", "namensnennung weitergabe unter gleichen bedingungen"),
     ("cc-by", "namensnennung", f"creative commons (?:lizenz )?namensnennung{_CC_V}"),
-    ("cc-by-nc", "commerciale", "(?:creative commons )?attribution pas d[ ’]utilisation commerciale"),
+    ("cc-by-nc", "commerciale", "attribution pas d[ ’]utilisation commerciale"),
     ("cc-by-nd", "attribution", "(?:creative commons )?attribution pas de modification"),
     ("cc-by-sa", "partage", "(?:creative commons )?attribution partage dans les mêmes conditions"),
     ("cc-by-nc", "atribución reconocimiento", "(?:atribución|reconocimiento) no ?comercial"),
@@ -312,7 +312,7 @@ RESTRICTIONS = _tier(
     ("non-commercial", "commercial noncommercial", f"{_NC} (?:use|purposes) only"),
     ("non-commercial", "commercial", "not (?:be used )?for commercial (?:use|purposes)"),
     ("research-only", "research academic", "for (?:research|academic) (?:use|purposes) only"),
-    ("no-training", "train training", "not be used (?:to train|for training) (?:ai|machine|models)"),
+    ("no-training", "train training", "not be used (?:to train|for training) (?:ai|models)"),
     ("no-training", "mining", "text and data mining (?:[^ ]+ ){0,6}(?:reserved|prohibited)"),
 )
 
@@ -342,7 +342,8 @@ HINTS = _tier(
     ("creative-commons", "commons", "creative commons"),
     ("creative-commons", "reserved", "some rights reserved"),
     ("public-domain", "domain", "public domain"),
-    ("public-domain", "gemeinfrei domaine dominio", "(?:gemeinfrei|domaine public|dominio público)"),
+    ("public-domain", "gemeinfrei", "gemeinfrei"),
+    ("public-domain", "domaine dominio", "(?:domaine public|dominio público)"),
     ("copyright", "copyright", f"copyright (?:c |© )?{_YEAR}(?: {_YEAR})?"),
     ("copyright", "©", f"© {_YEAR}(?: {_YEAR})?"),
     ("copyright", "urheberrechtlich", "urheberrechtlich geschützt"),

@@ -29,7 +29,7 @@ URL_RULES = (
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word quotations of benchmark items, and of which."""
+    """Which benchmark items each document quotes ten words of, and how many words that covers."""
     docs = read_table(spark, data_dir, "documents")
     index = PhraseIndex.build(docs, f"{work_folder(spark, 'index')}/postings")
     return contamination(index, read_table(spark, data_dir, "benchmark")).select(

@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 
 from clickloom.errors import SettingsError
 from clickloom.functions.columns import computed_once
-from clickloom.llm.corpus import text_of
+from clickloom.llm.corpus import expanded, text_of
 from clickloom.llm.expressions import let, pattern_matches, reach_before
 from clickloom.llm.secret_model import RandomnessModel
 
 
 class SecretPattern(NamedTuple):
-    """A kind of secret: the given group, which ends the match, if it is long enough."""
+    """A kind of secret: the given group, which ends the match, if it is long and varied enough."""
 
     kind: str
     pattern: str
     group: int
     min_length: int
+    min_variety: int = 1
 
 
 PATTERNS = (
@@ -91,10 +92,11 @@ class SecretScanner:
         row = F.col("row")
         for name in changes.keys() & docs.columns:
             row = row.withField(name, F.coalesce(changes[name], F.col("row")[name]))
-        return packed.select(row.alias("row")).select("row.*")
+        return expanded(packed, row)
 
     def spans(self, text: Column) -> Column:
-        tokens = SecretPattern(RANDOM, f"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}", 0, 1)
+        shape = f"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}"
+        tokens = SecretPattern(RANDOM, shape, 0, self.min_length, _LEAST_VARIETY)
         found = [self._matches(text, pattern) for pattern in PATTERNS]
         found.append(F.filter(self._matches(text, tokens), self._looks_random))
         return let(F.sort_array(F.concat(*found))["span"], _without_covered_tokens)
@@ -112,8 +114,7 @@ class SecretScanner:
             )
             rank = F.lit(_KINDS.index(pattern.kind)).alias("rank")
             fits = F.length(secret) >= pattern.min_length
-            if pattern.kind == RANDOM:
-                fits = F.size(F.array_distinct(F.split(secret, ""))) >= _LEAST_VARIETY
+            fits &= F.size(F.array_distinct(F.split(secret, ""))) >= pattern.min_variety
             return F.when(fits, F.struct(start, rank, span.alias("span")))
 
         def narrowed(match: Column) -> Column:
@@ -153,5 +154,7 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
         part = F.substring(wide, 4 * stretch[0] + 1, 4 * (stretch[1] - stretch[0]))
         return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), part), "UTF-32")
 
-    parts = let(F.encode(text, "UTF-32"), lambda wide: F.transform(stretches, lambda s: cut(wide, s)))
-    return F.array_join(parts, mask)
+    return let(
+        F.encode(text, "UTF-32"),
+        lambda wide: F.array_join(F.transform(stretches, lambda stretch: cut(wide, stretch)), mask),
+    )

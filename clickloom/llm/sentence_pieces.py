@@ -84,7 +84,7 @@ class Tokenizer:
                     texts = codec.decode(*from_lists(lists[part]))
                     yield pa.record_batch({"doc_id": batch["doc_id"][part], "text": texts})
 
-        typed = rows.select(F.col("doc_id").cast("bigint"), F.col("token_ids").cast("array<bigint>"))
+        typed = rows.selectExpr("bigint(doc_id)", "CAST(token_ids AS array<bigint>)")
         spelled = typed.mapInArrow(decode_task, "doc_id bigint, text binary")
         text = F.regexp_replace(F.make_valid_utf8(text_of()), f"^{self._lead}", "")
         return spelled.withColumn("text", text)
@@ -117,7 +117,8 @@ class _Codec:
         lattice = Lattice(Texts.of(encoded.dictionary), self._table)
         ids, counts = lattice.paths(self._rule.relax(lattice))
         starts, counts = offsets_of(counts)[words], counts[words]
-        return ids[ranges(starts, counts)], sums(counts, np.diff(bounds.searchsorted(texts.offsets)))
+        words_per_text = np.diff(bounds.searchsorted(texts.offsets))
+        return ids[ranges(starts, counts)], sums(counts, words_per_text)
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
         known = (ids >= 0) & (ids < len(self._spellings))

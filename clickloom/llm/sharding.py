@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.errors import SettingsError
+from clickloom.llm.corpus import expanded
 from clickloom.llm.expressions import number_array
 from clickloom.sources.tables import write_table
 
@@ -84,7 +85,7 @@ def place(
     slot = F.pmod(F.xxhash64(*key), F.lit(layout.slots)).cast("int")
     packed = rows.select(F.struct("*").alias("row"), slot.alias("slot"))
     placed = packed.join(F.broadcast(table), "slot")
-    return placed.select(F.col("row").withField(output, F.col("shard")).alias("row")).select("row.*")
+    return expanded(placed, F.col("row").withField(output, F.col("shard")))
 
 
 def write_shards(

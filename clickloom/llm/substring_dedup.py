@@ -6,7 +6,7 @@ buckets in which equal ones are sure to meet:
 1. Each window gets an anchor that depends on its content alone. Consecutive windows with the same
    anchor travel together as a piece of text.
 2. A piece whose anchor occurs nowhere else cannot repeat, and its bytes are never shuffled.
-3. Identical pieces are reduced to their first before the shuffle, which deals with floods of copies.
+3. Identical pieces are reduced to their first before the shuffle, which tames floods of copies.
 4. The distinct pieces of an anchor form a bucket, and its suffix array tells which windows repeat.
    An anchor with too many, as at the edge of boilerplate, has them cut again by longer anchors.
 
@@ -193,7 +193,8 @@ def _compare(pieces: DataFrame, window: int) -> DataFrame:
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, texts in text_blocks(batches):
-        (starts, counts), (ends, _) = (arrays.from_lists(block[name]) for name in ("starts", "ends"))
+        starts, counts = arrays.from_lists(block["starts"])
+        ends, _ = arrays.from_lists(block["ends"])
         rows, starts, ends = merged_spans(arrays.owners(counts), starts, ends)
         counts = np.bincount(rows, minlength=len(counts))
         kept = np.delete(texts.data, arrays.ranges(texts.offsets[rows] + starts, ends - starts))

@@ -53,8 +53,8 @@ class TokenGroups:
     def of(cls, sets: DataFrame, percent: int) -> "TokenGroups":
         """Group sets with the same ``likeness`` key, or the same non-null ``party``.
 
-        Sets also have ``doc_id``, ``copies``, ``size``, and their shared ``tokens`` in one order for
-        all, rarest first. A key with too many sets is salted, so that its groups spread over tasks.
+        Sets also have ``doc_id``, ``copies``, ``size``, and their shared ``tokens``, rarest first
+        in one order for all. A key with too many sets is salted, so its groups spread over tasks.
         """
         limit = GROUP_SETS.of(sets.sparkSession)
 
@@ -108,7 +108,9 @@ class TokenGroups:
 
     def _paired(self, pairs: DataFrame, key: str) -> DataFrame:
         pairs = stored_ids(pairs.toDF("one", "other").distinct(), "group-pairs")
-        return pairs.join(self._members(key, "one"), "one").join(self._members(key, "other"), "other")
+        for side in ("one", "other"):
+            pairs = pairs.join(self._members(key, side), side)
+        return pairs
 
     def _open(self, pairs: DataFrame) -> DataFrame:
         percent = self.percent

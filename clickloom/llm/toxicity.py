@@ -129,7 +129,7 @@ def _sample(
 ) -> tuple[pa.Table, np.ndarray]:
     """Whole labelled texts in the order of their ids' hashes, and the two classes' full sizes."""
     spans = [F.max(span_column).alias("spans")] if span_column else []
-    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"), *spans)
+    labels = labels.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"), *spans)
     labels = stored(labels.dropna(subset=["doc_id", "toxic"]), "labels")
     sizes = labels.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
 

@@ -46,7 +46,7 @@ def test_running_sums_and_match_offsets(spark):
     assert_rows(sums, [(len(values), list(accumulate(values))) for values in lists])
 
     text = "12𝔸é 3  456"
-    matches = spark.range(1).select(F.inline(expressions.pattern_matches(F.lit(text), F.lit(r"\d+"))))
+    matches = spark.tvf.inline(expressions.pattern_matches(F.lit(text), F.lit(r"\d+")))
     assert_rows(matches, [(*match.span(), match[0]) for match in re.finditer(r"\d+", text)])
 
 
@@ -78,7 +78,8 @@ def test_keys_are_broadcast_only_up_to_their_bound(spark, keys, is_broadcast):
 
 
 def test_chains_stars_and_random_links_get_their_least_ids(spark):
-    links = [(node, node + 1) for node in range(-20, 20)] + [(999, leaf) for leaf in range(100, 300)]
+    links = [(node, node + 1) for node in range(-20, 20)]
+    links += [(999, leaf) for leaf in range(100, 300)]
     links += np.random.default_rng(0).integers(2**40, 2**40 + 80, size=(60, 2)).tolist()
     links = [(one, other) for one, other in links if one != other]
     found = connected_components(table(spark, [*links, *links, (77, 77)], "a bigint, b bigint"))

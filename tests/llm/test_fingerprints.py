@@ -62,7 +62,8 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
 
 
 def test_odd_texts_are_like_themselves_and_read_to_the_end(spark, lexicon):
-    assert (likenesses(spark, lexicon, [(text, text or "") for text in ODD_TEXTS.values()]) == 1).all()
+    pairs = [(text, text or "") for text in ODD_TEXTS.values()]
+    assert (likenesses(spark, lexicon, pairs) == 1).all()
     long = "the " * 100_000
     assert likenesses(spark, lexicon, [(long + min(IN_BAND), long + max(IN_BAND))]) == 0
 

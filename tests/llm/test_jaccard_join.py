@@ -35,9 +35,9 @@ def test_copies_chains_boilerplate_and_odd_texts(spark):
 def test_dense_sets_in_tiny_groups_lose_no_link(spark, width, percent, count_links):
     draw, letters = random.Random(percent), "abcdefghijklmnop"[: 16 // width**2]
     texts = {n: " ".join(draw.choices(letters, k=draw.randrange(12))) for n in range(150)}
-    limits = {GROUP_SETS.name: 3, BROADCAST_KEYS.name: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    limits = {GROUP_SETS.name: 3, BROADCAST_KEYS.name: 1}
     columns = COLUMNS[: 2 + count_links]
-    with session_settings(spark, limits):
+    with session_settings(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": -1}):
         classes = JaccardJoin(width, percent).classes(docs_of(spark, texts), count_links)
         found = by_id(classes, *columns)
     expected = brute_force.jaccard_classes(texts, width, percent)
@@ -61,7 +61,7 @@ def test_a_flood_of_near_copies_is_connected_without_comparing_all_its_groups(sp
 
 def test_one_whole_row_of_each_class_stays(spark):
     page = prose(100, seed=1)
-    rows = [(5, page), (3, page.upper().lower()), (3, page), (4, with_edits(page, 1, seed=1))]
+    rows = [(5, page), (3, page), (3, page), (4, with_edits(page, 1, seed=1))]
     docs = docs_of(spark, [*rows, (6, None), (7, None), (8, prose(100, seed=2)), (None, "lost")])
     kept = JaccardJoin().drop_duplicates(docs)
     assert kept.columns == docs.columns

@@ -77,7 +77,8 @@ def test_ties_and_unreachable_pieces_are_settled_as_by_the_library(spark, tmp_pa
     draw = random.Random(algorithm)
     spellings = ["".join(letters) for size in (2, 3, 4) for letters in product("abé", repeat=size)]
     spellings = [*"▁abé", "▁▁", "▁a", "▁ab", *draw.sample(spellings, 70)]
-    path = write_model(tmp_path / "small.model", {s: -draw.randint(1, 6) for s in spellings}, algorithm)
+    scores = {spelling: -draw.randint(1, 6) for spelling in spellings}
+    path = write_model(tmp_path / "small.model", scores, algorithm)
     texts = {n: "".join(draw.choices("aaabbéé ?", k=draw.randrange(40))) for n in range(1_000)}
     found = by_id(Tokenizer(path).encode(docs_of(spark, texts)), "token_ids")
     assert found == dict(zip(texts, SentencePieceProcessor(path).encode(list(texts.values()))))
@@ -92,8 +93,9 @@ def test_the_space_mark_is_reported_as_lost_or_kept_as_bytes(spark, tokenizer, l
 def test_any_list_of_ids_can_be_decoded(spark, tokenizer, library):
     word = library.encode("word")
     lists = {1: None, 2: [], 3: [1, *word, 2], 4: [*word, -1, None, 2**40], 5: [*word, 3 + 0xC3]}
-    decoded = tokenizer.decode(table(spark, lists.items(), "doc_id bigint, token_ids array<bigint>"))
-    assert by_id(decoded, "text") == {1: "", 2: "", 3: "word", 4: "word" + " ⁇ " * 3, 5: "word\ufffd"}
+    rows = table(spark, lists.items(), "doc_id bigint, token_ids array<bigint>")
+    expected = {1: "", 2: "", 3: "word", 4: "word" + " ⁇ " * 3, 5: "word\ufffd"}
+    assert by_id(tokenizer.decode(rows), "text") == expected
 
 
 def test_repeated_rows_rows_without_an_id_and_no_rows(spark, tokenizer, library):

@@ -1,7 +1,7 @@
 """Suffix sorting and the removal of repeated passages, against brute force."""
 
-import hashlib
 import random
+from hashlib import sha256
 from itertools import pairwise
 
 import pyarrow as pa
@@ -24,7 +24,7 @@ STRINGS = st.lists(st.text("ab\0", max_size=80).map(str.encode) | st.binary(), m
 
 def assert_equals_brute_force(spark, texts: dict, window: int) -> None:
     found = by_id(remove_repeats(docs_of(spark, texts), window), "spans", "kept")
-    listed = {key: ([tuple(s.values()) for s in spans], kept) for key, (spans, kept) in found.items()}
+    listed = {n: ([tuple(s.values()) for s in spans], kept) for n, (spans, kept) in found.items()}
     assert listed == brute_force.without_repeats(texts, window)
 
 
@@ -49,7 +49,7 @@ def test_every_window_lies_in_one_piece_and_equal_ones_share_an_anchor(strings,
         assert periodic or len(contents) == len(starts)
         assert all(anchors.setdefault(content, own) == own for content in contents)
         places += [(row, at) for at in starts]
-    assert places == [(row, at) for row, s in enumerate(strings) for at in range(len(s) - window + 1)]
+    assert places == [(n, at) for n, s in enumerate(strings) for at in range(len(s) - window + 1)]
 
 
 def test_copies_passages_and_odd_texts(spark):
@@ -97,7 +97,7 @@ def test_no_rows_give_no_rows(spark):
 def test_the_query_equals_brute_force(spark, data_dir):
     texts = texts_in(data_dir)
     expected = {
-        doc_id: (sum(end - start for start, end in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        doc_id: (sum(end - start for start, end in spans), len(spans), sha256(kept).hexdigest())
         for doc_id, (spans, kept) in brute_force.without_repeats(texts).items()
     }
     found = queries.repeated_substrings(spark, data_dir)

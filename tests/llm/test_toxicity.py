@@ -13,7 +13,15 @@ from clickloom.llm import queries, toxicity
 from clickloom.llm.kernels.crf import Chains, Crf
 from tests.building import table
 from tests.comparing import records, tuples
-from tests.llm.samples import ODD_TEXTS, by_id, docs_of, prose, with_clashes, with_edits, write_tables
+from tests.llm.samples import (
+    ODD_TEXTS,
+    by_id,
+    docs_of,
+    prose,
+    with_clashes,
+    with_edits,
+    write_tables,
+)
 
 INSULTS = ["zonkwit", "quxhead", "wrzlbag"]
 LABELS = "doc_id bigint, toxic int"
@@ -96,15 +104,19 @@ def test_labelled_spans_teach_words_that_offend_only_in_context(spark):
 
 def test_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
     harmless = "quince medlar sloe rowan damson"
-    copies = {1000 + n: with_edits(f"{TEXTS[0]} {harmless} {prose(200, 7)}", 1, n) for n in range(100)}
+    original = f"{TEXTS[0]} {harmless} {prose(200, 7)}"
+    copies = {1000 + n: with_edits(original, 1, n) for n in range(100)}
     labels = table(spark, TRUTH + [(doc_id, 1) for doc_id in copies], LABELS)
     model = toxicity.fit(docs_of(spark, TEXTS | copies), labels)
     assert by_id(model.score(docs_of(spark, {1: harmless})), "score")[1] < toxicity.THRESHOLD
 
 
-@pytest.mark.parametrize("bounds", [toxicity.SampleBounds(20), toxicity.SampleBounds(text_bytes=4000)])
+@pytest.mark.parametrize(
+    "bounds", [toxicity.SampleBounds(documents=20), toxicity.SampleBounds(text_bytes=4000)]
+)
 def test_the_sample_keeps_to_its_bounds(spark, bounds):
-    sample, sizes = toxicity._sample(docs_of(spark, TEXTS), table(spark, TRUTH, LABELS), bounds, None)
+    docs, labels = docs_of(spark, TEXTS), table(spark, TRUTH, LABELS)
+    sample, sizes = toxicity._sample(docs, labels, bounds, None)
     assert sizes.tolist() == [350, 50]
     for toxic in (False, True):
         own = [len(row["text"]) for row in sample.to_pylist() if row["toxic"] == toxic]
@@ -113,7 +125,13 @@ def test_the_sample_keeps_to_its_bounds(spark, bounds):
 
 @pytest.mark.parametrize(
     "texts, labels",
-    [({}, []), (TEXTS, []), (TEXTS, [(1, 0)]), (TEXTS, [(0, 1)]), ({1: "", 2: None}, [(1, 1), (2, 0)])],
+    [
+        ({}, []),
+        (TEXTS, []),
+        (TEXTS, [(1, 0)]),
+        (TEXTS, [(0, 1)]),
+        ({1: "", 2: None}, [(1, 1), (2, 0)]),
+    ],
 )
 def test_without_anything_to_tell_the_classes_apart_nothing_is_flagged(spark, texts, labels):
     model = toxicity.fit(docs_of(spark, texts), table(spark, labels, LABELS))
