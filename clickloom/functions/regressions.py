@@ -53,7 +53,7 @@ def read_block(content: bytes | pa.Buffer) -> pa.Table:
 class Regressions:
     """Finds each id's vector from the vectors that it has rated, or been rated by.
 
-    Vectors are sent between tasks and multiplied as ``number_type``.
+    Vectors are sent between tasks as ``number_type``, and always multiplied in double precision.
     """
 
     rank: int
@@ -65,9 +65,9 @@ class Regressions:
         rated = read_block(block["content"][0].as_buffer())
         sources = np.frombuffer(b"".join(parcels["ids"].to_pylist()), np.int64)
         vectors = np.frombuffer(b"".join(parcels["vectors"].to_pylist()), self.number_type)
-        vectors = vectors.reshape(-1, self.rank)
+        vectors = vectors.reshape(-1, self.rank).astype(np.float64)
         places = pc.index_in(pc.list_flatten(rated["others"]), pa.array(sources)).to_numpy()
-        ratings = pc.list_flatten(rated["ratings"]).to_numpy().astype(self.number_type)
+        ratings = pc.list_flatten(rated["ratings"]).to_numpy()
         counts = pc.list_value_length(rated["others"]).to_numpy().astype(np.int64)
         starts = np.cumsum(counts) - counts
 
@@ -83,7 +83,7 @@ class Regressions:
         moments = np.empty((is_piece.sum(), self.rank + 1, self.rank + 1))
         for piece, (start, count) in enumerate(zip(starts[is_piece], counts[is_piece])):
             own = slice(start, start + count)
-            equations = np.column_stack([vectors[places[own]], ratings[own]]).astype(np.float64)
+            equations = np.column_stack([vectors[places[own]], ratings[own]])
             moments[piece] = equations.T @ equations
 
         others_size = np.add.reduceat(np.einsum("ij,ij->i", vectors, vectors)[places], starts)

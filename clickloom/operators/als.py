@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -15,8 +14,7 @@ from clickloom.operators.least_squares import HalfStep, RatingBlocks, RatingsSha
 from clickloom.operators.model import FactorModel
 from clickloom.session import concurrently
 from clickloom.settings import AlsSettings
-from clickloom.sizing import BLOCK_RATINGS
-from clickloom.sources.workspace import materialize, shared_root
+from clickloom.sources.workspace import materialize
 
 # Iterations after which the vectors are written out, so that a lost executor costs no more.
 _CHECKPOINT_INTERVAL = 5
@@ -46,19 +44,14 @@ def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMode
 def fit_each(ratings: DataFrame, grid: Sequence[AlsSettings]) -> list[FactorModel]:
     """Fit one model per setting, side by side, on ratings that are laid out only once.
 
-    Spark's ALS has the least overhead per iteration, so it gets the tables of up to one block that
-    it can take. All others go to ``least_squares``, which is faster per rating, takes 64-bit ids
-    and splits hot ones. Both minimise the same loss.
+    The start depends on the seed and the ids alone, and every step is exact. So however the ratings
+    are cut into blocks, the model is the same up to rounding.
     """
     spark = ratings.sparkSession
     shape = RatingsShape.of(ratings)
     if not shape.ratings:
         return [FactorModel.empty(spark, settings.rank) for settings in grid]
-    if shape.has_wide_ids or shape.hot_sides or shape.ratings > BLOCK_RATINGS.of(spark):
-        fit_one = partial(_fit_in_blocks, *_both_sides(ratings, shape))
-    else:
-        shared_root(spark)
-        fit_one = partial(_fit_with_mllib, ratings, shape)
+    fit_one = partial(_fit_in_blocks, *_both_sides(ratings, shape))
     return concurrently(spark, *(partial(fit_one, settings) for settings in grid))
 
 
@@ -104,22 +97,6 @@ def describe_vectors(model: FactorModel, ratings: DataFrame) -> DataFrame:
     return stacked(described("user", model.users), described("item", model.items))
 
 
-def _fit_with_mllib(ratings: DataFrame, shape: RatingsShape, settings: AlsSettings) -> FactorModel:
-    fitted = ALS(
-        rank=settings.rank,
-        maxIter=settings.max_iter,
-        regParam=settings.reg_param,
-        seed=settings.seed,
-        numUserBlocks=shape.blocks,
-        numItemBlocks=shape.blocks,
-    ).fit(ratings.selectExpr("user_id AS user", "item_id AS item", "rating"))
-    return FactorModel(
-        fitted.userFactors.selectExpr("bigint(id) AS user_id", "features"),
-        fitted.itemFactors.selectExpr("bigint(id) AS item_id", "features"),
-        settings.rank,
-    )
-
-
 def _both_sides(ratings: DataFrame, shape: RatingsShape) -> list[RatingBlocks]:
     return concurrently(
         ratings.sparkSession,
@@ -137,7 +114,11 @@ def _fit_in_blocks(users: RatingBlocks, items: RatingBlocks, settings: AlsSettin
     )
     start = users.needed().withColumn("features", draws).drop("onward")
     solver = Regressions(settings.rank, settings.reg_param, number_type="float32")
-    return _alternate(users, items, start, solver, settings.max_iter).model
+    model = _alternate(users, items, start, solver, settings.max_iter).model
+    # Models are saved in single precision, and should predict the same before and after.
+    rounded = F.col("features").cast("array<float>")
+    sides = (side.withColumn("features", rounded) for side in (model.users, model.items))
+    return FactorModel(*sides, settings.rank)
 
 
 def _alternate(

@@ -32,7 +32,7 @@ _LEAST_BLOCK_RATINGS = 20_000
 
 @dataclass(frozen=True)
 class RatingsShape:
-    """What the fitting methods need to know about a ratings table.
+    """How a ratings table is cut into blocks.
 
     An id with more than ``piece_ratings`` ratings is hot, and is cut into pieces of that size.
     """
@@ -41,7 +41,6 @@ class RatingsShape:
     blocks: int
     piece_ratings: int
     hot_sides: frozenset[str]
-    has_wide_ids: bool
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "RatingsShape":
@@ -51,18 +50,14 @@ class RatingsShape:
             .groupBy("side", "id")
             .count()
             .groupBy("side")
-            .agg(
-                F.sum("count").alias("total"),
-                F.max("count").alias("most"),
-                F.bool_or(~F.col("id").between(-(2**31), 2**31 - 1)).alias("wide"),
-            )
+            .agg(F.sum("count").alias("total"), F.max("count").alias("most"))
             .collect()
         )
         total = sides[0].total if sides else 0
         blocks = _block_count(spark, total)
         piece = max(SEGMENT_ROWS.of(spark), math.ceil(total / blocks / 2))
         hot_sides = frozenset(side.side for side in sides if side.most > piece)
-        return cls(total, blocks, piece, hot_sides, any(side.wide for side in sides))
+        return cls(total, blocks, piece, hot_sides)
 
 
 def _block_count(spark: SparkSession, ratings: int) -> int:

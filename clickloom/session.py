@@ -24,8 +24,6 @@ def create_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
-        # Otherwise every fit by MLlib leaves its last checkpoint in the shared folder.
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Lets all streams and steps of a job share their generated code, compiled once.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",

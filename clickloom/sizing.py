@@ -1,4 +1,4 @@
-"""Bounds on what one task or one broadcast holds. They change plans, never results."""
+"""Bounds on what one task or one broadcast holds. They change plans, but no exact result."""
 
 from dataclasses import dataclass
 

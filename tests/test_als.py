@@ -11,7 +11,9 @@ from clickloom.operators.least_squares import RatingBlocks, RatingsShape
 from clickloom.plans.refresh import add_new_users, warm_start
 from clickloom.queries import training
 from clickloom.queries.ratings_sql import PAIR_RATINGS
+from clickloom.session import session_settings
 from clickloom.settings import AlsSettings
+from clickloom.sizing import BLOCK_RATINGS, SEGMENT_ROWS
 from clickloom.sources.models import load_model, save_model
 from clickloom.sources.tables import INTERACTIONS, USER_FACTORS
 from tests import brute_force
@@ -67,6 +69,17 @@ def test_the_seed_alone_decides_a_fit(spark, first_user):
     assert not np.allclose(other[first_user], first[first_user], atol=1e-2)
 
 
+def test_sizing_settings_change_no_prediction(spark, small_dir):
+    ratings = ratings_table(spark, ratings_in(small_dir))
+    shapes, predictions = [], []
+    for limits in ({}, {BLOCK_RATINGS.name: 100, SEGMENT_ROWS.name: 10}):
+        with session_settings(spark, limits):
+            shapes.append(RatingsShape.of(ratings))
+            predictions.append([row[-1] for row in tuples(als.fit(ratings).predict(ratings))])
+    assert shapes[0].blocks < shapes[1].blocks and shapes[0].hot_sides < shapes[1].hot_sides
+    assert predictions[1] == pytest.approx(predictions[0], abs=1e-5)
+
+
 def test_a_saved_model_predicts_the_same_and_drops_unknown_ids(spark, tmp_path):
     rated = [(1, 1, 5.0), (1, 2, 1.0), (2, 1, 3.0)]
     model = als.fit(ratings_table(spark, rated), QUICK)
@@ -140,6 +153,7 @@ def test_folding_in_solves_the_missing_users_and_keeps_the_others(spark, awkward
     own = {user: [pair for pair in usable if pair[0] == user] for user in expected}
     fits = [(u, len(pairs), brute_force.rmse(pairs, expected, items)) for u, pairs in own.items()]
     assert_rows(added.drop("features"), fits)
+    assert_rows(training.als_fold_in_users(spark, awkward_dir), tuples(added))
     written = USER_FACTORS.read(spark, str(tmp_path))
     assert written.count() == len(users | expected)
     assert_same_vectors(vectors_of(written), users | expected, within=1e-6)

@@ -16,9 +16,9 @@ from clickloom.queries.evaluation import compare_models_on_holdout
 from clickloom.queries.topic_sql import VALID_INTERACTIONS
 from clickloom.settings import AlsSettings
 from clickloom.sources.models import load_model, served_table
-from clickloom.sources.tables import INTERACTIONS
+from clickloom.sources.tables import APP_EVENTS, INTERACTIONS
 from tests import brute_force
-from tests.building import interactions
+from tests.building import app_event, interactions, table
 from tests.comparing import assert_rows, records, run_sql, tuples
 
 QUICK = training.Recipe(AlsSettings(rank=4, max_iter=3))
@@ -74,8 +74,40 @@ def test_the_report_describes_the_two_written_models(spark, data_dir, tmp_path):
     }
     assert list(report) == list(expected)
     assert report == pytest.approx(expected)
-    independent = brute_force.independent_fit(train + validation)
-    assert report["test_rmse"] == pytest.approx(brute_force.rmse(test, *independent), rel=0.1)
+    for name, held, seen in (("validation", validation, train), ("test", test, train + validation)):
+        independent = brute_force.rmse(held, *brute_force.independent_fit(seen))
+        assert len(held) >= 100 and report[f"{name}_rmse"] == pytest.approx(independent, rel=0.1)
+
+
+def test_the_three_hold_out_queries_tell_of_the_same_models(spark, small_dir):
+    [report] = records(queries.train_and_evaluate_job(spark, small_dir))
+    predictions = tuples(queries.als_holdout_predictions(spark, small_dir))
+    for name in ("validation", "test"):
+        errors = [rating - predicted for *_, own, rating, predicted in predictions if own == name]
+        assert len(errors) == report[f"{name}_pairs"]
+        assert math.sqrt(np.mean(np.square(errors))) == pytest.approx(report[f"{name}_rmse"])
+    hits = [row[-1] for row in tuples(queries.train_and_recommend_job(spark, small_dir))]
+    assert len(hits) == 5 * report["test_users"]
+    assert np.mean(hits) == pytest.approx(report["precision_at_5"])
+
+
+def test_each_searched_setting_validates_like_an_independent_fit(spark, data_dir):
+    train, validation, _ = sets_in(data_dir)
+    rows = records(queries.als_parameter_search(spark, data_dir))
+    assert len(rows) == 6
+    for row in rows:
+        independent = brute_force.independent_fit(train, row["model_rank"], row["reg_param"])
+        expected = brute_force.rmse(validation, *independent)
+        assert row["validation_rmse"] == pytest.approx(expected, rel=0.15)
+
+
+def test_an_item_known_only_from_the_newest_events_is_not_recommended(spark, tmp_path):
+    history = [(1, 1, "view", 0), *((2, item, "view", 0) for item in (1, 2, 3))]
+    newest = [app_event(0, 1, "view", 9, item_id=2), app_event(1, 3, "view", 9, item_id=4)]
+    interactions(spark, history).write.parquet(INTERACTIONS.path(str(tmp_path)))
+    table(spark, newest, APP_EVENTS.schema).write.parquet(APP_EVENTS.path(str(tmp_path)))
+    listed = queries.als_top_five_all_users(spark, str(tmp_path)).select("user_id", "item_id")
+    assert_rows(listed, [(1, 3), (1, 4), (2, 4), (3, 1), (3, 2), (3, 3)])
 
 
 def test_recommendations_mark_the_held_out_item(spark, awkward_dir, tmp_path):
@@ -166,6 +198,8 @@ def test_each_scheduled_run_trains_on_all_that_was_landed_before_it(spark, small
     assert 0 < first["total_interactions"] < last["total_interactions"] == landed
     pairs = last["train_pairs"] + last["validation_pairs"] + last["test_pairs"]
     assert pairs == run_sql(ratings_sql.TOPIC_RATINGS, small_dir).num_rows
+    [at_once] = records(queries.topic_to_evaluation_job(spark, small_dir))
+    assert at_once | {"run_no": 2} == pytest.approx(last)
 
 
 def test_a_schedule_keeps_its_pace_and_does_not_make_up_for_missed_ticks(monkeypatch):
