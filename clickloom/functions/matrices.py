@@ -15,6 +15,9 @@ _TILE_ITEMS = 4096
 # Up to this list length, taking the maximum again and again is faster than sorting.
 _SHORT_LIST = 16
 
+# Pairs of a user and a cell that are rated at once.
+_RATED_CELLS = 1 << 22
+
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(-1, width)
@@ -25,11 +28,25 @@ def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype("i4"), values.ravel())
 
 
-def best_items(users: pa.Table, item_ids: np.ndarray, items: np.ndarray, count: int) -> pa.Table:
+def exact_search(
+    users: pa.Table, items: pa.Table, rank: int, count: int, decimals: int | None = None
+) -> pa.Table:
+    ids, vectors = items["item_id"].to_numpy(), as_matrix(items["features"], rank)
+    return best_items(users, ids, vectors, count, decimals)
+
+
+def best_items(
+    users: pa.Table,
+    item_ids: np.ndarray,
+    items: np.ndarray,
+    count: int,
+    decimals: int | None = None,
+) -> pa.Table:
     """Each user's best items outside their ``known`` list. The ids ascend; lower ones win ties.
 
     The items are scored in tiles, longest vectors first. No score exceeds the product of the two
     lengths, so a user drops out once the remaining items are too short to enter their list.
+    With ``decimals``, scores are rounded before they are compared.
     """
     vectors, known = as_matrix(users["features"], items.shape[1]), users["known"].combine_chunks()
     reach = np.linalg.norm(vectors, axis=1) * ROUNDING_MARGIN
@@ -39,11 +56,52 @@ def best_items(users: pa.Table, item_ids: np.ndarray, items: np.ndarray, count:
     for tile in np.unique(tiles):
         own = tiles == tile
         rows = np.flatnonzero(reach * lengths[own].max() >= scores[:, -1])
-        found = _best_in_tile(vectors[rows], known.take(rows), item_ids[own], items[own], count)
+        asking = vectors[rows], known.take(rows)
+        found = _best_in_tile(*asking, item_ids[own], items[own], count, decimals)
         ids[rows], scores[rows] = _merged((ids[rows], scores[rows]), found) if tile else found
-    filled = scores > -np.inf
-    lists = (as_lists(values[filled], filled.sum(axis=1)) for values in (ids, scores))
-    return pa.table([users["user_id"], *lists], ["user_id", "item_ids", "scores"]).combine_chunks()
+    return _as_table(users, (ids, scores))
+
+
+def nearly_best_items(
+    users: pa.Table,
+    item_ids: np.ndarray,
+    items: np.ndarray,
+    cells: np.ndarray,
+    count: int,
+    optimism: float,
+) -> tuple[pa.Table, int]:
+    """Like ``best_items``, from the promising cells only; also gives the number of dot products.
+
+    A cell promises the score of its centre plus ``optimism`` standard deviations of what its
+    farthest item may add. Users open their best cell, then the next few, then all others, but
+    always only those that promise to beat the last of their list.
+    """
+    vectors, known = as_matrix(users["features"], items.shape[1]), users["known"].combine_chunks()
+    ids, scores = _empty_lists(len(vectors), count)
+    if not len(items):
+        return _as_table(users, (ids, scores)), 0
+    order = np.argsort(cells, kind="stable")
+    members = np.split(order, np.unique(cells[order], return_index=True)[1][1:])
+    centres = np.array([items[own].mean(axis=0) for own in members])
+    offsets = [items[own] - centre for own, centre in zip(members, centres)]
+    radii = np.array([np.linalg.norm(own, axis=1).max() for own in offsets])
+    scatter = sum(own.T @ own for own in offsets)
+    deviations = np.sqrt(np.abs((vectors @ scatter * vectors).sum(axis=1)) / (scatter.trace() or 1))
+
+    products, step = len(vectors) * len(centres), max(1, _RATED_CELLS // len(centres))
+    for first in range(0, len(vectors), step):
+        some = slice(first, first + step)
+        promised = vectors[some] @ centres.T + optimism * np.outer(deviations[some], radii)
+        for cut in np.sort(promised)[:, [-1, -min(6, len(centres)), 0]].T:
+            opened = (promised >= cut[:, None]) & (promised > scores[some, -1:])
+            promised[opened] = -np.inf
+            for cell in np.flatnonzero(opened.any(axis=0)):
+                rows, own = first + np.flatnonzero(opened[:, cell]), members[cell]
+                asking = vectors[rows], known.take(rows)
+                found = _best_in_tile(*asking, item_ids[own], items[own], count)
+                ids[rows], scores[rows] = _merged((ids[rows], scores[rows]), found)
+                products += len(rows) * len(own)
+    return _as_table(users, (ids, scores)), products
 
 
 # The item ids and the scores of some users' lists. An unused place scores minus infinity.
@@ -54,6 +112,13 @@ def _empty_lists(users: int, count: int) -> _Lists:
     return np.zeros((users, count), np.int64), np.full((users, count), -np.inf)
 
 
+def _as_table(users: pa.Table, lists: _Lists) -> pa.Table:
+    filled = lists[1] > -np.inf
+    columns = [as_lists(values[filled], filled.sum(axis=1)) for values in lists]
+    table = pa.table([users["user_id"], *columns], ["user_id", "item_ids", "scores"])
+    return table.combine_chunks()
+
+
 def _merged(first: _Lists, second: _Lists) -> _Lists:
     ids, scores = map(np.hstack, zip(first, second))
     best = np.lexsort((ids, -scores))[:, : ids.shape[1] // 2]
@@ -61,13 +126,20 @@ def _merged(first: _Lists, second: _Lists) -> _Lists:
 
 
 def _best_in_tile(
-    users: np.ndarray, known: pa.ListArray, item_ids: np.ndarray, items: np.ndarray, count: int
+    users: np.ndarray,
+    known: pa.ListArray,
+    item_ids: np.ndarray,
+    items: np.ndarray,
+    count: int,
+    decimals: int | None = None,
 ) -> _Lists:
     ids, best = _empty_lists(len(users), count)
     copies, originals = _repeated(items)
     width, step = min(count, len(items)), max(8, WORKING_CELLS // len(items))
     for rows in (slice(first, first + step) for first in range(0, len(users), step)):
         scores = users[rows] @ items.T
+        if decimals is not None:
+            scores.round(decimals, out=scores)
         # A matrix product may round its columns differently, but equal vectors have to tie.
         scores[:, copies] = scores[:, originals]
         scores[_places_of(known[rows], item_ids)] = -np.inf

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickloom.errors import SettingsError
 from clickloom.functions.columns import computed_once
-from clickloom.functions.matrices import ROUNDING_MARGIN, as_matrix, best_items
+from clickloom.functions.matrices import ROUNDING_MARGIN, exact_search
 from clickloom.functions.vectors import norm
 from clickloom.operators.lists import LISTS_SCHEMA, best_lists, list_rows
 from clickloom.operators.skew import TASK, deal_out, rank_descending
@@ -30,12 +30,12 @@ from clickloom.sources.workspace import materialize
 _LEAST_BLOCK_USERS = 2_000
 _MOST_BLOCK_USERS = 50_000
 
-# Gives the lists of a block of users, from the ids and vectors of a block of items.
+# Gives lists of a given length for a block of users, from a block of items in the order of ids.
 Search = Callable[..., pa.Table]
 
 
 class Catalogue:
-    """Item vectors, prepared once for any number of searches."""
+    """Item vectors, prepared once for any number of searches. Those see all the items' columns."""
 
     def __init__(self, items: DataFrame, rank: int, shard_items: int | None = None) -> None:
         spark = items.sparkSession
@@ -48,27 +48,26 @@ class Catalogue:
             sharded = items.withColumn("shard", F.lit(0))
         head, self._tail = sharded.where("shard = 0"), sharded.where("shard > 0")
         self._head_ids = head.select("item_id")
-        table = head.select("item_id", "features").toArrow().sort_by("item_id")
-        ids, vectors = table["item_id"].to_numpy(), as_matrix(table["features"], rank)
-        self._head = spark.sparkContext.broadcast((ids, vectors))
+        self._head = spark.sparkContext.broadcast(head.toArrow().sort_by("item_id"))
 
     def best_for(
         self,
         users: DataFrame,
         count: int,
         known: DataFrame | None = None,
-        search: Search = best_items,
+        search: Search | None = None,
     ) -> DataFrame:
         """One row of ``user_id, item_ids, scores`` per user, by falling score and then rising id.
 
-        A list leaves out the user's ``known`` pairs, which may repeat. With the default ``search``
-        it is shorter than ``count``, even empty, only if no more items are eligible.
+        A list leaves out the user's ``known`` pairs, which may repeat. The default search is exact.
+        A list is shorter than ``count``, even empty, only if no more items are eligible.
         """
         if count < 1:
             raise SettingsError("a list must have room for at least one item")
         if known is None:
             known = no_rows(users.sparkSession, "user_id bigint, item_id bigint")
-        users, search = users.select("user_id", "features"), partial(search, count=count)
+        users = users.select("user_id", "features")
+        search = partial(search or partial(exact_search, rank=self._rank), count=count)
         from_head = self._search_head(users, known, search)
         if self._shards <= 1:
             return from_head
@@ -91,7 +90,7 @@ class Catalogue:
 
         def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from search(pa.table(batch), *head.value).to_batches()
+                yield from search(pa.table(batch), head.value).to_batches()
 
         in_head = known.join(F.broadcast(self._head_ids), "item_id", "left_semi")
         # User rows are small but costly, so their spread must not be left to their size in bytes.
@@ -107,11 +106,10 @@ class Catalogue:
 
     def _search_tail(self, unsettled: DataFrame, known: DataFrame, search: Search) -> DataFrame:
         """Let every shard meet its visitors in blocks, each with a copy of the shard."""
-        rank, blocks = self._rank, self._blocks_of_shard(unsettled)
+        blocks = self._blocks_of_shard(unsettled)
 
         def search_block(users: pa.Table, items: pa.Table) -> pa.Table:
-            items = items.sort_by("item_id")
-            return search(users, items["item_id"].to_numpy(), as_matrix(items["features"], rank))
+            return search(users, items.sort_by("item_id"))
 
         each_shard = F.explode(F.sequence(F.lit(1), "last_shard")).alias("shard")
         visitors = _with_known(
@@ -121,7 +119,7 @@ class Catalogue:
         ).withColumn("block", F.pmod(F.hash("user_id"), blocks))
         copies = self._tail.where(blocks > 0).select(
             # The visitors descend from the same items, whose columns must be told apart from these.
-            *(F.col(name).alias(name) for name in ("shard", "item_id", "features")),
+            *(F.col(name).alias(name) for name in self._tail.columns),
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
         )
         left, right = (
@@ -148,11 +146,10 @@ def _with_known(users: DataFrame, known: DataFrame, keys: list[str]) -> DataFram
 
 def _cut_into_shards(items: DataFrame, rank: int, shard_items: int) -> DataFrame:
     """Number the items from the longest vector down, and give each run of them a ``shard``."""
-    measured = materialize(
-        items.select("item_id", "features", norm("features", rank).alias("length")), "items"
-    ).withColumn("catalogue", F.lit(0))
+    measured = materialize(items.withColumn("length", norm("features", rank)), "items")
+    measured = measured.withColumn("catalogue", F.lit(0))
     # Ranking needs integers. Their rounding is harmless: each shard's bound is measured later.
     by_length = [F.floor(F.log1p("length") * 1e12), F.col("item_id")]
     numbered = rank_descending(measured, "catalogue", by_length, "place")
     shard = F.expr(f"int((place - 1) div {shard_items})").alias("shard")
-    return materialize(numbered.select("item_id", "features", "length", shard), "shards")
+    return materialize(numbered.select(*items.columns, "length", shard), "shards")

@@ -1,64 +1,63 @@
 """Nearly the best items per user, from scoring a small part of the catalogue for each.
 
-Users are grouped into tastes by the direction of their vectors, and a user scores only the items
-that lie far enough in their taste's direction. How far that is gets measured, on a sample of users
-whose exact lists are computed for comparison.
+Spark clusters all item vectors into cells, whose number grows with the square root of the
+catalogue. A user scores the cells' centres, and then only the items of the promising cells.
 """
 
-from functools import partial
+import math
 
 import pyarrow as pa
+from pyspark import Accumulator
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.matrices import as_matrix
-from clickloom.functions.tastes import Tastes
+from clickloom.functions.matrices import as_matrix, nearly_best_items
 from clickloom.operators.catalogue import Catalogue
-from clickloom.operators.lists import list_rows
 from clickloom.operators.model import FactorModel
-from clickloom.session import concurrently
 from clickloom.settings import LIST_LENGTH
 from clickloom.sources.workspace import materialize
 
-# Entries in the exact lists of the sampled users. This bounds all that is collected or broadcast.
-_SAMPLED_ENTRIES = 15_000
+_CLUSTERING_PASSES = 5
 
 
 def nearly_best(
-    model: FactorModel, known: DataFrame, count: int = LIST_LENGTH, recall: float = 0.97
+    model: FactorModel,
+    known: DataFrame,
+    count: int = LIST_LENGTH,
+    optimism: float = 2.0,
+    products: Accumulator | None = None,
 ) -> DataFrame:
-    """Lists like those of ``FactorModel.recommend`` that hold about ``recall`` of the exact items.
+    """Lists like those of ``FactorModel.recommend`` that hold nearly all of the exact items.
 
-    Scores are true, and known items never appear. A user whose shortlist runs out is searched
-    exactly, so no list is shorter than it has to be.
+    Scores are true, known items never appear, and no list is shorter than it has to be. More
+    ``optimism`` opens more cells. ``products`` counts the dot products that users take.
     """
-    at_random = model.users.orderBy(F.xxhash64("user_id"))
-    known, sample, catalogue = concurrently(
-        known.sparkSession,
-        partial(materialize, known, "known-pairs"),
-        partial(materialize, at_random.limit(_SAMPLED_ENTRIES // max(count, 1)), "sampled-users"),
-        partial(Catalogue, model.items, model.rank),
+    rank = model.rank
+
+    def search(users: pa.Table, items: pa.Table, count: int) -> pa.Table:
+        ids, cells = items["item_id"].to_numpy(), items["cell"].to_numpy()
+        vectors = as_matrix(items["features"], rank)
+        lists, taken = nearly_best_items(users, ids, vectors, cells, count, optimism)
+        if products is not None:
+            products.add(taken)
+        return lists
+
+    return Catalogue(_with_cells(model.items), rank).best_for(model.users, count, known, search)
+
+
+def _with_cells(items: DataFrame) -> DataFrame:
+    cells = 2 * math.isqrt(items.count())
+    if not cells:
+        return items.withColumn("cell", F.lit(0))
+    points = items.withColumn("point", array_to_vector(F.col("features")))
+    clustering = KMeans(
+        featuresCol="point",
+        predictionCol="cell",
+        k=cells,
+        initMode="random",
+        maxIter=_CLUSTERING_PASSES,
+        seed=0,
     )
-    sampled_known = known.join(F.broadcast(sample), "user_id", "left_semi")
-    exact = catalogue.best_for(sample, count, sampled_known)
-    examples = _with_vectors(list_rows(exact), sample, model.items)
-    if not examples.num_rows:
-        return catalogue.best_for(model.users, count, known)
-
-    vectors = (as_matrix(examples[side], model.rank) for side in ("user", "item"))
-    tastes = Tastes.learn(examples["user_id"].to_numpy(), *vectors, recall)
-    found = materialize(catalogue.best_for(model.users, count, known, tastes.best_items), "lists")
-    is_full = F.size("item_ids") == count
-    exhausted = found.where(~is_full).select("user_id")
-    if exhausted.isEmpty():
-        return found
-    their_known = known.join(exhausted, "user_id", "left_semi")
-    completed = catalogue.best_for(model.for_users(exhausted).users, count, their_known)
-    return found.where(is_full).unionByName(completed)
-
-
-def _with_vectors(entries: DataFrame, users: DataFrame, items: DataFrame) -> pa.Table:
-    """The sampled entries with their ``user`` and ``item`` vectors, in a fixed order."""
-    with_users = entries.join(users.withColumnRenamed("features", "user"), "user_id")
-    with_both = items.withColumnRenamed("features", "item").join(F.broadcast(with_users), "item_id")
-    return with_both.toArrow().sort_by([("user_id", "ascending"), ("rank", "ascending")])
+    return materialize(clustering.fit(points).transform(points).drop("point"), "item-cells")

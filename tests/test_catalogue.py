@@ -9,13 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickloom.functions import matrices
-from clickloom.functions.tastes import Tastes
 from clickloom.operators.catalogue import Catalogue
 from clickloom.operators.lists import list_rows
 from clickloom.operators.model import FactorModel
 from clickloom.operators.shortlists import nearly_best
 from clickloom.queries.ratings_sql import PAIR_RATINGS
 from clickloom.queries.recommendations import top_five_unseen_approx
+from clickloom.session import session_settings
+from clickloom.sizing import SHARD_ITEMS
 from clickloom.sources.models import load_model
 from tests.brute_force import best_rows, vectors_of
 from tests.building import table
@@ -93,7 +94,7 @@ def test_shortlists_find_nine_in_ten_of_the_best_items(spark, request, tables):
     assert_nearly_best(found, vectors_of(model.users), vectors_of(model.items), known)
 
 
-def test_shortlists_serve_users_outside_the_sample_and_those_who_know_nearly_everything(spark):
+def test_shortlists_serve_many_users_and_those_who_know_nearly_everything(spark):
     random = np.random.default_rng(0)
     tastes = random.normal(size=(8, RANK))
     users = {user: tastes[user % 8] + random.normal(size=RANK) / 5 for user in range(6_000)}
@@ -103,13 +104,14 @@ def test_shortlists_serve_users_outside_the_sample_and_those_who_know_nearly_eve
     assert_nearly_best(tuples(list_rows(lists)), users, items, known)
 
 
-def test_users_with_clear_tastes_score_a_small_part_of_the_catalogue():
-    random = np.random.default_rng(0)
-    users = random.normal(size=(8, RANK)).repeat(250, axis=0) + random.normal(size=(2000, RANK)) / 5
-    users, items = random.permutation(users), random.normal(size=(5000, RANK))
-    favourites = items[(users @ items.T).argmax(axis=1)]
-    tastes = Tastes.learn(np.arange(2000), users, favourites, recall=0.97)
-    assert (items @ tastes.directions.T >= tastes.thresholds).mean() < 0.01
+@pytest.mark.parametrize("shard_items, share", [(100_000, 0.2), (1_500, 0.3)])
+def test_the_whole_search_scores_a_small_part_of_all_pairs(spark, data_dir, shard_items, share):
+    model, products = load_model(spark, data_dir), spark.sparkContext.accumulator(0)
+    with session_settings(spark, {SHARD_ITEMS.name: shard_items}):
+        found = tuples(list_rows(nearly_best(model, known_table(spark, []), products=products)))
+    users, items = vectors_of(model.users), vectors_of(model.items)
+    assert_nearly_best(found, users, items, known=[])
+    assert 0 < products.value < share * len(users) * len(items)
 
 
 def test_shortlists_of_an_empty_model_are_empty(spark, empty_dir):
