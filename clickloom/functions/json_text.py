@@ -1,5 +1,8 @@
 """Strict reading and faithful writing of JSON objects."""
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,27 +17,52 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
+# Marks what is added to a text before it is parsed. No sender can guess it, and no result has it.
+_MARK = f"m{secrets.token_hex(8)}"
+
+# The next number outside of strings, behind all that comes before it. A number is no valid key.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*+:)"
+)
+
 
-def parse_object(text: Column, struct_type: str) -> Column:
-    """Parse text that is exactly one well-formed JSON object of the given type, or give null.
+def parse_object(text: Column, members: str) -> Column:
+    """Parse text that is exactly one well-formed JSON object with such members, or give null.
 
     On its own, ``from_json`` ignores whatever follows the first value and returns the readable
-    part of a damaged one. Parsing the text as the first of two list elements exposes both.
+    part of a damaged one. Parsing the text as the first of two list elements exposes both. The list
+    and its second element are marked, so a text can neither end that frame nor open another.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(framed, f"items array<{struct_type}>, damaged string", _READ_OPTIONS)
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    frame_type = f"{_MARK} array<struct<{members},{_MARK}:boolean>>, damaged string"
 
     def content(frame: Column) -> Column:
-        is_whole = frame["damaged"].isNull() & (F.size(frame["items"]) == 2)
-        return F.when(is_whole, F.get(frame["items"], 0))
+        items = frame[_MARK]
+        is_whole = frame["damaged"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_MARK]
+        return F.when(is_whole, F.get(items, 0))
+
+    return F.get(F.transform(F.array(F.from_json(framed, frame_type, _READ_OPTIONS)), content), 0)
+
+
+def parse_members(text: Column, names: Sequence[str]) -> Column:
+    """Like ``parse_object``, for members of any type; read them by ``as_integer`` or ``as_text``.
+
+    Numbers are first turned into marked strings, so that none is rounded or refused as too long.
+    """
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    return parse_object(quoted, ",".join(f"{name}:string" for name in names))
+
 
-    return F.get(F.transform(F.array(parsed), content), 0)
+def as_integer(member: Column) -> Column:
+    """The number if it was a JSON integer within 64 bits; ``"7"`` and 7.0 are not."""
+    return F.when(member.startswith(_MARK), F.replace(member, F.lit(_MARK)).try_cast("bigint"))
 
 
-def integer_or_null(value: Column) -> Column:
-    """The number in a variant if it was a JSON integer within 64 bits; ``"7"`` and 7.0 are not."""
-    # Going through text is faster than casting the variant, which builds an expression per row.
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("bigint"))
+def as_text(member: Column) -> Column:
+    """A string's content, or the JSON text of any other value with its numbers as sent."""
+    unmarked = F.regexp_replace(member, f'"?{_MARK}([^"]*)"?', "$1")
+    return F.when(member.contains(_MARK), unmarked).otherwise(member)
 
 
 def object_text(*fields: Column | str, indented: bool = False) -> Column:

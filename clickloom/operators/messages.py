@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import all_present, computed_once
-from clickloom.functions.json_text import integer_or_null, object_text, parse_object
+from clickloom.functions.json_text import as_integer, as_text, object_text, parse_members
 from clickloom.functions.times import parse_instant, utc_date
 from clickloom.sources.tables import INTERACTION_COLUMNS, INTERACTIONS
 
@@ -53,24 +53,18 @@ def decode(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFra
     throughout; an absent or unusable field nulls only itself.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    parsed = messages.select("*", computed_once(_body=parse_object(text, _body_type(fields))))
+    names = [*fields, "timestamp"] if "event_time" in fields else fields
+    parsed = messages.select("*", computed_once(_body=parse_members(text, names)))
     body = F.col("_body")
     values = {name: _field_value(body, name) for name in fields}
     return parsed.select(*messages.columns, computed_once(is_object=body.isNotNull(), **values))
 
 
-def _body_type(fields: Sequence[str]) -> str:
-    """Strings and variants take any JSON value, so a field of the wrong type spoils no other."""
-    names = [*fields, "timestamp"] if "event_time" in fields else fields
-    members = (f"{name}:{'variant' if name in _ID_FIELDS else 'string'}" for name in names)
-    return f"struct<{','.join(members)}>"
-
-
 def _field_value(body: Column, name: str) -> Column:
     if name == "event_time":
         # Senders disagree on the name of this field.
         return parse_instant(F.coalesce(body["event_time"], body["timestamp"]))
-    return integer_or_null(body[name]) if name in _ID_FIELDS else body[name]
+    return as_integer(body[name]) if name in _ID_FIELDS else as_text(body[name])
 
 
 def rejection_reason(required: Sequence[str]) -> Column:

@@ -14,10 +14,10 @@ from clickloom.settings import COUNTER_COLUMNS, COUNTERS, WindowRules
 from clickloom.sources.workspace import materialize
 
 _CLOCKS = ("max_event_time", "watermark")
-_ENTRY_TYPE = (
-    "struct<events:array<struct<event_type:string,event_time:string>>,"
+_ENTRY_MEMBERS = (
+    "events:array<struct<event_type:string,event_time:string>>,"
     "max_event_time:string,watermark:string,"
-    f"{','.join(f'{name}:bigint' for name in COUNTER_COLUMNS)}>"
+    f"{','.join(f'{name}:bigint' for name in COUNTER_COLUMNS)}"
 )
 
 
@@ -47,7 +47,7 @@ def parse_entries(saved: DataFrame) -> DataFrame:
     for name in _CLOCKS:
         readable &= entry[name].isNull() | F.col(name).isNotNull()
     return (
-        saved.select("*", computed_once(_entry=parse_object(F.col("state_json"), _ENTRY_TYPE)))
+        saved.select("*", computed_once(_entry=parse_object(F.col("state_json"), _ENTRY_MEMBERS)))
         .select("*", values)
         .withColumn("is_readable", F.coalesce(readable, F.lit(False)))
         .drop("_entry")

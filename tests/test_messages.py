@@ -26,6 +26,12 @@ NO_OBJECTS = [
     b'{"user_id": 1} {"user_id": 2}',
     b'{"user_id": 1}, {"user_id": 2}',
     b'{"user_id": 1}]}',
+    b'{"user_id": 1},null]}',
+    b'{"user_id": 1},{}]} junk',
+    b'],"items":[{"user_id": 1}',
+    b'{"user_id": 1},{}],"other":[{}',
+    b'{"user_id": 1, 2: 3}',
+    b'{"user_id": 1, "extra": 1.}',
     b"{'user_id': 1}",
     b'{"user_id": 01}',
     b'{"user_id": 1, "extra": NaN}',
@@ -80,6 +86,17 @@ def test_text_fields_stay_verbatim_and_other_values_give_their_json(spark):
     assert decoded(spark, [value], *fields) == [(" Viëw ", '{"os":"x"}', "42", "true", "")]
 
 
+def test_ids_that_parsers_choke_on_spoil_no_other_field(spark):
+    values = [b'{"user_id": %s, "item_id": 2}' % bad for bad in (b'{"a":1,"a":2}', b"9" * 1200)]
+    assert decoded(spark, values, "is_object", "user_id", "item_id") == [(True, None, 2)] * 2
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    spelled = ["12345678901234567890.123", "1e400", "-0", '[1.50,{"a":"2 \\" 3"}]']
+    values = [b'{"note": "%s", "device": %s}' % (b"\\n" * 50_000, s.encode()) for s in spelled]
+    assert decoded(spark, values, "device") == [(text,) for text in spelled]
+
+
 def test_only_top_level_fields_of_exactly_that_name_count(spark):
     value = b'{"USER_ID": 1, "context": {"user_id": 2}, "damaged": "no", "items": [], "item_id": 3}'
     assert decoded(spark, [value], "user_id", "item_id") == [(None, 3)]

@@ -30,6 +30,7 @@ def test_importing_keeps_saved_values_and_sets_unreadable_entries_aside(spark, t
         "6": SOUND | {"clicks_5m": 1.5},
         "7": SOUND | {"max_event_time": "soon"},
         "8": SOUND | {"events": [None]},
+        "9": json.dumps(SOUND) + ",null]}",
     }
     readable = {"1": SOUND | {"views_5m": 9}, "-2": entry()}
     state = import_state(saved(spark, readable | unreadable), str(tmp_path))
