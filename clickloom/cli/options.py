@@ -46,7 +46,8 @@ TOPIC = (
     path("--topic-folder", "Parquet folder that stands for the topic", required=False),
     option("--brokers", "Kafka servers", default=os.environ.get("KAFKA_BOOTSTRAP_SERVERS")),
     option("--topic", "name of the topic", default=os.environ.get("KAFKA_TOPIC", DEFAULT_TOPIC)),
-    option("--messages-per-trigger", "most Kafka messages in one trigger", metavar="N", type=int),
+    option("--messages-per-trigger", "most messages in one trigger", metavar="N", type=int),
+    option("--files-per-trigger", "most files of a folder in one trigger", metavar="N", type=int),
 )
 GROUP = option("--group-id", "Kafka consumer group", default=os.environ.get("KAFKA_GROUP_ID"))
 
@@ -78,9 +79,12 @@ def events_of(spark: SparkSession, given: Namespace) -> DataFrame:
     return stream_parquet(spark, given.events, APP_EVENTS.schema)
 
 
-def topic_of(given: Namespace, group_id: str | None = None) -> Topic:
+def topic_of(given: Namespace, group_id: str | None = None, cuts_backlog: bool = False) -> Topic:
+    """Spark reads a folder by files, so only a job that ``cuts_backlog`` can count messages."""
     if given.topic_folder:
-        return FolderTopic(given.topic_folder, given.topic)
+        if given.messages_per_trigger and not cuts_backlog:
+            raise SettingsError("this command bounds a folder's triggers by --files-per-trigger")
+        return FolderTopic(given.topic_folder, given.topic, given.files_per_trigger)
     if not given.brokers:
         raise SettingsError("say where the topic is, with --topic-folder or --brokers")
     return KafkaTopic(given.brokers, given.topic, group_id, given.messages_per_trigger)

@@ -16,15 +16,17 @@ from clickloom.streaming import consumer
 
 @command(*opt.TOPIC, opt.GROUP, opt.SAVED_STATE, opt.OUTPUT, *opt.STREAM, *opt.WINDOW)
 def consume(spark: SparkSession, given: Namespace) -> None:
-    """Follow the topic and record the user's trailing counts after every message."""
-    consumer.consume(
-        opt.topic_of(given, given.group_id).stream(spark),
+    """Record the user's trailing counts after every message, resuming after source errors."""
+    consumer.keep_consuming(
+        spark,
+        opt.topic_of(given, given.group_id, cuts_backlog=True),
         given.output,
         given.checkpoint,
         given.trigger,
         opt.window_of(given),
         read_saved(spark, given.saved_state) if given.saved_state else None,
-    ).wait()
+        given.messages_per_trigger,
+    )
 
 
 @command(opt.path("--checkpoint", "checkpoint folder of the consume command"), opt.OUTPUT)

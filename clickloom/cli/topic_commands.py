@@ -39,6 +39,7 @@ def publish(spark: SparkSession, given: Namespace) -> None:
     *opt.TOPIC,
     opt.path("--features", "Parquet folder for the closed windows"),
     opt.INTERACTIONS,
+    opt.option("--by-day", "lay both tables out in one folder per UTC day", action="store_true"),
     *opt.STREAM,
     *opt.WINDOW,
 )
@@ -51,6 +52,7 @@ def features(spark: SparkSession, given: Namespace) -> None:
         given.checkpoint,
         given.trigger,
         opt.window_of(given),
+        given.by_day,
     ).wait(on_trigger=_print_trigger)
 
 

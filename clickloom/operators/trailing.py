@@ -56,6 +56,11 @@ class UserState:
         users = clocks.withColumns({name: F.lit(0) for name in COUNTER_COLUMNS})
         return cls(users, no_rows(clocks.sparkSession, STORED_EVENTS_SCHEMA))
 
+    def for_users(self, user_ids: DataFrame) -> "UserState":
+        """The state of the users in a stored table."""
+        tables = (self.users, self.events)
+        return UserState(*(rows.join(user_ids, "user_id", "left_semi") for rows in tables))
+
 
 class UserTimelines:
     """A batch of events, lined up per user behind the state that earlier events left.
@@ -73,6 +78,7 @@ class UserTimelines:
         state: UserState | None = None,
     ) -> None:
         self._rules = rules
+        self._is_stored = False
         self._resumed = state is not None
         self._columns = events.columns
         self._arrival = [f"_arrival_{i}" for i in range(len(arrival))]
@@ -113,7 +119,8 @@ class UserTimelines:
 
     def store(self) -> None:
         """Line the events up only once, however many results are taken from them."""
-        self._rows = materialize(self._rows, "timelines")
+        if not self._is_stored:
+            self._rows, self._is_stored = materialize(self._rows, "timelines"), True
 
     def watermarks(self) -> DataFrame:
         """Every event with its user's ``max_event_time`` and ``watermark``, and ``is_late``."""
@@ -121,6 +128,9 @@ class UserTimelines:
 
     def trailing_counts(self) -> DataFrame:
         """Like ``watermarks``, with the user's counters as they stand after each event."""
+        if self._segments.cuts:
+            # Splitting the hot users anew reads the timelines three times.
+            self.store()
         steps, step = self._steps(), F.col("_step")
         folds = {name: sum_so_far(F.when(flag, step)) for name, flag in type_flags().items()}
         shown = [F.col(name) for name in COUNTER_COLUMNS]

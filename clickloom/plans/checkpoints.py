@@ -40,9 +40,11 @@ def advance_state(
     )
 
     def write_entries() -> DataFrame:
-        timelines = UserTimelines(usable_activity(decoded), arrival_order(), rules, state)
+        events = usable_activity(decoded)
+        active = materialize(events.select("user_id").distinct(), "active-users")
+        timelines = UserTimelines(events, arrival_order(), rules, state.for_users(active))
         changed = timelines.next_state()
-        replaced = changed.users.selectExpr("string(user_id) AS user_key")
+        replaced = active.selectExpr("string(user_id) AS user_key")
         dropped = replaced.union(unreadable.select("user_key"))
         carried = saved.join(dropped, "user_key", "left_anti")
         entries = carried.unionByName(saved_state.to_entries(changed))

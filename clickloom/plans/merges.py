@@ -1,17 +1,19 @@
 """Adding new or late data to stored tables. Repeating any of these merges changes nothing."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.functions.events import type_counts
-from clickloom.functions.times import utc_date
+from clickloom.functions.times import period_number, utc_date
 from clickloom.operators.interactions import complete_events
 from clickloom.operators.messages import POSITION, VALID_SCHEMA, valid_interactions
 from clickloom.operators.ratings import PAIR, RATINGS_SCHEMA, merged_ratings, rate_pairs
 from clickloom.operators.windows import BOUNDS, FEATURES_SCHEMA, sliding_totals
 from clickloom.settings import COUNTER_COLUMNS, RatingRules, WindowRules
-from clickloom.sources.batches import KeyedTable
+from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.tables import read_or_empty, write_parquet
 from clickloom.sources.workspace import materialize, work_scope
 
@@ -82,11 +84,15 @@ class MergedRatings:
 
 
 class RepairableFeatures:
-    """Per-user window counts to which events can still be added after their windows were stored."""
+    """Per-user window counts to which events can still be added after their windows were stored.
+
+    They are laid out by day, so a merge reads only the days that its events fall on.
+    """
 
     def __init__(self, spark: SparkSession, path: str, rules: WindowRules = WindowRules()) -> None:
         schema = f"{FEATURES_SCHEMA}, late_events bigint"
-        self._table = KeyedTable(spark, path, schema, ["user_id", "window_start"])
+        day = period_number("window_start", timedelta(days=1))
+        self._table = KeyedTable(spark, path, schema, ["user_id", "window_start"], bucket=day)
         self._rules = rules
 
     @work_scope()

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from datetime import timedelta
 from time import monotonic, sleep
 
@@ -13,7 +14,7 @@ from clickloom.operators import als
 from clickloom.operators.ratings import rate_pairs
 from clickloom.plans.training import Recipe, stored_ratings, train_and_evaluate
 from clickloom.settings import AlsSettings
-from clickloom.sources.batches import overlay
+from clickloom.sources.keyed import overlay
 from clickloom.sources.models import (
     load_model,
     load_vectors,
@@ -22,7 +23,7 @@ from clickloom.sources.models import (
     save_model,
     save_vectors,
 )
-from clickloom.sources.tables import ITEM_FACTORS, USER_FACTORS, read_interactions
+from clickloom.sources.tables import ITEM_FACTORS, USER_FACTORS, read_interactions, write_table
 from clickloom.sources.workspace import work_scope
 from clickloom.streaming.ingest import land_interactions
 from clickloom.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER
@@ -39,6 +40,7 @@ def retrain_and_publish(events: DataFrame, output: str, recipe: Recipe = Recipe(
     return publish_lists(model.recommend(recipe.list_length, ratings), f"{output}/recommendations")
 
 
+@work_scope()
 def warm_start(
     ratings: DataFrame,
     model_folder: str,
@@ -46,13 +48,19 @@ def warm_start(
     settings: AlsSettings = AlsSettings(),
     tolerance: float | None = None,
 ) -> als.Refinement:
-    """Refine a stored model's item vectors on current ratings, and save that as a new model."""
+    """Refine a stored model's item vectors on current ratings, and save that as a new model.
+
+    The returned vectors are kept beside it in full precision.
+    """
     start = load_vectors(ratings.sparkSession, ITEM_FACTORS, model_folder, settings.rank)
     refined = als.refine(ratings, start, settings, tolerance)
     save_model(refined.model, output)
-    return refined
+    sides = {"users": refined.model.users, "items": refined.model.items}
+    exact = {name: write_table(side, f"{output}/exact_{name}") for name, side in sides.items()}
+    return replace(refined, model=replace(refined.model, **exact))
 
 
+@work_scope()
 def add_new_users(
     events: DataFrame, model_folder: str, output: str, recipe: Recipe = Recipe()
 ) -> DataFrame:
@@ -62,7 +70,7 @@ def add_new_users(
     added = als.fold_in(rate_pairs(events, recipe.rating), model, recipe.model.reg_param)
     everyone = overlay(USER_FACTORS.read(spark, model_folder), added, ["user_id"])
     save_vectors(everyone, USER_FACTORS, output)
-    return added
+    return write_table(added, f"{output}/added_users")
 
 
 def land_and_train(

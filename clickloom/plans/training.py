@@ -1,5 +1,6 @@
 """The training job, and its variants that share the same hold-out."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -16,6 +17,7 @@ from clickloom.operators.ratings import PAIR, event_totals, rate_pairs, rated_pa
 from clickloom.operators.split import SET_NAMES, Split, hold_out, integrity_report, require_sound
 from clickloom.session import concurrently
 from clickloom.settings import LIST_LENGTH, AlsSettings, RatingRules, SplitRules
+from clickloom.sources import files
 from clickloom.sources.models import publish_lists, save_model
 from clickloom.sources.tables import write_table
 from clickloom.sources.workspace import materialize, work_scope
@@ -68,10 +70,16 @@ def _checked_split(events: DataFrame, recipe: Recipe) -> tuple[Split, DataFrame]
 
 @work_scope()
 def write_split(events: DataFrame, path: str, recipe: Recipe = Recipe()) -> DataFrame:
-    """Check the split and write it with one folder per set."""
-    split = split_events(events, recipe)
-    require_sound(integrity_report(split))
-    return write_table(split.labelled(), path, "split")
+    """Write the split with one folder per set. It appears at the path only once it is checked."""
+    spark, labelled = events.sparkSession, split_events(events, recipe).labelled()
+    staging = files.OwnFolder(spark, f"{path}-writing-{uuid.uuid4().hex}")
+    try:
+        written = write_table(labelled, f"{staging.path}/pairs", "split")
+        require_sound(integrity_report(Split.of(written)))
+        files.rename(spark, f"{staging.path}/pairs", path)
+    finally:
+        staging.remove()
+    return spark.read.schema(labelled.schema).parquet(path)
 
 
 def fit_both(split: Split, output: str, settings: AlsSettings) -> list[FactorModel]:
@@ -126,6 +134,7 @@ def train_and_evaluate(events: DataFrame, output: str, recipe: Recipe = Recipe()
     return write_table(side_by_side(facts, ranking.drop("evaluated_users")), f"{output}/report")
 
 
+@work_scope()
 def train_and_recommend(events: DataFrame, output: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Fit and save the final model, publish the test users' lists and mark the held-out items."""
     split, _ = _checked_split(events, recipe)
@@ -133,9 +142,10 @@ def train_and_recommend(events: DataFrame, output: str, recipe: Recipe = Recipe(
     lists = publish_lists(
         lists_for_test_users(model, split, recipe.list_length), f"{output}/recommendations"
     )
-    return metrics.mark_relevant(list_rows(lists), split.test)
+    return write_table(metrics.mark_relevant(list_rows(lists), split.test), f"{output}/hits")
 
 
+@work_scope()
 def predict_held_out(events: DataFrame, output: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Predict each held-out rating with a model that has not seen it, and write both errors."""
     split = split_events(events, recipe).stored()
@@ -145,7 +155,8 @@ def predict_held_out(events: DataFrame, output: str, recipe: Recipe = Recipe())
         first_model.predict(split.validation).withColumn("split", F.lit("validation")),
         model.predict(split.test).withColumn("split", F.lit("test")),
     )
-    return predictions.select(*PAIR, "split", "rating", "prediction")
+    predictions = predictions.select(*PAIR, "split", "rating", "prediction")
+    return write_table(predictions, f"{output}/predictions")
 
 
 @work_scope()

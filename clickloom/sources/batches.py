@@ -1,22 +1,28 @@
 """Parquet outputs that take numbered batches, so that writing a batch twice changes nothing.
 
 A batch is written aside and then renamed into place: readers see all of it or none. This needs
-the atomic rename that streaming checkpoints need too. Each output has one writer, and a stream's
-outputs belong to its checkpoint, which supplies the numbers.
+the atomic rename that streaming checkpoints need too.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.errors import JobError
-from clickloom.functions.columns import keys_of, stacked
 from clickloom.sources import files
 from clickloom.sources.tables import no_rows, write_parquet
 
+_NOTE = "_note.json"
+
+
+def current_writer(spark: SparkSession) -> str:
+    """Whose batch numbers these are: a stream's, whose id lasts as long as its checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch jobs"
+
 
 class BatchFolder:
     """An append-only table with one ``batch=N`` folder per batch."""
@@ -30,12 +36,18 @@ class BatchFolder:
     def numbers(self) -> list[int]:
         return files.numbered_folders(self._spark, self._path, "batch")
 
-    def append(self, rows: DataFrame, number: int) -> bool:
-        """Store the table's columns of a batch. Returns false if it was stored before."""
+    def append(self, rows: DataFrame, number: int, **note: Any) -> bool:
+        """Store the table's columns of a batch, with a note. Returns false if it was stored before.
+
+        A number that another writer has used is refused, as skipping it would lose the rows.
+        """
         if files.exists(self._spark, self._folder(number)):
+            self.own_note(number)
             return False
         folder = files.OwnFolder(self._spark, f"{self._path}/_writing-{uuid.uuid4().hex}")
         write_parquet(rows.to(self._schema), folder.path, mode="append")
+        note["writer"] = current_writer(self._spark)
+        files.write_text(self._spark, f"{folder.path}/{_NOTE}", json.dumps(note))
         folder.move_to(self._folder(number))
         self._written[number] = folder
         return True
@@ -47,121 +59,23 @@ class BatchFolder:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def discard_own(self, before: int) -> None:
-        """Remove the earlier batches that this very object wrote. Those of other runs stay."""
-        for number in [number for number in self._written if number < before]:
-            self._written.pop(number).remove()
-
-    def _folder(self, number: int) -> str:
-        return f"{self._path}/batch={number}"
+    def note(self, number: int) -> dict[str, Any]:
+        return json.loads(files.read_text(self._spark, f"{self._folder(number)}/{_NOTE}"))
 
+    def own_note(self, number: int) -> dict[str, Any]:
+        """Like ``note``, but raises if another writer stored the batch."""
+        note = self.note(number)
+        if note["writer"] != current_writer(self._spark):
+            raise JobError(f"{self._path} belongs to a job with another checkpoint")
+        return note
 
-def overlay(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newer rows, and the older rows of all other keys."""
-    unchanged = older.join(keys_of(newer, *keys), list(keys), "left_anti")
-    return unchanged.select(*older.columns).unionByName(newer.select(*older.columns))
-
-
-class KeyedTable:
-    """A table in which each batch replaces the rows of the keys that it holds. Keys are not null.
-
-    An upsert writes the changed rows only; reading lays them over the last full snapshot. Every
-    ``max_changes`` batches they are merged into a new snapshot. The snapshot before that one stays
-    for readers and repeated triggers, and what this run wrote even earlier is removed.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        max_changes: int = 16,
-    ) -> None:
-        self._snapshots = BatchFolder(spark, f"{path}/snapshots", schema)
-        self._changes = BatchFolder(spark, f"{path}/changes", schema)
-        self._keys = list(keys)
-        self._max_changes = max_changes
-
-    def last_number(self, before: int | None = None) -> int | None:
-        """The last batch that was applied, or the last before a given one."""
-        snapshot, changes = self._layers(before)
-        return max(snapshot + changes, default=None)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a given batch."""
-        snapshot, changes = self._layers(before)
-        base = self._snapshots.read(snapshot)
-        return overlay(base, self._newest_changes(changes), self._keys) if changes else base
-
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the distinct keys in a stored table.
-
-        If that is small enough for Spark to broadcast, the snapshot is scanned but not shuffled.
-        """
-        snapshot, changes = self._layers(before)
-        base, wanted = self._snapshots.read(snapshot), keys.select(*self._keys)
-        if not changes:
-            return self._having(base, wanted)
-        changed = self._having(self._newest_changes(changes), wanted)
-        others = wanted.join(keys_of(changed, *self._keys), self._keys, "left_anti")
-        return self._having(base, others.hint("rebalance")).unionByName(changed)
-
-    def read_unmerged(self, before: int | None = None) -> DataFrame:
-        """The current rows and some that they replaced; cheaper wherever those do no harm."""
-        snapshot, changes = self._layers(before)
-        return self._snapshots.read(snapshot).union(self._changes.read(changes))
-
-    def upsert(self, rows: DataFrame, number: int) -> bool:
-        """Replace or insert the rows of the batch's keys, computing them exactly once.
-
-        A repeated batch is not computed at all, and gives false.
-        """
-        if self._holds(number):
-            return False
-        snapshot, changes = self._layers()
-        if not snapshot:
-            return self._snapshots.append(rows, number)
-        self._changes.append(rows, number)
-        if len(changes) + 1 >= self._max_changes:
-            self._add_snapshot(self.read(), number)
-        return True
+    def size(self, number: int) -> int:
+        return files.size(self._spark, self._folder(number))
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> bool:
-        """Replace all rows, by default as the next batch. Returns false for a repeated batch."""
-        if number is None:
-            last = self.last_number()
-            number = 0 if last is None else last + 1
-        elif self._holds(number):
-            return False
-        self._add_snapshot(rows, number)
-        return True
+    def discard_own(self, keep: Collection[int]) -> None:
+        """Remove the other batches that this very object wrote. Those of other runs stay."""
+        for number in sorted(self._written.keys() - keep):
+            self._written.pop(number).remove()
 
-    def _holds(self, number: int) -> bool:
-        """Whether a batch has been applied. A batch that was passed over is refused."""
-        applied = self._snapshots.numbers() + self._changes.numbers()
-        if number not in applied and number < max(applied, default=number):
-            raise JobError(f"batch {number} comes too late: the table is at batch {max(applied)}")
-        return number in applied
-
-    def _add_snapshot(self, rows: DataFrame, number: int) -> None:
-        previous = max(self._snapshots.numbers(), default=number)
-        self._snapshots.append(rows, number)
-        self._snapshots.discard_own(before=previous)
-        self._changes.discard_own(before=previous)
-
-    def _layers(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The number of the last snapshot, if any, and those of the changes since."""
-        snapshot = [n for n in self._snapshots.numbers() if before is None or n < before][-1:]
-        changes = [n for n in self._changes.numbers() if before is None or n < before]
-        return snapshot, [n for n in changes if not snapshot or n > snapshot[0]]
-
-    def _newest_changes(self, numbers: list[int]) -> DataFrame:
-        if len(numbers) == 1:
-            return self._changes.read(numbers)
-        rows = stacked(*(self._changes.read([n]).withColumn("_batch", F.lit(n)) for n in numbers))
-        newest = rows.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
-        return rows.join(newest.hint("rebalance"), newest.columns, "left_semi").drop("_batch")
-
-    def _having(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return rows.join(keys, self._keys, "left_semi").select(*rows.columns)
+    def _folder(self, number: int) -> str:
+        return f"{self._path}/batch={number}"

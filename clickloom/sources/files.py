@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -19,8 +21,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file where there is none yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def is_local(spark: SparkSession, path: str) -> bool:

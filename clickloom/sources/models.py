@@ -9,7 +9,7 @@ from clickloom.operators.model import FactorModel
 from clickloom.session import concurrently
 from clickloom.settings import AlsSettings
 from clickloom.sources import files
-from clickloom.sources.batches import KeyedTable
+from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.tables import ITEM_FACTORS, USER_FACTORS, Table, write_table
 
 
@@ -52,6 +52,16 @@ def served_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SERVED_SCHEMA, ["user_id"])
 
 
+def publish_related_items(lists: DataFrame, path: str) -> DataFrame:
+    """Replace every item's list of related items in one step, and return the new ones as stored."""
+    entry = "struct<rank:int,related_item_id:bigint,shared_users:bigint,score:double>"
+    schema = f"item_id bigint, related array<{entry}>"
+    table = KeyedTable(lists.sparkSession, path, schema, ["item_id"])
+    entries = "arrays_zip(sequence(1, size(item_ids)), item_ids, shared_users, scores)"
+    table.replace(lists.selectExpr("item_id", f"CAST({entries} AS array<{entry}>) AS related"))
+    return table.read()
+
+
 def publish_lists(lists: DataFrame, path: str) -> DataFrame:
     """Replace all served lists in one step, and return the new ones as stored."""
     table = served_table(lists.sparkSession, path)

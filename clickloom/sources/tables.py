@@ -1,6 +1,5 @@
 """The standard input tables, and plain Parquet reading and writing."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,12 +21,6 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Stored JSON that takes a task long enough to parse to be worth a shuffle: some 8,000 messages.
-_JSON_TASK_BYTES = 500_000
-
-# Spark's own splits of a file are never smaller than this.
-_LEAST_SPLIT_BYTES = 4 << 20
-
 
 @dataclass(frozen=True)
 class Table:
@@ -35,28 +28,15 @@ class Table:
 
     name: str
     schema: str
-    holds_json: bool = False
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        path = self.path(data_dir)
-        return self.spread(spark.read.schema(self.schema).parquet(path), path)
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        path = self.path(data_dir)
-        return self.spread(stream_parquet(spark, path, self.schema), path)
-
-    def spread(self, rows: DataFrame, path: str) -> DataFrame:
-        """Share the JSON of a small single file among the cores, most of which would sit idle."""
-        spark = rows.sparkSession
-        if not self.holds_json or not files.is_file(spark, path):
-            return rows
-        cores, size = spark.sparkContext.defaultParallelism, files.size(spark, path)
-        tasks = min(cores, size // _JSON_TASK_BYTES)
-        splits = math.ceil(size / _LEAST_SPLIT_BYTES)
-        return rows.repartition(tasks) if tasks >= 2 * splits > 0 else rows
+        return stream_parquet(spark, self.path(data_dir), self.schema)
 
 
 INTERACTIONS = Table(
@@ -66,14 +46,13 @@ TOPIC_MESSAGES = Table(
     "topic_messages",
     "msg_key binary, msg_value binary, topic string, msg_partition int, msg_offset bigint, "
     "msg_time timestamp",
-    holds_json=True,
 )
 APP_EVENTS = Table(
     "app_events",
     f"arrival_no bigint, event_id string, {INTERACTIONS.schema}, "
     "device string, country string, session_id string",
 )
-SAVED_USER_STATE = Table("saved_user_state", "user_key string, state_json string", holds_json=True)
+SAVED_USER_STATE = Table("saved_user_state", "user_key string, state_json string")
 USER_FACTORS = Table("user_factors", "user_id bigint, features array<float>")
 ITEM_FACTORS = Table("item_factors", "item_id bigint, features array<float>")
 CANDIDATE_LISTS = Table(
@@ -109,13 +88,16 @@ def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     return stored.select(*INTERACTION_COLUMNS).to(StructType.fromDDL(INTERACTIONS.schema))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Stream a Parquet folder, or a single file. A trigger takes all files that are new."""
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str | StructType, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream a Parquet folder or file. A trigger takes all new files, or the oldest few."""
     if files.is_file(spark, path):
         # The file source accepts folders and patterns only.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).parquet(path)
+    bound = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+    return spark.readStream.schema(schema).options(**bound).parquet(path)
 
 
 def write_parquet(
@@ -128,4 +110,5 @@ def write_parquet(
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is never overwritten."""
     write_parquet(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    in_order = (f"`{name.replace('`', '``')}`" for name in rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*in_order)

@@ -25,14 +25,13 @@ class FolderTopic:
 
     path: str
     name: str = DEFAULT_TOPIC
+    files_per_trigger: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        messages = read_or_empty(spark, self.path, TOPIC_MESSAGES.schema)
-        return TOPIC_MESSAGES.spread(messages, self.path)
+        return read_or_empty(spark, self.path, TOPIC_MESSAGES.schema)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        messages = stream_parquet(spark, self.path, TOPIC_MESSAGES.schema)
-        return TOPIC_MESSAGES.spread(messages, self.path)
+        return stream_parquet(spark, self.path, TOPIC_MESSAGES.schema, self.files_per_trigger)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.format("parquet").option("path", self.path)

@@ -26,7 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not is_single_machine(spark):
             raise SettingsError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="clickloom-")
+        root = f"{tempfile.gettempdir()}/clickloom-{uuid.uuid4().hex}"
+        OwnFolder(spark, root).remove_on_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")

@@ -8,21 +8,27 @@ so state and read position always agree, and a repeated trigger changes nothing.
 Triggers must follow each other in arrival order; within one, the order of rows does not matter.
 """
 
+import math
+from collections.abc import Iterator
 from datetime import timedelta
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import all_present, keys_of
+from clickloom.errors import SettingsError
+from clickloom.functions.columns import all_present, keys_of, side_by_side, stacked
 from clickloom.operators import saved_state
 from clickloom.operators.messages import (
     ACTIVITY_FIELDS,
+    POSITION,
     POSITION_SCHEMA,
     REJECTED_SCHEMA,
     activity,
     skipped_messages,
     usable_activity,
 )
+from clickloom.operators.skew import Segments, sum_so_far
 from clickloom.operators.trailing import (
     STORED_EVENTS_SCHEMA,
     USERS_SCHEMA,
@@ -33,12 +39,13 @@ from clickloom.operators.trailing import (
 from clickloom.operators.windows import COUNTERS_SCHEMA
 from clickloom.session import concurrently
 from clickloom.settings import WindowRules
-from clickloom.sources.batches import BatchFolder, KeyedTable, overlay
-from clickloom.sources.tables import SAVED_USER_STATE
-from clickloom.sources.topics import arrival_order
-from clickloom.sources.workspace import materialize, work_scope
+from clickloom.sources.batches import BatchFolder
+from clickloom.sources.keyed import KeyedTable, overlay
+from clickloom.sources.tables import SAVED_USER_STATE, write_table
+from clickloom.sources.topics import Topic, arrival_order
+from clickloom.sources.workspace import materialize, work_folder, work_scope
 from clickloom.streaming import runner
-from clickloom.streaming.runner import DEFAULT_TRIGGER, Job
+from clickloom.streaming.runner import DEFAULT_TRIGGER, START_NUMBER, Job
 
 IDLE_LIMIT = timedelta(minutes=30)
 
@@ -52,9 +59,11 @@ _READINGS_SCHEMA = (
 )
 _CLOCKS_SCHEMA = "user_id bigint, max_event_time timestamp"
 _ARCHIVE_SCHEMA = f"{_CLOCKS_SCHEMA}, stored_events bigint, {COUNTERS_SCHEMA}"
-
-# Triggers count from zero; state that a job starts from is stored just before.
-_START_NUMBER = -1
+_PROGRESS_SCHEMA = (
+    "trigger_no int, messages bigint, skipped_messages bigint, late_events bigint, "
+    "accepted_events bigint, last_msg_partition int, last_msg_offset bigint, updated_users bigint, "
+    "stored_events bigint"
+)
 
 
 class StateTables:
@@ -67,18 +76,11 @@ class StateTables:
 
     def read(self) -> UserState:
         """The state after the last trigger that both tables hold."""
-        numbers = [self.users.last_number(), self.events.last_number()]
-        before = _START_NUMBER if None in numbers else min(numbers) + 1
-        return UserState(self.users.read(before), self.events.read(before))
-
-    def before(self, number: int) -> UserState | None:
-        """The state that a trigger starts from, if there is any."""
-        if self.users.last_number(number) is None:
-            return None
-        return UserState(self.users.read(number), self.events.read(number))
+        count = min(self.users.batch_count(), self.events.batch_count())
+        return UserState(self.users.read_after(count), self.events.read_after(count))
 
     def resume(self, events: DataFrame, number: int) -> UserState | None:
-        """Like ``before``, but only for the users of the trigger's events, and stored."""
+        """The stored state that a trigger's users start from, if there is any state."""
         if self.users.last_number(number) is None:
             return None
         active = materialize(events.select("user_id").distinct(), "active-users")
@@ -89,22 +91,15 @@ class StateTables:
         )
         return UserState(users, stored_events)
 
-    def upsert(self, changed: UserState, number: int) -> None:
+    def upsert(self, changed: UserState, number: int, retired: DataFrame | None = None) -> None:
         concurrently(
             self._spark,
-            lambda: self.users.upsert(changed.users, number),
-            lambda: self.events.upsert(changed.events, number),
-        )
-
-    def replace(self, state: UserState, number: int) -> None:
-        concurrently(
-            self._spark,
-            lambda: self.users.replace(state.users, number),
-            lambda: self.events.replace(state.events, number),
+            lambda: self.users.upsert(changed.users, number, retired),
+            lambda: self.events.upsert(changed.events, number, retired),
         )
 
     def has_run(self) -> bool:
-        return any(t.last_number() not in (None, _START_NUMBER) for t in (self.users, self.events))
+        return any(t.last_number() not in (None, START_NUMBER) for t in (self.users, self.events))
 
 
 class ConsumerOutput:
@@ -114,6 +109,7 @@ class ConsumerOutput:
         self.readings = BatchFolder(spark, f"{path}/readings", _READINGS_SCHEMA)
         self.late = BatchFolder(spark, f"{path}/late", f"{POSITION_SCHEMA}, {_LATE_COLUMNS}")
         self.skipped = BatchFolder(spark, f"{path}/skipped", REJECTED_SCHEMA)
+        self.progress = BatchFolder(spark, f"{path}/progress", _PROGRESS_SCHEMA)
         self.unreadable_state = BatchFolder(
             spark, f"{path}/unreadable_state", SAVED_USER_STATE.schema
         )
@@ -131,12 +127,19 @@ def consume(
     trigger: str = DEFAULT_TRIGGER,
     rules: WindowRules = WindowRules(),
     saved: DataFrame | None = None,
+    messages_per_trigger: int | None = None,
 ) -> Job:
     """Report the user's watermark and trailing counts after every message of a topic.
 
     Late events and skipped messages are recorded beside the readings; see ``ConsumerOutput``.
     The ``saved`` entries are loaded on the first start only; a user without one starts empty.
+
+    What the source delivers at once is worked off in triggers of ``messages_per_trigger``, in
+    arrival order whatever its files. A trigger ends by writing its progress row, which also records
+    where a restart goes on. Change that bound only while the job has no backlog.
     """
+    if messages_per_trigger is not None and messages_per_trigger < 1:
+        raise SettingsError("a trigger must have room for at least one message")
     spark = messages.sparkSession
     state, folders = consumer_state(spark, checkpoint), ConsumerOutput(spark, output)
     if saved is not None and not state.has_run():
@@ -144,26 +147,83 @@ def consume(
             loaded, unreadable = saved_state.load(saved)
             concurrently(
                 spark,
-                lambda: state.upsert(loaded, _START_NUMBER),
-                lambda: folders.unreadable_state.append(unreadable, _START_NUMBER),
+                lambda: state.upsert(loaded, START_NUMBER),
+                lambda: folders.unreadable_state.append(unreadable, START_NUMBER),
             )
 
-    def handle(batch: DataFrame, number: int) -> None:
-        decoded = materialize(batch, "decoded")
+    def apply(decoded: DataFrame, number: int) -> DataFrame:
         events = usable_activity(decoded)
         timelines = UserTimelines(events, arrival_order(), rules, state.resume(events, number))
         timelines.store()
-        concurrently(
+
+        def save_state() -> DataFrame:
+            changed = timelines.next_state()
+            return concurrently(
+                spark,
+                lambda: _progress(number, decoded, timelines.watermarks(), changed.users),
+                lambda: state.upsert(changed, number),
+            )[0]
+
+        return concurrently(
             spark,
+            save_state,
             lambda: folders.readings.append(timelines.trailing_counts(), number),
             lambda: folders.late.append(late_events(timelines.watermarks()), number),
             lambda: folders.skipped.append(skipped_messages(decoded), number),
-            lambda: state.upsert(timelines.next_state(), number),
-        )
+        )[0]
+
+    def handle(batch: DataFrame, delivery: int) -> None:
+        finished = folders.progress.numbers()
+        position = folders.progress.own_note(finished[-1]) if finished else {}
+        done = position["portions"] if position.get("delivery") == delivery else 0
+        portions = enumerate(_portions(materialize(batch, "decoded"), messages_per_trigger), 1)
+        first = max(finished, default=-1) + 1
+        for number, (count, portion) in enumerate(islice(portions, done, None), first):
+            with work_scope():
+                progress = apply(portion, number)
+                folders.progress.append(progress, number, delivery=delivery, portions=count)
 
     return runner.handle_batches(activity(messages), handle, checkpoint, trigger)
 
 
+def keep_consuming(spark: SparkSession, topic: Topic, *arguments, **options) -> None:
+    """Run ``consume`` on a topic, and carry on from the saved position when the source fails."""
+    runner.keep_running(lambda: consume(topic.stream(spark), *arguments, **options))
+
+
+def _portions(messages: DataFrame, limit: int | None) -> Iterator[DataFrame]:
+    """Stored messages in arrival order, cut into portions of the given size."""
+    total = messages.count()
+    if total > (limit or total):
+        keyed = messages.withColumns({"_topic": F.lit(0), "_time": F.unix_micros("msg_time")})
+        segments = Segments.plan(keyed, "_topic", ["_time", *POSITION])
+        numbered = segments.scan(keyed, _place=sum_so_far(F.lit(1)))
+        dealt = numbered.selectExpr(*messages.columns, f"(_place - 1) div {limit} AS portion")
+        path = f"{work_folder(messages.sparkSession, 'backlog')}/messages"
+        dealt = write_table(dealt, path, "portion")
+        for portion in range(math.ceil(total / limit)):
+            yield dealt.where(F.col("portion") == portion).drop("portion")
+    elif total:
+        yield messages
+
+
+def _progress(number: int, decoded: DataFrame, marked: DataFrame, users: DataFrame) -> DataFrame:
+    last = F.max(F.struct("msg_time", *POSITION))
+    updated = users.join(keys_of(marked.where("NOT is_late"), "user_id"), "user_id", "left_semi")
+    figures = side_by_side(
+        decoded.agg(
+            F.lit(number + 1).alias("trigger_no"),
+            F.count("*").alias("messages"),
+            F.count("reason").alias("skipped_messages"),
+            *(last[name].alias(f"last_{name}") for name in POSITION),
+        ),
+        marked.selectExpr("count_if(is_late) late_events", "count_if(NOT is_late) accepted_events"),
+        updated.selectExpr("count(*) updated_users", "ifnull(sum(stored_events), 0) stored_events"),
+    ).first()
+    values = (F.lit(value).alias(name) for name, value in figures.asDict().items())
+    return decoded.sparkSession.range(1, numPartitions=1).select(*values)
+
+
 def keep_user_features(
     messages: DataFrame,
     output: str,
@@ -235,27 +295,33 @@ def retire_idle_users(
 
     A user is idle once their clock is more than ``idle_limit`` behind the watermark of the whole
     stream. Like Spark's own timeouts, that test counts in whole milliseconds. A retired user who
-    returns starts empty.
+    returns starts empty. A trigger touches only the users who act or fall idle in it.
     """
     spark = events.sparkSession
     state, folder = consumer_state(spark, checkpoint), archive_folder(spark, archive)
     patience = (idle_limit + rules.lateness) // timedelta(milliseconds=1)
+    stream_clock = KeyedTable(spark, f"{checkpoint}/clock", "millis bigint", ["millis"])
+
+    def is_idle_at(millis: int | None) -> Column:
+        return F.col("max_event_time") < F.timestamp_millis(F.lit(millis).cast("bigint") - patience)
 
     def handle(batch: DataFrame, number: int) -> None:
-        arrived, before = materialize(batch, "events"), state.before(number)
+        arrived = materialize(batch, "events")
+        times = stacked(stream_clock.read(number), arrived)
+        newest = F.greatest(F.max("millis"), F.unix_millis(F.max("event_time"))).alias("millis")
+        earlier, now = times.agg(F.max("millis"), newest).first()
+        due = state.users.read_unmerged(number).where(is_idle_at(now) & ~is_idle_at(earlier))
+        before = state.resume(arrived.select("user_id").union(due.select("user_id")), number)
+
         changed = UserTimelines(arrived, [F.col("arrival_no")], rules, before).next_state()
-        users, stored = changed.users, changed.events
-        if before is not None:
-            users = materialize(overlay(before.users, users, ["user_id"]), "users")
-            stored = overlay(before.events, stored, ["user_id"])
-        clock = F.unix_millis("max_event_time")
-        is_idle = clock + patience < F.lit(users.agg(F.max(clock)).first()[0])
-        live = users.where(~is_idle)
-        remaining = UserState(live, stored.join(keys_of(live, "user_id"), "user_id", "left_semi"))
+        users = overlay(before.users, changed.users, ["user_id"]) if before else changed.users
+        idle, live = users.where(is_idle_at(now)), changed.users.where(~is_idle_at(now))
+        stored = changed.events.join(keys_of(live, "user_id"), "user_id", "left_semi")
         concurrently(
             spark,
-            lambda: folder.append(users.where(is_idle), number),
-            lambda: state.replace(remaining, number),
+            lambda: folder.append(idle, number),
+            lambda: state.upsert(UserState(live, stored), number, retired=idle),
+            lambda: stream_clock.replace(times.agg(newest), number),
         )
 
     return runner.handle_batches(_usable(events), handle, checkpoint, trigger)

@@ -6,6 +6,7 @@ of its windows that are open, and Spark judges that by the watermark of the trig
 """
 
 from collections.abc import Iterable
+from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -14,15 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clickloom.functions.events import type_counts, type_flags
-from clickloom.functions.times import interval, parse_instant
+from clickloom.functions.times import interval, parse_instant, shifted
 from clickloom.operators.interactions import SKETCH_BITS, complete_events
 from clickloom.operators.messages import ACTIVITY_FIELDS, decode
 from clickloom.operators.windows import BOUNDS_SCHEMA, FEATURES_SCHEMA
 from clickloom.settings import WindowRules
-from clickloom.sources.batches import KeyedTable
+from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.workspace import materialize
 from clickloom.streaming import runner
-from clickloom.streaming.ingest import land_interactions
+from clickloom.streaming.ingest import append_by_day, land_interactions
 from clickloom.streaming.runner import DEFAULT_TRIGGER, Job
 
 AUDIENCE_SCHEMA = f"{BOUNDS_SCHEMA}, event_count bigint, approx_users bigint, approx_items bigint"
@@ -32,25 +33,41 @@ _TRIGGERS_SCHEMA = (
     "open_windows bigint"
 )
 
+# Spark's watermark starts at 1970 and would take all earlier events for late. So times are moved
+# ahead while they are in the stream, by five whole cycles of the calendar.
+_LEAD_YEARS = 2000
+_LEAD = timedelta(days=5 * 146_097)
+
 
 def _watermarked(events: DataFrame, rules: WindowRules) -> DataFrame:
     timed = events.where("event_time IS NOT NULL")
-    return timed.withWatermark("event_time", interval(rules.lateness))
+    ahead = timed.withColumn("event_time", shifted("event_time", _LEAD))
+    return ahead.withWatermark("event_time", interval(rules.lateness))
+
+
+def _spans(time: str, length: timedelta, slide: timedelta) -> Column:
+    return F.window(time, interval(length), interval(slide), interval(_LEAD % slide))
 
 
 def _pane(rules: WindowRules) -> Column:
-    return F.window("event_time", interval(rules.slide)).alias("pane")
+    return _spans("event_time", rules.slide, rules.slide).alias("pane")
 
 
 def _window(time: str, rules: WindowRules) -> Column:
-    return F.window(time, interval(rules.length), interval(rules.slide))
+    return _spans(time, rules.length, rules.slide)
 
 
 def _with_bounds(windows: DataFrame) -> DataFrame:
-    """Replace the ``window`` struct by its start and end."""
+    """Replace the ``window`` struct by its true start and end."""
     at = windows.columns.index("window")
-    bounds = ["window.start AS window_start", "window.end AS window_end"]
-    return windows.selectExpr(*windows.columns[:at], *bounds, *windows.columns[at + 1 :])
+    bounds = (shifted(f"window.{end}", -_LEAD).alias(f"window_{end}") for end in ("start", "end"))
+    return windows.select(*windows.columns[:at], *bounds, *windows.columns[at + 1 :])
+
+
+def _true_watermark(progress: StreamingQueryProgress) -> str | None:
+    """A trigger's watermark as ISO-8601 text, or None if no event has set one yet."""
+    year, _, rest = progress.eventTime.get("watermark", "0").partition("-")
+    return f"{int(year) - _LEAD_YEARS:04}-{rest}" if int(year) > _LEAD_YEARS else None
 
 
 def user_windows(events: DataFrame, rules: WindowRules = WindowRules()) -> DataFrame:
@@ -105,9 +122,12 @@ def write_features(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     rules: WindowRules = WindowRules(),
+    by_day: bool = False,
 ) -> Job:
     """Decode a topic and append each user's closed windows to a Parquet folder."""
     windows = user_windows(decode(messages, ACTIVITY_FIELDS), rules)
+    if by_day:
+        return append_by_day(windows, "window_start", output, checkpoint, trigger)
     return runner.append_to_folder(windows, output, checkpoint, trigger)
 
 
@@ -118,11 +138,16 @@ def write_features_and_interactions(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     rules: WindowRules = WindowRules(),
+    by_day: bool = False,
 ) -> Job:
-    """The main streaming job: window features and raw interactions, checkpointed separately."""
+    """The main streaming job: window features and raw interactions, checkpointed separately.
+
+    With ``by_day``, both tables get a folder per ``event_date``, so readers can take single days.
+    """
+    of_features, of_interactions = f"{checkpoint}/features", f"{checkpoint}/interactions"
     return Job.together(
-        lambda: write_features(messages, features, f"{checkpoint}/features", trigger, rules),
-        lambda: land_interactions(messages, interactions, f"{checkpoint}/interactions", trigger),
+        lambda: write_features(messages, features, of_features, trigger, rules, by_day),
+        lambda: land_interactions(messages, interactions, of_interactions, trigger, by_day),
     )
 
 
@@ -165,7 +190,7 @@ class TriggerFigures(NamedTuple):
     def of(cls, progress: StreamingQueryProgress) -> "TriggerFigures":
         return cls(
             progress.batchId,
-            progress.eventTime.get("watermark"),
+            _true_watermark(progress),
             progress.numInputRows,
             sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
             sum(state.numRowsTotal for state in progress.stateOperators),

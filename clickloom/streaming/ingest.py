@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import stacked
+from clickloom.functions.times import utc_date
 from clickloom.operators import messages as codec
 from clickloom.operators.topic_health import PROGRESS_KEYS, PROGRESS_SCHEMA, partition_progress
-from clickloom.sources.batches import BatchFolder, KeyedTable
+from clickloom.sources.batches import BatchFolder
+from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.tables import APP_EVENTS
 from clickloom.sources.topics import Topic
 from clickloom.sources.workspace import materialize
@@ -26,11 +28,24 @@ def publish(
     return runner.start(events.sparkSession, writer, checkpoint, trigger)
 
 
+def append_by_day(rows: DataFrame, time: str, output: str, checkpoint: str, trigger: str) -> Job:
+    """Append rows to one folder per UTC ``event_date`` of a time column; null is a day as well."""
+    dated = rows.withColumn("event_date", utc_date(time))
+    return runner.append_to_folder(dated, output, checkpoint, trigger, partition_by=["event_date"])
+
+
 def land_interactions(
-    messages: DataFrame, output: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    messages: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    by_day: bool = False,
 ) -> Job:
     """Append one raw interaction per message to the folder that training reads."""
-    return runner.append_to_folder(codec.raw_interactions(messages), output, checkpoint, trigger)
+    interactions = codec.raw_interactions(messages)
+    if by_day:
+        return append_by_day(interactions, "event_time", output, checkpoint, trigger)
+    return runner.append_to_folder(interactions, output, checkpoint, trigger)
 
 
 def keep_landing(
@@ -81,18 +96,29 @@ def drop_redeliveries(
         .agg(F.min("arrival_no").alias("first_no"), F.count("*").alias("deliveries"))
         .where("deliveries > 1")
     )
-    is_copy = F.expr("event_id = repeated_id AND arrival_no > first_no")
 
     def handle(batch: DataFrame, number: int) -> None:
         both = materialize(batch, "deliveries")
         arrived = both.where("repeated_id IS NULL").select(*events.columns)
         repeated = both.where("repeated_id IS NOT NULL").select("repeated_id", "first_no")
-        folder.append(arrived.join(materialize(repeated, "repeats"), is_copy, "left_anti"), number)
+        folder.append(first_deliveries(arrived, materialize(repeated, "repeats")), number)
 
     both_kinds = stacked(events, repeated_ids)
     return runner.handle_batches(both_kinds, handle, checkpoint, trigger, output_mode="update")
 
 
+def first_deliveries(arrived: DataFrame, repeated: DataFrame) -> DataFrame:
+    """A trigger's events without those whose ``repeated_id`` came before, at its ``first_no``.
+
+    Events without an id are not shuffled at all, and the copies of an id are combined beforehand.
+    """
+    first = F.min_by(F.struct(*arrived.columns), "arrival_no").alias("first")
+    firsts = arrived.where("event_id IS NOT NULL").groupBy("event_id").agg(first)
+    is_copy = F.expr("event_id = repeated_id AND first.arrival_no > first_no")
+    new = firsts.join(repeated, is_copy, "left_anti").select("first.*")
+    return new.union(arrived.where("event_id IS NULL"))
+
+
 def progress_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, PROGRESS_SCHEMA, PROGRESS_KEYS)
 

@@ -45,6 +45,13 @@ class Replay:
     def topic_in_halves(cls, messages: DataFrame) -> "Replay":
         return cls.in_halves(messages, F.unix_micros("msg_time"))
 
+    @classmethod
+    def topic_in_parts(cls, messages: DataFrame, parts: int) -> "Replay":
+        """One delivery for each of so many equal parts of the time that the topic covers."""
+        time = F.unix_micros("msg_time")
+        first, last = (bound or 0 for bound in messages.agg(F.min(time), F.max(time)).first())
+        return cls(messages, F.floor((time - first) / (last - first + 1) * parts))
+
     @classmethod
     def topic_by_clock(cls, messages: DataFrame, period: timedelta) -> "Replay":
         """One delivery for each period of the UTC clock in which the broker got messages."""

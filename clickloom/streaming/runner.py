@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -20,6 +20,9 @@ AVAILABLE_NOW = "available-now"
 BACK_TO_BACK = "0 seconds"
 DEFAULT_TRIGGER = "30 seconds"
 
+# Triggers count from zero; state that a job starts from is stored just before.
+START_NUMBER = -1
+
 # On a cluster, state outgrows the heap: keep it on disk and upload only each trigger's changes.
 _CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -178,14 +181,18 @@ def keep_running(
     """Run a job to its end, restarting it from its checkpoint when it fails.
 
     The pause doubles with every failure in a row. A run that completes a trigger with input
-    resets the count; after ``max_failures`` runs that do not, the last error is raised.
+    resets the count; after ``max_failures`` runs that do not, the last error is raised. A source
+    that is missing at the first start is an error at once, and later on a failure like any other.
     """
     failures = 0
     while True:
-        job = start_job()
+        job = Job()
         try:
+            job = start_job()
             return job.wait()
-        except StreamingQueryException as error:
+        except (StreamingQueryException, AnalysisException) as error:
+            if not failures and not job.queries:
+                raise
             advanced = any(progress.numInputRows for progress in job.new_triggers())
             failures = 1 if advanced else failures + 1
             if failures >= max_failures:

@@ -10,11 +10,11 @@ from clickloom.operators.model import FactorModel
 from clickloom.operators.ratings import PAIR, RATINGS_SCHEMA, rate_pairs, weigh
 from clickloom.session import concurrently
 from clickloom.settings import LIST_LENGTH, RatingRules
-from clickloom.sources.batches import KeyedTable
+from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.models import served_table
 from clickloom.sources.workspace import materialize
 from clickloom.streaming import runner
-from clickloom.streaming.runner import DEFAULT_TRIGGER, Job
+from clickloom.streaming.runner import DEFAULT_TRIGGER, START_NUMBER, Job
 
 
 def ratings_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -46,20 +46,21 @@ def refresh_lists(
 ) -> Job:
     """After each trigger, replace its users' lists by their best items that are still unseen.
 
-    Seen are the pairs in ``known_before`` and those of the stream, which the checkpoint keeps.
+    Seen are the pairs of the stream and those that ``known_before`` held at the first start.
+    The checkpoint keeps both by user. The lists may also be published anew between two triggers.
     """
     spark = events.sparkSession
     table = served_table(spark, output)
     seen = KeyedTable(spark, f"{checkpoint}/seen_pairs", "user_id bigint, item_id bigint", PAIR)
-    history, catalogue = concurrently(
+    _, catalogue = concurrently(
         spark,
-        lambda: materialize(known_before.select(*PAIR), "known-pairs"),
+        lambda: seen.upsert(known_before, START_NUMBER),
         lambda: Catalogue(model.items, model.rank),
     )
 
     def handle(batch: DataFrame, number: int) -> None:
         pairs = materialize(batch.distinct(), "new-pairs")
-        earlier = history.union(seen.read_unmerged(before=number))
+        earlier = seen.read_unmerged(before=number, near=pairs)
         known = earlier.join(keys_of(pairs, "user_id"), "user_id", "left_semi").union(pairs)
         lists = to_served(catalogue.best_for(model.for_users(pairs).users, count, known))
         concurrently(spark, lambda: table.upsert(lists, number), lambda: seen.upsert(pairs, number))

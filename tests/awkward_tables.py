@@ -144,6 +144,7 @@ def _contents() -> dict[tables.Table, list]:
     random = Random(7)
     before_epoch = (1, 2, "click", datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=UTC))
     numbered = [dict(e, arrival_no=2**32 + 2 * n) for n, e in enumerate(_events(random, 400))]
+    numbered.append((2**33, "reset clock", *before_epoch[:3], before_epoch[3].replace(hour=22)))
     contents = {
         tables.INTERACTIONS: [*_events(random, 600), before_epoch, (), ()],
         tables.TOPIC_MESSAGES: _messages(random),

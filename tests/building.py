@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from clickloom.settings import COUNTER_COLUMNS
 from clickloom.sources.tables import APP_EVENTS, INTERACTIONS, TOPIC_MESSAGES, Table, stream_parquet
+from clickloom.streaming import runner
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 
@@ -92,6 +93,19 @@ class Feed:
         """Add messages under the next offsets."""
         self.add(*(message(*pair) for pair in enumerate(values, self._delivered)))
 
+    def break_until_retry(self, monkeypatch) -> list[str]:
+        """Make the newest file unreadable until a job logs a failure; gives the logged errors."""
+        newest = max(self.folder.iterdir(), key=lambda path: int(path.stem))
+        content, errors = newest.read_bytes(), []
+        newest.write_bytes(bytes(len(content)))
+
+        def repair(_message: str, _pause: float, error: Exception) -> None:
+            errors.append(str(error))
+            newest.write_bytes(content)
+
+        monkeypatch.setattr(runner._log, "warning", repair)
+        return errors
+
 
 def lose_last_commit(checkpoint: str) -> None:
     """Leave a checkpoint as a crash would, after a trigger's writes but before its commit."""

@@ -53,6 +53,21 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
     assert len(found) == len(wanted)
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute a result, and count the rows that it reads from files."""
+
+    def scanned(node) -> int:
+        name = node.nodeName()
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return scanned(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        return sum(scanned(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    return scanned(rows._jdf.queryExecution().executedPlan())
+
+
 def _type_name(kind: pa.DataType) -> str:
     if pa.types.is_list(kind):
         return f"list of {_type_name(kind.value_type)}"

@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.windows import user_windows
 from clickloom.plans.merges import DailyHistory, MergedRatings, RepairableFeatures
+from clickloom.sources.keyed import KeyedTable
 from tests.building import at, body, interactions, messages
-from tests.comparing import assert_rows, tuples
+from tests.comparing import assert_rows, rows_scanned, tuples
 
 DAY = 86_400
 
@@ -59,3 +60,24 @@ def test_repaired_windows_equal_those_of_all_events(spark, tmp_path):
         table.merge(late.withColumn("is_late", F.lit(True)), 1)
     assert_rows(table.read().drop("late_events"), tuples(user_windows(on_time.union(late))))
     assert_rows(table.read().agg(F.sum("late_events")), [(5,)])
+
+
+def test_a_late_event_reads_only_the_windows_of_its_day(spark, tmp_path, monkeypatch):
+    scans, lookup = [], KeyedTable.lookup
+
+    def watched(*arguments):
+        scans.append(rows_scanned(lookup(*arguments)))
+        return lookup(*arguments)
+
+    month = spark.range(60_000).selectExpr(
+        "id AS user_id",
+        "'view' AS event_type",
+        f"timestamp_seconds(id % 30 * {DAY} + 3600) AS event_time",
+        "false AS is_late",
+    )
+    table = RepairableFeatures(spark, str(tmp_path))
+    table.merge(month.coalesce(1), 0)
+    monkeypatch.setattr(KeyedTable, "lookup", watched)
+    table.merge(month.where("user_id = 7").withColumn("is_late", F.lit(True)), 1)
+    assert 0 < scans[0] < 300_000 / 5
+    assert_rows(table.read().where("late_events > 0").select("user_id", "views_5m"), [(7, 2)] * 5)

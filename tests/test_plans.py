@@ -63,3 +63,9 @@ def test_the_hold_out_limits_each_user_and_item_before_shuffling(spark, small_di
 def test_no_python_no_forced_broadcast_and_no_product_of_tables(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))
     assert not [word for word in ("EvalPython", "Broadcast", "Cartesian") if word in plan]
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_hot_users_are_lined_up_only_once(spark, small_dir, plan_of):
+    plan = plan_of(user_state.trailing_features(spark, small_dir))
+    assert "app_events" not in plan and plan.count(") Scan parquet") == plan.count(") Window") == 2

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickloom.sources.tables import APP_EVENTS, SAVED_USER_STATE
+from clickloom.sources.topics import FolderTopic
 from clickloom.streaming import consumer
 from clickloom.streaming.runner import AVAILABLE_NOW
-from tests.building import Feed, app_event, at, body, entry, lose_last_commit, table
+from tests.building import Feed, app_event, at, body, entry, lose_last_commit, message, table
 from tests.comparing import assert_rows
 
 
@@ -36,6 +37,34 @@ def test_the_consumer_resumes_saved_state_once_and_records_what_it_drops(spark,
     assert_rows(folders.unreadable_state.read(), [("guest", stale)])
 
 
+def test_bounded_triggers_keep_arrival_order_through_failures(spark, tmp_path, monkeypatch):
+    feed, output, checkpoint = Feed(spark, tmp_path), f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+    values = [body(seconds=0), body(seconds=100), b"{", body(seconds=50), body(seconds=350)]
+    for offsets in ((4, 1), (3, 0, 2)):
+        feed.add(*(message(offset, values[offset]) for offset in offsets))
+    errors = feed.break_until_retry(monkeypatch)
+    saves, upsert = [], consumer.StateTables.upsert
+
+    def crash_after_the_second(tables, changed, number) -> None:
+        upsert(tables, changed, number)
+        saves.append(number)
+        if saves == [0, 1]:
+            raise OSError("the disk is full")
+
+    monkeypatch.setattr(consumer.StateTables, "upsert", crash_after_the_second)
+    topic = FolderTopic(str(feed.folder))
+    consumer.keep_consuming(spark, topic, output, checkpoint, AVAILABLE_NOW, messages_per_trigger=2)
+
+    folders = consumer.ConsumerOutput(spark, output)
+    assert len(errors) == 2 and saves == [0, 1, 1, 2]
+    readings = folders.readings.read().select("msg_offset", "is_late", "views_5m")
+    assert_rows(readings, [(0, False, 1), (1, False, 2), (3, True, 2), (4, False, 2)])
+    assert_rows(
+        folders.progress.read(),
+        [(1, 2, 0, 0, 2, 0, 1, 1, 2), (2, 2, 1, 1, 0, 0, 3, 0, 0), (3, 1, 0, 0, 1, 0, 4, 1, 2)],
+    )
+
+
 def test_a_crash_between_the_two_state_tables_counts_nothing_twice(spark, tmp_path, monkeypatch):
     feed, output = Feed(spark, tmp_path), f"{tmp_path}/lookup"
 
@@ -87,3 +116,12 @@ def test_idle_users_move_to_the_archive_and_return_empty(spark, tmp_path):
     live = consumer.consumer_state(spark, checkpoint).read()
     assert_rows(live.users.select("user_id", "views_5m"), [(1, 1), (2, 1), (3, 1)])
     assert_rows(live.events.where("user_id = 1").select("event_time"), [(at(50),)])
+
+    deliver((4, 4, 101))
+    lose_last_commit(checkpoint)
+    deliver((5, 4, 102))
+    assert_rows(consumer.archive_folder(spark, archive).read().select("user_id"), [(1,), (2,)])
+    live = consumer.consumer_state(spark, checkpoint).read()
+    assert_rows(live.events.select("user_id"), [(1,), (3,), (4,), (4,)])
+    written = spark.read.parquet(f"{checkpoint}/user_state/users")
+    assert_rows(written.where("user_id = 3").select("batch"), [(0,)])

@@ -1,13 +1,14 @@
 """Sliding windows on a stream: closing, late events, restarts and the lookup table."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from clickloom.operators.windows import FEATURES_SCHEMA
+from clickloom.operators.windows import FEATURES_SCHEMA, user_windows
 from clickloom.queries.topic_sql import MESSAGES_WITH_EVENTS
 from clickloom.queries.windows import live_trigger_features
-from clickloom.sources.tables import APP_EVENTS
+from clickloom.settings import WindowRules
+from clickloom.sources.tables import APP_EVENTS, read_interactions
 from clickloom.streaming import features, runner
 from clickloom.streaming.runner import AVAILABLE_NOW
 from tests.building import Feed, app_event, at, body, table
@@ -35,6 +36,26 @@ def test_open_windows_survive_a_restart_and_closed_ones_never_change(
     assert any(tmp_path.glob("checkpoint/features/state/**/*.changelog")) == on_cluster
 
 
+def test_tables_by_day_hold_windows_before_1970_and_across_midnight(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    folders = [f"{tmp_path}/{name}" for name in ("features", "interactions", "checkpoint")]
+    times = ["1970-01-01T00:00:00+01:00", "2025-03-01T00:00:00Z"]
+    feed.send(*(body(event_time=time) for time in times), body(2), None)
+    rules = WindowRules(length=timedelta(minutes=22), slide=timedelta(minutes=11))
+    for _ in range(2):
+        features.write_features_and_interactions(
+            feed.stream(), *folders, AVAILABLE_NOW, rules, by_day=True
+        ).wait()
+
+    landed, windows = read_interactions(spark, folders[1]), spark.read.parquet(folders[0])
+    assert landed.count() == 4 and len(list(tmp_path.glob("interactions/event_date=*"))) == 3
+    closed = user_windows(landed.where("user_id = 1"), rules)
+    assert_rows(windows.drop("event_date"), tuples(closed))
+    starts = tuples(windows.select("window_start", "event_date"))
+    assert all(start.date() == day for start, day in starts)
+    assert starts[0][0] < datetime(1970, 1, 1, tzinfo=UTC)
+
+
 def test_a_copy_in_a_later_trigger_counts_once_but_events_without_id_all_count(spark, tmp_path):
     feed, output = Feed(spark, tmp_path, APP_EVENTS), f"{tmp_path}/features"
     repeated = [app_event(0, 1, "view", 0, event_id="a"), app_event(1, 1, "click", 0)]
@@ -55,13 +76,14 @@ def test_an_older_or_replayed_window_never_replaces_a_newer_one(spark, tmp_path)
 
 
 def test_the_trigger_report_accounts_for_every_message(spark, data_dir):
-    report = records(live_trigger_features(spark, data_dir).orderBy("trigger_no"))
+    hurried = live_trigger_features(spark, data_dir, "100 milliseconds", ticks=6)
+    report = records(hurried.orderBy("trigger_no"))
     totals = f"SELECT count(*), max(event_time) FROM ({MESSAGES_WITH_EVENTS})"
     [(count, newest)] = tuples(run_sql(totals, data_dir))
-    watermarks = [line["watermark"] for line in report]
+    unset, *watermarks = [line["watermark"] for line in report]
 
     assert [line["trigger_no"] for line in report] == list(range(len(report)))
     assert sum(line["input_rows"] for line in report) == count
-    assert watermarks == sorted(watermarks)
+    assert unset is None and watermarks == sorted(watermarks)
     assert timedelta(seconds=30) <= newest - watermarks[-1] < timedelta(seconds=30.001)
     assert report[0]["late_rows_dropped"] == 0 < sum(line["late_rows_dropped"] for line in report)

@@ -2,12 +2,15 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from clickloom.session import session_settings
 from clickloom.sources.tables import APP_EVENTS, read_interactions
+from clickloom.sources.topics import FolderTopic
 from clickloom.streaming import ingest, runner
 from clickloom.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK, Job
 from tests.building import Feed, app_event, at, body, interactions, lose_last_commit, message
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, tuples
 
 
 def fail(_batch, _number) -> None:
@@ -25,6 +28,18 @@ def test_landing_neither_loses_nor_repeats_a_message_across_a_crash(spark, tmp_p
     assert_rows(read_interactions(spark, output).select("user_id"), [(1,), (1,), (2,), (None,)])
 
 
+def test_landing_carries_on_when_its_source_fails(spark, tmp_path, monkeypatch):
+    feed, output = Feed(spark, tmp_path), f"{tmp_path}/out"
+    feed.send(body(1))
+    feed.send(body(2), body(3))
+    errors = feed.break_until_retry(monkeypatch)
+    topic = FolderTopic(str(feed.folder), files_per_trigger=1)
+    ingest.keep_landing(spark, topic, output, f"{tmp_path}/job", AVAILABLE_NOW)
+    assert len(errors) == 1 and "FAILED_READ_FILE" in errors[0]
+    assert_rows(read_interactions(spark, output).select("user_id"), [(1,), (2,), (3,)])
+    assert (tmp_path / "job" / "commits" / "1").exists()
+
+
 def test_training_does_not_see_files_that_the_stream_has_not_committed(spark, tmp_path):
     feed, output = Feed(spark, tmp_path), f"{tmp_path}/out"
     feed.send(body(1))
@@ -63,6 +78,22 @@ def test_the_first_arrival_of_an_id_wins_within_a_trigger_and_across_restarts(sp
     assert_rows(kept, [(n, n) for n in (1, 2, 4, 5, 7, 8)])
 
 
+def test_neither_missing_ids_nor_a_flood_of_one_end_up_in_one_task(spark):
+    event_id = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 'flood' ELSE string(id) END AS event_id"
+    arrived = spark.range(0, 30_000, 1, 6).selectExpr("id AS arrival_no", event_id)
+    repeated = spark.sql("VALUES ('flood', 1), ('2', -1)").toDF("repeated_id", "first_no")
+    plain_joins = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with session_settings(spark, plain_joins):
+        kept = ingest.first_deliveries(arrived, repeated)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        unnamed = kept.groupBy(F.spark_partition_id()).agg(F.count_if(F.isnull("event_id")))
+        assert max(count for _, count in tuples(unnamed)) < 2_000
+    later = [(number,) for number in range(3, 30_000) if number % 3 != 1]
+    assert_rows(kept.select("arrival_no"), [(0,), (1,), *later])
+    assert plan.count("hashpartitioning(event_id") == 1
+    assert plan.index("hashpartitioning(event_id") < plan.index("partial_min_by")
+
+
 def test_partition_progress_adds_up_over_restarts(spark, tmp_path):
     feed, output = Feed(spark, tmp_path), f"{tmp_path}/out"
     for rows in ([message(2, body(seconds=50))], [message(7, b"{"), message(9, None, partition=1)]):

@@ -2,9 +2,9 @@
 
 from pathlib import Path
 
-from clickloom.operators.lists import from_served
+from clickloom.operators.lists import LISTS_SCHEMA, from_served
 from clickloom.operators.model import FactorModel
-from clickloom.sources.models import served_table
+from clickloom.sources.models import publish_lists, served_table
 from clickloom.sources.tables import APP_EVENTS, ITEM_FACTORS, USER_FACTORS
 from clickloom.streaming import serving
 from clickloom.streaming.runner import AVAILABLE_NOW
@@ -23,13 +23,37 @@ def test_a_replayed_trigger_adds_no_weight_and_a_late_event_still_does(spark, tm
     assert_rows(ratings, [(1, 1, 3.0, at(100), 1), (2, 1, 1.0, at(100), 0)])
 
 
-def test_touched_items_stay_off_the_lists_after_a_restart(spark, tmp_path):
-    feed, output = Feed(spark, tmp_path, APP_EVENTS), f"{tmp_path}/lists"
-    model = FactorModel(
+def three_items(spark) -> FactorModel:
+    return FactorModel(
         table(spark, [(user, [1.0]) for user in (1, 2, 3)], USER_FACTORS.schema),
         table(spark, [(item, [float(item)]) for item in (1, 2, 3)], ITEM_FACTORS.schema),
         rank=1,
     )
+
+
+def test_publishing_and_refreshing_take_turns_on_one_table(spark, tmp_path):
+    feed, model = Feed(spark, tmp_path, APP_EVENTS), three_items(spark)
+    output, checkpoint = f"{tmp_path}/lists", f"{tmp_path}/checkpoint"
+    history = table(spark, [], "user_id bigint, item_id bigint")
+    everything = table(spark, [(user, [3, 2, 1], [3.0, 2.0, 1.0]) for user in (1, 2)], LISTS_SCHEMA)
+
+    def refreshed():
+        events = feed.stream()
+        serving.refresh_lists(events, model, history, output, checkpoint, AVAILABLE_NOW).wait()
+        return from_served(served_table(spark, output).read()).drop("scores")
+
+    publish_lists(everything, output)
+    feed.add(app_event(0, 1, "view", 0, item_id=3))
+    assert_rows(refreshed(), [(1, [2, 1]), (2, [3, 2, 1])])
+
+    publish_lists(everything, output)
+    lose_last_commit(checkpoint)
+    feed.add(app_event(1, 2, "view", 0, item_id=2))
+    assert_rows(refreshed(), [(1, [3, 2, 1]), (2, [3, 1])])
+
+
+def test_touched_items_stay_off_the_lists_after_a_restart(spark, tmp_path):
+    feed, output, model = Feed(spark, tmp_path, APP_EVENTS), f"{tmp_path}/lists", three_items(spark)
     history = table(spark, [(1, 3)], "user_id bigint, item_id bigint")
 
     def lists_after(*pairs: tuple[int, int]):
