@@ -42,15 +42,21 @@ def unseen_entries(candidates: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def best_lists(scored: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
-    """Each user's best scored pairs as a list, by falling score and then rising item id."""
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    entries = F.sort_array(F.collect_list(F.struct("rank", "item_id", "score")))
+def best_lists(
+    scored: DataFrame, count: int = LIST_LENGTH, owner: str = "user_id", **more_lists: str
+) -> DataFrame:
+    """Each owner's best scored items as a list, by falling score and then rising item id.
+
+    ``more_lists`` names further lists, and the columns that fill them.
+    """
+    lists = {"item_ids": "item_id", "scores": "score", **more_lists}
+    best_first = Window.partitionBy(owner).orderBy(F.desc("score"), "item_id")
+    entries = F.sort_array(F.collect_list(F.struct("rank", *lists.values())))
     return (
         scored.withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= count)
-        .groupBy("user_id")
-        .agg(entries["item_id"].alias("item_ids"), entries["score"].alias("scores"))
+        .groupBy(owner)
+        .agg(*(entries[column].alias(name) for name, column in lists.items()))
     )
 
 

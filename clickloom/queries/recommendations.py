@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import all_present
-from clickloom.operators import lists
+from clickloom.operators import lists, related
 from clickloom.operators.metrics import mark_relevant
 from clickloom.operators.ratings import PAIR, known_pairs
 from clickloom.operators.shortlists import nearly_best
 from clickloom.plans import training
-from clickloom.sources.models import load_model, publish_lists, served_table
+from clickloom.sources.models import load_model, publish_lists, publish_related_items, served_table
 from clickloom.sources.tables import APP_EVENTS, CANDIDATE_LISTS, INTERACTIONS
 from clickloom.sources.workspace import work_folder
 from clickloom.streaming.replay import Replay
@@ -42,7 +42,7 @@ def top_five_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_five_unseen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly every user's five best unseen items, from shortlists that similar users share."""
+    """Nearly every user's five best unseen items, from the promising cells of the catalogue."""
     return lists.list_rows(nearly_best(load_model(spark, data_dir), _known(spark, data_dir)))
 
 
@@ -67,6 +67,19 @@ def stream_top_five_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.list_rows(lists.from_served(served_table(spark, output).read()))
 
 
+def related_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish for every item the five items whose audiences overlap most with its own."""
+    best = related.by_audience(INTERACTIONS.read(spark, data_dir))
+    published = publish_related_items(best, f"{work_folder(spark, 'related')}/related_items")
+    return published.select("item_id", F.inline("related"))
+
+
+def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's five nearest items in the deployed model, for visitors who are not known."""
+    model = load_model(spark, data_dir)
+    return related.by_vector(model.items, model.rank)
+
+
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upstream lists as one row per entry, unchanged."""
     return lists.candidate_entries(CANDIDATE_LISTS.read(spark, data_dir))

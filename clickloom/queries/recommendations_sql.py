@@ -98,3 +98,42 @@ GROUP BY user_id, item_id
 """
 
 BEST_CANDIDATE_LISTS = _as_lists(best_scored(f"({UNSEEN_CANDIDATES})"))
+
+RELATED_ITEMS = f"""
+WITH engaged AS (
+    SELECT user_id, item_id, count(*) OVER (PARTITION BY item_id) AS size
+    FROM ({PAIR_RATINGS}) WHERE is_positive = 1
+),
+scored AS (
+    SELECT own.item_id, other.item_id AS related_item_id, count(*) AS shared_users,
+        count(*) / (own.size + other.size - count(*)) AS score
+    FROM engaged own
+    JOIN engaged other ON own.user_id = other.user_id AND own.item_id <> other.item_id
+    GROUP BY own.item_id, other.item_id, own.size, other.size
+    HAVING count(*) >= 2
+)
+SELECT item_id,
+    (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, related_item_id))::int AS rank,
+    related_item_id, shared_users, score
+FROM scored
+QUALIFY rank <= 5
+"""
+
+SIMILAR_ITEMS = f"""
+WITH items AS (
+    SELECT *, sqrt(list_dot_product(item_vector, item_vector)) AS length
+    FROM {_vectors("item")} WHERE length > 0
+),
+scored AS (
+    SELECT item_id, other.item_id AS similar_item_id,
+        list_dot_product(item_vector, other.item_vector) / (length * other.length) AS similarity
+    FROM (SELECT *, unnest((SELECT list(items) FROM items)) AS other FROM items)
+    WHERE item_id <> other.item_id
+)
+SELECT item_id,
+    (row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_item_id))::int
+        AS rank,
+    similar_item_id, similarity
+FROM scored
+QUALIFY rank <= 5
+"""

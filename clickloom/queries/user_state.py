@@ -1,5 +1,7 @@
 """Per-user watermarks, trailing five-minute counts and the state behind them."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from clickloom.plans import checkpoints
 from clickloom.settings import COUNTER_COLUMNS
 from clickloom.sources.saved_entries import read_saved
 from clickloom.sources.tables import APP_EVENTS, SAVED_USER_STATE, TOPIC_MESSAGES
+from clickloom.sources.topics import FolderTopic
 from clickloom.sources.workspace import work_folder
 from clickloom.streaming import consumer
 from clickloom.streaming.replay import Replay
@@ -87,6 +90,17 @@ def user_state_consumer_restart(spark: SparkSession, data_dir: str) -> DataFrame
     return consumer.ConsumerOutput(spark, output).readings.read()
 
 
+def consumer_catch_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the topic's backlog in eight bounded triggers, and return the progress log."""
+    work, topic = work_folder(spark, "catch-up"), FolderTopic(TOPIC_MESSAGES.path(data_dir))
+    output, checkpoint = f"{work}/output", f"{work}/checkpoint"
+    bound = max(1, math.ceil(topic.read(spark).count() / 8))
+    consumer.keep_consuming(
+        spark, topic, output, checkpoint, AVAILABLE_NOW, messages_per_trigger=bound
+    )
+    return consumer.ConsumerOutput(spark, output).progress.read()
+
+
 def stream_user_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, in two triggers, into a lookup table of each user's current counts."""
     work = work_folder(spark, "user-features")

@@ -205,3 +205,29 @@ GROUP BY active.user_id, clock
 UNION ALL
 FROM ({LOADED_STATE}) ANTI JOIN active USING (user_id)
 """
+
+CATCH_UP_PROGRESS = f"""
+WITH messages AS MATERIALIZED (
+    SELECT *, ((arrival_no - 1) // ((count(*) OVER () + 7) // 8) + 1)::int AS trigger_no
+    FROM {_NUMBERED_MESSAGES}
+),
+events AS MATERIALIZED ({_clocked("messages")}),
+updates AS (
+    SELECT trigger_no, user_id, max(arrival_no) AS arrival_no, max(max_event_time) AS max_event_time
+    FROM events WHERE NOT is_late GROUP BY ALL
+),
+states AS (
+    SELECT event.trigger_no, count(DISTINCT event.user_id) AS users, count(*) AS held
+    FROM updates event JOIN events stored ON NOT stored.is_late AND {_STILL_STORED}
+    GROUP BY ALL
+)
+SELECT trigger_no, count(*) AS messages, count(*) - count(is_late) AS skipped_messages,
+    count(*) FILTER (is_late) AS late_events, count(*) FILTER (NOT is_late) AS accepted_events,
+    arg_max(msg_partition, arrival_no) AS last_msg_partition,
+    arg_max(msg_offset, arrival_no) AS last_msg_offset,
+    coalesce(any_value(users), 0) AS updated_users, coalesce(any_value(held), 0) AS stored_events
+FROM messages
+LEFT JOIN (SELECT arrival_no, is_late FROM events) USING (arrival_no)
+LEFT JOIN states USING (trigger_no)
+GROUP BY trigger_no
+"""

@@ -1,16 +1,17 @@
-"""Activity counts over sliding five-minute windows, from tables and from streams."""
+"""Activity over sliding five-minute windows and over visits, from tables and from streams."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from clickloom.operators import windows
+from clickloom.functions.columns import stacked
+from clickloom.operators import sessions, windows
 from clickloom.operators.messages import ACTIVITY_FIELDS
 from clickloom.operators.trailing import UserTimelines
 from clickloom.plans.merges import RepairableFeatures
 from clickloom.session import session_settings
+from clickloom.settings import COUNTER_COLUMNS
 from clickloom.sources.tables import (
     APP_EVENTS,
     INTERACTIONS,
@@ -21,7 +22,13 @@ from clickloom.sources.tables import (
 from clickloom.sources.workspace import materialize, work_folder
 from clickloom.streaming import features
 from clickloom.streaming.replay import Replay
-from clickloom.streaming.runner import AVAILABLE_NOW, BACK_TO_BACK, Job, append_to_folder
+from clickloom.streaming.runner import (
+    AVAILABLE_NOW,
+    BACK_TO_BACK,
+    DEFAULT_TRIGGER,
+    Job,
+    append_to_folder,
+)
 
 _ONLY_TRIGGERS_WITH_INPUT = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
 
@@ -42,6 +49,11 @@ def trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.trending(APP_EVENTS.read(spark, data_dir))
 
 
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visit, and how far it got from view through click and cart to purchase."""
+    return sessions.funnel(APP_EVENTS.read(spark, data_dir))
+
+
 def merge_late_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the window counts of the events on time, then repair them with the late ones."""
     events = APP_EVENTS.read(spark, data_dir)
@@ -53,10 +65,9 @@ def merge_late_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _start_main_job(topic: DataFrame, work: str) -> Job:
-    return features.write_features_and_interactions(
-        topic, f"{work}/features", f"{work}/interactions", f"{work}/checkpoint", AVAILABLE_NOW
-    )
+def _start_main_job(topic: DataFrame, work: str, by_day: bool = False) -> Job:
+    folders = (f"{work}/{name}" for name in ("features", "interactions", "checkpoint"))
+    return features.write_features_and_interactions(topic, *folders, AVAILABLE_NOW, by_day=by_day)
 
 
 def _written_features(spark: SparkSession, work: str) -> DataFrame:
@@ -78,38 +89,70 @@ def streaming_features_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_features(spark, work)
 
 
-def _replay_features(
-    topic: DataFrame, period: timedelta, work: str, trigger: str
-) -> list[StreamingQueryProgress]:
-    """Write the features with one trigger per period of the topic, and one that closes windows."""
-    triggers = []
-    with Replay.topic_by_clock(topic, period) as replay:
-        with session_settings(topic.sparkSession, _ONLY_TRIGGERS_WITH_INPUT):
-            job = features.write_features(
-                replay.stream(), f"{work}/features", f"{work}/checkpoint", trigger
-            )
-        with job:
-            for _ in replay.deliveries(then_empty=True):
-                job.catch_up()
-                triggers += job.new_triggers()
-    return triggers
+def streaming_daily_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into features and interactions laid out by day, and list what each holds."""
+    work = work_folder(spark, "daily-tables")
+    _start_main_job(TOPIC_MESSAGES.stream(spark, data_dir), work, by_day=True).wait()
+
+    def per_day(name: str, schema: str, **figures: str) -> DataFrame:
+        days = read_or_empty(spark, f"{work}/{name}", f"{schema}, event_date date")
+        return days.groupBy("event_date").agg(*(F.expr(v).alias(k) for k, v in figures.items()))
+
+    both = stacked(
+        per_day(
+            "interactions",
+            INTERACTIONS.schema,
+            interaction_rows="count(*)",
+            unique_users="count(DISTINCT user_id)",
+        ),
+        per_day(
+            "features",
+            windows.FEATURES_SCHEMA,
+            feature_rows="count(*)",
+            counter_total=f"sum({' + '.join(COUNTER_COLUMNS)})",
+        ),
+    )
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in both.columns[1:])
+    return both.groupBy("event_date").agg(*totals)
+
+
+def _start_features(replay: Replay, work: str, trigger: str) -> Job:
+    topic = replay.stream()
+    with session_settings(topic.sparkSession, _ONLY_TRIGGERS_WITH_INPUT):
+        return features.write_features(topic, f"{work}/features", f"{work}/checkpoint", trigger)
 
 
 def stream_sliding_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic with one trigger per hour, so that very late events miss closed windows."""
     work = work_folder(spark, "hourly-features")
-    _replay_features(TOPIC_MESSAGES.read(spark, data_dir), timedelta(hours=1), work, BACK_TO_BACK)
+    with (
+        Replay.topic_by_clock(TOPIC_MESSAGES.read(spark, data_dir), timedelta(hours=1)) as replay,
+        _start_features(replay, work, BACK_TO_BACK) as job,
+    ):
+        for _ in replay.deliveries(then_empty=True):
+            job.catch_up()
     return _written_features(spark, work)
 
 
-def live_trigger_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_trigger_features(
+    spark: SparkSession, data_dir: str, trigger: str = DEFAULT_TRIGGER, ticks: int = 3
+) -> DataFrame:
     """Run the window features on a clock, and report every trigger's watermark and row counts.
 
-    Live, the clock ticks every 30 seconds. A replay delivers three hours of messages per tick and
-    need not wait for them, so its clock ticks three hundred times as fast.
+    A part of the topic arrives before each tick, so three ticks of the 30-second clock take up to a
+    minute. A last run then writes the windows that the final watermark closes.
     """
-    work, topic = work_folder(spark, "clocked-features"), TOPIC_MESSAGES.read(spark, data_dir)
-    triggers = _replay_features(topic, timedelta(hours=3), work, "100 milliseconds")
+    work, triggers = work_folder(spark, "clocked-features"), []
+    with Replay.topic_in_parts(TOPIC_MESSAGES.read(spark, data_dir), ticks) as replay:
+        deliveries = replay.deliveries()
+        next(deliveries, None)
+        with _start_features(replay, work, trigger) as job:
+            job.catch_up()
+            for _ in deliveries:
+                job.catch_up()
+        triggers += job.new_triggers()
+        for _ in replay.deliveries(then_empty=True):
+            _start_features(replay, work, AVAILABLE_NOW).wait(on_trigger=triggers.append)
     return features.trigger_report(spark, triggers)
 
 

@@ -1,8 +1,8 @@
 """DuckDB statements of what the queries in ``windows`` return."""
 
 from clickloom.queries.ratings_sql import weighted
-from clickloom.queries.topic_sql import MESSAGES_WITH_EVENTS
-from clickloom.queries.user_state_sql import CLOCKED_EVENTS, counters
+from clickloom.queries.topic_sql import EVENT_DATE, MESSAGES_WITH_EVENTS
+from clickloom.queries.user_state_sql import CLOCKED_EVENTS, counters, for_each_counter
 
 
 def in_windows(events: str) -> str:
@@ -68,6 +68,25 @@ GROUP BY window_start, window_end, item_id
 QUALIFY rank <= 5
 """
 
+SESSION_FUNNELS = """
+WITH sessions AS (
+    SELECT user_id, session_id, min(event_time) AS session_start, max(event_time) AS session_end,
+        count(*) AS event_count, count(DISTINCT item_id) AS unique_items,
+        coalesce(bool_or(step = 4), false) AS has_purchase,
+        coalesce(string_agg(step, '' ORDER BY event_time, step), '') AS steps
+    FROM (
+        SELECT *, list_position(['view', 'click', 'add_to_cart', 'purchase'], event_type) AS step
+        FROM app_events
+        WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND event_time IS NOT NULL
+    )
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (steps),
+    len([way FOR way IN ['%1%', '%1%2%', '%1%2%3%', '%1%2%3%4%'] IF steps LIKE way])::int
+        AS funnel_depth
+FROM sessions
+"""
+
 REPAIRED_WINDOWS = f"""
 SELECT user_id, window_start, window_end, {counters()}, count(*) FILTER (is_late) AS late_events
 FROM ({in_windows(f"({CLOCKED_EVENTS})")})
@@ -76,6 +95,19 @@ GROUP BY ALL
 
 CLOSED_TOPIC_WINDOWS = _closed_windows(MESSAGES_WITH_EVENTS)
 
+DAILY_TABLE_SIZES = f"""
+WITH stored AS (
+    SELECT event_time, user_id, NULL AS total FROM ({MESSAGES_WITH_EVENTS})
+    UNION ALL
+    SELECT window_start, NULL, {for_each_counter("{name}", " + ")} FROM ({CLOSED_TOPIC_WINDOWS})
+)
+SELECT {EVENT_DATE} AS event_date, count(*) - count(total) AS interaction_rows,
+    count(DISTINCT user_id) AS unique_users, count(total) AS feature_rows,
+    coalesce(sum(total), 0)::bigint AS counter_total
+FROM stored
+GROUP BY ALL
+"""
+
 WINDOWS_ACROSS_RESTART = _closed_windows_by_trigger(
     "2 * epoch_us(msg_time) > "
     "(SELECT epoch_us(min(msg_time)) + epoch_us(max(msg_time)) FROM topic_messages)",

@@ -33,9 +33,11 @@ STATEMENTS = {
     windows.sliding_features: windows_sql.USER_WINDOWS,
     windows.segment_window_features: windows_sql.SEGMENT_WINDOWS,
     windows.trending_items: windows_sql.TRENDING_ITEMS,
+    windows.session_funnel: windows_sql.SESSION_FUNNELS,
     windows.merge_late_window_counts: windows_sql.REPAIRED_WINDOWS,
     windows.streaming_features_job: windows_sql.CLOSED_TOPIC_WINDOWS,
     windows.streaming_features_restart: windows_sql.WINDOWS_ACROSS_RESTART,
+    windows.streaming_daily_tables_job: windows_sql.DAILY_TABLE_SIZES,
     windows.stream_sliding_late_data: windows_sql.WINDOWS_OF_HOURLY_TRIGGERS,
     windows.stream_dedup_sliding_features: windows_sql.DEDUPLICATED_WINDOWS,
     windows.stream_latest_window_upsert: windows_sql.LATEST_CLOSED_WINDOWS,
@@ -48,6 +50,7 @@ STATEMENTS = {
     user_state.user_state_checkpoint_job: user_state_sql.ADVANCED_STATE,
     user_state.user_state_consumer_job: user_state_sql.READINGS_FROM_SAVED_STATE,
     user_state.user_state_consumer_restart: user_state_sql.READINGS_FROM_EMPTY_STATE,
+    user_state.consumer_catch_up_job: user_state_sql.CATCH_UP_PROGRESS,
     user_state.stream_user_feature_upsert: user_state_sql.CURRENT_TOPIC_COUNTS,
     user_state.stream_late_events: user_state_sql.LATE_EVENTS,
     user_state.stream_user_state_expiry: user_state_sql.IDLE_USERS,
@@ -70,6 +73,8 @@ STATEMENTS = {
     recommendations.top_five_unseen: recommendations_sql.BEST_UNSEEN,
     recommendations.top_five_for_test_users: recommendations_sql.BEST_UNSEEN_OF_TEST_USERS,
     recommendations.stream_top_five_refresh: recommendations_sql.BEST_UNSEEN_OF_ACTIVE_USERS,
+    recommendations.related_items_job: recommendations_sql.RELATED_ITEMS,
+    recommendations.similar_items: recommendations_sql.SIMILAR_ITEMS,
     recommendations.candidate_scores: recommendations_sql.CANDIDATE_ENTRIES,
     recommendations.unseen_candidates: recommendations_sql.UNSEEN_CANDIDATES,
     recommendations.candidate_top_five_lists: recommendations_sql.BEST_CANDIDATE_LISTS,
