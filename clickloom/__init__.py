@@ -1,3 +1,3 @@
 """Activity features and item recommendations from shop events, as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
