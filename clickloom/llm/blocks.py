@@ -3,15 +3,17 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.llm.corpus import keep_batches_small
 from clickloom.llm.kernels.arrays import portions
 from clickloom.llm.kernels.texts import BLOCK_BYTES, Texts
 
 
 def by_block(routine: Callable[[Texts], pa.Array], result_type: str) -> Callable[[Column], Column]:
     """Make a column function of a routine that gives one value per text. No text may be null."""
+    keep_batches_small(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = list(portions(Texts.of(texts).lengths, BLOCK_BYTES)) or [slice(0)]

@@ -11,6 +11,7 @@ from clickloom.sources.workspace import materialize
 BROADCAST_KEYS = SizeSetting("spark.clickloom.llm.broadcastKeys", 2_000_000)
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,8 +23,19 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have rows sent to Python 4 MB at a time, unless the session has chosen a size.
+
+    Both ends hold several copies of a batch, which at Spark's 64 MB adds up to a good part of a
+    small executor. Results are computed lazily, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def utf8_rows(docs: DataFrame) -> DataFrame:
     """The ids and the bytes of the texts, which is all that tasks need to be sent."""
+    keep_batches_small(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), text_of().cast("binary").alias("text"))
 
 

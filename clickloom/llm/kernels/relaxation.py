@@ -9,7 +9,7 @@ import numpy as np
 from clickloom.llm.kernels.arrays import GOLDEN
 from clickloom.llm.kernels.lattice import Lattice
 
-_MEMO_BITS = 22
+_MEMO_BITS = 21
 _NEVER = -np.inf
 
 

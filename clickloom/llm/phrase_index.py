@@ -26,7 +26,7 @@ from clickloom.llm.kernels.texts import Words, text_blocks
 from clickloom.sizing import SizeSetting
 from clickloom.sources.tables import no_rows, write_table
 
-# Text that one segment covers.
+# Most text that one segment covers. It also ends with the batch that a task is sent.
 SEGMENT_BYTES = SizeSetting("spark.clickloom.llm.segmentBytes", 6 << 20)
 
 # Words of the phrases that are sent to all tasks at once. More phrases take more passes.

@@ -15,18 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.errors import SettingsError
-from clickloom.llm.corpus import text_of
+from clickloom.llm.corpus import keep_batches_small, text_of
 from clickloom.llm.kernels.arrays import from_lists, offsets_of, portions, ranges, sums, to_lists
 from clickloom.llm.kernels.lattice import Lattice, PieceTable
 from clickloom.llm.kernels.relaxation import BestScore, MergeOrder
-from clickloom.llm.kernels.texts import Texts, text_blocks
+from clickloom.llm.kernels.texts import BLOCK_BYTES, Texts, text_blocks
 from clickloom.llm.piece_model import SPACE_MARK, PieceModel
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# Text that shares one suffix array. Larger blocks repeat more words, but need more memory.
-_BLOCK_BYTES = 2 << 20
-
 
 class Tokenizer:
     def __init__(self, path: str | None = None) -> None:
@@ -46,6 +43,7 @@ class Tokenizer:
         A null or empty text has no ids. Texts are encoded whole, every row is answered whatever its
         id, also a repeated one, other columns are ignored, and no rows give no rows.
         """
+        keep_batches_small(docs.sparkSession)
         codec, text = self._codec, text_of()
         read = text if keep_space_marks else F.replace(text, F.lit(SPACE_MARK), F.lit(" "))
         prepared = docs.select(
@@ -55,7 +53,7 @@ class Tokenizer:
         )
 
         def encode_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, texts in text_blocks(batches, _BLOCK_BYTES):
+            for rows, texts in text_blocks(batches):
                 ids, counts = codec.encode(texts)
                 restored = pc.equal(codec.decode(ids, counts), texts.to_arrow())
                 yield pa.record_batch(
@@ -75,12 +73,13 @@ class Tokenizer:
         A null list gives the empty text. Control pieces give nothing, ids that are null or out of
         range the model's sign for unknown, and bytes that are no UTF-8 the replacement character.
         """
+        keep_batches_small(rows.sparkSession)
         codec = self._codec
 
         def decode_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 lists = batch["token_ids"]
-                for part in portions(lists.value_lengths().fill_null(0).to_numpy(), _BLOCK_BYTES):
+                for part in portions(lists.value_lengths().fill_null(0).to_numpy(), BLOCK_BYTES):
                     texts = codec.decode(*from_lists(lists[part]))
                     yield pa.record_batch({"doc_id": batch["doc_id"][part], "text": texts})
 
