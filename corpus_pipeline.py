@@ -8,16 +8,21 @@ duplicates also drops rows without an id and keeps one row per id. Other columns
 whatever their names, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm import toxicity
-from clickloom.llm.corpus import read_table, stored
+from clickloom.llm.corpus import read_table
 from clickloom.llm.decontamination import drop_contaminated
 from clickloom.llm.jaccard_join import JaccardJoin
 from clickloom.llm.secret_model import labelled_samples, train_model
 from clickloom.llm.secret_scan import SecretScanner
 from clickloom.llm.sentence_pieces import Tokenizer
+from clickloom.session import create_session
+from clickloom.sources.tables import write_table
+from clickloom.sources.workspace import own_work_folder, work_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +60,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table; each is stored before the next reads it."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the ``documents`` table; each is stored before the next reads it.
+
+    Once a stage is stored, its work tables and the table of the stage before it are removed.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        folder = own_work_folder(spark, name)
+        with work_scope():
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder.path}/documents")
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    given = parser.parse_args()
+    write_table(run(create_session("corpus pipeline"), given.data_dir), given.output)
+
+
+if __name__ == "__main__":
+    main()
