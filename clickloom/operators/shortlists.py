@@ -26,7 +26,7 @@ def nearly_best(
     model: FactorModel,
     known: DataFrame,
     count: int = LIST_LENGTH,
-    optimism: float = 2.0,
+    optimism: float = 2.5,
     products: Accumulator | None = None,
 ) -> DataFrame:
     """Lists like those of ``FactorModel.recommend`` that hold nearly all of the exact items.
