@@ -85,3 +85,9 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 def join_keys(keys: DataFrame, purpose: str) -> DataFrame:
     """Compute the right side of a join of ids, so that its size decides how it is joined."""
     return broadcast_if_few(stored_ids(keys, purpose))
+
+
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among the distinct given ones, column for column."""
+    unwanted = join_keys(unwanted.select("doc_id"), "unwanted")
+    return docs.join(unwanted, docs["doc_id"] == unwanted["doc_id"], "left_anti")

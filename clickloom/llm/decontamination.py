@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.errors import SettingsError
 from clickloom.functions.columns import computed_once
-from clickloom.llm.corpus import join_keys, one_row_per_id, text_of
+from clickloom.llm.corpus import one_row_per_id, text_of, without_ids
 from clickloom.llm.expressions import words_of
 from clickloom.llm.phrase_index import PhraseIndex
 from clickloom.sources.workspace import work_folder
@@ -78,4 +78,4 @@ def drop_contaminated(
     docs = one_row_per_id(docs)
     index = PhraseIndex.build(docs, f"{work_folder(docs.sparkSession, 'index')}/postings")
     quoting = index.search(item_windows(benchmark, width), slack).select("doc_id").distinct()
-    return docs.join(join_keys(quoting, "contaminated"), "doc_id", "left_anti")
+    return without_ids(docs, quoting)

@@ -24,6 +24,7 @@ from clickloom.llm.corpus import (
     stored,
     stored_ids,
     utf8_rows,
+    without_ids,
 )
 from clickloom.llm.expressions import let
 from clickloom.llm.kernels.arrays import sorted_sets, sums, to_lists
@@ -81,8 +82,7 @@ class JaccardJoin:
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """Of ``one_row_per_id``, the first row of each class, with all its columns."""
         docs = one_row_per_id(docs)
-        later = self.classes(docs).where("doc_id != component_id").select("doc_id")
-        return docs.join(join_keys(later, "duplicates"), "doc_id", "left_anti")
+        return without_ids(docs, self.classes(docs).where("doc_id != component_id"))
 
     def _counted_share(self) -> int:
         """The percentage of all hash values that suffices to show most unique texts to be so."""

@@ -136,8 +136,9 @@ def _sample(
     draw = F.xxhash64(F.col("doc_id").cast("bigint"))
     classes = [F.col("toxic") == toxic for toxic in (False, True)]
     drawn = stacked(*(labels.where(one).orderBy(draw).limit(bounds.documents) for one in classes))
-    texts = utf8_rows(one_row_per_id(docs)).join(F.broadcast(drawn), "doc_id")
+    texts = utf8_rows(docs).join(F.broadcast(drawn), "doc_id")
     texts = stored(texts.where(F.length("text") <= bounds.text_bytes), "labelled-texts")
+    texts = one_row_per_id(texts)
 
     room, last_draws = [bounds.text_bytes] * 2, [None, None]
     for position, toxic, size in sorted(texts.select(draw, "toxic", F.length("text")).collect()):
