@@ -8,7 +8,7 @@ The loss is the sum over rated pairs of ``(rating - u.v)^2 + reg_param * (|u|^2
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +29,25 @@ OPPOSITE = {"user_id": "item_id", "item_id": "user_id"}
 # With fewer ratings than this, a block's task takes longer to start than to run.
 _LEAST_BLOCK_RATINGS = 20_000
 
+# With this many raters in a block, an item's normal equations are far smaller than their vectors.
+_POPULAR_BLOCK_RATINGS = 256
+
 
 @dataclass(frozen=True)
 class RatingsShape:
     """How a ratings table is cut into blocks.
 
     An id with more than ``piece_ratings`` ratings is hot, and is cut into pieces of that size.
+
+    An item with more than ``popular_ratings`` is hot too, but gets one piece per block of users.
+    So a user's vector is sent to one block for all popular items, not to another block for each.
     """
 
     ratings: int
     blocks: int
     piece_ratings: int
-    hot_sides: frozenset[str]
+    popular_ratings: int
+    hot_sides: frozenset[str] = frozenset()
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "RatingsShape":
@@ -56,8 +63,16 @@ class RatingsShape:
         total = sides[0].total if sides else 0
         blocks = _block_count(spark, total)
         piece = max(SEGMENT_ROWS.of(spark), math.ceil(total / blocks / 2))
-        hot_sides = frozenset(side.side for side in sides if side.most > piece)
-        return cls(total, blocks, piece, hot_sides)
+        popular = max(SEGMENT_ROWS.of(spark), _POPULAR_BLOCK_RATINGS * blocks)
+        shape = cls(total, blocks, piece, popular)
+        hot_sides = (side.side for side in sides if side.most > shape.hot_above(side.side))
+        return replace(shape, hot_sides=frozenset(hot_sides))
+
+    def hot_above(self, side: str) -> int:
+        """The most ratings that an id of this side can have and still be solved in one piece."""
+        if side == "item_id":
+            return min(self.piece_ratings, self.popular_ratings)
+        return self.piece_ratings
 
 
 def _block_count(spark: SparkSession, ratings: int) -> int:
@@ -71,15 +86,19 @@ def _with_blocks(ratings: DataFrame, shape: RatingsShape) -> DataFrame:
     """Place every rating in a block of its user and one of its item; a hot id gets several."""
     placed = ratings.selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)")
     for side, other in OPPOSITE.items():
-        pieces = F.lit(1)
+        count, hot_above = F.lit(1), shape.hot_above(side)
         if side in shape.hot_sides:
-            # A hot id has over half a block of ratings, so there are fewer than two per block.
-            hot = ratings.groupBy(side).count().where(F.col("count") > shape.piece_ratings)
+            # Fewer than two ids per block have over half a block of ratings, and there are fewer
+            # popular items than the ratings of one block divided by _POPULAR_BLOCK_RATINGS.
+            hot = ratings.groupBy(side).count().where(F.col("count") > hot_above)
             placed = placed.join(F.broadcast(hot), side, "left")
-            pieces = F.coalesce(F.ceil(F.col("count") / shape.piece_ratings), pieces)
+            count = F.coalesce("count", count)
+        pieces = F.ceil(count / shape.piece_ratings)
         position = F.hash(side).cast("bigint") + F.pmod(F.xxhash64(other), pieces)
         block = F.pmod(position, F.lit(shape.blocks)).cast("int")
-        placed = placed.withColumns({f"{side}_block": block, f"{side}_hot": pieces > 1})
+        if side == "item_id":
+            block = F.when(count > shape.popular_ratings, F.col("user_id_block")).otherwise(block)
+        placed = placed.withColumns({f"{side}_block": block, f"{side}_hot": count > hot_above})
         placed = placed.drop("count")
     return placed
 

@@ -172,3 +172,21 @@ def test_folding_in_solves_the_missing_users_and_keeps_the_others(spark, awkward
 )
 def test_no_ratings_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+def test_a_user_vector_travels_once_for_all_popular_items(spark):
+    users = range(3_000)
+    ratings = [(u, i, float(1 + u * i % 5)) for u in users for i in (*range(6), 10 + u % 500)]
+    draw = np.random.default_rng(0)
+    start = {item: draw.normal(size=32) for item in {item for _, item, _ in ratings}}
+    items = table(spark, start.items(), "item_id bigint, features array<double>")
+    stored = ratings_table(spark, ratings)
+    with session_settings(spark, {BLOCK_RATINGS.name: 3_000, SEGMENT_ROWS.name: 20}):
+        shape = RatingsShape.of(stored)
+        blocks = records(RatingBlocks.of(stored, "item_id", shape).rows)
+        model = als.refine(stored, items, AlsSettings(max_iter=2)).model
+    assert len(blocks) == 8
+    assert sum(len(block["needs"]) for block in blocks) <= 2 * len(users)
+    *_, expected = islice(brute_force.alternations(ratings, start), 2)
+    for found, wanted in zip((model.users, model.items), expected):
+        assert_same_vectors(vectors_of(found), wanted)
