@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from clickloom.functions.matrices import WORKING_CELLS, as_lists, as_matrix
+from clickloom.functions.workers import freeze_libraries
 
 # One row per block: the opposite ids that it ``needs``, and its ratings in Arrow's own format,
 # which every iteration can use without converting them number by number.
@@ -62,6 +63,7 @@ class Regressions:
 
     def solve(self, block: pa.Table, parcels: pa.Table) -> pa.Table:
         """One solution for each id, or piece of an id, in a block."""
+        freeze_libraries()
         rated = read_block(block["content"][0].as_buffer())
         sources = np.frombuffer(b"".join(parcels["ids"].to_pylist()), np.int64)
         vectors = np.frombuffer(b"".join(parcels["vectors"].to_pylist()), self.number_type)
