@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clickloom.errors import InvalidSplitError
-from clickloom.functions.columns import side_by_side, stacked
+from clickloom.functions.columns import keys_of, side_by_side, stacked
 from clickloom.operators.ratings import PAIR, item_support, user_support
 from clickloom.operators.skew import join_lookup, rank_descending
 from clickloom.settings import SplitRules
@@ -59,9 +59,8 @@ def _latest(rows: DataFrame, key: str, tie_break: str, count: int, name: str) ->
 
 def _offers(pairs: DataFrame, rules: SplitRules) -> DataFrame:
     rare_items = item_support(pairs).where(F.col("item_pair_count") < rules.min_item_pairs)
-    eligible = join_lookup(
-        pairs.where("is_positive = 1"), rare_items.select("item_id"), "item_id", "left_anti"
-    )
+    positive = pairs.where("is_positive = 1")
+    eligible = positive.join(keys_of(rare_items, "item_id"), "item_id", "left_anti")
     # A user qualifies with all pairs or none, so that test can wait until two rows per user remain.
     return (
         _latest(eligible, "user_id", "item_id", 2, "positive_rank")

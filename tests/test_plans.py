@@ -48,6 +48,28 @@ def test_the_hold_out_limits_each_user_and_item_before_shuffling(spark, small_di
     assert "row_number(), 2, Partial" in plan and "row_number(), 1, Partial" in plan
 
 
+def test_the_hold_out_splits_a_hot_item_without_sampling_for_it(spark, plan_of):
+    pairs = spark.range(30_000, numPartitions=8).selectExpr(
+        "id DIV 3 AS user_id",
+        "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 900 ELSE id + 900 END AS item_id",
+        "2D AS rating",
+        "1 AS is_positive",
+        "timestamp_seconds(id) AS last_event_time",
+    )
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": 32,
+    }
+    with session_settings(spark, small_tasks):
+        before = set(jobs())
+        held = split.held_out_pairs(pairs)
+        assert set(jobs()) <= before
+        assert held.collect()
+        assert "SortMergeJoin(skew=true) LeftAnti" in plan_of(held)
+
+
 @pytest.mark.parametrize(
     "query",
     [
