@@ -47,15 +47,20 @@ def expanded(rows: DataFrame, struct: Column) -> DataFrame:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Make ``doc_id`` a key: rows without one go, and of rows that share one, one stays.
 
-    That is the row with the greatest text. The ids are checked first, so that the texts of a table
-    that has a key already are never shuffled.
+    That is the row with the greatest text. Only the rows of shared ids are grouped, and just once,
+    so a few repeated rows do not make every later step shuffle all texts.
     """
     named = docs.where(F.col("doc_id").isNotNull())
-    if not named.groupBy("doc_id").count().where("count > 1").count():
+    shared = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not shared.count():
         return named
-    row = F.struct("*")
-    kept = F.max_by(row, F.struct(F.col("text").cast("string"), F.to_json(row)))
-    return named.groupBy("doc_id").agg(kept.alias("row")).select("row.*")
+    shared = join_keys(shared, "shared-ids")
+    is_shared, row = named["doc_id"] == shared["doc_id"], F.struct("*")
+    best = F.max_by(row, F.struct(F.col("text").cast("string"), F.to_json(row)))
+    kept = named.join(shared, is_shared, "left_semi").groupBy("doc_id").agg(best.alias("row"))
+    # Columns are stored by position, as a file cannot have two of one name.
+    numbered = kept.select("row.*").toDF(*(f"column_{at}" for at in range(len(docs.columns))))
+    return named.join(shared, is_shared, "left_anti").union(stored(numbered, "shared-id-rows"))
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

@@ -84,3 +84,14 @@ def test_chains_stars_and_random_links_get_their_least_ids(spark):
     links = [(one, other) for one, other in links if one != other]
     found = connected_components(table(spark, [*links, *links, (77, 77)], "a bigint, b bigint"))
     assert dict(tuples(found)) == brute_force.components(sum(links, ()), links)
+
+
+def test_a_repeated_id_does_not_make_the_other_texts_shuffle(spark):
+    docs = spark.range(100).selectExpr(
+        "least(id, 97) AS doc_id", "string(id) AS text", "NULL AS nothing", "1 AS twin", "2 AS twin"
+    )
+    keyed = one_row_per_id(docs)
+    assert keyed.dtypes == docs.dtypes
+    assert "hashpartitioning" not in plan_of(keyed)
+    expected = [(n, str(n), None, 1, 2) for n in range(97)] + [(97, "99", None, 1, 2)]
+    assert sorted(map(tuple, keyed.collect())) == expected
