@@ -124,3 +124,5 @@ def text_blocks(
     for batch in batches:
         for part in portions(Texts.of(batch["text"]).lengths, size):
             yield batch[part], Texts.of(batch["text"][part])
+        # Arrow's allocator would keep its peak for as long as the worker lives, beside numpy's.
+        pa.default_memory_pool().release_unused()

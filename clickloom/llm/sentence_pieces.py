@@ -24,6 +24,9 @@ from clickloom.llm.piece_model import SPACE_MARK, PieceModel
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+# Distinct words that share one suffix array. Their edges take over a hundred times as much room.
+LATTICE_BYTES = 128 << 10
+
 
 class Tokenizer:
     def __init__(self, path: str | None = None) -> None:
@@ -113,12 +116,17 @@ class _Codec:
         encoded = Texts(texts.data, bounds).to_arrow().dictionary_encode()
         words = encoded.indices.to_numpy()
 
-        lattice = Lattice(Texts.of(encoded.dictionary), self._table)
-        ids, counts = lattice.paths(self._rule.relax(lattice))
+        parts = list(portions(Texts.of(encoded.dictionary).lengths, LATTICE_BYTES)) or [slice(0)]
+        paths = [self._encode_words(Texts.of(encoded.dictionary[part])) for part in parts]
+        ids, counts = map(np.concatenate, zip(*paths, strict=True))
         starts, counts = offsets_of(counts)[words], counts[words]
         words_per_text = np.diff(bounds.searchsorted(texts.offsets))
         return ids[ranges(starts, counts)], sums(counts, words_per_text)
 
+    def _encode_words(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        lattice = Lattice(words, self._table)
+        return lattice.paths(self._rule.relax(lattice))
+
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
         known = (ids >= 0) & (ids < len(self._spellings))
         pieces = self._spellings.take(np.where(known, ids, self._unknown_id).astype(np.int32))

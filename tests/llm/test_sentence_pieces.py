@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from clickloom.errors import SettingsError
 from clickloom.llm import queries
 from clickloom.llm.kernels.lattice import suffix_array
-from clickloom.llm.sentence_pieces import DEFAULT_MODEL, Tokenizer
+from clickloom.llm.sentence_pieces import DEFAULT_MODEL, LATTICE_BYTES, Tokenizer
 from tests.building import table
 from tests.comparing import assert_rows
 from tests.llm.samples import ODD_TEXTS, by_id, docs_of, texts_in, with_clashes
@@ -115,3 +115,9 @@ def test_models_that_cannot_be_followed_exactly_are_refused(tmp_path):
 def test_the_query_gives_the_librarys_ids(spark, data_dir, library):
     found = by_id(queries.sentence_piece_ids(spark, data_dir), "token_ids", "round_trip")
     assert found == {key: (library.encode(text), True) for key, text in texts_in(data_dir).items()}
+
+
+def test_a_text_with_more_distinct_words_than_one_lattice_takes(spark, tokenizer, library):
+    text = " ".join(f"wört{number:x}" for number in range(LATTICE_BYTES // 3))
+    encoded = tokenizer.encode(docs_of(spark, {1: text}))
+    assert by_id(encoded, "token_ids", "round_trip") == {1: (library.encode(text), True)}
