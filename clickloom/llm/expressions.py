@@ -1,7 +1,9 @@
 """Column expressions over texts and arrays, made of built-in functions only."""
 
+import json
 import operator
 import string
+from base64 import b64encode
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
@@ -20,9 +22,10 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(text), WORD_SEPARATORS), "")
 
 
-def number_array(values: Iterable[float], element_type: str) -> Column:
-    """A constant array that is sent as one literal, however long it is. It cannot be empty."""
-    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{element_type}>")
+def constant_array(values: Iterable[float | str | bytes], element_type: str) -> Column:
+    """An array that is sent as one literal, however long it is, and parsed once for the plan."""
+    listed = json.dumps(list(values), default=lambda data: b64encode(data).decode())
+    return F.from_json(F.lit(listed), f"array<{element_type}>")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -43,7 +46,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
         )
 
     def scan(items: Column) -> Column:
-        strides = number_array((1 << bit for bit in range(31)), "int")
+        strides = constant_array((1 << bit for bit in range(31)), "int")
         return F.aggregate(F.filter(strides, lambda stride: stride < F.size(items)), items, widen)
 
     return let(values, scan)
@@ -84,8 +87,8 @@ def range_number(key: Column, bounds: Sequence[int] | Sequence[bytes]) -> Column
     """How many of the ascending bounds are at most the key, found by binary search."""
     if not bounds:
         return F.lit(0)
-    table = F.array(*map(F.lit, bounds))
-    steps = number_array((1 << bit for bit in reversed(range(len(bounds).bit_length()))), "int")
+    table = constant_array(bounds, "binary" if isinstance(bounds[0], bytes) else "bigint")
+    steps = constant_array((1 << bit for bit in reversed(range(len(bounds).bit_length()))), "int")
     return F.aggregate(
         steps,
         F.lit(0),

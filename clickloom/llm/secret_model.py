@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickloom.errors import MissingInputError
 from clickloom.functions.columns import computed_once
 from clickloom.llm.corpus import text_of
-from clickloom.llm.expressions import let, number_array
+from clickloom.llm.expressions import constant_array, let
 
 # The characters of keys and identifiers, by class. State 0 is the start, or any other character.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-=")
@@ -48,7 +48,7 @@ class RandomnessModel:
 
     def log_ratio(self, token: Column) -> Column:
         """The evidence in nats that a string is random; negative for ordinary ones, 0 if empty."""
-        table = number_array(self.log_ratios, "double")
+        table = constant_array(self.log_ratios, "double")
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, at: total + table[at])
 
 

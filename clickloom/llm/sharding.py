@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickloom.errors import SettingsError
 from clickloom.llm.corpus import expanded
-from clickloom.llm.expressions import number_array
+from clickloom.llm.expressions import constant_array
 from clickloom.sources.tables import write_table
 
 # The bound on the broadcast table.
@@ -67,9 +67,10 @@ class ShardLayout:
     def table(self, spark: SparkSession) -> DataFrame:
         """The lookup table as rows of ``slot`` and ``shard``."""
         numbers = {shard: number for number, shard in enumerate(self.weights)}
-        owners = number_array((numbers[shard] for shard in self.owners()), "int")
+        owners = constant_array((numbers[shard] for shard in self.owners()), "int")
         slots = spark.range(1, numPartitions=1).select(F.posexplode(owners).alias("slot", "owner"))
-        return slots.select("slot", F.lit(list(numbers))[F.col("owner")].alias("shard"))
+        names = constant_array(numbers, "string")
+        return slots.select("slot", names[F.col("owner")].alias("shard"))
 
 
 def place(

@@ -95,3 +95,11 @@ def test_a_repeated_id_does_not_make_the_other_texts_shuffle(spark):
     assert "hashpartitioning" not in plan_of(keyed)
     expected = [(n, str(n), None, 1, 2) for n in range(97)] + [(97, "99", None, 1, 2)]
     assert sorted(map(tuple, keyed.collect())) == expected
+
+
+def test_the_range_bounds_of_a_large_cluster_become_one_constant(spark):
+    bounds = [b"\xff" + number.to_bytes(3) for number in range(100_000)]
+    keys = table(spark, [(b"",), (bounds[70_000],), (b"\xff\xff",)], "key binary").repartition(2)
+    numbered = keys.select(expressions.range_number(F.col("key"), bounds).alias("range"))
+    assert "from_json" not in plan_of(numbered)
+    assert_rows(numbered, [(0,), (70_001,), (100_000,)])
