@@ -7,6 +7,9 @@ random subsets of it, and so survive edits to the terms that they leave out.
 
 How thin a subset must be to survive depends on the length of the text. So the subsets come in
 series, each a quarter of the one before, and texts are compared where their terms run out.
+
+A flood of near copies makes all their words common, and the lexicon then sees only their edits. So
+every text is also signed over all its words, which count the more, the fewer the lexicon has.
 """
 
 import math
@@ -19,11 +22,11 @@ from pyspark.sql import functions as F
 
 from clickloom.errors import SettingsError
 from clickloom.llm.blocks import by_block
-from clickloom.llm.corpus import BROADCAST_KEYS, expanded, stored, text_of
+from clickloom.llm.corpus import BROADCAST_KEYS, expanded, join_keys, stored, text_of
 from clickloom.llm.kernels import arrays
 from clickloom.llm.kernels.texts import Texts, Words
 
-# Terms in at most a tenth and at least a ten-thousandth of all documents.
+# Terms in at most a tenth and at least a ten-thousandth of all distinct texts.
 IDF_BAND = (math.log(10), math.log(10_000))
 
 SERIES = 12
@@ -32,6 +35,12 @@ SUBSET_SHARES = tuple(2 / 3 / 4**step for step in range(6))
 # Hexadecimal digits of a subset's signature. That of the whole lexicon has twice as many.
 _DIGITS = 8
 
+# A text's cover is the share of its distinct words that are in the lexicon, as one byte.
+_FULL_COVER = 255
+
+# From this cover on, the lexicon alone decides how alike texts are.
+_AMPLE_COVER = _FULL_COVER / 4
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -42,16 +51,17 @@ class Lexicon:
 
     @classmethod
     def of(cls, docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> "Lexicon":
-        """Count in how many rows each word occurs; one that occurs in a single row is never kept.
+        """Count in how many distinct texts each word occurs; a word of just one is never kept.
 
         The band bounds the lexicon: it cannot have more terms than the mean document has, times
         e to the power of the band's upper end, however large the corpus.
         """
         if not 0 <= band[0] <= band[1]:
             raise SettingsError("the band must be an ascending pair of non-negative numbers")
-        total = docs.count()
+        texts = _distinct_texts(docs)
+        total = texts.count()
         most, fewest = (round(total / math.exp(idf), 6) for idf in band)
-        uses = docs.select(F.explode(_term_lists(text_of())).alias("term"))
+        uses = texts.select(F.explode(_term_lists(text_of())).alias("term"))
         counts = uses.groupBy("term").count()
         in_band = counts.where(F.col("count").between(max(fewest, 2), most))
         terms = stored(in_band.select("term"), "lexicon")
@@ -63,19 +73,21 @@ class Lexicon:
     ) -> DataFrame:
         """Add the fingerprint of a text column; a column that is named like ``output`` is replaced.
 
-        A fingerprint joins by dashes the signature of the whole lexicon and, for each series, those
-        of its subsets that hold a term of the text. A text without any term of the lexicon is
-        signed with all its words instead. Null texts, empty ones and those without words have one
-        fingerprint. Texts are read whole, every row is kept as it is, also a repeated one, and no
-        rows give no rows.
+        A fingerprint has three parts between slashes: the signatures of the text's terms in the
+        lexicon, those of all its words, and its cover. The first two join by dashes the signature
+        of the whole and, for each series, those of its subsets that hold a term of the text. The
+        first part is the I-Match key: texts share it if they have the same terms in the lexicon or,
+        having none, the same words.
+
+        Null texts, empty ones and those without words have one fingerprint. Texts are read whole,
+        every row is kept as it is, also a repeated one, and no rows give no rows.
         """
         listed, text = self.listed, text_of(column)
 
         def sign_block(texts: Texts) -> pa.Array:
             terms, counts = _terms(texts)
             known = np.append(listed, 0)[listed.searchsorted(terms)] == terms
-            known |= (arrays.sums(known, counts) == 0).repeat(counts)
-            return _signatures(terms[known], arrays.sums(known, counts))
+            return _fingerprints(terms[known], arrays.sums(known, counts), terms, counts)
 
         if listed is not None:
             return rows.withColumn(output, by_block(sign_block, "string")(text))
@@ -86,26 +98,40 @@ class Lexicon:
     def _sign_by_join(self, texts: DataFrame) -> DataFrame:
         """The same fingerprints per text digest, for a lexicon too large to broadcast."""
 
-        def sign_lists(lists: pa.Array) -> pa.Array:
-            return _signatures(*arrays.from_lists(lists))
+        def sign_lists(known: pa.Array, words: pa.Array) -> pa.Array:
+            return _fingerprints(*arrays.from_lists(known), *arrays.from_lists(words))
 
         terms = texts.distinct().select(
             F.sha2("text", 256).alias("digest"),
             F.explode_outer(_term_lists(text_of())).alias("term"),
         )
         marked = terms.join(self.terms.withColumn("known", F.col("term")), "term", "left")
-        known = F.collect_list("known")
-        chosen = F.sort_array(F.when(F.size(known) > 0, known).otherwise(F.collect_list("term")))
-        lists = marked.groupBy("digest").agg(chosen.alias("terms"))
-        signed = lists.select("digest", F.arrow_udf(sign_lists, "string")("terms").alias("signed"))
-        return stored(signed, "fingerprints")
+        lists = marked.groupBy("digest").agg(
+            *(F.sort_array(F.collect_list(name)).alias(name) for name in ("known", "term"))
+        )
+        signed = F.arrow_udf(sign_lists, "string")("known", "term")
+        return stored(lists.select("digest", signed.alias("signed")), "fingerprints")
 
 
 def likeness(one: Column, other: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1, which equal ones reach.
 
-    It is the share of series that agree on the thinnest subset in which either text has a term. The
-    whole lexicon counts as a series too.
+    It is their agreement over the lexicon, if that holds a quarter of each text's distinct words.
+    As the lesser cover falls from there to nothing, their agreement over all words takes its place.
+    """
+
+    def parts(number: int) -> list[Column]:
+        return [F.split_part(whole, F.lit("/"), F.lit(number)) for whole in (one, other)]
+
+    by_lexicon, by_words = _agreement(*parts(1)), _agreement(*parts(2))
+    weight = F.least(*(F.conv(cover, 16, 10).cast("int") for cover in parts(3))) / _AMPLE_COVER
+    return F.when(weight >= 1, by_lexicon).otherwise(by_words + weight * (by_lexicon - by_words))
+
+
+def _agreement(one: Column, other: Column) -> Column:
+    """The share of series that agree on the thinnest subset in which either text has a term.
+
+    The signature of the whole counts as a series too.
     """
 
     def agree(left: Column, right: Column) -> Column:
@@ -117,6 +143,15 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(F.array_remove(votes, False)) / F.size(votes)
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once. Only those that share their hash with another row are shuffled."""
+    texts = docs.select(text_of().alias("text"), F.xxhash64(text_of()).alias("digest"))
+    shared = texts.groupBy("digest").count().where("count > 1").select("digest")
+    shared = join_keys(shared, "shared-texts")
+    copied = texts.join(shared, "digest", "left_semi").select("text").distinct()
+    return texts.join(shared, "digest", "left_anti").select("text").union(copied)
+
+
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(texts)
     return arrays.sorted_sets(words.hashes().view(np.int64), words.counts)
@@ -126,8 +161,21 @@ def _term_lists(text: Column) -> Column:
     return by_block(lambda texts: arrays.to_lists(*_terms(texts)), "array<bigint>")(text)
 
 
-def _signatures(terms: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """The fingerprints of sorted lists of terms."""
+def _fingerprints(
+    known: np.ndarray, known_counts: np.ndarray, words: np.ndarray, word_counts: np.ndarray
+) -> pa.Array:
+    """The fingerprints of texts, from sorted lists of their terms in the lexicon and of all."""
+    by_lexicon, by_words = _signatures(known, known_counts), _signatures(words, word_counts)
+    by_lexicon[0] = np.where((known_counts > 0)[:, None], by_lexicon[0], by_words[0])
+    cover = (_FULL_COVER * known_counts // np.maximum(word_counts, 1)).astype(np.uint8)
+    slash = np.full((len(cover), 1), ord("/"), np.uint8)
+    table = np.hstack([*by_lexicon, slash, *by_words, slash, _hexadecimal(cover)])
+    lengths = np.count_nonzero(table, axis=1)
+    return Texts(table[table > 0], arrays.offsets_of(lengths)).to_arrow().cast(pa.string())
+
+
+def _signatures(terms: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Columns of characters that sign sorted lists of terms; an empty subset has zero bytes."""
     terms = terms.view(np.uint64)
     fields = [_hexadecimal(_hash_lists(terms, counts).astype(">u8"))]
     for seed in arrays.mix(np.arange(1, SERIES + 1, dtype=np.uint64)):
@@ -138,9 +186,7 @@ def _signatures(terms: np.ndarray, counts: np.ndarray) -> pa.Array:
             draws, left = draws[inside], arrays.sums(inside, left)
             digits = _hexadecimal(_hash_lists(draws, left).astype(f">u{_DIGITS // 2}"))
             fields.append(digits * (left > 0)[:, None])
-    table = np.hstack(fields)
-    lengths = np.count_nonzero(table, axis=1)
-    return Texts(table[table > 0], arrays.offsets_of(lengths)).to_arrow().cast(pa.string())
+    return fields
 
 
 def _hash_lists(values: np.ndarray, counts: np.ndarray) -> np.ndarray:

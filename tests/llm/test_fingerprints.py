@@ -33,20 +33,46 @@ def likenesses(spark, lexicon, pairs) -> np.ndarray:
     return np.ravel(tuples(signed.select(likeness(F.col("one"), F.col("other")))))
 
 
+def with_ending(text: str, other: str) -> str:
+    quarter = len(text) // 4
+    return text[:-quarter] + other[:quarter]
+
+
 def test_the_lexicon_is_the_band_of_document_frequencies(spark, lexicon):
     assert lexicon.terms.count() == len(IN_BAND)
     narrow = Lexicon.of(docs_of(spark, TEXTS), band=(math.log(300 / 6), math.log(300 / 4)))
     assert narrow.terms.count() == sum(4 <= count <= 6 for count in COUNTS.values())
 
 
-def test_fingerprints_are_equal_exactly_if_the_terms_in_the_band_are(spark, lexicon):
+def test_copies_in_a_third_of_the_rows_change_neither_lexicon_nor_likeness(spark, lexicon):
+    flooded = Lexicon.of(docs_of(spark, TEXTS | dict.fromkeys(range(300, 450), TEXTS[0])))
+    pairs = [(TEXTS[0], with_ending(TEXTS[0], TEXTS[n])) for n in range(1, 151)]
+    edited = likenesses(spark, flooded, pairs)
+    assert (edited > 0).all() and np.array_equal(edited, likenesses(spark, lexicon, pairs))
+    assert np.array_equal(flooded.listed, lexicon.listed)
+
+
+def test_near_copies_in_a_third_of_the_rows_stay_near_their_edits(spark):
+    family = [with_edits(TEXTS[0], 3, n) for n in range(150)]
+    flooded = Lexicon.of(docs_of(spark, TEXTS | dict(enumerate(family, 300))))
+    unrelated = [(text, TEXTS[n]) for n, text in enumerate(family, 1)]
+    edited = likenesses(spark, flooded, [(pair[0], with_ending(*pair)) for pair in unrelated])
+    assert edited.mean() > 0.35 and (edited > 0).all()
+    assert likenesses(spark, flooded, [(TEXTS[0], text) for text in family]).mean() > 0.85
+    assert likenesses(spark, flooded, unrelated).mean() < edited.mean() / 3
+
+
+def test_lexicon_parts_are_equal_exactly_if_the_terms_in_the_band_are(spark, lexicon):
     draw, pool = random.Random(0), [*sorted(IN_BAND)[:4], "THE", "only7", "unheard"]
     texts = {n: ", ".join(draw.choices(pool, k=draw.randrange(7))) for n in range(300)}
     found = by_id(lexicon.fingerprint(docs_of(spark, texts)), "fingerprint")
     words = {n: frozenset(brute_force.words(text)) for n, text in texts.items()}
     terms = {n: own & IN_BAND or own for n, own in words.items()}
-    pairs = {(terms[n], found[n]) for n in texts}
-    assert len(pairs) == len(set(terms.values())) == len(set(found.values())) > 20
+    keys = {n: fingerprint.split("/")[0] for n, fingerprint in found.items()}
+    pairs = {(terms[n], keys[n]) for n in texts}
+    assert len(pairs) == len(set(terms.values())) == len(set(keys.values())) > 20
+    wholes = {(words[n], found[n]) for n in texts}
+    assert len(wholes) == len(set(words.values())) == len(set(found.values()))
 
 
 def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
