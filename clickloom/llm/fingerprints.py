@@ -30,7 +30,9 @@ from clickloom.llm.kernels.texts import Texts, Words
 IDF_BAND = (math.log(10), math.log(10_000))
 
 SERIES = 12
-SUBSET_SHARES = tuple(2 / 3 / 4**step for step in range(6))
+
+# The share of the terms in a series' first subset. It is quartered until a text has no term left.
+FIRST_SHARE = 2 / 3
 
 # Hexadecimal digits of a subset's signature. That of the whole lexicon has twice as many.
 _DIGITS = 8
@@ -180,10 +182,9 @@ def _signatures(terms: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     fields = [_hexadecimal(_hash_lists(terms, counts).astype(">u8"))]
     for seed in arrays.mix(np.arange(1, SERIES + 1, dtype=np.uint64)):
         fields.append(np.full((len(counts), 1), ord("-"), np.uint8))
-        draws, left = arrays.mix(terms ^ seed), counts
-        for share in SUBSET_SHARES:
-            inside = draws < int(share * 2**64)
-            draws, left = draws[inside], arrays.sums(inside, left)
+        draws, left, bound = arrays.mix(terms ^ seed), counts, int(FIRST_SHARE * 2**64)
+        while (inside := draws < bound).any():
+            draws, left, bound = draws[inside], arrays.sums(inside, left), bound // 4
             digits = _hexadecimal(_hash_lists(draws, left).astype(f">u{_DIGITS // 2}"))
             fields.append(digits * (left > 0)[:, None])
     return fields

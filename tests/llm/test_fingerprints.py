@@ -87,6 +87,16 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     assert (heavy > 0).mean() > 0.98
 
 
+def test_texts_of_megabytes_with_a_large_vocabulary_stay_near_their_edits(spark):
+    texts = [" ".join(f"{stem}{n}" for n in range(200_000)) for stem in ("early", "later")]
+    twice = [*texts, *(f"the {text}" for text in texts)]
+    large = Lexicon.of(docs_of(spark, TEXTS | dict(enumerate(twice, 300))))
+    assert len(texts[0]) > 2_000_000 and len(large.listed) > 400_000
+    edited = [(one, with_ending(one, other)) for one, other in (texts, texts[::-1])]
+    assert likenesses(spark, large, edited).mean() > 0.35
+    assert likenesses(spark, large, [tuple(texts)]) == 0
+
+
 def test_odd_texts_are_like_themselves_and_read_to_the_end(spark, lexicon):
     pairs = [(text, text or "") for text in ODD_TEXTS.values()]
     assert (likenesses(spark, lexicon, pairs) == 1).all()
