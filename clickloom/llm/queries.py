@@ -125,5 +125,5 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classes of documents that are linked by sharing 80 % of their five-word shingles."""
-    return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
+    """Each document's class and number of links, made by sharing 80 % of five-word shingles."""
+    return JaccardJoin().classes(read_table(spark, data_dir, "documents"), count_links=True)

@@ -103,8 +103,10 @@ links AS MATERIALIZED (
 reached(doc_id, root) AS (
     SELECT doc_id, doc_id FROM sets
     UNION SELECT b, root FROM reached JOIN links ON a = doc_id WHERE root < b
-)
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(root) AS component_id
-FROM sets JOIN reached USING (doc_id)
+),
+counts AS (SELECT a AS doc_id, count(*) AS others FROM links WHERE a != b GROUP BY a)
+SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(root) AS component_id,
+    coalesce(any_value(others), 0) AS n_links
+FROM sets JOIN reached USING (doc_id) LEFT JOIN counts USING (doc_id)
 GROUP BY doc_id
 """

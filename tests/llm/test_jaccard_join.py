@@ -11,7 +11,7 @@ from clickloom.llm.token_groups import GROUP_SETS, TokenGroups
 from clickloom.session import session_settings
 from tests.comparing import assert_matches_sql
 from tests.llm import brute_force
-from tests.llm.samples import ODD_TEXTS, by_id, docs_of, prose, with_edits
+from tests.llm.samples import ODD_TEXTS, by_id, docs_of, prose, with_edits, write_tables
 from tests.test_recovery import assert_survives
 
 COLUMNS = ("n_shingles", "component_id", "n_links")
@@ -72,6 +72,16 @@ def test_no_rows_give_no_rows(spark):
     assert JaccardJoin().classes(docs_of(spark, {})).isEmpty()
 
 
+def test_the_query_counts_every_link_in_a_flood_of_near_copies(spark, tmp_path):
+    texts = {n: with_edits(prose(120, seed=1), n % 4, seed=n) for n in range(120)}
+    texts |= {200: None, 201: "", 202: prose(120, seed=2)}
+    folder = write_tables(tmp_path, texts.items())
+    with session_settings(spark, {GROUP_SETS.name: 5}):
+        classes = queries.near_duplicate_classes(spark, folder)
+        assert by_id(classes, *COLUMNS) == brute_force.jaccard_classes(texts)
+    assert_matches_sql(classes, queries_sql.NEAR_DUPLICATE_CLASSES, folder)
+
+
 def test_the_query_equals_its_sql_and_survives_lost_executors(spark, data_dir):
     classes = queries.near_duplicate_classes(spark, data_dir)
     assert_matches_sql(classes, queries_sql.NEAR_DUPLICATE_CLASSES, data_dir)
