@@ -65,17 +65,18 @@ class SecretScanner:
         if self.min_length < 1:
             raise SettingsError("min_length must be positive")
 
-    def scan(self, docs: DataFrame) -> DataFrame:
+    def scan(self, docs: DataFrame, whole_matches: bool = False) -> DataFrame:
         """Give each row's ``doc_id`` and ``spans``, ordered by start and then as kinds are listed.
 
         A span has ``start`` and exclusive ``end`` in code points, its ``kind`` and the model's
         ``evidence``, but not the secret. Spans of different kinds may overlap; a random token that
-        lies inside another span is left out.
+        lies inside another span is left out. With ``whole_matches``, a span covers all that its
+        pattern matched, so an assignment starts at its name and not at its value.
 
         A null or empty text has no spans. Texts are read whole, every row is answered whatever its
         id, also a repeated one, other columns are ignored, and no rows give no rows.
         """
-        return docs.select("doc_id", computed_once(spans=self.spans(text_of())))
+        return docs.select("doc_id", computed_once(spans=self.spans(text_of(), whole_matches)))
 
     def redact(
         self, docs: DataFrame, mask: str = "[SECRET]", length_column: str | None = None
@@ -94,21 +95,21 @@ class SecretScanner:
             row = row.withField(name, F.coalesce(changes[name], F.col("row")[name]))
         return expanded(packed, row)
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, whole_matches: bool = False) -> Column:
         shape = f"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}"
         tokens = SecretPattern(RANDOM, shape, 0, self.min_length, _LEAST_VARIETY)
-        found = [self._matches(text, pattern) for pattern in PATTERNS]
+        found = [self._matches(text, pattern, whole_matches) for pattern in PATTERNS]
         found.append(F.filter(self._matches(text, tokens), self._looks_random))
         return let(F.sort_array(F.concat(*found))["span"], _without_covered_tokens)
 
-    def _matches(self, text: Column, pattern: SecretPattern) -> Column:
+    def _matches(self, text: Column, pattern: SecretPattern, whole: bool = False) -> Column:
         """The spans of one kind, each behind the fields by which it is sorted."""
 
-        def entry(end: Column, secret: Column) -> Column:
-            start = (end - F.length(secret)).alias("start")
+        def entry(match: Column, secret: Column) -> Column:
+            start = (match["start"] if whole else match["end"] - F.length(secret)).alias("start")
             span = F.struct(
                 start,
-                end.alias("end"),
+                match["end"].alias("end"),
                 F.lit(pattern.kind).alias("kind"),
                 self.model.log_ratio(secret).alias("evidence"),
             )
@@ -119,7 +120,7 @@ class SecretScanner:
 
         def narrowed(match: Column) -> Column:
             secret = F.regexp_extract(match["text"], pattern.pattern, pattern.group)
-            return let(secret, lambda value: entry(match["end"], value))
+            return let(secret, lambda value: entry(match, value))
 
         entries = F.transform(pattern_matches(text, F.lit(pattern.pattern)), narrowed)
         return F.filter(entries, lambda found: found.isNotNull())
