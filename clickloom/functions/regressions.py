@@ -10,152 +10,283 @@ import pyarrow.compute as pc
 from clickloom.functions.matrices import WORKING_CELLS, as_lists, as_matrix
 from clickloom.functions.workers import freeze_libraries
 
-# One row per block: the opposite ids that it ``needs``, and its ratings in Arrow's own format,
-# which every iteration can use without converting them number by number.
-BLOCKS_SCHEMA = "block int, needs array<bigint>, content binary"
+# One row per slice of a block: the opposite ids that it ``needs``, the ``popular`` ones among them
+# with their own blocks, and its ratings in Arrow's own format, which every iteration can use
+# without converting them number by number.
+BLOCKS_SCHEMA = (
+    "block int, needs array<bigint>, popular array<bigint>, homes array<int>, content binary"
+)
 
 # ``onward`` lists the opposite side's blocks that need the vector. Where a row covers only a piece
 # of an id's ratings, ``moments`` holds their normal equations, to be added up with the others.
+# A row that ``is_sum`` is about a popular opposite id, and has such equations as its ``features``.
 SOLUTIONS_SCHEMA = (
     "id bigint, pair_count bigint, features array<double>, squared_error double, loss double, "
-    "onward array<int>, moments array<double>"
+    "onward array<int>, moments array<double>, is_sum boolean"
 )
 
-# All vectors that one task has for one block, as two packed arrays.
-PARCELS_SCHEMA = "block int, ids binary, vectors binary"
+# Vectors, or sums of normal equations, that one task has for one block, as two packed arrays.
+PARCELS_SCHEMA = "block int, ids binary, vectors binary, summed_ids binary, sums binary"
 
 # Regressions are solved together if their sizes differ by less than a third of a doubling.
 _SIZE_CLASSES_PER_DOUBLING = 3
 
 
+def moments_width(rank: int) -> int:
+    """The numbers in one id's normal equations: a triangle of products, and the count of pairs."""
+    return (rank + 1) * (rank + 2) // 2 + 1
+
+
 def write_block(ratings: pa.Table) -> pa.Table:
-    """Turn one block's rows of ``block, id, is_piece, other, other_block, rating`` into one."""
-    per_id = ratings.group_by(["id", "is_piece"], use_threads=False)
-    rated = per_id.aggregate([("other", "list"), ("rating", "list"), ("other_block", "distinct")])
-    content = pa.BufferOutputStream()
-    with pa.ipc.new_stream(content, rated.schema) as writer:
+    """Turn a slice's rows of ``block, id, is_piece, other, other_block, rating, sums`` into one.
+
+    Where a row ``sums``, the other id gets normal equations from here instead of the vector.
+    A row without ``other`` only names a block that needs the vector.
+    """
+    ids, firsts, owners = np.unique(ratings["id"], return_index=True, return_inverse=True)
+    sums, other_blocks = ratings["sums"].to_numpy(), ratings["other_block"].to_numpy()
+    held = np.flatnonzero(ratings["other"].is_valid())
+    held = held[np.argsort(owners[held], kind="stable")]
+    counts = np.bincount(owners[held], minlength=len(ids))
+    others = ratings["other"].take(held).to_numpy()
+    routes = np.unique((owners << 32 | other_blocks)[~sums])
+    rated = pa.table(
+        {
+            "id": ids,
+            "is_piece": ratings["is_piece"].take(firsts),
+            "others": as_lists(others, counts),
+            "ratings": as_lists(ratings["rating"].take(held).to_numpy(), counts),
+            "onward": as_lists(routes.astype("i4"), np.bincount(routes >> 32, minlength=len(ids))),
+        }
+    )
+    content, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(content, rated.schema, options=options) as writer:
         writer.write_table(rated)
+    popular, places = np.unique(ratings["other"].filter(sums).to_numpy(), return_index=True)
     return pa.table(
         {
             "block": ratings["block"][:1],
-            "needs": [pc.unique(ratings["other"]).to_numpy()],
+            "needs": [np.unique(others)],
+            "popular": [popular],
+            "homes": [other_blocks[sums][places]],
             "content": [content.getvalue().to_pybytes()],
         }
     )
 
 
 def read_block(content: bytes | pa.Buffer) -> pa.Table:
-    """A block's ratings, as one row of ``id, is_piece, others, ratings, onward`` per id."""
-    rated = pa.ipc.open_stream(content).read_all()
-    return rated.rename_columns(["id", "is_piece", "others", "ratings", "onward"])
+    """A slice's ratings, as one row of ``id, is_piece, others, ratings, onward`` per id."""
+    return pa.ipc.open_stream(content).read_all()
+
+
+def _packed(rows: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """Runs of rows as binary values, without copying them."""
+    offsets = pa.array(np.append(firsts, len(rows)) * rows[:1].nbytes, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(rows)]
+    return pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+
+
+def _unpacked(values: pa.ChunkedArray, number_type: str) -> np.ndarray:
+    """The numbers in all binary values of a column, read where they lie."""
+    whole = values.chunk(0) if values.num_chunks == 1 else values.combine_chunks()
+    if whole.null_count == len(whole):
+        return np.empty(0, number_type)
+    _, offsets, data = whole.buffers()
+    offsets = np.frombuffer(offsets, "i8" if pa.types.is_large_binary(whole.type) else "i4")
+    first, end = offsets[[whole.offset, whole.offset + len(whole)]]
+    return np.frombuffer(data[first:end], number_type)
+
+
+@dataclass(frozen=True)
+class _Pairs:
+    """Ratings in runs of ``counts``, one run per regression, with their vectors' ``places``."""
+
+    vectors: np.ndarray
+    places: np.ndarray
+    ratings: np.ndarray
+    counts: np.ndarray
+
+    def stacks(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Regressions of similar size: their places among the chosen, padded inputs and targets."""
+        starts, counts = (np.cumsum(self.counts) - self.counts)[chosen], self.counts[chosen]
+        filled = np.flatnonzero(counts)
+        size_classes = (_SIZE_CLASSES_PER_DOUBLING * np.log2(counts[filled])).astype(int)
+        for size_class in np.unique(size_classes):
+            members = filled[size_classes == size_class]
+            slots = np.arange(counts[members].max())
+            step = max(1, WORKING_CELLS // (len(slots) * self.vectors.shape[1]))
+            for first in range(0, len(members), step):
+                some = members[first : first + step]
+                is_padding = slots >= counts[some, None]
+                rows = np.where(is_padding, 0, starts[some, None] + slots)
+                inputs = self.vectors.take(self.places[rows], axis=0).astype("f8", copy=False)
+                targets = self.ratings[rows, None]
+                inputs[is_padding] = targets[is_padding] = 0
+                yield some, inputs, targets
+
+    def add_moments(self, chosen: np.ndarray, totals: np.ndarray) -> None:
+        """Add the normal equations of each chosen regression to its row of the totals."""
+        size = self.vectors.shape[1] + 1
+        triangle, step = np.flatnonzero(np.tri(size)), max(1, WORKING_CELLS // size**2)
+        for some, inputs, targets in self.stacks(chosen):
+            equations = np.concatenate([inputs, targets], axis=2)
+            for few in (slice(first, first + step) for first in range(0, len(some), step)):
+                products = equations[few].transpose(0, 2, 1) @ equations[few]
+                totals[some[few], :-1] += products.reshape(-1, size**2).take(triangle, axis=1)
+        totals[:, -1] += self.counts[chosen]
 
 
 @dataclass(frozen=True)
 class Regressions:
     """Finds each id's vector from the vectors that it has rated, or been rated by.
 
-    Vectors are sent between tasks as ``number_type``, and always multiplied in double precision.
+    Numbers are sent between tasks as ``number_type``, and always multiplied in double precision.
     """
 
     rank: int
     reg_param: float
     number_type: str = "float64"
 
-    def solve(self, block: pa.Table, parcels: pa.Table) -> pa.Table:
-        """One solution for each id, or piece of an id, in a block."""
-        freeze_libraries()
-        rated = read_block(block["content"][0].as_buffer())
-        sources = np.frombuffer(b"".join(parcels["ids"].to_pylist()), np.int64)
-        vectors = np.frombuffer(b"".join(parcels["vectors"].to_pylist()), self.number_type)
-        vectors = vectors.reshape(-1, self.rank).astype(np.float64)
-        places = pc.index_in(pc.list_flatten(rated["others"]), pa.array(sources)).to_numpy()
-        ratings = pc.list_flatten(rated["ratings"]).to_numpy()
-        counts = pc.list_value_length(rated["others"]).to_numpy().astype(np.int64)
-        starts = np.cumsum(counts) - counts
-
-        features, errors = np.empty((len(counts), self.rank)), np.empty(len(counts))
-        for some, rows, is_padding in self._stacks(starts, counts):
-            inputs, targets = vectors.take(places[rows], axis=0), ratings[rows, None]
-            inputs[is_padding] = targets[is_padding] = 0
-            solved = self._ridge(inputs, targets, counts[some])
-            features[some] = solved[:, :, 0]
-            errors[some] = np.square(targets - inputs @ solved).sum(axis=(1, 2))
+    def solve(self, block: pa.Table, parcels: pa.Table, sums: bool = False) -> Iterator[pa.Table]:
+        """One solution for each id, or piece of an id, in a block, which is opened slice by slice.
 
-        is_piece = rated["is_piece"].to_numpy()
-        moments = np.empty((is_piece.sum(), self.rank + 1, self.rank + 1))
-        for piece, (start, count) in enumerate(zip(starts[is_piece], counts[is_piece])):
-            own = slice(start, start + count)
-            equations = np.column_stack([vectors[places[own]], ratings[own]])
-            moments[piece] = equations.T @ equations
-
-        others_size = np.add.reduceat(np.einsum("ij,ij->i", vectors, vectors)[places], starts)
-        return pa.table(
-            {
-                "id": rated["id"],
-                "pair_count": counts,
-                "features": as_lists(features, np.full(len(counts), self.rank)),
-                "squared_error": errors,
-                "loss": self._loss(errors, counts, features, others_size),
-                "onward": rated["onward"],
-                "moments": as_lists(moments, is_piece * (self.rank + 1) ** 2),
-            }
-        )
+        With ``sums``, a last table has what these vectors add to the equations of the popular ids.
+        """
+        freeze_libraries()
+        sources = pa.array(_unpacked(parcels["ids"], "int64"))
+        vectors = _unpacked(parcels["vectors"], self.number_type).reshape(-1, self.rank)
+        popular, firsts = np.unique(pc.list_flatten(block["popular"]), return_index=True)
+        slots = pc.index_in(sources, pa.array(popular, pa.int64())).fill_null(-1).to_numpy()
+        totals = np.zeros((len(popular) if sums else 0, moments_width(self.rank)))
+        for content in block["content"]:
+            rated = read_block(content.as_buffer())
+            pairs = _Pairs(
+                vectors,
+                pc.index_in(pc.list_flatten(rated["others"]), sources).to_numpy(),
+                pc.list_flatten(rated["ratings"]).to_numpy(),
+                pc.list_value_length(rated["others"]).to_numpy().astype(np.int64),
+            )
+            solved = self._solve_slice(rated, pairs, parcels)
+            if len(totals):
+                turned = self._turned(rated, pairs, solved, slots, len(totals))
+                turned.add_moments(np.arange(len(totals)), totals)
+            yield solved
+        if len(totals):
+            homes, ones = pc.list_flatten(block["homes"]).to_numpy()[firsts], np.ones(len(totals))
+            columns = {field.name: pa.nulls(len(totals), field.type) for field in solved.schema}
+            columns["id"], columns["is_sum"] = popular, ones.astype(bool)
+            columns["features"] = as_lists(totals, ones * totals.shape[1])
+            columns["onward"] = as_lists(homes, ones)
+            yield pa.table(columns, solved.schema)
 
     def join_pieces(self, solutions: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pass whole solutions on, and replace all pieces of an id by their joint solution."""
         totals = {}
         for batch in solutions:
-            is_whole = pc.equal(pc.list_value_length(batch["moments"]), 0)
+            is_whole = pc.equal(pc.list_value_length(batch["moments"]).fill_null(0), 0)
             yield batch.filter(is_whole)
             for piece in batch.filter(pc.invert(is_whole)).to_pylist():
-                count, moments, onward = totals.get(piece["id"], (0, 0.0, set()))
+                moments, onward = totals.get(piece["id"], (0.0, set()))
                 onward.update(piece["onward"])
-                moments = moments + np.reshape(piece["moments"], (self.rank + 1, -1))
-                totals[piece["id"]] = (count + piece["pair_count"], moments, onward)
-        for own_id, (count, moments, onward) in totals.items():
-            gram = moments[:-1, :-1]
-            penalty = self.reg_param * count * np.eye(self.rank)
-            features = np.linalg.solve(gram + penalty, moments[:-1, -1])
-            misfit = np.append(features, -1.0)
-            error = max(0.0, misfit @ moments @ misfit)
+                totals[piece["id"]] = (moments + np.array([piece["moments"]]), onward)
+        for own_id, (moments, onward) in totals.items():
+            count, features, error, others_size = (part[0] for part in self._from_moments(moments))
             solution = {
                 "id": own_id,
                 "pair_count": count,
                 "features": features,
                 "squared_error": error,
-                "loss": self._loss(error, count, features, np.trace(gram)),
+                "loss": self._loss(error, count, features, others_size),
                 "onward": sorted(onward),
+                "is_sum": False,
             }
             yield pa.RecordBatch.from_pylist([solution], batch.schema)
 
     def pack(self, solutions: pa.Table | pa.RecordBatch) -> pa.Table:
-        """Bundle rows of ``id, features, onward`` into one parcel for each block that they name."""
+        """Bundle rows of ``id, features, onward, is_sum`` into parcels for the blocks they name."""
+        is_sum = np.asarray(solutions["is_sum"])
+        if is_sum.any() and not is_sum.all():
+            return pa.concat_tables(self.pack(solutions.filter(own)) for own in (is_sum, ~is_sum))
         destinations = np.asarray(pc.list_flatten(solutions["onward"]))
         by_destination = np.argsort(destinations, kind="stable")
         rows = np.asarray(pc.list_parent_indices(solutions["onward"]))[by_destination]
         blocks, firsts = np.unique(destinations[by_destination], return_index=True)
-        parcels = np.split(rows, firsts)[1:]
-        ids = np.asarray(solutions["id"])
-        vectors = as_matrix(solutions["features"], self.rank).astype(self.number_type, copy=False)
+        width = moments_width(self.rank) if is_sum.any() else self.rank
+        numbers = as_matrix(solutions["features"], width).astype(self.number_type, copy=False)
+        filled = [_packed(part[rows], firsts) for part in (np.asarray(solutions["id"]), numbers)]
+        unused = [pa.nulls(len(blocks), pa.binary())] * 2
+        columns = unused + filled if is_sum.any() else filled + unused
+        return pa.table([blocks, *columns], ["block", "ids", "vectors", "summed_ids", "sums"])
+
+    def _solve_slice(self, rated: pa.Table, pairs: _Pairs, parcels: pa.Table) -> pa.Table:
+        counts, width = pairs.counts.copy(), moments_width(self.rank)
+        features = np.zeros((len(counts), self.rank))
+        errors, others_size = np.zeros((2, len(counts)))
+        for some, inputs, targets in pairs.stacks(np.arange(len(counts))):
+            solved = self._ridge(inputs, targets, counts[some])
+            features[some] = solved[:, :, 0]
+            errors[some] = np.square(targets - inputs @ solved).sum(axis=(1, 2))
+            others_size[some] = np.einsum("nij,nij->n", inputs, inputs)
+
+        for some, moments in self._received_sums(rated["id"], parcels):
+            pairs.add_moments(some, moments)
+            joint = self._from_moments(moments)
+            counts[some], features[some], errors[some], others_size[some] = joint
+
+        is_piece = rated["is_piece"].to_numpy()
+        moments = np.zeros((is_piece.sum(), width))
+        pairs.add_moments(np.flatnonzero(is_piece), moments)
         return pa.table(
             {
-                "block": blocks,
-                "ids": pa.array([ids[parcel].tobytes() for parcel in parcels], pa.binary()),
-                "vectors": pa.array([vectors[parcel].tobytes() for parcel in parcels], pa.binary()),
+                "id": rated["id"],
+                "pair_count": counts,
+                "features": as_lists(features, np.full(len(counts), self.rank)),
+                "squared_error": errors,
+                "loss": self._loss(errors, counts, features, others_size),
+                "onward": rated["onward"],
+                "moments": as_lists(moments, is_piece * width),
+                "is_sum": np.zeros(len(counts), bool),
             }
         )
 
-    def _stacks(self, starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Regressions of similar size: their numbers, their ratings' places, and the padding."""
-        size_classes = (_SIZE_CLASSES_PER_DOUBLING * np.log2(counts)).astype(int)
-        for size_class in np.unique(size_classes):
-            members = np.flatnonzero(size_classes == size_class)
-            slots = np.arange(counts[members].max())
-            step = max(1, WORKING_CELLS // (len(slots) * self.rank))
-            for first in range(0, len(members), step):
-                some = members[first : first + step]
-                is_padding = slots >= counts[some, None]
-                yield some, np.where(is_padding, 0, starts[some, None] + slots), is_padding
+    def _turned(
+        self, rated: pa.Table, pairs: _Pairs, solved: pa.Table, slots: np.ndarray, popular: int
+    ) -> _Pairs:
+        """A slice's pairs as the popular ids see them, but for pieces, which have no vector yet."""
+        owners, slots = np.repeat(np.arange(len(rated)), pairs.counts), slots[pairs.places]
+        summed = np.flatnonzero((slots >= 0) & ~rated["is_piece"].to_numpy()[owners])
+        slots = slots[summed].astype(np.min_scalar_type(popular))
+        summed = summed[np.argsort(slots, kind="stable")]
+        vectors = as_matrix(solved["features"], self.rank).astype(self.number_type, copy=False)
+        counts = np.bincount(slots, minlength=popular)
+        return _Pairs(vectors, owners[summed], pairs.ratings[summed], counts)
+
+    def _received_sums(self, ids: pa.ChunkedArray, parcels: pa.Table) -> Iterator[tuple]:
+        """For a few ids at a time: their places, and the totals of the equations sent for them."""
+        width = moments_width(self.rank)
+        sums = _unpacked(parcels["sums"], self.number_type).reshape(-1, width)
+        if not len(sums):
+            return
+        owners = pc.index_in(_unpacked(parcels["summed_ids"], "int64"), ids).fill_null(-1)
+        order = np.argsort(owners.to_numpy(), kind="stable")
+        places, firsts = np.unique(owners.take(order), return_index=True)
+        own = [group for group in zip(places, np.split(order, firsts[1:])) if group[0] >= 0]
+        step = max(1, WORKING_CELLS // width)
+        for first in range(0, len(own), step):
+            some, groups = zip(*own[first : first + step])
+            yield np.array(some), np.array([sums[rows].sum(axis=0, dtype="f8") for rows in groups])
+
+    def _from_moments(self, moments: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Solve normal equations: counts, vectors, squared errors and the inputs' squared sizes."""
+        counts, (rows, columns) = moments[:, -1].astype(np.int64), np.tril_indices(self.rank + 1)
+        products = np.empty((len(moments), self.rank + 1, self.rank + 1))
+        products[:, rows, columns] = products[:, columns, rows] = moments[:, :-1]
+        grams = products[:, :-1, :-1]
+        penalties = self.reg_param * counts[:, None, None] * np.eye(self.rank)
+        features = np.linalg.solve(grams + penalties, products[:, :-1, -1:])[:, :, 0]
+        misfits = np.column_stack([features, np.full(len(features), -1.0)])
+        errors = np.einsum("ni,nij,nj->n", misfits, products, misfits).clip(min=0)
+        return counts, features, errors, np.einsum("nii->n", grams)
 
     def _ridge(self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         turned = inputs.transpose(0, 2, 1)

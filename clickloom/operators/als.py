@@ -36,19 +36,25 @@ class Refinement:
     history: list[Progress]
 
 
-def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Fit vectors for all rated users and items from a random start."""
-    return fit_each(ratings, [settings])[0]
+def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings(), sharers: int = 1) -> FactorModel:
+    """Fit vectors for all rated users and items from a random start; see ``fit_each``."""
+    return fit_each(ratings, [settings], sharers)[0]
 
 
-def fit_each(ratings: DataFrame, grid: Sequence[AlsSettings]) -> list[FactorModel]:
+def fit_each(
+    ratings: DataFrame, grid: Sequence[AlsSettings], sharers: int = 1
+) -> list[FactorModel]:
     """Fit one model per setting, side by side, on ratings that are laid out only once.
 
     The start depends on the seed and the ids alone, and every step is exact. So however the ratings
     are cut into blocks, the model is the same up to rounding.
+
+    Every further block adds to the shuffle, so fits that run at once divide the cores among them.
+    ``sharers`` is the number of such calls that run side by side, this one included.
     """
-    spark = ratings.sparkSession
-    shape = RatingsShape.of(ratings)
+    spark, rank = ratings.sparkSession, max((settings.rank for settings in grid), default=1)
+    fits = max(1, sharers * sum(settings.rank for settings in grid) / rank)
+    shape = RatingsShape.of(ratings, rank, fits)
     if not shape.ratings:
         return [FactorModel.empty(spark, settings.rank) for settings in grid]
     fit_one = partial(_fit_in_blocks, *_both_sides(ratings, shape))
@@ -66,7 +72,7 @@ def refine(
     With a ``tolerance``, stop early after the first iteration that lowers the loss by less than
     that share of it.
     """
-    shape = RatingsShape.of(ratings)
+    shape = RatingsShape.of(ratings, settings.rank)
     if not shape.ratings:
         return Refinement(FactorModel.empty(ratings.sparkSession, settings.rank), [])
     solver = Regressions(settings.rank, settings.reg_param)

@@ -7,21 +7,26 @@ The loss is the sum over rated pairs of ``(rating - u.v)^2 + reg_param * (|u|^2
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.columns import stacked
 from clickloom.functions.regressions import (
     BLOCKS_SCHEMA,
     PARCELS_SCHEMA,
     SOLUTIONS_SCHEMA,
     Regressions,
+    moments_width,
     write_block,
 )
-from clickloom.sizing import BLOCK_RATINGS, SEGMENT_ROWS
+from clickloom.settings import AlsSettings
+from clickloom.sizing import BLOCK_RATINGS, BLOCK_VECTORS, SEGMENT_ROWS
 from clickloom.sources.workspace import materialize
 
 OPPOSITE = {"user_id": "item_id", "item_id": "user_id"}
@@ -29,75 +34,134 @@ OPPOSITE = {"user_id": "item_id", "item_id": "user_id"}
 # With fewer ratings than this, a block's task takes longer to start than to run.
 _LEAST_BLOCK_RATINGS = 20_000
 
-# With this many raters in a block, an item's normal equations are far smaller than their vectors.
-_POPULAR_BLOCK_RATINGS = 256
+# Ratings that a task has unpacked at a time, on average.
+_SLICE_RATINGS = 200_000
+
+# What a rating of a popular item counts in a block of users, as no vector travels for it.
+_POPULAR_WEIGHT = 0.25
+
+# Numbers in the normal equations of all popular items together: 64 MB.
+_POPULAR_CELLS = 1 << 23
 
 
 @dataclass(frozen=True)
 class RatingsShape:
-    """How a ratings table is cut into blocks.
+    """How a ratings table is cut into ``blocks`` of items and ``user_blocks`` of users.
 
-    An id with more than ``piece_ratings`` ratings is hot, and is cut into pieces of that size.
+    A user with more than ``piece_ratings`` ratings is hot, and is cut into pieces of that size.
 
-    An item with more than ``popular_ratings`` is hot too, but gets one piece per block of users.
-    So a user's vector is sent to one block for all popular items, not to another block for each.
+    An item with more than ``popular_ratings`` is hot too, but is not sent its raters' vectors: each
+    block of users adds them up to the item's normal equations, whose size does not depend on the
+    number of raters. The other items have ``rare_ratings`` in all.
     """
 
     ratings: int
     blocks: int
+    user_blocks: int
     piece_ratings: int
     popular_ratings: int
+    rare_ratings: int
     hot_sides: frozenset[str] = frozenset()
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> "RatingsShape":
+    def of(cls, ratings: DataFrame, rank: int = AlsSettings.rank, fits: float = 1) -> Self:
+        """The shape for vectors of up to ``rank`` factors, with ``fits`` sharing the cores."""
         spark = ratings.sparkSession
-        sides = (
-            ratings.selectExpr("stack(2, 'user_id', user_id, 'item_id', item_id) AS (side, id)")
-            .groupBy("side", "id")
-            .count()
-            .groupBy("side")
-            .agg(F.sum("count").alias("total"), F.max("count").alias("most"))
-            .collect()
-        )
-        total = sides[0].total if sides else 0
-        blocks = _block_count(spark, total)
-        piece = max(SEGMENT_ROWS.of(spark), math.ceil(total / blocks / 2))
-        popular = max(SEGMENT_ROWS.of(spark), _POPULAR_BLOCK_RATINGS * blocks)
-        shape = cls(total, blocks, piece, popular)
-        hot_sides = (side.side for side in sides if side.most > shape.hot_above(side.side))
+        users, items = _ids_by_size(ratings)
+        total = sum(size * ids for size, ids in users.items())
+        most_ids = max(users.total(), items.total())
+        cores = math.ceil(spark.sparkContext.defaultParallelism / fits)
+        most_ratings, most_vectors = BLOCK_RATINGS.of(spark), BLOCK_VECTORS.of(spark)
+        most_blocks = total // min(most_ratings, _LEAST_BLOCK_RATINGS, (most_vectors + 1) // 2) + 1
+
+        def fewest_blocks(are_enough: Callable[[int], bool]) -> int:
+            # Whole waves of tasks, so that no core sits idle.
+            return next(filter(are_enough, range(cores, most_blocks, cores)), most_blocks)
+
+        by_ratings = fewest_blocks(lambda blocks: total < blocks * most_ratings)
+        piece = max(SEGMENT_ROWS.of(spark), math.ceil(total / by_ratings / 2))
+        least_popular = _size_after(items, _POPULAR_CELLS // moments_width(rank))
+        if total <= _SLICE_RATINGS:
+            # So few vectors are sent sooner than the popular items are found.
+            least_popular = max(least_popular, SEGMENT_ROWS.of(spark))
+
+        def popular_above(user_blocks: int) -> int:
+            # An item's equations take as much room as about half as many vectors as factors.
+            return min(piece, max(least_popular, (rank // 2 + 1) * user_blocks))
+
+        def rare_ratings(user_blocks: int) -> int:
+            bound = popular_above(user_blocks)
+            return sum(size * ids for size, ids in items.items() if size <= bound)
+
+        def vectors_fit(blocks: int, rare: int) -> bool:
+            return min(rare / blocks, most_ids) + most_ids / blocks <= most_vectors
+
+        def users_fit(blocks: int) -> bool:
+            rare = rare_ratings(blocks)
+            load = rare + _POPULAR_WEIGHT * (total - rare)
+            return load < blocks * most_ratings and vectors_fit(blocks, rare)
+
+        user_blocks = fewest_blocks(users_fit)
+        rare = rare_ratings(user_blocks)
+        blocks = max(by_ratings, fewest_blocks(lambda blocks: vectors_fit(blocks, rare)))
+        shape = cls(total, blocks, user_blocks, piece, popular_above(user_blocks), rare)
+        sides = {"user_id": max(users, default=0), "item_id": max(items, default=0)}
+        hot_sides = (side for side, most in sides.items() if most > shape.hot_above(side))
         return replace(shape, hot_sides=frozenset(hot_sides))
 
     def hot_above(self, side: str) -> int:
         """The most ratings that an id of this side can have and still be solved in one piece."""
-        if side == "item_id":
-            return min(self.piece_ratings, self.popular_ratings)
-        return self.piece_ratings
+        return self.popular_ratings if side == "item_id" else self.piece_ratings
+
+    def blocks_of(self, side: str) -> int:
+        return self.blocks if side == "item_id" else self.user_blocks
 
+    def slices_of(self, side: str) -> int:
+        """Into how many slices each block of this side is cut."""
+        held = self.rare_ratings if side == "item_id" else self.ratings
+        return held // (self.blocks_of(side) * _SLICE_RATINGS) + 1
 
-def _block_count(spark: SparkSession, ratings: int) -> int:
-    """Enough blocks to bound their size, in whole waves of tasks so that no core sits idle."""
-    cores, most = spark.sparkContext.defaultParallelism, BLOCK_RATINGS.of(spark)
-    waves = ratings // (most * cores) + 1
-    return min(waves * cores, ratings // min(most, _LEAST_BLOCK_RATINGS) + 1)
+
+def _ids_by_size(ratings: DataFrame) -> tuple[Counter[int], Counter[int]]:
+    """How many users, and how many items, have each number of ratings.
+
+    With n ratings, a side has fewer than the square root of 2n different numbers.
+    """
+    sizes = (
+        ratings.selectExpr("stack(2, 'user_id', user_id, 'item_id', item_id) AS (side, id)")
+        .groupBy("side", "id")
+        .agg(F.count("*").alias("size"))
+    )
+    sides = {side: Counter() for side in OPPOSITE}
+    for side, size, ids in sizes.groupBy("side", "size").count().collect():
+        sides[side][size] = ids
+    return sides["user_id"], sides["item_id"]
+
+
+def _size_after(ids_by_size: Counter[int], skipped: int) -> int:
+    """The most ratings of any id but the given number of largest ones."""
+    for size in sorted(ids_by_size, reverse=True):
+        skipped -= ids_by_size[size]
+        if skipped < 0:
+            return size
+    return 0
 
 
 def _with_blocks(ratings: DataFrame, shape: RatingsShape) -> DataFrame:
-    """Place every rating in a block of its user and one of its item; a hot id gets several."""
+    """Place every rating in a block of its user and one of its item; a hot user gets several."""
     placed = ratings.selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)")
     for side, other in OPPOSITE.items():
         count, hot_above = F.lit(1), shape.hot_above(side)
         if side in shape.hot_sides:
-            # Fewer than two ids per block have over half a block of ratings, and there are fewer
-            # popular items than the ratings of one block divided by _POPULAR_BLOCK_RATINGS.
+            # Fewer than two ids per block have over half a block of ratings, and _POPULAR_CELLS
+            # bounds the other popular items.
             hot = ratings.groupBy(side).count().where(F.col("count") > hot_above)
             placed = placed.join(F.broadcast(hot), side, "left")
             count = F.coalesce("count", count)
-        pieces = F.ceil(count / shape.piece_ratings)
-        position = F.hash(side).cast("bigint") + F.pmod(F.xxhash64(other), pieces)
-        block = F.pmod(position, F.lit(shape.blocks)).cast("int")
-        if side == "item_id":
-            block = F.when(count > shape.popular_ratings, F.col("user_id_block")).otherwise(block)
+        position = F.hash(side).cast("bigint")
+        if side == "user_id":
+            position += F.pmod(F.xxhash64(other), F.ceil(count / shape.piece_ratings))
+        block = F.pmod(position, F.lit(shape.blocks_of(side))).cast("int")
         placed = placed.withColumns({f"{side}_block": block, f"{side}_hot": count > hot_above})
         placed = placed.drop("count")
     return placed
@@ -113,17 +177,25 @@ class RatingBlocks:
 
     @classmethod
     def of(cls, ratings: DataFrame, side: str, shape: RatingsShape) -> "RatingBlocks":
-        other = OPPOSITE[side]
+        other, slices = OPPOSITE[side], shape.slices_of(side)
         placed = _with_blocks(ratings, shape).selectExpr(
             f"{side}_block AS block",
             f"{side} AS id",
-            f"{side}_hot AS is_piece",
+            f"{'user_id_hot' if side == 'user_id' else 'false'} AS is_piece",
             f"{other} AS other",
             f"{other}_block AS other_block",
             "rating",
+            "item_id_hot AND NOT user_id_hot AS sums",
         )
-        by_block = placed.repartitionById(shape.blocks, "block").groupBy("block")
-        rows = by_block.applyInArrow(write_block, BLOCKS_SCHEMA)
+        if side == "item_id" and side in shape.hot_sides:
+            # Of the ratings that the users' blocks add up, an item keeps only where they are.
+            routes = placed.where("sums").drop("other", "rating").distinct()
+            placed = stacked(placed.where("NOT sums"), routes.withColumn("sums", F.lit(False)))
+        placed = placed.selectExpr(
+            "*", f"int(block * {slices} + pmod(xxhash64(id), {slices})) AS slice"
+        )
+        by_slice = placed.repartitionById(shape.blocks_of(side) * slices, "slice").groupBy("slice")
+        rows = by_slice.applyInArrow(write_block, BLOCKS_SCHEMA)
         return cls(side, shape, materialize(rows, "rating-blocks"))
 
     def needed(self) -> DataFrame:
@@ -137,7 +209,8 @@ class HalfStep:
     """Solves the vectors of one side's blocks, again and again.
 
     A block meets the opposite vectors that it needs as parcels, so each vector is shuffled once
-    per block that needs it, not once per rating.
+    per block that needs it, not once per rating. Popular items get sums in their place, so the
+    items' parcels have to come from the users' ``solve_and_pack``.
     """
 
     def __init__(self, blocks: RatingBlocks, solver: Regressions) -> None:
@@ -159,30 +232,39 @@ class HalfStep:
             for batch in batches:
                 yield from solver.pack(batch).to_batches()
 
-        return solutions.select("id", "features", "onward").mapInArrow(pack, PARCELS_SCHEMA)
+        vectors = solutions.selectExpr("id", "features", "onward", "false AS is_sum")
+        return vectors.mapInArrow(pack, PARCELS_SCHEMA)
 
     def solve(self, parcels: DataFrame) -> DataFrame:
         """The loss-minimising vector of every id, with its pairs' squared error and loss."""
-        return self._solve(parcels, pa.table, SOLUTIONS_SCHEMA).drop("moments")
+        return self._solve(parcels, packed=False).drop("moments", "is_sum")
 
     def solve_and_pack(self, parcels: DataFrame) -> DataFrame:
         """The same vectors as parcels for the opposite side, without becoming rows in between."""
-        return self._solve(parcels, self._solver.pack, PARCELS_SCHEMA)
+        return self._solve(parcels, packed=True)
 
-    def _solve(self, parcels: DataFrame, finish: Callable[..., pa.Table], schema: str) -> DataFrame:
+    def _solve(self, parcels: DataFrame, packed: bool) -> DataFrame:
         solver = self._solver
-        # The parcels descend from the same ratings, whose columns must be told apart from these.
-        rated = self._into_blocks(self._blocks.rows.drop("needs").toDF("block", "content"))
-        blocks = rated.groupBy("block").cogroup(self._into_blocks(parcels).groupBy("block"))
-        if self._side not in self._shape.hot_sides:
-            return blocks.applyInArrow(lambda own, sent: finish(solver.solve(own, sent)), schema)
+        finish, schema = (solver.pack, PARCELS_SCHEMA) if packed else (pa.table, SOLUTIONS_SCHEMA)
+
+        def solve_whole(own: pa.Table, sent: pa.Table) -> pa.Table:
+            return pa.concat_tables(map(finish, solver.solve(own, sent, sums=packed)))
+
+        def solve_pieces(own: pa.Table, sent: pa.Table) -> pa.Table:
+            return pa.concat_tables(solver.solve(own, sent, sums=packed))
 
         def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in solver.join_pieces(batches):
                 yield from finish(batch).to_batches()
 
-        solved = blocks.applyInArrow(lambda own, sent: solver.solve(own, sent), SOLUTIONS_SCHEMA)
+        # The parcels descend from the same ratings, whose columns must be told apart from these.
+        stored = self._blocks.rows.drop("needs")
+        rated = self._into_blocks(stored.toDF(*stored.columns))
+        blocks = rated.groupBy("block").cogroup(self._into_blocks(parcels).groupBy("block"))
+        if self._side == "item_id" or self._side not in self._shape.hot_sides:
+            return blocks.applyInArrow(solve_whole, schema)
+        solved = blocks.applyInArrow(solve_pieces, SOLUTIONS_SCHEMA)
         return solved.repartition(self._shape.blocks, "id").mapInArrow(join_pieces, schema)
 
     def _into_blocks(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self._shape.blocks, "block")
+        return rows.repartitionById(self._shape.blocks_of(self._side), "block")

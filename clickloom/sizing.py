@@ -30,9 +30,13 @@ SEGMENT_ROWS = SizeSetting("spark.clickloom.segmentRows", 25_000)
 # Most item vectors that are broadcast or scored together: 26 MB at 32 factors.
 SHARD_ITEMS = SizeSetting("spark.clickloom.shardItems", 100_000)
 
-# Ratings that one task of a least-squares step holds, on average.
+# Ratings that one task of a least-squares step holds, on average. In a block of users, those of
+# popular items count a quarter.
 BLOCK_RATINGS = SizeSetting("spark.clickloom.blockRatings", 1_000_000)
 
+# Vectors that one task of a least-squares step receives and solves, on average.
+BLOCK_VECTORS = SizeSetting("spark.clickloom.blockVectors", 500_000)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The tasks for work that adaptive execution cannot merge; by default one per local core."""

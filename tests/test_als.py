@@ -1,5 +1,6 @@
 """Fitting and refreshing the factor model, against plain numpy on one machine."""
 
+import math
 from itertools import islice, pairwise
 
 import numpy as np
@@ -190,3 +191,33 @@ def test_a_user_vector_travels_once_for_all_popular_items(spark):
     *_, expected = islice(brute_force.alternations(ratings, start), 2)
     for found, wanted in zip((model.users, model.items), expected):
         assert_same_vectors(vectors_of(found), wanted)
+
+
+def assert_refined_exactly(spark, ratings) -> None:
+    draw = np.random.default_rng(0)
+    start = {item: draw.normal(size=QUICK.rank) for item in {item for _, item, _ in ratings}}
+    items = table(spark, start.items(), "item_id bigint, features array<double>")
+    refined = als.refine(ratings_table(spark, ratings), items, QUICK, tolerance=0)
+    *_, expected = islice(brute_force.alternations(ratings, start, QUICK.rank), QUICK.max_iter)
+    for found, wanted in zip((refined.model.users, refined.model.items), expected):
+        assert_same_vectors(vectors_of(found), wanted)
+    figures = brute_force.loss(ratings, *expected), brute_force.rmse(ratings, *expected)
+    assert refined.history[-1][1:] == pytest.approx(figures)
+
+
+def test_popular_items_are_sent_no_vector_but_a_hot_user_s(spark):
+    ratings = [(u, i, float(1 + u * i % 5)) for u in range(60) for i in (u % 2, 2)]
+    ratings += [(-1, i, float(1 + i % 5)) for i in range(80)]
+    stored = ratings_table(spark, ratings)
+    with session_settings(spark, {BLOCK_RATINGS.name: 70, SEGMENT_ROWS.name: 20}):
+        blocks = RatingBlocks.of(stored, "item_id", RatingsShape.of(stored)).rows
+        assert {user for block in records(blocks) for user in block["needs"]} == {-1}
+        assert_refined_exactly(spark, ratings)
+
+
+def test_fits_that_run_at_once_divide_the_cores_among_them(spark):
+    ratings = spark.range(400_000).selectExpr("id div 20 AS user_id", "id % 500 AS item_id")
+    share = math.ceil(spark.sparkContext.defaultParallelism / 2)
+    shape = RatingsShape.of(ratings, fits=2)
+    assert shape.user_blocks <= share and shape.blocks <= share
+    assert shape.rare_ratings == 0
