@@ -7,14 +7,14 @@ import numpy as np
 import pytest
 
 from clickloom.functions.regressions import read_block
-from clickloom.operators import als
+from clickloom.operators import als, least_squares
 from clickloom.operators.least_squares import RatingBlocks, RatingsShape
 from clickloom.plans.refresh import add_new_users, warm_start
 from clickloom.queries import training
 from clickloom.queries.ratings_sql import PAIR_RATINGS
 from clickloom.session import session_settings
 from clickloom.settings import AlsSettings
-from clickloom.sizing import BLOCK_RATINGS, SEGMENT_ROWS
+from clickloom.sizing import BLOCK_RATINGS, BLOCK_VECTORS, SEGMENT_ROWS
 from clickloom.sources.models import load_model, save_model
 from clickloom.sources.tables import INTERACTIONS, USER_FACTORS
 from tests import brute_force
@@ -221,3 +221,18 @@ def test_fits_that_run_at_once_divide_the_cores_among_them(spark):
     shape = RatingsShape.of(ratings, fits=2)
     assert shape.user_blocks <= share and shape.blocks <= share
     assert shape.rare_ratings == 0
+
+
+def test_a_task_holds_a_bounded_number_of_vectors_and_unpacked_ratings(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "_SLICE_RATINGS", 100)
+    ratings = [(u, i, float(1 + u * i % 5)) for u in range(1_500) for i in (u % 3, 10 + u % 700)]
+    stored = ratings_table(spark, ratings)
+    with session_settings(spark, {BLOCK_VECTORS.name: 400}):
+        shape = RatingsShape.of(stored, fits=spark.sparkContext.defaultParallelism)
+        for side in ("user_id", "item_id"):
+            needed = {}
+            for row in records(RatingBlocks.of(stored, side, shape).rows):
+                needed.setdefault(row["block"], set()).update(row["needs"])
+                assert sum(map(len, read_block(row["content"])["others"].to_pylist())) <= 200
+            assert max(map(len, needed.values())) <= 400
+        assert_refined_exactly(spark, ratings)
