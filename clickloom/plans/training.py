@@ -87,10 +87,11 @@ def fit_both(split: Split, output: str, settings: AlsSettings) -> list[FactorMod
 
     Neither sees a test pair. They do not depend on each other, so they are fitted side by side.
     """
+    fit = partial(als.fit, settings=settings, sharers=2)
     return concurrently(
         split.train.sparkSession,
-        lambda: save_model(als.fit(split.train, settings), f"{output}/validation_model"),
-        lambda: save_model(als.fit(split.fitting, settings), f"{output}/model"),
+        lambda: save_model(fit(split.train), f"{output}/validation_model"),
+        lambda: save_model(fit(split.fitting), f"{output}/model"),
     )
 
 

@@ -2,6 +2,8 @@
 
 import math
 from itertools import islice, pairwise
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from clickloom.functions.regressions import read_block
 from clickloom.operators import als, least_squares
 from clickloom.operators.least_squares import RatingBlocks, RatingsShape
 from clickloom.plans.refresh import add_new_users, warm_start
+from clickloom.plans.training import fit_both
 from clickloom.queries import training
 from clickloom.queries.ratings_sql import PAIR_RATINGS
 from clickloom.session import session_settings
@@ -236,3 +239,10 @@ def test_a_task_holds_a_bounded_number_of_vectors_and_unpacked_ratings(spark, mo
                 assert sum(map(len, read_block(row["content"])["others"].to_pylist())) <= 200
             assert max(map(len, needed.values())) <= 400
         assert_refined_exactly(spark, ratings)
+
+
+def test_the_two_fits_of_a_training_take_half_of_the_cores_each(spark, tmp_path):
+    ratings = ratings_table(spark, [(1, 1, 5.0), (1, 2, 1.0), (2, 1, 3.0)])
+    with patch.object(RatingsShape, "of", wraps=RatingsShape.of) as shaped:
+        fit_both(SimpleNamespace(train=ratings, fitting=ratings), str(tmp_path), QUICK)
+    assert [call.args[1:] for call in shaped.call_args_list] == [(QUICK.rank, 2)] * 2
