@@ -213,7 +213,7 @@ def test_popular_items_are_sent_no_vector_but_a_hot_user_s(spark):
     ratings += [(-1, i, float(1 + i % 5)) for i in range(80)]
     stored = ratings_table(spark, ratings)
     with session_settings(spark, {BLOCK_RATINGS.name: 70, SEGMENT_ROWS.name: 20}):
-        blocks = RatingBlocks.of(stored, "item_id", RatingsShape.of(stored)).rows
+        blocks = RatingBlocks.of(stored, "item_id", RatingsShape.of(stored, QUICK.rank)).rows
         assert {user for block in records(blocks) for user in block["needs"]} == {-1}
         assert_refined_exactly(spark, ratings)
 
